@@ -1,6 +1,7 @@
 """Loading a folder of record files into the fact table in one batch."""
 
 import hashlib
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -39,10 +40,15 @@ def backfill_folder(
         return table.facts().limit(0)
     file_lists.write_text(f"{load.sequence}.txt", "\n".join(pending))
 
-    calls = calls_from_lines(read_lines(spark, pending) if loaded else lines, layout)
+    calls = calls_from_lines(read_lines(spark, [_literal(path) for path in pending]) if loaded else lines, layout)
     with cached(calls.withColumn("raw_line", F.expr("IF(i_iam_t IS NULL, raw_line, NULL)"))) as calls:
         rejects = calls.where("i_iam_t IS NULL").select("raw_line")
         rejects.write.mode("overwrite").text(f"{reject_folder}/{load.writer}-{load.sequence}")
         stamped = stamp_calls(calls.where("i_iam_t IS NOT NULL"), "i_iam_t")
         add_facts(table, fact_rows(enrich(stamped, lookups)), load)
     return table.read_last_write(load.writer).select(*FACT_COLUMNS)
+
+
+def _literal(path: str) -> str:
+    """A path with the characters escaped that Spark would take for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -7,16 +7,12 @@ from trunkline.operators import lookups
 from trunkline.operators.geography import dial_plan, locate
 from trunkline.operators.numbering import next_free_id, with_descending_ids
 from trunkline.plans.enrichment import enrich, fact_rows
+from trunkline.queries.inputs import read_calls
 from trunkline.sources.delimited import parse_records
 from trunkline.sources.layout import ENRICHMENT_FIELDS
 from trunkline.sources.warehouse import parquet_tables, read_table, read_tables
 
 
-def read_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The completed calls of ``call_records``, with defaults filled in."""
-    return steps.calls_from_records(read_table(spark, data_dir, "call_records"))
-
-
 def parse_call_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as the typed fields that enrichment needs."""
     return parse_records(read_table(spark, data_dir, "cdr_messages")).selectExpr("message_id", *ENRICHMENT_FIELDS)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from trunkline.operators.lookups import Lookups
 from trunkline.plans.enrichment import enrich
 from trunkline.plans.summary import VendorSummary
-from trunkline.queries.enrichment import read_calls
-from trunkline.settings import Settings
+from trunkline.queries.inputs import REPLAY_BATCHES, in_several_flushes, read_calls, trial_settings
 from trunkline.sinks.drilldown import drilldown_rows, write_drilldown
 from trunkline.sinks.export import export_facts
 from trunkline.sinks.fact_table import FactTable
@@ -23,30 +22,6 @@ from trunkline.streaming.progress import ProgressLog
 from trunkline.streaming.service import Service
 from trunkline.workspace import job_folder
 
-REPLAY_BATCHES = 3
-
-
-def trial_settings(spark: SparkSession, data_dir: str, name: str) -> Settings:
-    """Settings for loading the warehouse's messages into a fresh copy of its fact table."""
-    folder = job_folder(spark, name)
-    FactTable.create(read_table(spark, data_dir, "cdr_fact"), f"{folder}/facts")
-    return Settings(
-        state_folder=f"{folder}/state",
-        topic_folder=f"{data_dir}/cdr_messages.parquet",
-        dimension_folder=data_dir,
-        fact_folder=f"{folder}/facts",
-        archive_folder=f"{folder}/archive",
-        drilldown_folder=f"{folder}/drilldown",
-        dashboard_folder=f"{folder}/dashboard",
-    )
-
-
-def in_several_flushes(spark: SparkSession, settings: Settings, flushes: int = REPLAY_BATCHES) -> Settings:
-    """The same settings, with the topic's messages spread over several flushes."""
-    topic_folder = settings.state("replayed_topic")
-    files_per_batch = deal_into_batches(settings.topic().read(spark), topic_folder, flushes)
-    return replace(settings, topic_folder=topic_folder, files_per_batch=files_per_batch)
-
 
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that the streaming load adds, each with the message it came from."""

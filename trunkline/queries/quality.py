@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trunkline.operators.calls import completed_calls
 from trunkline.operators.lookups import Lookups
 from trunkline.quality import dimensions, feed, records
-from trunkline.queries.enrichment import read_calls
+from trunkline.queries.inputs import read_calls
 from trunkline.sources.warehouse import parquet_tables, read_table
 from trunkline.workspace import job_folder
 

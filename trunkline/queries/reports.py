@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trunkline.operators.calls import calls_from_records
-from trunkline.queries.enrichment import read_calls
+from trunkline.queries.inputs import read_calls
 from trunkline.reports import answer_ratios, capacity, causes, failover, numbers, performance, traffic
 from trunkline.sources.warehouse import read_table, read_tables
 from trunkline.workspace import job_folder, store

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trunkline.functions.times import epoch_micros
 from trunkline.operators.calls import attempts_of, calls_from_lines
 from trunkline.operators.lookups import vendor_lookup
-from trunkline.queries.loads import REPLAY_BATCHES
+from trunkline.queries.inputs import REPLAY_BATCHES
 from trunkline.sources.replay import OrderedReplay
 from trunkline.sources.topics import FolderTopic
 from trunkline.sources.warehouse import read_table

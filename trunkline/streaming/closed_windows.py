@@ -19,8 +19,9 @@ def windowed_asr(
     """Plain and adjusted ASR per vendor trunk and window of arrival time, with a watermark.
 
     On a stream a window is emitted, and its state freed, once a message has arrived
-    ``grace_minutes`` after its end; attempts for it that are read later still do not count. Use the
-    dashboards where every record must.
+    ``grace_minutes`` after its end; attempts for it that are read later still do not count, and
+    neither do arrival times before 1970, where the watermark starts. Use the dashboards where every
+    record must.
     """
     return (
         attempts.withColumn("arrival", times.as_instant("arrived_at"))

@@ -42,8 +42,8 @@ class Service(FactLoad):
 
     def start(self, spark: SparkSession, drain: bool = False) -> list[StreamingQuery]:
         loading = super().start(spark, drain)
-        messages = self.topic.stream(spark)
-        return [*loading, start_archive(messages, self.settings.archive_folder, self.schedule("archive", drain))]
+        schedule = self.settings.schedule("archive", drain)
+        return [*loading, start_archive(self.topic.stream(spark), self.settings.archive_folder, schedule)]
 
     def write(self, attempts: DataFrame, load: Load) -> int:
         spark = attempts.sparkSession
