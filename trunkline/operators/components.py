@@ -1,18 +1,21 @@
 """Connected components of a large graph with integer nodes.
 
-The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components
-in MapReduce and Beyond" (2014), which needs few passes even for long chains. Before each pass every
-task also collapses the links it happens to hold, which removes most of them without a shuffle.
+The graph is contracted level by level. Every task collapses the edges that it holds into stars, and
+the centres of stars that share a node form the next, much smaller graph. Centres are picked by a
+pseudo-random rank, so that even a long chain shrinks by a constant factor per level (Bögeholz,
+Brand and Todor, "In-database connected component analysis", 2020).
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import batched, count
+from random import Random
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trunkline.operators.joins import broadcast_if_small
 from trunkline.workspace import job_folder, store
 
 _SALTS = 512
@@ -25,71 +28,63 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Direction, repeats and edges from a node to itself do not matter.
     """
     folder = job_folder(edges.sparkSession, "components")
-    pairs = edges.toDF("a", "b").where("a <> b")
-    links = pairs.selectExpr("bigint(greatest(a, b)) AS node", "bigint(least(a, b)) AS parent")
-    for number in count():
-        links = store(_collapse_within_tasks(links).distinct(), f"{folder}/pass-{number}")
-        if _is_star_forest(links):
+    graph = edges.toDF("a", "b").where("a <> b").selectExpr("bigint(a)", "bigint(b)")
+    levels = []
+    for level in count():
+        stars = store(_with_chosen_centre(_collapse_within_tasks(graph, level)), f"{folder}/stars-{level}")
+        levels.append(stars.where("centre = chosen").select("node", "centre"))
+        touching = stars.where("centre <> chosen").selectExpr("stack(2, centre, chosen, chosen, centre) AS (a, b)")
+        if touching.isEmpty():
             break
-        links = _small_star(_large_star(links))
-    roots = links.selectExpr("parent AS node", "parent").distinct()
-    members = links.unionByName(roots).selectExpr("node", "parent AS component", "1L AS one")
-    sized = _with_group_value(members, "component", spread_by="node", combine=F.sum, value="one")
-    return sized.selectExpr("node", "component", "group_value AS size")
-
-
-def _is_star_forest(links: DataFrame) -> bool:
-    """True once no node has two parents, or both a parent and a child."""
-    ends = links.selectExpr("stack(2, node, 1, parent, 0) AS (end, is_child)")
-    roles = ends.groupBy("end").agg(F.expr("sum(is_child) AS parents"), F.expr("count(*) AS links"))
-    return roles.where("parents > 0 AND links > 1").isEmpty()
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Hang every node's larger neighbours on the smallest node that it can see."""
-    neighbours = links.selectExpr("stack(2, node, parent, parent, node) AS (centre, neighbour)")
-    return (
-        _with_group_value(neighbours, "centre", spread_by="neighbour", combine=F.min, value="neighbour")
-        .where("neighbour > centre")
-        .selectExpr("neighbour AS node", "least(centre, group_value) AS parent")
-        .distinct()
+        # Ranges keep the edges of most nodes together, yet split those of a hub.
+        graph = touching.distinct().repartitionByRange("a", "b").sortWithinPartitions("a")
+
+    members = levels.pop()
+    while levels:
+        moved = store(members.toDF("centre", "final"), f"{folder}/final-{len(levels)}")
+        members = levels.pop().join(broadcast_if_small(moved), "centre", "left")
+        members = members.selectExpr("node", "coalesce(final, centre) AS centre")
+    return _named_and_sized(members)
+
+
+def _with_chosen_centre(stars: DataFrame) -> DataFrame:
+    """Each node's different centres beside the smallest. Even a hub has only one per chunk."""
+    centres = Window.partitionBy("node").orderBy("centre")
+    marked = stars.withColumns({"chosen": F.first("centre").over(centres), "before": F.lag("centre").over(centres)})
+    return marked.where("before IS DISTINCT FROM centre").drop("before")
+
+
+def _named_and_sized(members: DataFrame) -> DataFrame:
+    """Salted, since one component often holds most of the nodes."""
+    salted = members.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(_SALTS)))
+    whole = Window.partitionBy("centre")
+    components = (
+        salted.groupBy("centre", "salt")
+        .agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
+        .withColumns({"component": F.min("component").over(whole), "size": F.sum("size").over(whole)})
     )
+    return salted.join(components, ["centre", "salt"]).select("node", "component", "size")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Hang every node and its other parents on its smallest parent."""
-    return _with_group_value(links, "node", spread_by="parent", combine=F.min, value="parent").selectExpr(
-        "IF(parent = group_value, node, parent) AS node", "group_value AS parent"
-    )
-
-
-def _with_group_value(
-    rows: DataFrame, key: str, spread_by: str, combine: Callable[[str], Column], value: str
-) -> DataFrame:
-    """Like a window aggregate over ``key``, but salted, as one node can own most of the links."""
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
-    per_salt = salted.groupBy(key, "_salt").agg(combine(value).alias("group_value"))
-    per_group = per_salt.withColumn("group_value", combine("group_value").over(Window.partitionBy(key)))
-    return salted.join(per_group, [key, "_salt"]).drop("_salt")
-
-
-def _collapse_within_tasks(links: DataFrame) -> DataFrame:
-    """Replace each bounded chunk of links by stars around the smallest nodes that it connects."""
+def _collapse_within_tasks(graph: DataFrame, seed: int) -> DataFrame:
+    """For each bounded chunk of edges, every ``node`` with the ``centre`` of what the chunk links it to."""
+    # Multiplying by an odd number shuffles the 64-bit integers without collisions.
+    multiplier = Random(seed).getrandbits(64) | 1
 
     # A local function is sent to the workers whole, so they need not have this package.
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batched(batches, _ARROW_BATCHES_PER_CHUNK):
             ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
-            nodes, positions = np.unique(ends, return_inverse=True)
+            ranks = ends.view(np.uint64) * np.uint64(multiplier)
+            _, examples, positions = np.unique(ranks, return_index=True, return_inverse=True)
+            nodes, root = ends[examples], np.arange(len(examples))
             left, right = np.split(positions, 2)
-            root = np.arange(len(nodes))
             while len(left):
                 np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
                 while not np.array_equal(root, further := root[root]):
                     root = further
                 apart = root[left] != root[right]
                 left, right = root[left[apart]], root[right[apart]]
-            hung = nodes != nodes[root]
-            yield pa.record_batch({"node": nodes[hung], "parent": nodes[root[hung]]})
+            yield pa.record_batch({"node": nodes, "centre": nodes[root]})
 
-    return links.mapInArrow(collapse, "node bigint, parent bigint")
+    return graph.mapInArrow(collapse, "node bigint, centre bigint")

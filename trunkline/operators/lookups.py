@@ -125,11 +125,11 @@ def with_vendor_ids(attempts: DataFrame, vendors: DataFrame, releases: DataFrame
     return with_id(attempts, releases, "e_rel_cause", "vend_rel_id")
 
 
-def with_date_id(rows: DataFrame, dates: DataFrame, date_key: Column | str) -> DataFrame:
+def with_date_id(rows: DataFrame, dates: DataFrame, date_key: str) -> DataFrame:
     """Add ``date_id`` for a ``year-day`` key: 0 for an unlisted day, -1 for a key without a day."""
-    parts = F.split(date_key, "-")
-    year, day = (F.get(parts, place).try_cast("int").cast("string") for place in (0, 1))
-    looked_up = with_id(rows, dates, F.concat(year, F.lit("-"), day), "date_id")
-    return looked_up.withColumn(
-        "date_id", F.when(F.array_size(parts) >= 2, F.col("date_id")).otherwise(MALFORMED_DATE_ID)
+    year, day = (
+        F.substring_index(F.substring_index(date_key, "-", place), "-", -1).try_cast("int").cast("string")
+        for place in (1, 2)
     )
+    date_id = F.when(F.col(date_key).contains("-"), F.col("date_id")).otherwise(MALFORMED_DATE_ID)
+    return with_id(rows, dates, F.concat(year, F.lit("-"), day), "date_id").withColumn("date_id", date_id)

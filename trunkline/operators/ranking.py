@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BAND_BITS = 16
+_BAND_BITS = 12
 
 
 def top_per_group(
@@ -30,9 +30,10 @@ def exact_percentiles(counts: DataFrame, keys: Sequence[str], percents: Mapping[
     """Nearest-rank percentiles of integer, non-null ``value_counts``, and each group's ``total``.
 
     ``percents`` maps result columns to whole percentages; 100 gives the maximum. No group is sorted
-    as a whole: the counts are summed into bands of 65,536 values, the band holding each wanted
-    rank is found, and only that band is sorted.
+    as a whole: the counts are summed into bands of 4,096 values, and only the bands that hold a
+    wanted rank are sorted.
     """
+    ranks = {name: f"(total * {percent} + 99) DIV 100" for name, percent in percents.items()}
     banded = counts.withColumn("_band", F.shiftright("value", _BAND_BITS))
     group = Window.partitionBy(*keys)
     wanted_bands = (
@@ -44,24 +45,16 @@ def exact_percentiles(counts: DataFrame, keys: Sequence[str], percents: Mapping[
                 "_below": F.sum("_size").over(group.orderBy("_band")) - F.col("_size"),
             }
         )
-        .withColumn("_percent", F.explode(F.lit(sorted(set(percents.values())))))
-        .withColumn("_rank_in_band", F.expr("(total * _percent + 99) DIV 100 - _below"))
-        .where("_rank_in_band BETWEEN 1 AND _size")
+        .where(" OR ".join(f"{rank} - _below BETWEEN 1 AND _size" for rank in ranks.values()))
     )
     # Null-safe equality keeps null groups and lets both sides share one shuffle of the counts.
     same_band = " AND ".join(f"band.`{name}` <=> counted.`{name}`" for name in (*keys, "_band"))
-    reached = F.sum("occurrences").over(Window.partitionBy(*keys, "_percent").orderBy("value"))
+    within_band = Window.partitionBy(*keys, "_band").orderBy("value")
     return (
         wanted_bands.alias("band")
         .join(banded.alias("counted"), F.expr(same_band))
         .select("band.*", "value", "occurrences")
-        .withColumn("_reached", reached)
-        .where("_reached >= _rank_in_band")
+        .withColumn("_reached", F.col("_below") + F.sum("occurrences").over(within_band))
         .groupBy(*keys, "total")
-        .agg(
-            *(
-                F.expr(f"min(value) FILTER (WHERE _percent = {percent}) AS `{name}`")
-                for name, percent in percents.items()
-            )
-        )
+        .agg(*(F.expr(f"min(value) FILTER (WHERE _reached >= {rank}) AS `{name}`") for name, rank in ranks.items()))
     )

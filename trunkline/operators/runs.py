@@ -5,8 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trunkline.functions.measures import sums
-
 Adjacency = Callable[[Column, Column], Column]
 
 
@@ -17,8 +15,9 @@ def merge_runs(
     adjacent: Adjacency | None = None,
     alike: Sequence[str] = (),
     totals: Sequence[str] = (),
+    keep: str = "true",
 ) -> DataFrame:
-    """Merge each key's neighbouring pieces into maximal runs.
+    """Merge each key's neighbouring pieces into maximal runs and return those that satisfy ``keep``.
 
     A piece covers ``first`` to ``last``, and pieces of one key do not overlap. It continues the one
     before if their ``alike`` columns are equal and ``adjacent(previous last, first)`` holds. A run
@@ -30,31 +29,35 @@ def merge_runs(
     so only these two meet the rest of their key in the second pass.
     """
 
-    def merge(rows: DataFrame, lane: Column, open_to_left: Column) -> DataFrame:
-        order = Window.partitionBy(*keys, "_lane").orderBy("first")
-        previous_last = F.lag("last").over(order)
-        continues = open_to_left & previous_last.isNotNull()
+    def merge(rows: DataFrame) -> DataFrame:
+        """Reduce each ``_lane`` to the last piece of every run, and widen that piece to the run."""
+        order = Window.partitionBy(*keys, "_lane").orderBy("last")
+        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        following = F.lead("first").over(order)
+        continued = F.col("next_first").isNull() & following.isNotNull()
         if adjacent:
-            continues &= adjacent(previous_last, F.col("first"))
+            continued &= adjacent(F.col("last"), following)
         for name in alike:
-            continues &= F.lag(name).over(order).eqNullSafe(F.col(name))
-        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        next_first = F.coalesce("next_first", F.lead("first").over(order))
-        return (
-            rows.withColumn("_lane", lane)
-            .withColumns({"_starts": ~continues, "next_first": next_first})
-            .withColumn("_run", F.count_if("_starts").over(so_far))
-            .groupBy(*keys, "_lane", "_run", *alike)
-            .agg(
-                F.expr("min(`first`) AS `first`"),
-                F.expr("max(`last`) AS `last`"),
-                F.expr("max_by(next_first, `first`) AS next_first"),
-                *sums(*totals),
-            )
+            continued &= F.lead(name).over(order).eqNullSafe(F.col(name))
+        run_ends = rows.withColumns(
+            {
+                "_continued": continued,
+                "_following": following,
+                "_lane_first": F.first("first").over(so_far),
+                **{name: F.sum(name).over(so_far) for name in totals},
+            }
+        ).where("NOT _continued")
+        after_previous_run = F.lag("_following").over(order)
+        return run_ends.withColumns(
+            {
+                "first": F.coalesce(after_previous_run, "_lane_first"),
+                "next_first": F.coalesce("next_first", "_following"),
+                "_at_edge": after_previous_run.isNull() | F.col("_following").isNull(),
+                **{name: F.col(name) - F.lag(name, default=0).over(order) for name in totals},
+            }
         )
 
     unknown = F.lit(None).cast(pieces.schema["first"].dataType)
-    sliced = merge(pieces.withColumn("next_first", unknown), slice_by, F.lit(True))
-    opens_slice, closes_slice = F.col("_run") == 1, F.col("next_first").isNull()
-    shared_lane_at_edges = F.when(~opens_slice & ~closes_slice, F.col("_lane"))
-    return merge(sliced, shared_lane_at_edges, opens_slice).drop("_lane", "_run")
+    sliced = merge(pieces.withColumns({"_lane": slice_by, "next_first": unknown})).where(f"_at_edge OR ({keep})")
+    runs = merge(sliced.withColumn("_lane", F.expr("IF(_at_edge, NULL, _lane)"))).where(keep)
+    return runs.select(*keys, *alike, "first", "last", *totals, "next_first")

@@ -1,52 +1,49 @@
 """How well the dimensions and the dial plan cover the traffic."""
 
+from functools import reduce
+from itertools import chain
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trunkline.functions import phone
 from trunkline.functions.measures import call_totals
-from trunkline.operators.calls import list_attempts
-from trunkline.operators.geography import dial_plan, locate
-from trunkline.operators.joins import broadcast_if_small, leading_parts
-from trunkline.operators.lookups import Lookups
+from trunkline.operators.calls import explode_attempts, list_attempts
+from trunkline.operators.geography import destination_probe, dial_plan, locate
+from trunkline.operators.joins import leading_parts
+from trunkline.operators.lookups import Lookups, with_id
 
 _REPORTED_FOREIGN_DIGITS = 3
 
 
 def unmatched_keys(calls: DataFrame, lookups: Lookups) -> DataFrame:
-    """The trunks, causes and prefixes that traffic uses but no dimension row has.
+    """The trunks, causes and prefixes that traffic uses but no dimension row has, from one pass.
 
-    One pass counts every use of a trunk or cause; the few distinct keys are then checked against
-    the lookups. Unknown foreign numbers are grouped by their first digits.
+    The vendor side is counted per attempt and the rest per call. Unknown foreign numbers are
+    grouped by their first digits.
     """
-    place = F.when(F.col("call_class") == phone.DOMESTIC, phone.area_and_exchange("term_number")).otherwise(
-        F.substring("term_number", 1, _REPORTED_FOREIGN_DIGITS)
-    )
-
-    def use(lookup_name: str, number: str = "int(NULL)", text: str = "string(NULL)") -> str:
-        return f"struct({lookup_name} AS lookup_name, {number} AS number, {text} AS text)"
-
-    uses = f"""concat(
-        array({use("'customer'", "i_tg_id")}, {use("'customer_release'", "i_rel_cause")}),
-        array({use("'vendor'", "e_tg_id")}, {use("'vendor_release'", "e_rel_cause")}),
-        transform(failed_attempts, failed -> {use("'vendor'", "failed.trunk")}),
-        transform(failed_attempts, failed -> {use("'vendor_release'", "failed.cause")}),
-        IF(dial_prefix IS NULL, array({use("call_class", text="place")}), array()))"""
-    used = (
-        locate(list_attempts(calls), lookups.dial_plan)
-        .withColumn("place", place)
-        .selectExpr("i_iam_t", f"inline({uses})")
-        .groupBy("lookup_name", "number", "text")
+    attempts = explode_attempts(locate(list_attempts(calls), lookups.dial_plan))
+    is_final = ~F.col("early_event")
+    domestic = F.col("call_class") == phone.DOMESTIC
+    place = F.when(domestic, destination_probe()).otherwise(F.substring("term_number", 1, _REPORTED_FOREIGN_DIGITS))
+    checks = [(F.col("call_class"), place, is_final & F.col("dial_prefix").isNull())]
+    for name, lookup, key, counted in (
+        ("customer", lookups.customers, "i_tg_id", is_final),
+        ("customer_release", lookups.releases, "i_rel_cause", is_final),
+        ("vendor", lookups.vendors, "e_tg_id", F.lit(True)),
+        ("vendor_release", lookups.releases, "e_rel_cause", F.lit(True)),
+    ):
+        attempts = with_id(attempts, lookup, key, f"{name}_id", default=None)
+        checks.append((F.lit(name), F.col(key).cast("string"), counted & F.col(f"{name}_id").isNull()))
+    keys_missed = F.create_map(*chain.from_iterable((name, F.when(missed, key)) for name, key, missed in checks))
+    return (
+        attempts.where(reduce(or_, (missed for *_, missed in checks)))
+        .select("i_iam_t", F.explode(keys_missed).alias("lookup_name", "lookup_key"))
+        .where("lookup_key IS NOT NULL")
+        .groupBy("lookup_name", "lookup_key")
         .agg(F.expr("count(*) AS misses"), F.expr("min(i_iam_t) AS first_seen"), F.expr("max(i_iam_t) AS last_seen"))
     )
-    known = (
-        lookups.customers.selectExpr("'customer' AS lookup_name", "lookup_key AS number")
-        .union(lookups.vendors.selectExpr("'vendor'", "lookup_key"))
-        .union(lookups.releases.selectExpr("explode(array('customer_release', 'vendor_release'))", "lookup_key"))
-    )
-    return used.join(broadcast_if_small(known), ["lookup_name", "number"], "left_anti").selectExpr(
-        "lookup_name", "coalesce(string(number), text) AS lookup_key", "misses", "first_seen", "last_seen"
-    )
 
 
 def dial_prefix_usage(calls: DataFrame, geography: DataFrame) -> DataFrame:

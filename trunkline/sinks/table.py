@@ -116,7 +116,7 @@ class VersionedTable:
         """Write the rows where no reader looks yet; return the folder of each partition."""
         target = f"data/{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         conformed = rows.to(self._scan([]).schema)
-        placed = conformed.withColumn(_PARTITION_COLUMN, F.expr(f"string({self.layout.partition})"))
+        placed = conformed.withColumn(_PARTITION_COLUMN, F.expr(self.layout.partition))
         if rebalance:
             placed = placed.hint("rebalance", _PARTITION_COLUMN)
         placed.write.partitionBy(_PARTITION_COLUMN).parquet(f"{self.root}/{target}")

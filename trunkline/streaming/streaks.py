@@ -42,8 +42,10 @@ class StreakDetector:
         running = table.read([_RUNNING]).selectExpr("vend_id", "first", "last", "failures", "true AS failed")
         arrived = facts.selectExpr("vend_id", _PLACE, _PLACE, "1L", "connected <> 1")
         pieces = running.union(arrived).repartitionByRange("vend_id", "first")
-        runs = merge_runs(pieces, ["vend_id"], F.spark_partition_id(), alike=["failed"], totals=["failures"])
-        streaks = runs.where(f"failed AND (next_first IS NULL OR failures >= {self.shortest_streak})")
+        long_or_running = f"failed AND (failures >= {self.shortest_streak} OR next_first IS NULL)"
+        streaks = merge_runs(
+            pieces, ["vend_id"], F.spark_partition_id(), alike=["failed"], totals=["failures"], keep=long_or_running
+        )
         table.write(streaks.withColumn("recovered_at", F.col("next_first.call_ts")), load, replacing=[_RUNNING])
 
     def read(self, spark: SparkSession) -> DataFrame:
