@@ -35,7 +35,9 @@ def test_distinct_callers_are_within_five_percent(spark, data_dir):
 
 def test_caller_sketches_stay_small_for_a_busy_trunk(spark):
     calls = spark.range(300_000).selectExpr(
-        "1 AS i_tg_id", "string(id % 200000 + 1) AS orig_number", "make_timestamp_ntz(2024, 11, 1 + id % 3, 0, 0, 0) AS i_iam_t"
+        "1 AS i_tg_id",
+        "string(id % 200000 + 1) AS orig_number",
+        "make_timestamp_ntz(2024, 11, 1 + id % 3, 0, 0, 0) AS i_iam_t",
     )
     sketches = numbers.daily_caller_sketches(calls)
     assert all(len(row.sketch) < 20_000 for row in sketches.collect())

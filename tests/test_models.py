@@ -122,8 +122,8 @@ def test_planted_incidents_get_the_highest_scores(spark, dimension_dir):
             answered, delay = random.random() < now["answer_share"], now["delay"] * random.lognormvariate(0, 0.4)
             outcome = {"connected": int(answered), "e_pdd": int(delay), "vend_rel_id": now["cause_id"]}
             rows.append(fact(0, call_ts=at(15 * quarter), **outcome))
-    scores = unusual_traffic_scores(frame(spark, "cdr_fact", rows), read_table(spark, dimension_dir, "release_code_dim"))
-    ranked = scores.orderBy(F.desc("score")).collect()
+    causes = read_table(spark, dimension_dir, "release_code_dim")
+    ranked = unusual_traffic_scores(frame(spark, "cdr_fact", rows), causes).orderBy(F.desc("score")).collect()
     assert len(ranked) == 3 * 96
     assert sorted((row.window_start, row.main_signal) for row in ranked[:4]) == [
         (at(15 * quarter), signal) for quarter, signal in zip(incidents, ("volume", "answer", "delay", "cause"))

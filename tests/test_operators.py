@@ -14,6 +14,7 @@ from tests.builders import frame, tuples
 from trunkline.operators import joins
 from trunkline.operators.components import connected_components
 from trunkline.operators.numbering import GREATEST_ID, SMALLEST_ID, next_free_id, with_descending_ids
+from trunkline.operators.prefixes import PrefixTable
 from trunkline.operators.ranking import exact_percentiles, value_counts
 from trunkline.operators.runs import merge_runs
 from trunkline.operators.upsert import upsert_by_key
@@ -21,6 +22,7 @@ from trunkline.operators.upsert import upsert_by_key
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 texts = st.text("47 😀", max_size=5)
 classes = st.sampled_from(["a", "b"])
+delays = st.integers(-3, 3) | st.integers(-300_000, 300_000)
 
 
 @pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, -1], ids=["broadcast", "shuffle"])
@@ -39,7 +41,7 @@ def test_longest_prefix_join(spark, broadcast_limit, table, probes):
     rows, prefixes = frame(spark, "kind string, probe string", probes), frame(spark, "kind string, key string", table)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
-        joined = joins.longest_prefix_join(rows, prefixes, F.col("probe"), "key", on=["kind"])
+        joined = PrefixTable(prefixes, "key", on=["kind"]).join(rows, F.col("probe"))
     assert Counter(tuples(joined)) == Counter((*probe, longest(*probe)) for probe in probes)
 
 
@@ -52,7 +54,9 @@ def test_a_table_of_unknown_size_is_not_broadcast(spark):
 @pytest.mark.parametrize("slice_width", [1, 3, 10, 1000])
 def test_runs_do_not_depend_on_the_slices(spark, slice_width):
     random = Random(slice_width)
-    points = [(key, place, random.random() < 0.85) for key in (None, 1) for place in range(150) if random.random() < 0.7]
+    points = [
+        (key, place, random.random() < 0.85) for key in (None, 1) for place in range(150) if random.random() < 0.7
+    ]
     expected = []
     for key, own in groupby(points, key=lambda point: point[0]):
         runs = []
@@ -71,7 +75,7 @@ def test_runs_do_not_depend_on_the_slices(spark, slice_width):
 
 
 @few_examples
-@given(st.lists(st.tuples(st.sampled_from([None, 1]), st.integers(-3, 3) | st.integers(-300_000, 300_000)), min_size=30))
+@given(st.lists(st.tuples(st.sampled_from([None, 1]), delays), min_size=30))
 def test_exact_percentiles(spark, rows):
     groups = defaultdict(list)
     for key, value in sorted(rows, key=lambda row: row[1]):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import NOON, at, fact, frame, tuples
 from tests.comparison import assert_same_rows
 from tests.crashes import CRASH, crash_at_commit
+from trunkline.deliveries import Delivery
 from trunkline.plans.summary import VendorSummary
 from trunkline.quality.feed import ACCEPTED, QUARANTINED, read_sorted_out, sort_out_lines
 from trunkline.quality.records import write_latest_versions
@@ -15,7 +16,7 @@ from trunkline.sinks import table as table_module
 from trunkline.sinks.drilldown import write_drilldown
 from trunkline.sinks.fact_table import ID_BLOCK_BITS, FactTable
 from trunkline.sinks.lookup_store import LookupStore
-from trunkline.sinks.table import Load, TableLayout, VersionedTable, superseded_paths
+from trunkline.sinks.table import TableLayout, VersionedTable, superseded_paths
 from trunkline.sources.warehouse import DimensionError, open_dimension, parquet_tables, read_table
 from trunkline.workspace import shared_folder
 
@@ -41,9 +42,9 @@ def test_a_write_replaces_and_appends_in_one_step(spark, open_table):
     assert ids(reader.read()) == list(range(8, 22))
 
 
-def test_a_load_takes_effect_once(spark, open_table):
-    for load in (Load("a", 0), Load("a", 1), Load("a", 1), Load("a", 0), Load("b", 0)):
-        open_table().write(spark.range(1), load)
+def test_a_delivery_takes_effect_once(spark, open_table):
+    for delivery in (Delivery("a", 0), Delivery("a", 1), Delivery("a", 1), Delivery("a", 0), Delivery("b", 0)):
+        open_table().write(spark.range(1), delivery)
     assert ids(open_table().read()) == [0, 0, 0]
 
 
@@ -58,7 +59,7 @@ def test_a_writer_that_was_overtaken_fails(spark, open_table):
 def test_small_files_are_merged_once_writing_has_moved_on(spark, open_table, monkeypatch):
     monkeypatch.setattr(table_module, "_CROWDED_FOLDER_COUNT", 3)
     for number in (1, 2, 3, 10):
-        open_table().write(spark.range(number, number + 1), Load("a", number))
+        open_table().write(spark.range(number, number + 1), Delivery("a", number))
     table = open_table()
     assert ids(table.read()) == [1, 2, 3, 10]
     assert len(table.read(["0"]).inputFiles()) == 1
@@ -112,12 +113,12 @@ def test_merging_the_same_writes_into_the_summary_again_changes_nothing(spark, t
 
 
 def test_loading_a_date_again_replaces_only_that_date(spark, tmp_path):
-    def load(*rows):
+    def delivery(*rows):
         dated = frame(spark, "day string, cdr_seq bigint", rows).selectExpr("date(day) AS call_date", "cdr_seq")
         return write_drilldown(dated, "reloaded_drilldown", str(tmp_path))
 
-    load(("2024-11-01", 1), ("2024-11-02", 2), (None, 3))
-    table = load(("2024-11-02", 4), ("2024-11-03", 5))
+    delivery(("2024-11-01", 1), ("2024-11-02", 2), (None, 3))
+    table = delivery(("2024-11-02", 4), ("2024-11-03", 5))
     assert tuples(table, "cdr_seq") == [(1,), (3,), (4,), (5,)]
     one_day = spark.table("reloaded_drilldown").where(F.col("call_date") == date(2024, 11, 2))
     assert "call_date=2024-11-02" in one_day.select(F.input_file_name()).first()[0]

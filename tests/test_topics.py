@@ -1,7 +1,7 @@
 from datetime import datetime
 
 from tests.builders import frame, tuples
-from trunkline.sinks.table import Load
+from trunkline.deliveries import Delivery
 from trunkline.sources.topics import FolderTopic, KafkaTopic, kafka_messages
 from trunkline.streaming.batches import Schedule
 from trunkline.streaming.publisher import start_file_replay
@@ -24,13 +24,14 @@ def test_kafka_records_become_messages_with_unique_ids(spark):
     records = frame(spark, "partition int, offset bigint, text string", [(0, 1, "é"), (1, 0, None), (1, 1, "")])
     records = records.selectExpr("*", "binary(text) AS value", "timestamp'2024-11-03 06:30:00Z' AS timestamp")
     arrived = datetime(2024, 11, 3, 6, 30)
-    assert tuples(kafka_messages(records)) == [(1, 1, arrived, None), (65_536, 0, arrived, "é"), (65_537, 1, arrived, "")]
+    expected = [(1, 1, arrived, None), (65_536, 0, arrived, "é"), (65_537, 1, arrived, "")]
+    assert tuples(kafka_messages(records)) == expected
 
 
-def test_a_folder_topic_takes_each_load_once_under_rising_ids(spark, tmp_path):
+def test_a_folder_topic_takes_each_delivery_once_under_rising_ids(spark, tmp_path):
     topic = FolderTopic(str(tmp_path))
     for sequence, texts in [(0, "ab"), (0, "ab"), (1, ""), (2, "c"), (0, "ab")]:
-        topic.publish(frame(spark, "raw_line string", texts), Load("test", sequence))
+        topic.publish(frame(spark, "raw_line string", texts), Delivery("test", sequence))
     ids, texts = zip(*tuples(topic.read(spark), "message_id", "raw_line"), strict=True)
     assert texts == ("a", "b", "c")
     assert len(set(ids)) == topic.size(spark) == 3

@@ -1,10 +1,16 @@
 """Listing, renaming and small files on any file system that Spark can write to."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 
+def _draft_name() -> str:
+    """A fresh name that Spark's readers pass over."""
+    return f"_draft-{uuid.uuid4().hex}"
+
+
 class Folder:
     """One folder, reached through the session's Hadoop configuration."""
 
@@ -49,10 +55,16 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all; fail if the name is taken."""
-        draft = f"_draft-{uuid.uuid4().hex}"
+        draft = _draft_name()
         self.write_text(draft, text)
         self.move_in(f"{self.path}/{draft}", name)
 
+    def publish_folder(self, name: str, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill a new folder that readers then see whole; fail if the name is taken."""
+        draft = f"{self.path}/{_draft_name()}"
+        write(draft)
+        self.move_in(draft, name)
+
     def move_in(self, source: str, name: str) -> None:
         """Rename ``source`` to an entry of this folder; fail if the name is taken."""
         target = self._hadoop_path(self._root, name)

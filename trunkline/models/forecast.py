@@ -3,21 +3,21 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trunkline.functions.measures import fact_totals
 from trunkline.functions.times import DAY, HOUR, LOCAL_ZONE, floor_micros, from_epoch_micros, is_weekend
 from trunkline.workspace import materialize
 
+# Two kinds of day by 24 hours make 48 slots.
 _SLOT = ["weekend", "hour_of_day"]
 
-# Calls that a trunk must show before its own daily shape, or its own weekend level, outweighs the
-# broader estimate.
-_PRIOR_CALLS = 5.0
+# The corrections, from coarse to fine: what each is made for, and the number of calls at which the
+# trunk's own history starts to outweigh the estimate before it.
+_CORRECTIONS = ((["weekend"], 5), (["hour_of_day"], 5), (_SLOT, 20))
 
 
 def hourly_calls(facts: DataFrame) -> DataFrame:
     """``calls`` per ``cust_id`` and ``hour`` (epoch microseconds) that has any fact row."""
-    return facts.groupBy("cust_id", floor_micros("call_ts", HOUR).alias("hour")).agg(
-        F.expr("count_if(early_event = 0) AS calls")
-    )
+    return facts.groupBy("cust_id", floor_micros("call_ts", HOUR).alias("hour")).agg(*fact_totals("calls"))
 
 
 def forecast_day(hourly: DataFrame, start: int, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -27,39 +27,18 @@ def forecast_day(hourly: DataFrame, start: int, zone: str = LOCAL_ZONE) -> DataF
     trunk's share of all calls. It is then corrected by how the trunk has differed from that on such
     days and at that time of day. Hours in which the whole network was silent count as missing.
     """
-    history = _with_slot(hourly.where(f"hour < {start} AND calls > 0"), zone)
-    # Two kinds of day by 24 hours: at most 48 rows.
-    network = materialize(
-        history.groupBy(*_SLOT).agg(
-            F.expr("sum(calls) AS network_calls"), F.expr("count(DISTINCT hour) AS hours_seen")
-        )
+    slots = _calls_per_slot(_with_slot(hourly.where(f"hour < {start} AND calls > 0"), zone))
+    for peers, prior in _CORRECTIONS:
+        correction = (_trunk_total("calls", *peers) + prior) / (_trunk_total("expected", *peers) + prior)
+        slots = slots.withColumn("expected", F.col("expected") * correction)
+    rate = F.coalesce(
+        F.try_divide("expected", "hours_seen"),
+        F.try_divide(_trunk_total("expected", "hour_of_day"), _trunk_total("hours_seen", "hour_of_day")),
+        _trunk_total("expected") / _trunk_total("hours_seen"),
     )
-    all_calls = network.agg(F.sum("network_calls")).scalar()
-    own = history.groupBy("cust_id", *_SLOT).agg(F.expr("sum(calls) AS calls"))
-    slots = (
-        own.groupBy("cust_id")
-        .agg(F.expr("sum(calls) AS trunk_calls"))
-        .withColumn("weekend", F.expr("explode(array(false, true))"))
-        .withColumn("hour_of_day", F.expr("explode(sequence(0, 23))"))
-        .join(own, ["cust_id", *_SLOT], "left")
-        .join(F.broadcast(network), _SLOT, "left")
-        .fillna(0)
-        .withColumn("expected", F.col("network_calls") * (F.col("trunk_calls") / all_calls))
-    )
-    same_hour = Window.partitionBy("cust_id", "hour_of_day")
-    same_day = Window.partitionBy("cust_id", "weekend")
-    whole_week = Window.partitionBy("cust_id")
-
-    def usual(peers) -> Column:
-        return F.try_divide(F.sum("expected").over(peers), F.sum("hours_seen").over(peers))
-
-    def correction(peers) -> Column:
-        return (F.sum("calls").over(peers) + _PRIOR_CALLS) / (F.sum("expected").over(peers) + _PRIOR_CALLS)
-
-    rate = F.coalesce(F.try_divide("expected", "hours_seen"), usual(same_hour), usual(whole_week))
-    rates = slots.select("cust_id", *_SLOT, (rate * correction(same_day) * correction(same_hour)).alias("forecast_calls"))
-    day_ahead = _with_slot(hourly.sparkSession.range(start, start + DAY, HOUR, 1).toDF("hour"), zone)
-    return rates.join(F.broadcast(day_ahead), _SLOT).select("cust_id", "hour", "forecast_calls")
+    next_24_hours = _with_slot(hourly.sparkSession.range(start, start + DAY, HOUR, 1).toDF("hour"), zone)
+    rates = slots.withColumn("forecast_calls", rate)
+    return rates.join(F.broadcast(next_24_hours), _SLOT).select("cust_id", "hour", "forecast_calls")
 
 
 def backtest_last_day(facts: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -78,6 +57,28 @@ def backtest_last_day(facts: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
+def _calls_per_slot(history: DataFrame) -> DataFrame:
+    """Every trunk's ``calls`` in all 48 slots, beside those ``expected`` if it behaved like the network."""
+    network = history.groupBy(*_SLOT).agg(
+        F.expr("sum(calls) AS network_calls"), F.expr("count(DISTINCT hour) AS hours_seen")
+    )
+    own = history.groupBy("cust_id", *_SLOT).agg(F.expr("sum(calls) AS calls"))
+    return (
+        own.select("cust_id")
+        .distinct()
+        .withColumn("weekend", F.expr("explode(array(false, true))"))
+        .withColumn("hour_of_day", F.expr("explode(sequence(0, 23))"))
+        .join(own, ["cust_id", *_SLOT], "left")
+        .join(F.broadcast(network), _SLOT, "left")
+        .fillna(0)
+        .withColumn("expected", F.col("network_calls") * (_trunk_total("calls") / _trunk_total("network_calls")))
+    )
+
+
+def _trunk_total(name: str, *within: str) -> Column:
+    return F.sum(name).over(Window.partitionBy("cust_id", *within))
+
+
 def _with_slot(hours: DataFrame, zone: str) -> DataFrame:
     hour_start = from_epoch_micros("hour")
     return hours.withColumns({"weekend": is_weekend(hour_start, zone), "hour_of_day": F.hour(hour_start)})

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trunkline.functions import phone
-from trunkline.operators.joins import longest_prefix_join
+from trunkline.operators.prefixes import PrefixTable
 
 UNMATCHED_ID = 0
 
@@ -12,7 +12,7 @@ _SHORTEST_PROBE = 2
 _NOT_BLANK = r"[^\x00-\x20]"
 
 
-def dial_plan(geography: DataFrame, *attributes: str) -> DataFrame:
+def dial_prefixes(geography: DataFrame, *attributes: str) -> DataFrame:
     """One row per ``call_class`` and ``dial_prefix``, with the wanted attributes of its place.
 
     At home the prefix is an area code with or without an exchange; abroad it is the dial code.
@@ -31,23 +31,32 @@ def dial_plan(geography: DataFrame, *attributes: str) -> DataFrame:
     )
 
 
-def destination_probe(number: str = "term_number") -> Column:
-    """The part of a number that is matched against the dial plan of the call's class."""
+def as_dial_plan(prefixes: DataFrame) -> PrefixTable:
+    """Rows of ``dial_prefixes``, ready for ``locate``."""
+    return PrefixTable(prefixes.drop("candidates"), "dial_prefix", on=["call_class"])
+
+
+def dial_plan(geography: DataFrame, *attributes: str) -> PrefixTable:
+    return as_dial_plan(dial_prefixes(geography, *attributes))
+
+
+def domestic_dial_plan(geography: DataFrame, *attributes: str) -> PrefixTable:
+    """The plan without foreign prefixes, which spares domestic calls their many lengths."""
+    return dial_plan(geography.where(F.col("dial_code") == phone.HOME_DIAL_CODE), *attributes)
+
+
+def destination_probe() -> Column:
+    """The part of the called number that is matched against the dial plan of the call's class."""
     domestic = F.col("call_class") == phone.DOMESTIC
-    return F.when(domestic, phone.area_and_exchange(number)).otherwise(F.col(number))
+    return F.when(domestic, phone.area_and_exchange("term_number")).otherwise(F.col("term_number"))
 
 
-def locate(calls: DataFrame, plan: DataFrame, probe: Column | None = None, label: str = "") -> DataFrame:
+def locate(calls: DataFrame, plan: PrefixTable, probe: Column | None = None, label: str = "") -> DataFrame:
     """Add the ``dial_prefix``, ``geo_id`` and attributes of the plan's best match for each call.
 
     Both classes are located in one pass, so a stream is not read twice. A miss gives id 0 and null
     otherwise. ``probe`` defaults to the destination; ``label`` is put before the added names.
     """
     probe = destination_probe() if probe is None else probe
-    places = plan.selectExpr(
-        "call_class",
-        *(f"{name} AS {label}{name}" for name in plan.columns if name not in ("call_class", "candidates")),
-    )
-    usable_probe = F.when(F.length(probe) >= _SHORTEST_PROBE, probe)
-    located = longest_prefix_join(calls, places, usable_probe, f"{label}dial_prefix", on=["call_class"])
+    located = plan.join(calls, F.when(F.length(probe) >= _SHORTEST_PROBE, probe), label)
     return located.withColumn(f"{label}geo_id", F.coalesce(f"{label}geo_id", F.lit(UNMATCHED_ID)))

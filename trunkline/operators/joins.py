@@ -1,15 +1,12 @@
-"""Joins of large traffic tables to dimensions."""
+"""Joins in which one side is usually, but not surely, small."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trunkline.workspace import materialize
-
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-
-_MOST_CHAINED_JOINS = 24
+BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
+BROADCAST_LIMIT_KEYS = 4_000_000
 
 
 def is_small(table: DataFrame) -> bool:
@@ -22,8 +19,17 @@ def is_small(table: DataFrame) -> bool:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Ask for a broadcast if the table is small; otherwise the join shuffles and splits skew."""
-    return F.broadcast(table) if is_small(table) else table
+    """Prepare the right side of a join: broadcast if it is small, else shuffled.
+
+    Adaptive execution splits a hot key of the left side only if the right side, too, comes straight
+    from the join's own shuffle. Rebalancing sees to that for a side that was just grouped by key.
+    """
+    return F.broadcast(table) if is_small(table) else table.hint("rebalance")
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Broadcast a materialized column of integers if a count shows that there are few enough."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_LIMIT_KEYS else keys.distinct().hint("rebalance")
 
 
 def with_attributes(rows: DataFrame, dimension: DataFrame, key: str, *attributes: Column | str) -> DataFrame:
@@ -31,65 +37,20 @@ def with_attributes(rows: DataFrame, dimension: DataFrame, key: str, *attributes
     return rows.join(broadcast_if_small(dimension.select(key, *attributes)), key, "left")
 
 
-def longest_prefix_join(
-    rows: DataFrame,
-    table: DataFrame,
-    probe: Column,
-    prefix: str,
-    on: Sequence[str] = (),
-) -> DataFrame:
-    """Left-join each row to the table row with the longest ``prefix`` that ``probe`` starts with.
+class TouchedKeys:
+    """Finds the stored rows that a materialized batch may concern, without shuffling them.
 
-    ``on`` names further columns that must be equal. The table holds each combination of these and
-    a non-empty prefix once. Only equi-joins are used: a small table is broadcast once and probed
-    for each prefix length that occurs in it, so ``rows`` are not shuffled and may be a stream.
+    Keys are compared by a 64-bit digest. So ``within`` keeps every row with a key of the batch and,
+    very rarely, the rows of some other key; ``outside`` keeps exactly the rest.
     """
-    entry = F.struct(*(name for name in table.columns if name not in on))
-    entries = materialize(table.select(*on, F.col(prefix).alias("_prefix"), entry.alias("_entry")))
-    probed = rows.withColumn("_probe", probe)
-    lengths = _prefix_lengths(entries) if is_small(entries) else []
-    if 0 < len(lengths) <= _MOST_CHAINED_JOINS:
-        matched = _match_by_broadcast(probed, entries, on, lengths)
-    else:
-        matched = _match_by_shuffle(probed, entries, on)
-    return matched.selectExpr(*(f"`{name}`" for name in rows.columns), "_match.*")
-
-
-def _prefix_lengths(entries: DataFrame) -> list[int]:
-    return sorted(entries.agg(F.collect_set(F.length("_prefix"))).first()[0], reverse=True)
-
-
-def _match_by_broadcast(
-    rows: DataFrame, entries: DataFrame, on: Sequence[str], lengths: Sequence[int]
-) -> DataFrame:
-    """Try the longest prefix first; once a row has a match, its later join keys are null."""
-    entries = F.broadcast(entries)
-    rows, match = rows.alias("probed"), "NULL"
-    for length in lengths:
-        side = f"length_{length}"
-        key = f"IF({match} IS NULL, substring(_probe, 1, {length}), NULL)"
-        conditions = [f"{side}._prefix = {key}", *(f"{side}.`{name}` = probed.`{name}`" for name in on)]
-        rows = rows.join(entries.alias(side), F.expr(" AND ".join(conditions)), "left")
-        match = f"coalesce({match}, {side}._entry)"
-    return rows.selectExpr("probed.*", f"{match} AS _match")
-
-
-def _match_by_shuffle(rows: DataFrame, entries: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Resolve each distinct probe once, so that a popular number costs no more than a rare one."""
-    longest = entries.agg(F.coalesce(F.max(F.length("_prefix")), F.lit(1))).scalar()
-    rows = rows.withColumn("_probe", F.substr("_probe", F.lit(1), longest))
-    matches = (
-        rows.select(*on, "_probe")
-        .distinct()
-        .withColumn("_prefix", F.explode(leading_parts("_probe")))
-        .join(entries, [*on, "_prefix"])
-        .groupBy(*on, "_probe")
-        .agg(F.max_by("_entry", F.length("_prefix")).alias("_match"))
-    )
-    # Adaptive execution splits a hot probe only if both sides reach the join through a shuffle.
-    return rows.join(matches.hint("rebalance"), [*on, "_probe"], "left")
-
-
-def leading_parts(text: str) -> Column:
-    """All non-empty prefixes of a text column, shortest first."""
-    return F.expr(f"transform(array_repeat(0, length(`{text}`)), (_, cut) -> left(`{text}`, cut + 1))")
+
+    def __init__(self, batch: DataFrame, keys: Sequence[Column | str]):
+        digest = F.xxhash64(*keys)
+        self._digests = broadcast_if_few(batch.select(digest.alias("_digest")))
+        self._touches = digest == F.col("_digest")
+
+    def within(self, stored: DataFrame) -> DataFrame:
+        return stored.join(self._digests, self._touches, "left_semi")
+
+    def outside(self, stored: DataFrame) -> DataFrame:
+        return stored.join(self._digests, self._touches, "left_anti")

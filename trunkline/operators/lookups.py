@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trunkline.functions.phone import DOMESTIC, INTERNATIONAL
-from trunkline.operators.geography import UNMATCHED_ID, dial_plan
+from trunkline.operators.geography import UNMATCHED_ID, as_dial_plan, dial_plan, dial_prefixes
 from trunkline.operators.joins import broadcast_if_small
+from trunkline.operators.prefixes import PrefixTable
 from trunkline.sources.warehouse import DIMENSION_KEYS, TableReader
 
 MALFORMED_DATE_ID = -1
@@ -59,7 +60,7 @@ def stack_lookups(read: TableReader, dimensions: Iterable[str] = tuple(DIMENSION
 
     def entries(dimension: str) -> DataFrame:
         if dimension == "geography_dim":
-            return dial_plan(read(dimension)).toDF("lookup_name", "lookup_key", "dim_id", "candidates")
+            return dial_prefixes(read(dimension)).toDF("lookup_name", "lookup_key", "dim_id", "candidates")
         name, build = _NAMED_LOOKUPS[dimension]
         return build(read(dimension)).selectExpr(
             f"'{name}' AS lookup_name", "string(lookup_key) AS lookup_key", "dim_id", "candidates"
@@ -75,7 +76,7 @@ class Lookups:
     customers: DataFrame
     vendors: DataFrame
     releases: DataFrame
-    dial_plan: DataFrame
+    dial_plan: PrefixTable
 
     @classmethod
     def from_dimensions(cls, read: TableReader) -> "Lookups":
@@ -94,10 +95,10 @@ class Lookups:
             entries = stacked.where(f"lookup_name = '{name}'")
             return entries.selectExpr("try_cast(lookup_key AS int) AS lookup_key", "dim_id")
 
-        plan = stacked.where(f"lookup_name IN ('{DOMESTIC}', '{INTERNATIONAL}')").selectExpr(
+        prefixes = stacked.where(f"lookup_name IN ('{DOMESTIC}', '{INTERNATIONAL}')").selectExpr(
             "lookup_name AS call_class", "lookup_key AS dial_prefix", "dim_id AS geo_id"
         )
-        return cls(by_number("customer"), by_number("vendor"), by_number("release"), plan)
+        return cls(by_number("customer"), by_number("vendor"), by_number("release"), as_dial_plan(prefixes))
 
 
 def with_id(

@@ -30,23 +30,30 @@ def backfill_folder(
     committed. So the job can be repeated after a failure, or when more files have come.
     """
     spark = table.spark
-    digest = hashlib.sha256(Folder(spark, folder).qualified_path().encode()).hexdigest()[:16]
-    load = table.next_load(f"backfill-{digest}")
-    file_lists = Folder(spark, f"{table.root}/{load.writer}")
-    loaded = {path for run in range(load.sequence) for path in file_lists.read_text(f"{run}.txt").splitlines()}
+    delivery = table.next_delivery(f"backfill-{_digest(Folder(spark, folder).qualified_path())}")
+    file_lists = Folder(spark, f"{table.root}/{delivery.writer}")
+    loaded = {path for run in range(delivery.sequence) for path in file_lists.read_text(f"{run}.txt").splitlines()}
     lines = read_lines(spark, folder)
     pending = sorted({unquote(path) for path in lines.inputFiles()} - loaded)
     if not pending:
-        return table.facts().limit(0)
-    file_lists.write_text(f"{load.sequence}.txt", "\n".join(pending))
-
-    calls = calls_from_lines(read_lines(spark, [_literal(path) for path in pending]) if loaded else lines, layout)
-    with cached(calls.withColumn("raw_line", F.expr("IF(i_iam_t IS NULL, raw_line, NULL)"))) as calls:
-        rejects = calls.where("i_iam_t IS NULL").select("raw_line")
-        rejects.write.mode("overwrite").text(f"{reject_folder}/{load.writer}-{load.sequence}")
+        return table.read(partitions=[]).select(*FACT_COLUMNS)
+    if loaded:
+        lines = read_lines(spark, [_literal(path) for path in pending])
+    file_list = "\n".join(pending)
+    file_lists.write_text(f"{delivery.sequence}.txt", file_list)
+
+    line_if_rejected = F.expr("IF(i_iam_t IS NULL, raw_line, NULL)")
+    with cached(calls_from_lines(lines, layout).withColumn("raw_line", line_if_rejected)) as calls:
+        rejects, subfolder = Folder(spark, reject_folder), f"files-{_digest(file_list)}"
+        if subfolder not in rejects.names():
+            rejects.publish_folder(subfolder, calls.select("raw_line").dropna().write.text)
         stamped = stamp_calls(calls.where("i_iam_t IS NOT NULL"), "i_iam_t")
-        add_facts(table, fact_rows(enrich(stamped, lookups)), load)
-    return table.read_last_write(load.writer).select(*FACT_COLUMNS)
+        add_facts(table, fact_rows(enrich(stamped, lookups)), delivery)
+    return table.read_last_write(delivery.writer).select(*FACT_COLUMNS)
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
 def _literal(path: str) -> str:

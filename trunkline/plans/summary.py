@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trunkline.deliveries import Delivery
 from trunkline.functions.times import QUARTER_HOUR, floor_time
 from trunkline.operators.joins import broadcast_if_small
-from trunkline.sinks.table import Load
 from trunkline.sinks.totals import TotalsLayout, TotalsTable
 
 _TOTALS = TotalsLayout(("vend_id bigint",), ("seizures", "answers", "calls", "e_pdd_total"))
@@ -18,14 +18,14 @@ class VendorSummary(TotalsTable):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, _TOTALS)
 
-    def add_facts(self, facts: DataFrame, load: Load | None = None) -> None:
+    def add_facts(self, facts: DataFrame, delivery: Delivery | None = None) -> None:
         """Count fact rows that the summary has not seen."""
-        self.add(_weighted_totals(facts.withColumn("weight", F.lit(1))), load)
+        self.add(_weighted_totals(facts.withColumn("weight", F.lit(1))), delivery)
 
-    def merge_writes(self, stored: DataFrame, writes: DataFrame, load: Load | None = None) -> None:
+    def merge_writes(self, stored: DataFrame, writes: DataFrame, delivery: Delivery | None = None) -> None:
         """Take out the ``stored`` rows that the writes replace and count what replaces them.
 
-        ``stored`` are the fact rows as the summary knows them. Without a ``load`` the writes are
+        ``stored`` are the fact rows as the summary knows them. Without a ``delivery`` the writes are
         recognised by their content, so merging the same ones again changes nothing.
         """
         if "write_seq" not in stored.columns:
@@ -44,7 +44,7 @@ class VendorSummary(TotalsTable):
             .where("fact IS NOT NULL")
             .select("fact.*", "weight")
         )
-        self.add(_weighted_totals(changes), load or _load_named_by_content(writes))
+        self.add(_weighted_totals(changes), delivery or _named_by_content(writes))
 
 
 def _weighted_totals(facts: DataFrame) -> DataFrame:
@@ -56,8 +56,8 @@ def _weighted_totals(facts: DataFrame) -> DataFrame:
     )
 
 
-def _load_named_by_content(writes: DataFrame) -> Load:
+def _named_by_content(writes: DataFrame) -> Delivery:
     """The same name for the same writes, in any order and however often they were retried."""
     distinct = writes.select("write_seq", "id").distinct()
     size, digest = distinct.selectExpr("count(*)", "bit_xor(xxhash64(write_seq, id))").first()
-    return Load(f"writes:{size}:{digest}", 0)
+    return Delivery(f"writes:{size}:{digest}", 0)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from trunkline.functions import phone
 from trunkline.functions.measures import call_totals
 from trunkline.operators.calls import explode_attempts, list_attempts
-from trunkline.operators.geography import destination_probe, dial_plan, locate
-from trunkline.operators.joins import leading_parts
+from trunkline.operators.geography import destination_probe, dial_plan, domestic_dial_plan, locate
 from trunkline.operators.lookups import Lookups, with_id
+from trunkline.operators.prefixes import leading_parts
 
 _REPORTED_FOREIGN_DIGITS = 3
 
@@ -62,13 +62,13 @@ def dial_prefix_usage(calls: DataFrame, geography: DataFrame) -> DataFrame:
             F.expr("sum(count) FILTER (WHERE dial_prefix = winner) AS won_calls"),
         )
     )
-    return plan.drop("candidates").join(usage, ["call_class", "dial_prefix"], "left").fillna(0)
+    return plan.rows().join(usage, ["call_class", "dial_prefix"], "left").fillna(0)
 
 
 def legacy_geography_difference(calls: DataFrame, geography: DataFrame) -> DataFrame:
     """Domestic calls that the legacy number rule places differently, by both places."""
     domestic = F.col("call_class") == phone.DOMESTIC
-    plan = dial_plan(geography).where(domestic)
+    plan = domestic_dial_plan(geography)
     probe, legacy_probe = phone.area_and_exchange("term_number"), phone.legacy_area_and_exchange("term_number")
     located = locate(calls.where(domestic & (probe != legacy_probe)), plan, probe)
     return (

@@ -7,7 +7,7 @@ from trunkline.functions import phone
 from trunkline.functions.distance import great_circle_km
 from trunkline.functions.measures import call_totals, fact_totals, or_unknown, percent, sums
 from trunkline.functions.times import DAY, HOUR, LOCAL_ZONE, epoch_micros, floor_micros, from_epoch_micros, local_date
-from trunkline.operators.geography import dial_plan, locate
+from trunkline.operators.geography import domestic_dial_plan, locate
 from trunkline.operators.joins import broadcast_if_small, with_attributes
 
 
@@ -54,10 +54,8 @@ def traffic_map_grid(facts: DataFrame, geography: DataFrame, zone: str = LOCAL_Z
 
 def origin_destination_traffic(calls: DataFrame, geography: DataFrame) -> DataFrame:
     """Domestic calls from state to state, with the mean distance between their two ends."""
-    domestic = F.col("call_class") == phone.DOMESTIC
-    plan = dial_plan(geography, "state_name", "latitude", "longitude").where(domestic)
-    plan = plan.withColumnRenamed("state_name", "state")
-    located = calls.where(domestic)
+    plan = domestic_dial_plan(geography.withColumnRenamed("state_name", "state"), "state", "latitude", "longitude")
+    located = calls.where(F.col("call_class") == phone.DOMESTIC)
     for end in ("orig", "term"):
         located = locate(located, plan, phone.area_and_exchange(f"{end}_number"), label=f"{end}_")
     distance = great_circle_km("orig_latitude", "orig_longitude", "term_latitude", "term_longitude")

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trunkline.deliveries import Delivery
 from trunkline.functions.fields import quoted
 from trunkline.functions.times import LOCAL_ZONE, local_date
-from trunkline.sinks.table import Load, TableLayout, VersionedTable
+from trunkline.sinks.table import TableLayout, VersionedTable
 from trunkline.sources.warehouse import FACT_SCHEMA, FACT_VALUES
 
 PHONE_COLUMNS = ("orig_number", "term_number")
@@ -47,6 +48,6 @@ class LiveDrilldown(VersionedTable):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, _LIVE_LAYOUT)
 
-    def add(self, facts: DataFrame, load: Load, zone: str = LOCAL_ZONE) -> None:
+    def add(self, facts: DataFrame, delivery: Delivery, zone: str = LOCAL_ZONE) -> None:
         """Append new fact rows that carry their ``message_id`` and phone numbers."""
-        self.write(facts.withColumn("call_date", local_date("call_ts", zone)), load, rebalance=False)
+        self.write(facts.withColumn("call_date", local_date("call_ts", zone)), delivery, rebalance=False)

@@ -13,21 +13,15 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from trunkline.deliveries import Delivery
 from trunkline.folders import Folder
 
 _PARTITION_COLUMN = "part"
 _CROWDED_FOLDER_COUNT = 32
 
 
-@dataclass(frozen=True)
-class Load:
-    """Names one piece of input: the ``sequence``-th that ``writer`` delivers."""
-
-    writer: str
-    sequence: int
-
-
 @dataclass(frozen=True)
 class TableLayout:
     """A table's columns, and the SQL expression whose value decides which rows are stored together."""
@@ -59,12 +53,12 @@ class VersionedTable:
         self._commits = Folder(spark, f"{self.root}/commits")
         self.version, self._commit = _newest_commit(self._commits)
 
-    def holds(self, load: Load | None) -> bool:
-        """Whether the load has already taken effect."""
-        return load is not None and load.sequence < self.next_load(load.writer).sequence
+    def holds(self, delivery: Delivery | None) -> bool:
+        """Whether the delivery has already taken effect."""
+        return delivery is not None and delivery.sequence < self.next_delivery(delivery.writer).sequence
 
-    def next_load(self, writer: str) -> Load:
-        return Load(writer, self._commit.sequences.get(writer, -1) + 1)
+    def next_delivery(self, writer: str) -> Delivery:
+        return Delivery(writer, self._commit.sequences.get(writer, -1) + 1)
 
     def partitions(self) -> list[str]:
         return list(self._commit.folders)
@@ -79,25 +73,25 @@ class VersionedTable:
         return self._scan([folder for name in wanted for folder in self._commit.folders.get(name, [])])
 
     def read_last_write(self, writer: str) -> DataFrame:
-        """The rows of the writer's most recent load."""
+        """The rows of the writer's most recent delivery."""
         return self._scan(self._commit.last_writes.get(writer, []))
 
     def write(
         self,
         rows: DataFrame,
-        load: Load | None = None,
+        delivery: Delivery | None = None,
         replacing: Collection[str] = (),
         rebalance: bool = True,
     ) -> None:
         """Drop the partitions in ``replacing`` and add ``rows``, in one step.
 
-        A load that the table already holds is skipped. ``rebalance`` shuffles the rows into evenly
+        A delivery that the table already holds is skipped. ``rebalance`` shuffles the rows into evenly
         sized files; turn it off if each task's rows already belong to few partitions.
         """
-        if self.holds(load):
+        if self.holds(delivery):
             return
         written = self._write_files(rows, rebalance)
-        self._publish(written, replacing, load)
+        self._publish(written, replacing, delivery)
         # Frequent appends leave many small files; merge them once writing has moved on.
         crowded = [
             name
@@ -115,7 +109,7 @@ class VersionedTable:
     def _write_files(self, rows: DataFrame, rebalance: bool) -> dict[str, str]:
         """Write the rows where no reader looks yet; return the folder of each partition."""
         target = f"data/{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        conformed = rows.to(self._scan([]).schema)
+        conformed = rows.to(StructType.fromDDL(self.layout.schema))
         placed = conformed.withColumn(_PARTITION_COLUMN, F.expr(self.layout.partition))
         if rebalance:
             placed = placed.hint("rebalance", _PARTITION_COLUMN)
@@ -123,13 +117,13 @@ class VersionedTable:
         names = Folder(self.spark, f"{self.root}/{target}").names()
         return {unquote(name.partition("=")[2]): f"{target}/{name}" for name in names}
 
-    def _publish(self, written: Mapping[str, str], replacing: Collection[str], load: Load | None) -> None:
+    def _publish(self, written: Mapping[str, str], replacing: Collection[str], delivery: Delivery | None) -> None:
         dropped = set(replacing)
         folders = {name: held for name, held in self._commit.folders.items() if name not in dropped}
         folders |= {name: [*folders.get(name, []), folder] for name, folder in written.items()}
         sequences, last_writes = dict(self._commit.sequences), dict(self._commit.last_writes)
-        if load:
-            sequences[load.writer], last_writes[load.writer] = load.sequence, list(written.values())
+        if delivery:
+            sequences[delivery.writer], last_writes[delivery.writer] = delivery.sequence, list(written.values())
         commit = _Commit(folders, sequences, last_writes)
         self._commits.publish_text(f"{self.version + 1:010d}.json", json.dumps(asdict(commit)))
         self.version, self._commit = self.version + 1, commit

@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trunkline.deliveries import Delivery
 from trunkline.functions.measures import sums
-from trunkline.sinks.table import Load, TableLayout, VersionedTable
+from trunkline.sinks.table import TableLayout, VersionedTable
 from trunkline.workspace import materialize
 
 
@@ -29,9 +30,9 @@ class TotalsTable(VersionedTable):
         super().__init__(spark, root, TableLayout(", ".join(columns), "date(window_start)"))
         self._counters = totals.counters
 
-    def add(self, changes: DataFrame, load: Load | None = None) -> None:
+    def add(self, changes: DataFrame, delivery: Delivery | None = None) -> None:
         """Add changes, which may be negative; a row whose counters all come to 0 vanishes."""
-        if self.holds(load):
+        if self.holds(delivery):
             return
         if self.partitions():
             changes = materialize(changes)
@@ -41,4 +42,4 @@ class TotalsTable(VersionedTable):
         stored = self.read(days)
         keys = [name for name in stored.columns if name not in self._counters]
         merged = stored.unionByName(changes).groupBy(*keys).agg(*sums(*self._counters))
-        self.write(merged.where(" OR ".join(f"{name} <> 0" for name in self._counters)), load, replacing=days)
+        self.write(merged.where(" OR ".join(f"{name} <> 0" for name in self._counters)), delivery, replacing=days)

@@ -4,7 +4,6 @@ Either kind is read as a stream of ``message_id``, ``topic_partition``, ``arrive
 ``raw_line``: from its earliest message on a first start, and from the checkpoint afterwards.
 """
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -12,9 +11,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trunkline.deliveries import Delivery
 from trunkline.folders import Folder
 from trunkline.functions.times import as_utc
-from trunkline.sinks.table import Load
 from trunkline.sources.replay import FILES_PER_BATCH, stream_folder
 from trunkline.sources.warehouse import MESSAGE_SCHEMA
 
@@ -30,7 +29,7 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic's messages as a streaming DataFrame."""
 
-    def publish(self, lines: DataFrame, load: Load) -> None:
+    def publish(self, lines: DataFrame, delivery: Delivery) -> None:
         """Add one message for each ``raw_line``."""
 
     def size(self, spark: SparkSession) -> int | None:
@@ -66,7 +65,7 @@ class KafkaTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         return kafka_messages(spark.readStream.format("kafka").options(**self.reader_options()).load())
 
-    def publish(self, lines: DataFrame, load: Load) -> None:
+    def publish(self, lines: DataFrame, delivery: Delivery) -> None:
         """Kafka takes each line at least once: a batch repeated after a crash is sent again."""
         lines.selectExpr("raw_line AS value").write.format("kafka").options(**self.writer_options()).save()
 
@@ -98,22 +97,21 @@ class FolderTopic:
         """All messages published so far."""
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
-    def publish(self, lines: DataFrame, load: Load) -> None:
-        """Each load becomes one subfolder that appears whole and once. Ids rise, with gaps."""
-        spark, delivery = lines.sparkSession, f"-{load.writer}-{load.sequence}"
+    def publish(self, lines: DataFrame, delivery: Delivery) -> None:
+        """Each delivery becomes one subfolder that appears whole and once. Ids rise, with gaps."""
+        spark, suffix = lines.sparkSession, f"-{delivery.writer}-{delivery.sequence}"
         folder = Folder(spark, self.path)
         published = folder.names()
-        if any(name.endswith(delivery) for name in published):
+        if any(name.endswith(suffix) for name in published):
             return
         first_id = self._first_id_after(spark, published[-1]) if published else 0
-        draft = f"{folder.path}/_draft-{uuid.uuid4().hex}"
-        lines.select(
+        messages = lines.select(
             (F.monotonically_increasing_id() + first_id).alias("message_id"),
             F.spark_partition_id().alias("topic_partition"),
             as_utc(F.current_timestamp()).alias("arrived_at"),
             "raw_line",
-        ).write.parquet(draft)
-        folder.move_in(draft, f"{first_id:019d}{delivery}")
+        )
+        folder.publish_folder(f"{first_id:019d}{suffix}", messages.write.parquet)
 
     def size(self, spark: SparkSession) -> int:
         return self.read(spark).count()

@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trunkline.sinks.table import Load
+from trunkline.deliveries import Delivery
 
-Flush = Callable[[DataFrame, Load], object]
+Flush = Callable[[DataFrame, Delivery], object]
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 _WATCH_SECONDS = 1
+_ATTEMPTS_WHEN_OVERTAKEN = 5
 
 
 @dataclass(frozen=True)
@@ -32,15 +33,22 @@ class Schedule:
 
 
 def start_flushes(stream: DataFrame, flush: Flush, schedule: Schedule) -> StreamingQuery:
-    """Call ``flush`` with each micro-batch and the ``Load`` that names it.
+    """Call ``flush`` with each micro-batch and the ``Delivery`` that names it.
 
     Spark repeats a batch whose progress it did not get to save. The repeat has the same rows and
-    the same ``Load``, by which tables recognise and skip it.
+    the same ``Delivery``, by which tables recognise and skip it. For the same reason a flush can
+    simply be run again when another job has committed to one of its tables first.
     """
 
     def run(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-        flush(batch, Load(query_id, number))
+        for attempts_left in reversed(range(_ATTEMPTS_WHEN_OVERTAKEN)):
+            try:
+                flush(batch, Delivery(query_id, number))
+                return
+            except FileExistsError:
+                if not attempts_left:
+                    raise
 
     return schedule.apply(stream.writeStream.foreachBatch(run)).start()
 

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trunkline.deliveries import Delivery
 from trunkline.functions import times
 from trunkline.functions.phone import national_number
 from trunkline.operators.calls import calls_from_lines
-from trunkline.sinks.table import Load, TableLayout, VersionedTable
+from trunkline.operators.joins import TouchedKeys
+from trunkline.sinks.table import TableLayout, VersionedTable
 from trunkline.sources.layout import SWITCH_RECORD, RecordLayout
 from trunkline.streaming.batches import Schedule, start_flushes
 from trunkline.workspace import materialize
@@ -76,16 +78,17 @@ class CallbackMatcher:
     def read(self, spark: SparkSession) -> DataFrame:
         return VersionedTable(spark, f"{self.root}/pairs", _PAIRS).read()
 
-    def _flush(self, batch: DataFrame, load: Load) -> None:
+    def _flush(self, batch: DataFrame, delivery: Delivery) -> None:
         spark, within = batch.sparkSession, self.within_minutes * times.MINUTE
         calls = VersionedTable(spark, f"{self.root}/calls", _CALLS)
         arrived = materialize(batch)
         reach = f"INTERVAL {self.within_minutes} MINUTES"
         days = arrived.selectExpr(f"explode(sequence(date(began - {reach}), date(began + {reach}))) AS began")
-        earlier = calls.read(calls.partitions_of(days))
+        same_parties = TouchedKeys(arrived, [F.least("caller", "callee"), F.greatest("caller", "callee")])
+        earlier = same_parties.within(calls.read(calls.partitions_of(days)))
         pairs = callback_pairs(arrived, arrived.unionByName(earlier), within).unionByName(
             callback_pairs(earlier, arrived, within)
         )
         # Pairs go first: once the batch is among the earlier calls it would pair with itself twice.
-        VersionedTable(spark, f"{self.root}/pairs", _PAIRS).write(pairs, load)
-        calls.write(arrived, load, rebalance=False)
+        VersionedTable(spark, f"{self.root}/pairs", _PAIRS).write(pairs, delivery)
+        calls.write(arrived, delivery, rebalance=False)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from trunkline.deliveries import Delivery
 from trunkline.plans.summary import VendorSummary
 from trunkline.sinks.fact_table import FactTable
-from trunkline.sinks.table import Load
 from trunkline.streaming.batches import Schedule, start_flushes
 
 
@@ -17,12 +17,12 @@ def start_corrections(
     The table remembers each row's ``write_seq``, so an older write that arrives later is ignored.
     """
 
-    def flush(batch: DataFrame, load: Load) -> None:
+    def flush(batch: DataFrame, delivery: Delivery) -> None:
         table = FactTable(batch.sparkSession, fact_folder)
         if summary_folder:
             # The summary needs the rows as they were, so it goes first.
             affected = table.read(table.partitions_of(batch))
-            VendorSummary(batch.sparkSession, summary_folder).merge_writes(affected, batch, load)
-        table.upsert(batch, load)
+            VendorSummary(batch.sparkSession, summary_folder).merge_writes(affected, batch, delivery)
+        table.upsert(batch, delivery)
 
     return start_flushes(writes, flush, schedule)

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trunkline.deliveries import Delivery
 from trunkline.functions import measures, times
 from trunkline.operators.calls import attempts_of, calls_from_lines, explode_attempts, list_attempts
 from trunkline.operators.geography import dial_plan, locate
 from trunkline.operators.lookups import with_id
-from trunkline.sinks.table import Load, TableLayout, VersionedTable
+from trunkline.operators.prefixes import PrefixTable
+from trunkline.sinks.table import TableLayout, VersionedTable
 from trunkline.sinks.totals import TotalsLayout, TotalsTable
 from trunkline.sources.layout import SWITCH_RECORD, RecordLayout
 from trunkline.sources.warehouse import MESSAGE_SCHEMA
@@ -43,17 +45,17 @@ class VendorDashboard:
     ) -> StreamingQuery:
         """Feed the dashboard straight from raw messages; ``vendors`` is the vendor lookup."""
 
-        def flush(batch: DataFrame, load: Load) -> None:
-            self.add(with_id(attempts_of(calls_from_lines(batch, layout)), vendors, "e_tg_id", "vend_id"), load)
+        def flush(batch: DataFrame, delivery: Delivery) -> None:
+            self.add(with_id(attempts_of(calls_from_lines(batch, layout)), vendors, "e_tg_id", "vend_id"), delivery)
 
         return start_flushes(messages, flush, schedule)
 
-    def add(self, attempts: DataFrame, load: Load) -> None:
+    def add(self, attempts: DataFrame, delivery: Delivery) -> None:
         window_start = times.floor_time("arrived_at", self.window_minutes * times.MINUTE)
         totals = attempts.groupBy(window_start.alias("window_start"), "vend_id").agg(
             *measures.seizure_totals("e_rel_cause", self.excluded_causes)
         )
-        TotalsTable(attempts.sparkSession, self.root, _VENDOR_TOTALS).add(totals, load)
+        TotalsTable(attempts.sparkSession, self.root, _VENDOR_TOTALS).add(totals, delivery)
 
     def read(self, spark: SparkSession) -> DataFrame:
         totals = TotalsTable(spark, self.root, _VENDOR_TOTALS).read()
@@ -78,7 +80,7 @@ class EventTimeDashboard:
     def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
         return start_flushes(messages, self.flush, schedule)
 
-    def flush(self, messages: DataFrame, load: Load) -> None:
+    def flush(self, messages: DataFrame, delivery: Delivery) -> None:
         spark = messages.sparkSession
         opens = times.floor_micros("i_iam_t", self.window_minutes * times.MINUTE)
         late = times.epoch_micros("arrived_at") > opens + (self.window_minutes + self.grace_minutes) * times.MINUTE
@@ -91,13 +93,13 @@ class EventTimeDashboard:
         )
         with cached(judged):
             late_messages = judged.where("late IS NOT NULL").select("late.*")
-            VersionedTable(spark, self.late_root, _LATE_MESSAGES).write(late_messages, load)
+            VersionedTable(spark, self.late_root, _LATE_MESSAGES).write(late_messages, delivery)
             totals = judged.groupBy("window_start", "i_tg_id").agg(
                 F.expr("count_if(late IS NULL) AS calls"),
                 F.expr("count_if(late IS NULL AND answered) AS answers"),
                 F.expr("count(late) AS late_calls"),
             )
-            TotalsTable(spark, self.root, _CUSTOMER_TOTALS).add(totals, load)
+            TotalsTable(spark, self.root, _CUSTOMER_TOTALS).add(totals, delivery)
 
     def read(self, spark: SparkSession) -> DataFrame:
         asr = measures.percent("answers", "calls").alias("asr")
@@ -122,9 +124,9 @@ class RouteHealthDashboard:
 
     def start(self, messages: DataFrame, geography: DataFrame, schedule: Schedule) -> StreamingQuery:
         plan = dial_plan(geography, "country_name")
-        return start_flushes(messages, lambda batch, load: self.flush(batch, plan, load), schedule)
+        return start_flushes(messages, lambda batch, delivery: self.flush(batch, plan, delivery), schedule)
 
-    def flush(self, messages: DataFrame, plan: DataFrame, load: Load) -> None:
+    def flush(self, messages: DataFrame, plan: PrefixTable, delivery: Delivery) -> None:
         """Attempts are counted per step first; only those counts are copied into their windows."""
         step = self.step_minutes * times.MINUTE
         attempts = explode_attempts(locate(list_attempts(calls_from_lines(messages, self.layout)), plan))
@@ -139,7 +141,7 @@ class RouteHealthDashboard:
         openings = F.expr(f"sequence(step - {(self.steps_per_window - 1) * step}, step, {step})")
         windows = steps.withColumn("step", F.explode(openings))
         totals = windows.withColumn("window_start", times.from_epoch_micros("step")).drop("step")
-        TotalsTable(messages.sparkSession, self.root, _ROUTE_TOTALS).add(totals, load)
+        TotalsTable(messages.sparkSession, self.root, _ROUTE_TOTALS).add(totals, delivery)
 
     def read(self, spark: SparkSession) -> DataFrame:
         totals = TotalsTable(spark, self.root, _ROUTE_TOTALS).read()

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trunkline.deliveries import Delivery
 from trunkline.functions.fields import typed_value
-from trunkline.sinks.table import Load, TableLayout, VersionedTable
+from trunkline.operators.joins import TouchedKeys, broadcast_if_few
+from trunkline.sinks.table import TableLayout, VersionedTable
 from trunkline.sources.delimited import field_text, split_fields
 from trunkline.sources.layout import SWITCH_RECORD, RecordLayout
 from trunkline.sources.warehouse import MESSAGE_SCHEMA
 from trunkline.streaming.batches import Schedule, start_flushes
+from trunkline.workspace import materialize
 
 _RECORD_KEY = ["gc_id", "update_text"]
 
@@ -39,19 +42,16 @@ class Deduplicator:
     def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
         return start_flushes(messages, self.flush, schedule)
 
-    def flush(self, messages: DataFrame, load: Load) -> None:
+    def flush(self, messages: DataFrame, delivery: Delivery) -> None:
+        """Copies are found from the keys alone; while they are few, no line is shuffled."""
         passed = VersionedTable(messages.sparkSession, self.root, _PASSED)
         records = self._with_record_key(messages)
-        has_key = F.col("gc_id").isNotNull() & F.col("update_text").isNotNull()
-        keyed = records.where(has_key)
-        seen = passed.read(passed.partitions_of(keyed)).select(*_RECORD_KEY)
-        unseen = (
-            keyed.groupBy(*_RECORD_KEY)
-            .agg(F.min_by(F.struct(*messages.columns), "message_id").alias("earliest"))
-            .join(seen, _RECORD_KEY, "left_anti")
-            .select("earliest.*", *_RECORD_KEY)
-        )
-        passed.write(unseen.unionByName(records.where(~has_key)), load, rebalance=False)
+        keys = materialize(records.select(*_RECORD_KEY, "message_id").dropna())
+        seen = TouchedKeys(keys, _RECORD_KEY).within(passed.read(passed.partitions_of(keys)))
+        earliest = keys.groupBy(*_RECORD_KEY).agg(F.expr("min(message_id) AS message_id"))
+        originals = earliest.join(seen, _RECORD_KEY, "left_anti")
+        copies = materialize(keys.select("message_id").join(originals, "message_id", "left_anti"))
+        passed.write(records.join(broadcast_if_few(copies), "message_id", "left_anti"), delivery, rebalance=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that passed, unchanged, with their ``gc_id`` and ``update_text``."""

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trunkline.deliveries import Delivery
 from trunkline.functions import times
 from trunkline.functions.phone import UNKNOWN_NUMBER
 from trunkline.operators.calls import calls_from_lines
+from trunkline.operators.joins import TouchedKeys
 from trunkline.operators.runs import merge_runs
-from trunkline.sinks.table import Load, TableLayout, VersionedTable
+from trunkline.sinks.table import TableLayout, VersionedTable
 from trunkline.sources.layout import SWITCH_RECORD, RecordLayout
 from trunkline.streaming.batches import Schedule, start_flushes
 from trunkline.workspace import materialize
@@ -70,22 +72,21 @@ class RedialSessions:
     def _period(self) -> int:
         return self.period_minutes * times.MINUTE
 
-    def _flush(self, batch: DataFrame, load: Load) -> None:
+    def _flush(self, batch: DataFrame, delivery: Delivery) -> None:
         tries = VersionedTable(batch.sparkSession, f"{self.root}/tries", _TRIES)
         sessions = VersionedTable(batch.sparkSession, f"{self.root}/sessions", _SESSIONS)
-        arrived = materialize(_distinct_tries(batch))
-        periods = tries.partitions_of(arrived)
-        touched = arrived.select(*_PAIR_PERIOD).distinct().hint("rebalance")
-        earlier = tries.read(periods).join(touched, _PAIR_PERIOD, "left_semi")
-        untouched = sessions.read(periods).join(touched, _PAIR_PERIOD, "left_anti")
-        renewed = self._sessions_within_periods(_distinct_tries(arrived.unionByName(earlier)))
-        sessions.write(untouched.unionByName(renewed), load, replacing=periods)
-        tries.write(arrived, load, rebalance=False)
+        arrived = materialize(batch)
+        periods, touched = tries.partitions_of(arrived), TouchedKeys(arrived, _PAIR_PERIOD)
+        renewed = self._sessions_within_periods(arrived.unionByName(touched.within(tries.read(periods))))
+        sessions.write(touched.outside(sessions.read(periods)).unionByName(renewed), delivery, replacing=periods)
+        tries.write(arrived, delivery, rebalance=False)
 
     def _sessions_within_periods(self, tries: DataFrame) -> DataFrame:
         """A lone try is kept only where it could continue in a neighbouring period."""
-        pieces = tries.selectExpr(
-            *_PAIR_PERIOD, "began AS first", "began AS last", "1L AS tries", "bigint(answered) AS answers"
+        pieces = (
+            tries.groupBy(*_PAIR_PERIOD, "began")
+            .agg(F.expr("max(bigint(answered)) AS answers"))
+            .selectExpr(*_PAIR_PERIOD, "began AS first", "began AS last", "1L AS tries", "answers")
         )
         near_edge = f"first - period < {self._gap} OR period + {self._period} - last <= {self._gap}"
         sessions = self._merge(pieces, _PAIR_PERIOD, F.expr(f"(first - period) DIV {times.QUARTER_HOUR}"))
@@ -95,7 +96,3 @@ class RedialSessions:
         return merge_runs(
             pieces, keys, slice_by, lambda last, first: first - last <= self._gap, totals=["tries", "answers"]
         )
-
-
-def _distinct_tries(tries: DataFrame) -> DataFrame:
-    return tries.groupBy(*_PAIR_PERIOD, "began").agg(F.expr("bool_or(answered) AS answered"))

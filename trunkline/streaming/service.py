@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trunkline.deliveries import Delivery
 from trunkline.functions.measures import sums
 from trunkline.functions.times import HOUR, floor_time
 from trunkline.plans.enrichment import fact_rows
 from trunkline.settings import Settings, SettingsError
 from trunkline.sinks.drilldown import PHONE_COLUMNS, LiveDrilldown
 from trunkline.sinks.fact_table import FactTable, add_facts
-from trunkline.sinks.table import Load
 from trunkline.streaming.archive import read_archive, start_archive
 from trunkline.streaming.dashboards import VendorDashboard
 from trunkline.streaming.fact_load import FactLoad
@@ -45,17 +45,17 @@ class Service(FactLoad):
         schedule = self.settings.schedule("archive", drain)
         return [*loading, start_archive(self.topic.stream(spark), self.settings.archive_folder, schedule)]
 
-    def write(self, attempts: DataFrame, load: Load) -> int:
+    def write(self, attempts: DataFrame, delivery: Delivery) -> int:
         spark = attempts.sparkSession
         table = FactTable(spark, self.settings.fact_folder)
         rows = fact_rows(attempts, "message_id", "arrived_at", "e_rel_cause", *PHONE_COLUMNS)
-        if table.holds(load):
-            given_ids = table.read_last_write(load.writer).select("message_id", "route", "id")
+        if table.holds(delivery):
+            given_ids = table.read_last_write(delivery.writer).select("message_id", "route", "id")
             rows, size = rows.join(given_ids, ["message_id", "route"]), given_ids.count()
         else:
-            rows, size = add_facts(table, rows, load)
-        LiveDrilldown(spark, self.settings.drilldown_folder).add(rows, load, self.settings.local_zone)
-        self.dashboard.add(rows.withColumn("connected", F.col("connected") == 1), load)
+            rows, size = add_facts(table, rows, delivery)
+        LiveDrilldown(spark, self.settings.drilldown_folder).add(rows, delivery, self.settings.local_zone)
+        self.dashboard.add(rows.withColumn("connected", F.col("connected") == 1), delivery)
         return size
 
     def control_totals(self, spark: SparkSession) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trunkline.deliveries import Delivery
 from trunkline.operators.runs import merge_runs
-from trunkline.sinks.table import Load, TableLayout, VersionedTable
+from trunkline.sinks.table import TableLayout, VersionedTable
 from trunkline.streaming.batches import Schedule, start_flushes
 
 _RUNNING = "running"
@@ -36,7 +37,7 @@ class StreakDetector:
         known_vendors = facts.where("vend_id <> 0").select("vend_id", "call_ts", "id", "connected")
         return start_flushes(known_vendors, self.flush, schedule)
 
-    def flush(self, facts: DataFrame, load: Load) -> None:
+    def flush(self, facts: DataFrame, delivery: Delivery) -> None:
         """Rows are cut into ranges of equal size, so one vendor's flush is shared by many tasks."""
         table = VersionedTable(facts.sparkSession, self.root, _STREAKS)
         running = table.read([_RUNNING]).selectExpr("vend_id", "first", "last", "failures", "true AS failed")
@@ -46,7 +47,7 @@ class StreakDetector:
         streaks = merge_runs(
             pieces, ["vend_id"], F.spark_partition_id(), alike=["failed"], totals=["failures"], keep=long_or_running
         )
-        table.write(streaks.withColumn("recovered_at", F.col("next_first.call_ts")), load, replacing=[_RUNNING])
+        table.write(streaks.withColumn("recovered_at", F.col("next_first.call_ts")), delivery, replacing=[_RUNNING])
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All streaks that are long enough; those still running have no ``recovered_at``."""

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trunkline.deliveries import Delivery
 from trunkline.operators.calls import attempts_of, calls_from_lines
 from trunkline.operators.lookups import with_id
 from trunkline.sinks.lookup_store import LookupStore
-from trunkline.sinks.table import Load, TableLayout, VersionedTable
+from trunkline.sinks.table import TableLayout, VersionedTable
 from trunkline.sources.layout import SWITCH_RECORD, RecordLayout
 from trunkline.streaming.batches import Schedule, start_flushes
 
@@ -36,12 +37,12 @@ class VendorBooking:
     def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
         return start_flushes(messages, self.flush, schedule)
 
-    def flush(self, messages: DataFrame, load: Load) -> None:
+    def flush(self, messages: DataFrame, delivery: Delivery) -> None:
         store = LookupStore(messages.sparkSession, self.lookup_folder)
         attempts = attempts_of(calls_from_lines(messages, self.layout))
         booked = with_id(attempts, store.lookups().vendors, "e_tg_id", "vend_id")
         table = VersionedTable(messages.sparkSession, self.root, _BOOKINGS)
-        table.write(booked.withColumn("dim_version", F.lit(store.version)), load, rebalance=False)
+        table.write(booked.withColumn("dim_version", F.lit(store.version)), delivery, rebalance=False)
 
     def seizures_by_version(self, spark: SparkSession) -> DataFrame:
         """How many attempts on each trunk were booked to which vendor under each version."""
