@@ -46,7 +46,7 @@ class Deduplicator:
         """Copies are found from the keys alone; while they are few, no line is shuffled."""
         passed = VersionedTable(messages.sparkSession, self.root, _PASSED)
         records = self._with_record_key(messages)
-        keys = materialize(records.select(*_RECORD_KEY, "message_id").dropna())
+        keys = materialize(records.select(*_RECORD_KEY, "message_id", "arrived_at").dropna())
         seen = TouchedKeys(keys, _RECORD_KEY).within(passed.read(passed.partitions_of(keys)))
         earliest = keys.groupBy(*_RECORD_KEY).agg(F.expr("min(message_id) AS message_id"))
         originals = earliest.join(seen, _RECORD_KEY, "left_anti")
