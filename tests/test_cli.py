@@ -2,11 +2,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import deliver, fact, line, tuples
+from tests.builders import deliver, fact, line, message, tuples
 from trunkline import cli
 from trunkline.settings import Settings
 from trunkline.sinks.fact_table import FactTable
 from trunkline.sources.topics import KafkaTopic
+from trunkline.streaming.monitors import MONITORS
 from trunkline.streaming.service import Service
 
 
@@ -70,6 +71,17 @@ def test_from_record_files_through_the_topic_to_all_outputs(spark, run, files, d
     assert tuples(FactTable(spark, str(tmp_path / "fact")).facts(), "geo_id", "cust_id", "vend_id") == [(7, 1, 5)]
 
 
+@pytest.mark.parametrize("job", MONITORS)
+def test_monitors_run_on_the_topic(run, dimension_dir, tmp_path, job):
+    deliver(tmp_path / "topic", "cdr_messages", [message(1)])
+    settings = tmp_path / "settings.toml"
+    settings.write_text(
+        f"state_folder = '{tmp_path}/state'\ntopic_folder = '{tmp_path}/topic'\ndimension_folder = '{dimension_dir}'"
+    )
+    run("monitor", settings, tmp_path / "output", "--job", job, "--drain")
+    assert any((tmp_path / "output").rglob("*.parquet"))
+
+
 def test_import_backfill_and_upsert(spark, run, files, dimension_dir, tmp_path):
     table = tmp_path / "table"
     deliver(tmp_path / "history", "cdr_fact", [fact(10)])

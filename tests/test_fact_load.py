@@ -17,8 +17,10 @@ from trunkline.settings import Settings
 from trunkline.sinks.drilldown import LiveDrilldown
 from trunkline.sinks.fact_table import FactTable
 from trunkline.sources.warehouse import FACT_COLUMNS, FACT_VALUES, DimensionError, parquet_tables, read_table
+from trunkline.streaming.batches import catch_up
 from trunkline.streaming.fact_load import FactLoad, publish_lookups
 from trunkline.streaming.service import ReconciliationError, Service
+from trunkline.streaming.streaks import StreakDetector
 
 REROUTED = attempt_text((600, 34))
 
@@ -64,12 +66,10 @@ def test_a_running_load_picks_up_published_lookups_and_logs_its_flushes(spark, s
     send(message(1))
     (query,) = FactLoad(replace(settings, flush_seconds=0.1)).start(spark)
     try:
-        query.processAllAvailable()
+        catch_up(query)
         publish_lookups(spark, replace(settings, dimension_folder=edited))
         send(message(2))
-        # The first wait can be ended by a poll that began before the message was sent.
-        query.processAllAvailable()
-        query.processAllAvailable()
+        catch_up(query)
     finally:
         query.stop()
     loaded = FactTable(spark, settings.fact_folder).read()
@@ -77,6 +77,40 @@ def test_a_running_load_picks_up_published_lookups_and_logs_its_flushes(spark, s
     assert "flush 1: 1 fact rows in" in caplog.text
 
 
+def test_a_flush_that_another_writer_overtakes_takes_fresh_ids(spark, settings, send, monkeypatch):
+    FactTable.create(frame(spark, "cdr_fact", [fact(100)]), settings.fact_folder)
+    next_id = FactTable.next_id
+
+    def next_id_then_overtaken(table):
+        monkeypatch.undo()
+        FactTable(spark, settings.fact_folder).upsert(frame(spark, "fact_writes", [fact(99, write_seq=1)]))
+        return next_id(table)
+
+    monkeypatch.setattr(FactTable, "next_id", next_id_then_overtaken)
+    send(message(1))
+    FactLoad(settings).drain(spark)
+    loaded = FactTable(spark, settings.fact_folder).read()
+    assert tuples(loaded, "id", "message_id") == [(98, 1), (99, None), (100, None)]
+
+
+def test_a_load_can_be_repeated_from_the_archive_under_the_legacy_rule(spark, settings, send, tmp_path):
+    send(message(1, dn="12125550199"), message(2))
+    Service(settings).drain(spark)
+    folders = {"state_folder": str(tmp_path / "second-state"), "fact_folder": str(tmp_path / "second-facts")}
+    again = replace(settings, topic_folder=settings.archive_folder, legacy_number_rule=True, **folders)
+    FactLoad(again).drain(spark)
+    assert tuples(FactTable(spark, settings.fact_folder).read(), "message_id", "geo_id") == [(1, 7), (2, 7)]
+    assert tuples(FactTable(spark, again.fact_folder).read(), "message_id", "geo_id") == [(1, 0), (2, 7)]
+
+
+def test_the_service_can_watch_for_outages(spark, settings, send, tmp_path):
+    service = Service(replace(settings, streak_folder=str(tmp_path / "streaks")))
+    for number, arrived_at in enumerate([at(seconds=2), at(seconds=1)]):
+        send(message(number, arrived_at, early_events=attempt_text(*[(600, 34)] * 5)))
+        service.drain(spark)
+    assert tuples(StreakDetector(str(tmp_path / "streaks")).read(spark), "vend_id", "failures") == [(6, 10)]
+
+
 def test_the_load_does_not_start_without_its_dimensions(spark, settings, tmp_path):
     with pytest.raises(DimensionError, match="customer_dim"):
         FactLoad(replace(settings, dimension_folder=str(tmp_path / "nowhere"))).start(spark)

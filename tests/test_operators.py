@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.brute_force import components
@@ -51,6 +52,15 @@ def test_a_table_of_unknown_size_is_not_broadcast(spark):
     assert not joins.is_small(spark.createDataFrame(spark.sparkContext.emptyRDD(), "id bigint"))
 
 
+@pytest.mark.parametrize("key_limit", [joins.BROADCAST_LIMIT_KEYS, 0], ids=["broadcast", "shuffle"])
+def test_touched_keys_divide_the_stored_rows(spark, monkeypatch, key_limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_KEYS", key_limit)
+    stored = frame(spark, "a int, b string", [(1, "x"), (1, "x"), (1, "y"), (2, "x")])
+    touched = joins.TouchedKeys(frame(spark, "a int, b string", [(1, "x"), (1, "x"), (3, "z")]), ["a", "b"])
+    assert tuples(touched.within(stored)) == [(1, "x"), (1, "x")]
+    assert tuples(touched.outside(stored)) == [(1, "y"), (2, "x")]
+
+
 @pytest.mark.parametrize("slice_width", [1, 3, 10, 1000])
 def test_runs_do_not_depend_on_the_slices(spark, slice_width):
     random = Random(slice_width)
@@ -110,6 +120,19 @@ def test_ids_count_down_without_gaps(spark, session_settings, order_by):
     assert [row.id for row in in_order.collect()] == list(range(GREATEST_ID, GREATEST_ID - 700, -1))
 
 
+def test_ids_stay_put_when_tasks_are_retried_with_rows_in_another_order(spark):
+    def shuffled_after_a_failure(batches):
+        for batch in batches:
+            yield batch.sample(frac=1)
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("task failure made up for the test")
+
+    rows = spark.range(0, 400, 1, 4).toDF("serial").mapInPandas(shuffled_after_a_failure, "serial bigint")
+    numbered = with_descending_ids(rows, 399).rows
+    assert tuples(numbered, "id") == tuples(numbered, "serial") == [(number,) for number in range(400)]
+    assert tuples(numbered, "serial", "id") == tuples(numbered, "serial", "id")
+
+
 def test_ids_start_below_the_stored_ones_and_never_wrap(spark):
     assert next_free_id(spark.range(0)) == GREATEST_ID
     assert next_free_id(spark.range(3)) == -1

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from trunkline.operators import joins
+from trunkline.operators.lookups import vendor_lookup, with_id
 from trunkline.queries.catalog import QUERIES
 
 
@@ -37,6 +39,21 @@ def test_traffic_is_neither_shuffled_nor_sent_to_python(spark, sample_dir, name,
     assert not re.search("Exchange|NestedLoop|Cartesian|SortMerge|Python", operators)
 
 
+def test_a_lookup_too_large_to_broadcast_splits_a_hot_key(spark, session_settings, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    session_settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    vendors = vendor_lookup(spark.range(100).selectExpr("id AS vend_id", "id AS vendor_trunk_id"))
+    attempts = spark.range(0, 40_000, 1, 8).selectExpr("id", "IF(id % 4 = 0, id, 7) AS e_tg_id")
+    booked = with_id(attempts, vendors, "e_tg_id", "vend_id")
+    assert len(booked.collect()) == 40_000
+    assert "skew=true" in plan_of(booked)
+
+
 def test_each_line_is_split_once(spark, sample_dir):
     assert plan_of(QUERIES["enriched_call_facts"](spark, sample_dir)).count("split(raw_line") == 1
 

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
+from trunkline.operators import joins
 from trunkline.queries import plain_sql
 from trunkline.queries.catalog import QUERIES
 
@@ -16,3 +17,13 @@ def test_query_matches_its_sql(spark, request, name, warehouse):
     expected = run_sql(data_dir, STATEMENTS[name])
     assert expected.num_rows or warehouse == "empty_dir", "the input does not exercise this query"
     assert_same_rows(QUERIES[name](spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "name", ["enriched_call_facts", "fact_upsert", "latest_call_versions", "worst_window_drilldown", "traffic_cube"]
+)
+def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward_dir, session_settings, monkeypatch, name):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_KEYS", -1)
+    assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[name]))

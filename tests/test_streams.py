@@ -84,7 +84,7 @@ def test_dashboard_window_and_excluded_causes_are_settings(spark, dimension_dir,
 
 
 def test_event_time_dashboard(spark, feed_roughly, expected, output):
-    dashboard = EventTimeDashboard(f"{output}/windows", f"{output}/late")
+    dashboard = EventTimeDashboard(output)
     feed_roughly(dashboard.start)
     windows, late = expected("stream_event_time_asr"), tuples(dashboard.read_late(spark))
     assert_same_rows(dashboard.read(spark), windows)

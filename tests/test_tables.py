@@ -114,7 +114,9 @@ def test_merging_the_same_writes_into_the_summary_again_changes_nothing(spark, t
 
 def test_loading_a_date_again_replaces_only_that_date(spark, tmp_path):
     def delivery(*rows):
-        dated = frame(spark, "day string, cdr_seq bigint", rows).selectExpr("date(day) AS call_date", "cdr_seq")
+        dated = frame(spark, "day string, cdr_seq bigint", rows).selectExpr(
+            "date(day) AS call_date", "cdr_seq", "to_timestamp_ntz(day) AS call_ts"
+        )
         return write_drilldown(dated, "reloaded_drilldown", str(tmp_path))
 
     delivery(("2024-11-01", 1), ("2024-11-02", 2), (None, 3))

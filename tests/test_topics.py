@@ -3,7 +3,7 @@ from datetime import datetime
 from tests.builders import frame, tuples
 from trunkline.deliveries import Delivery
 from trunkline.sources.topics import FolderTopic, KafkaTopic, kafka_messages
-from trunkline.streaming.batches import Schedule
+from trunkline.streaming.batches import Schedule, catch_up
 from trunkline.streaming.publisher import start_file_replay
 
 
@@ -37,6 +37,19 @@ def test_a_folder_topic_takes_each_delivery_once_under_rising_ids(spark, tmp_pat
     assert len(set(ids)) == topic.size(spark) == 3
 
 
+def test_a_running_replay_picks_up_new_files(spark, tmp_path):
+    files, topic = tmp_path / "files", FolderTopic(str(tmp_path / "topic"))
+    files.mkdir()
+    query = start_file_replay(spark, str(files), topic, Schedule(str(tmp_path / "state"), every_seconds=0.1))
+    try:
+        (tmp_path / "new.txt").write_text("new")
+        (tmp_path / "new.txt").rename(files / "new.txt")
+        catch_up(query)
+    finally:
+        query.stop()
+    assert tuples(topic.read(spark), "raw_line") == [("new",)]
+
+
 def test_files_are_published_once_and_unchanged_across_restarts(spark, tmp_path):
     files, topic = tmp_path / "files", FolderTopic(str(tmp_path / "topic"))
     files.mkdir()

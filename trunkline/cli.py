@@ -16,6 +16,7 @@ from trunkline.sources.layout import DELIMITER, LayoutError, RecordLayout
 from trunkline.sources.warehouse import DimensionError, parquet_tables
 from trunkline.streaming.batches import await_all
 from trunkline.streaming.fact_load import FactLoad, publish_lookups
+from trunkline.streaming.monitors import MONITORS, start_monitor
 from trunkline.streaming.publisher import start_file_replay
 from trunkline.streaming.service import ReconciliationError, Service
 
@@ -38,6 +39,12 @@ def _service(arguments: Namespace) -> None:
         service.reconcile(spark)
 
 
+def _monitor(arguments: Namespace) -> None:
+    """Run one more streaming job on the topic and write its tables to a folder."""
+    settings = Settings.load(arguments.settings)
+    await_all([start_monitor(build_session(), arguments.job, settings, arguments.output, arguments.drain)])
+
+
 def _reconcile(arguments: Namespace) -> None:
     """Check that the outputs of a service that has caught up agree."""
     totals = Service(Settings.load(arguments.settings)).reconcile(build_session())
@@ -109,7 +116,10 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument)
         return subparser
 
+    monitor = command("monitor", _monitor, "settings", "output")
+    monitor.add_argument("--job", choices=MONITORS, required=True)
     for streaming in (
+        monitor,
         command("load", _load, "settings"),
         command("service", _service, "settings"),
         command("publish-files", _publish_files, "settings", "folder"),

@@ -45,10 +45,10 @@ def domestic_dial_plan(geography: DataFrame, *attributes: str) -> PrefixTable:
     return dial_plan(geography.where(F.col("dial_code") == phone.HOME_DIAL_CODE), *attributes)
 
 
-def destination_probe() -> Column:
+def destination_probe(legacy_number_rule: bool = False) -> Column:
     """The part of the called number that is matched against the dial plan of the call's class."""
-    domestic = F.col("call_class") == phone.DOMESTIC
-    return F.when(domestic, phone.area_and_exchange("term_number")).otherwise(F.col("term_number"))
+    at_home = phone.legacy_area_and_exchange if legacy_number_rule else phone.area_and_exchange
+    return F.when(F.col("call_class") == phone.DOMESTIC, at_home("term_number")).otherwise(F.col("term_number"))
 
 
 def locate(calls: DataFrame, plan: PrefixTable, probe: Column | None = None, label: str = "") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
-BROADCAST_LIMIT_KEYS = 4_000_000
+BROADCAST_LIMIT_KEYS = 2_000_000
 
 
 def is_small(table: DataFrame) -> bool:

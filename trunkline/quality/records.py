@@ -5,33 +5,36 @@ from pyspark.sql import functions as F
 
 from trunkline.functions.routing import may_be_rerouted, skip_reasons
 from trunkline.functions.times import SECOND, epoch_micros
-from trunkline.operators.runs import merge_runs
-from trunkline.workspace import store
+from trunkline.operators.gaps import missing_ranges
+from trunkline.operators.joins import TouchedKeys
+from trunkline.workspace import materialize, store
 
 _PRECEDENCE = ("update_t", "cdr_seq", "call_duration_cust")
-_SLICE_BITS = 20
 
 
 def latest_call_versions(records: DataFrame) -> DataFrame:
     """The latest whole record of each call id, with its ``deliveries`` and different ``versions``.
 
-    Both steps are aggregates, so a call that was sent very often is reduced before each shuffle.
+    Most calls are delivered once. A pass over the ids alone finds the others, and only their records
+    are compared. That is done by aggregates, so a call sent very often is reduced before a shuffle.
     Columns beyond the precedence break remaining ties, so input order never matters.
     """
+    identified = records.where("gc_id <> ''")
+    repeated = TouchedKeys(materialize(identified.groupBy("gc_id").count().where("count > 1")), ["gc_id"])
     others = [name for name in records.columns if name not in ("gc_id", *_PRECEDENCE)]
-    return (
-        records.where("gc_id <> ''")
+    latest = (
+        repeated.within(identified)
         .groupBy(*records.columns)
         .agg(F.expr("count(*) AS copies"))
         .groupBy("gc_id")
         .agg(
-            F.max(F.struct(*_PRECEDENCE, *others)).alias("latest"),
+            F.expr(f"max(struct({', '.join([*_PRECEDENCE, *others])})) AS latest"),
             F.expr("sum(copies) AS deliveries"),
             F.expr("count(*) AS versions"),
         )
-        .select("*", "latest.*")
-        .select(*records.columns, "deliveries", "versions")
+        .select("gc_id", "latest.*", "deliveries", "versions")
     )
+    return repeated.outside(identified).selectExpr("*", "1L AS deliveries", "1L AS versions").unionByName(latest)
 
 
 def write_latest_versions(records: DataFrame, table_folder: str, side_folder: str) -> DataFrame:
@@ -41,32 +44,9 @@ def write_latest_versions(records: DataFrame, table_folder: str, side_folder: st
 
 
 def sequence_gaps(records: DataFrame) -> DataFrame:
-    """The holes in each switch's running numbers: records lost on the way to the warehouse.
-
-    Numbers are packed 64 to a word before the shuffle. Records come roughly in order, so this
-    shrinks it about as many times.
-    """
-    words = (
-        records.where("i_cce_id IS NOT NULL")
-        .groupBy("i_cce_id", F.expr("cdr_seq & ~63L AS base"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(cdr_seq & 63))) AS present"))
-    )
-
-    def numbers(bits: str) -> str:
-        return f"filter(sequence(base, base + 63), (_, place) -> bit_get({bits}, place) = 1)"
-
-    pieces = words.selectExpr(
-        "i_cce_id",
-        f"{numbers('present & ~shiftleft(present, 1)')} AS first",
-        f"{numbers('present & ~shiftrightunsigned(present, 1)')} AS last",
-    ).selectExpr("i_cce_id", "inline(arrays_zip(first, last))")
-    runs = merge_runs(pieces, ["i_cce_id"], F.shiftright("first", _SLICE_BITS), lambda last, first: first == last + 1)
-    return runs.where("next_first IS NOT NULL").selectExpr(
-        "i_cce_id",
-        "last + 1 AS first_missing",
-        "next_first - 1 AS last_missing",
-        "next_first - 1 - last AS missing_records",
-    )
+    """The holes in each switch's running numbers: records lost on the way to the warehouse."""
+    gaps = missing_ranges(records.where("i_cce_id IS NOT NULL"), ["i_cce_id"], "cdr_seq")
+    return gaps.withColumnRenamed("missing", "missing_records")
 
 
 def signalling_audit(calls: DataFrame) -> DataFrame:

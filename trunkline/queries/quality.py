@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trunkline.operators.calls import completed_calls
 from trunkline.operators.lookups import Lookups
-from trunkline.quality import dimensions, feed, records
+from trunkline.quality import dimensions, facts, feed, records
 from trunkline.queries.inputs import read_calls
 from trunkline.sources.warehouse import parquet_tables, read_table
 from trunkline.workspace import job_folder
@@ -41,6 +41,11 @@ def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.sequence_gaps(read_table(spark, data_dir, "call_records"))
 
 
+def fact_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of ids that the fact table lacks, which mark lost writes."""
+    return facts.fact_id_gaps(read_table(spark, data_dir, "cdr_fact"))
+
+
 def signalling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Self-contradictory records per switch."""
     return records.signalling_audit(completed_calls(read_table(spark, data_dir, "call_records")))

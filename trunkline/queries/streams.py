@@ -55,7 +55,7 @@ def stream_closed_window_asr(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_time_asr(spark: SparkSession, data_dir: str) -> DataFrame:
     """ASR per customer trunk by the time calls began, with the calls that came too late."""
     messages, output, schedule = _prepare(spark, data_dir, "event-time-dashboard")
-    dashboard = EventTimeDashboard(f"{output}/windows", f"{output}/late")
+    dashboard = EventTimeDashboard(output)
     dashboard.start(messages, schedule).awaitTermination()
     return dashboard.read(spark)
 

@@ -1,6 +1,7 @@
 """The drill-down table: enriched attempts with their phone numbers, by local date."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trunkline.deliveries import Delivery
 from trunkline.functions.fields import quoted
@@ -25,11 +26,14 @@ def drilldown_rows(attempts: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 def write_drilldown(rows: DataFrame, table: str, folder: str) -> DataFrame:
     """Replace the dates in ``rows`` in the catalog table stored at ``folder``; return the table.
 
-    Other dates are left alone. Rebalancing splits a busy date over many tasks.
+    Other dates are left alone. Rebalancing by hour spreads a busy date over many tasks, and gathers
+    the stray rows of a quiet one into few files.
     """
     spark = rows.sparkSession
     (
-        rows.hint("rebalance", "call_date")
+        rows.withColumn("hour", F.hour("call_ts"))
+        .hint("rebalance", "call_date", "hour")
+        .drop("hour")
         .write.partitionBy("call_date")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(folder, mode="overwrite")

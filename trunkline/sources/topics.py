@@ -98,7 +98,10 @@ class FolderTopic:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, lines: DataFrame, delivery: Delivery) -> None:
-        """Each delivery becomes one subfolder that appears whole and once. Ids rise, with gaps."""
+        """Each delivery becomes one subfolder that appears whole and once. Ids rise, with gaps.
+
+        Nothing else may write to a folder that is filled this way.
+        """
         spark, suffix = lines.sparkSession, f"-{delivery.writer}-{delivery.sequence}"
         folder = Folder(spark, self.path)
         published = folder.names()

@@ -53,6 +53,13 @@ def start_flushes(stream: DataFrame, flush: Flush, schedule: Schedule) -> Stream
     return schedule.apply(stream.writeStream.foreachBatch(run)).start()
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running job has processed all input that was there at the time of the call."""
+    # The first wait can be ended by a poll that began before the input came.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait for the jobs to end. If one fails, stop the others and raise its error."""
     try:

@@ -72,7 +72,6 @@ class EventTimeDashboard:
     """
 
     root: str
-    late_root: str
     window_minutes: int = 15
     grace_minutes: int = 60
     layout: RecordLayout = SWITCH_RECORD
@@ -93,21 +92,28 @@ class EventTimeDashboard:
         )
         with cached(judged):
             late_messages = judged.where("late IS NOT NULL").select("late.*")
-            VersionedTable(spark, self.late_root, _LATE_MESSAGES).write(late_messages, delivery)
+            self._late(spark).write(late_messages, delivery)
             totals = judged.groupBy("window_start", "i_tg_id").agg(
                 F.expr("count_if(late IS NULL) AS calls"),
                 F.expr("count_if(late IS NULL AND answered) AS answers"),
                 F.expr("count(late) AS late_calls"),
             )
-            TotalsTable(spark, self.root, _CUSTOMER_TOTALS).add(totals, delivery)
+            self._windows(spark).add(totals, delivery)
 
     def read(self, spark: SparkSession) -> DataFrame:
         asr = measures.percent("answers", "calls").alias("asr")
-        totals = TotalsTable(spark, self.root, _CUSTOMER_TOTALS).read()
+        totals = self._windows(spark).read()
         return totals.select("window_start", "i_tg_id", "calls", "answers", asr, "late_calls")
 
     def read_late(self, spark: SparkSession) -> DataFrame:
-        return VersionedTable(spark, self.late_root, _LATE_MESSAGES).read()
+        """The late messages, unchanged."""
+        return self._late(spark).read()
+
+    def _windows(self, spark: SparkSession) -> TotalsTable:
+        return TotalsTable(spark, f"{self.root}/windows", _CUSTOMER_TOTALS)
+
+    def _late(self, spark: SparkSession) -> VersionedTable:
+        return VersionedTable(spark, f"{self.root}/late", _LATE_MESSAGES)
 
 
 @dataclass(frozen=True)

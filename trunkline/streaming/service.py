@@ -16,6 +16,7 @@ from trunkline.sinks.fact_table import FactTable, add_facts
 from trunkline.streaming.archive import read_archive, start_archive
 from trunkline.streaming.dashboards import VendorDashboard
 from trunkline.streaming.fact_load import FactLoad
+from trunkline.streaming.streaks import StreakDetector
 from trunkline.workspace import materialize
 
 _CONTROL_COUNTS = ("archived", "calls", "fact_rows", "drilldown_rows", "dashboard_seizures")
@@ -26,7 +27,7 @@ class ReconciliationError(RuntimeError):
 
 
 class Service(FactLoad):
-    """The fact load with three more outputs.
+    """The fact load with three more outputs and, if wanted, the detection of vendor outages.
 
     A flush is parsed and enriched once for fact table, drill-down table and dashboard. Each of
     them remembers its last flush, so after a stop between two of the writes only the missing ones
@@ -56,6 +57,8 @@ class Service(FactLoad):
             rows, size = add_facts(table, rows, delivery)
         LiveDrilldown(spark, self.settings.drilldown_folder).add(rows, delivery, self.settings.local_zone)
         self.dashboard.add(rows.withColumn("connected", F.col("connected") == 1), delivery)
+        if self.settings.streak_folder:
+            StreakDetector(self.settings.streak_folder).flush(rows, delivery)
         return size
 
     def control_totals(self, spark: SparkSession) -> DataFrame:

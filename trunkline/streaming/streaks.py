@@ -13,9 +13,8 @@ from trunkline.streaming.batches import Schedule, start_flushes
 
 _RUNNING = "running"
 
-# A row's place in load order. Ids count down, so their complement counts up.
-_PLACE = "named_struct('call_ts', call_ts, 'tiebreak', ~id)"
-_PLACE_TYPE = "struct<call_ts: timestamp_ntz, tiebreak: bigint>"
+# A row's place in load order. Ids count down, so their complement breaks ties.
+_PLACE_TYPE = "struct<flush: int, call_ts: timestamp_ntz, tiebreak: bigint>"
 
 _STREAKS = TableLayout(
     schema=f"vend_id bigint, first {_PLACE_TYPE}, last {_PLACE_TYPE}, failures bigint, recovered_at timestamp_ntz",
@@ -25,8 +24,9 @@ _STREAKS = TableLayout(
 
 @dataclass(frozen=True)
 class StreakDetector:
-    """Follows fact rows, whose batches must come in load order, and records streaks of failures.
+    """Follows fact rows as they are loaded and records streaks of failures.
 
+    Rows count in the order of their flushes, and within one by ``call_ts`` and then by falling id.
     Each vendor's unfinished streak is one row of the table, which the next flush extends or ends.
     """
 
@@ -34,14 +34,14 @@ class StreakDetector:
     shortest_streak: int = 10
 
     def start(self, facts: DataFrame, schedule: Schedule) -> StreamingQuery:
-        known_vendors = facts.where("vend_id <> 0").select("vend_id", "call_ts", "id", "connected")
-        return start_flushes(known_vendors, self.flush, schedule)
+        return start_flushes(facts.select("vend_id", "call_ts", "id", "connected"), self.flush, schedule)
 
     def flush(self, facts: DataFrame, delivery: Delivery) -> None:
         """Rows are cut into ranges of equal size, so one vendor's flush is shared by many tasks."""
         table = VersionedTable(facts.sparkSession, self.root, _STREAKS)
         running = table.read([_RUNNING]).selectExpr("vend_id", "first", "last", "failures", "true AS failed")
-        arrived = facts.selectExpr("vend_id", _PLACE, _PLACE, "1L", "connected <> 1")
+        place = f"struct({table.version} AS flush, call_ts, ~id AS tiebreak)"
+        arrived = facts.where("vend_id <> 0").selectExpr("vend_id", place, place, "1L", "connected <> 1")
         pieces = running.union(arrived).repartitionByRange("vend_id", "first")
         long_or_running = f"failed AND (failures >= {self.shortest_streak} OR next_first IS NULL)"
         streaks = merge_runs(
