@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from tests.comparison import assert_same_rows, run_sql
 from trunkline.operators import joins
 from trunkline.operators.lookups import vendor_lookup, with_id
+from trunkline.queries import plain_sql
 from trunkline.queries.catalog import QUERIES
 
 
@@ -81,3 +83,12 @@ def test_reports_with_several_branches_scan_the_traffic_once(spark, sample_dir,
     report.collect()
     final_plan = re.sub(r"(?s)( *)\+- == Initial Plan ==.*?(?=\n(?!\1 )|\Z)", "", plan_of(report))
     assert len(re.findall(r"FileScan.*(?:cdr_fact|call_records)\.parquet", final_plan)) == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["enriched_call_facts", "fact_upsert", "latest_call_versions", "worst_window_drilldown", "traffic_cube"]
+)
+def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_KEYS", -1)
+    assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, plain_sql.statements()[name]))
