@@ -13,6 +13,7 @@ _HOURS = range(24)
 _STARTS_COMPARED = 2
 _SEEDS = range(50)
 _UNTIL_STABLE = 100_000
+_FLOAT_NOISE = 1e-10
 
 
 def daily_profiles(facts: DataFrame, min_calls: int = 20) -> DataFrame:
@@ -46,6 +47,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     )
     squares = "zip_with(profile, centre, (share, mean) -> pow(share - mean, 2))"
     distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
+    # The centres are one row per cluster.
     return members.join(F.broadcast(centres), "cluster").selectExpr(
         "cust_id", "calls", "cluster_id", f"{distance} AS centre_distance"
     )
@@ -54,7 +56,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 def _best_division(profiles: DataFrame, clusters: int) -> DataFrame:
     """The tightest of a few runs to convergence; a run that leaves a cluster empty does not count."""
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    means = KMeans(k=clusters, predictionCol="cluster", initSteps=4, tol=0.0, maxIter=_UNTIL_STABLE)
+    means = KMeans(k=clusters, predictionCol="cluster", initSteps=4, tol=_FLOAT_NOISE, maxIter=_UNTIL_STABLE)
     fits = (means.setSeed(seed).fit(points) for seed in _SEEDS)
     full = (fit for fit in fits if sum(size > 0 for size in fit.summary.clusterSizes) == clusters)
     best = min(islice(full, _STARTS_COMPARED), key=lambda fit: fit.summary.trainingCost)

@@ -12,6 +12,7 @@ from trunkline.sources.layout import SWITCH_RECORD, RecordLayout
 ANSWERED = "S"
 UNANSWERED = "U"
 
+_START_FIELDS = ("call_status", "cpn", "cn", "dn", "addr_nature", "i_tg_id", "i_iam_t", "r_lrn")
 _LONGEST_CREDIBLE_SECONDS = 1_000_000_000
 
 
@@ -42,6 +43,14 @@ def calls_from_lines(lines: DataFrame, layout: RecordLayout = SWITCH_RECORD) ->
     return completed_calls(parse_records(lines, layout))
 
 
+def call_starts(lines: DataFrame, layout: RecordLayout = SWITCH_RECORD) -> DataFrame:
+    """The completed calls that have a start time, with only their parties and customer trunk.
+
+    These fields come early in a record, so most of each line is not even split.
+    """
+    return calls_from_lines(lines, layout.keeping(*_START_FIELDS)).where("i_iam_t IS NOT NULL")
+
+
 def split_by_class(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The domestic and the international calls, in one layout, for consumers of just one."""
     domestic = F.col("call_class") == phone.DOMESTIC

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trunkline.deliveries import Delivery
 from trunkline.functions import times
 from trunkline.functions.phone import national_number
-from trunkline.operators.calls import calls_from_lines
+from trunkline.operators.calls import call_starts
 from trunkline.operators.joins import TouchedKeys
 from trunkline.sinks.table import TableLayout, VersionedTable
 from trunkline.sources.layout import SWITCH_RECORD, RecordLayout
@@ -66,14 +66,14 @@ class CallbackMatcher:
     layout: RecordLayout = SWITCH_RECORD
 
     def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
-        calls = calls_from_lines(messages, self.layout).select(
+        calls = call_starts(messages, self.layout).select(
             "message_id",
             national_number("cpn").alias("caller"),
             national_number("dn").alias("callee"),
             F.col("i_iam_t").alias("began"),
             "answered",
         )
-        return start_flushes(calls.where("caller <> callee AND began IS NOT NULL"), self._flush, schedule)
+        return start_flushes(calls.where("caller <> callee"), self._flush, schedule)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return VersionedTable(spark, f"{self.root}/pairs", _PAIRS).read()

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trunkline.deliveries import Delivery
 from trunkline.functions import measures, times
-from trunkline.operators.calls import attempts_of, calls_from_lines, explode_attempts, list_attempts
+from trunkline.operators.calls import attempts_of, call_starts, calls_from_lines, explode_attempts, list_attempts
 from trunkline.operators.geography import dial_plan, locate
 from trunkline.operators.lookups import with_id
 from trunkline.operators.prefixes import PrefixTable
@@ -83,8 +83,7 @@ class EventTimeDashboard:
         spark = messages.sparkSession
         opens = times.floor_micros("i_iam_t", self.window_minutes * times.MINUTE)
         late = times.epoch_micros("arrived_at") > opens + (self.window_minutes + self.grace_minutes) * times.MINUTE
-        timed = calls_from_lines(messages, self.layout).where("i_iam_t IS NOT NULL")
-        judged = timed.select(
+        judged = call_starts(messages, self.layout).select(
             times.from_epoch_micros(opens).alias("window_start"),
             "i_tg_id",
             "answered",

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trunkline.deliveries import Delivery
 from trunkline.functions import times
 from trunkline.functions.phone import UNKNOWN_NUMBER
-from trunkline.operators.calls import calls_from_lines
+from trunkline.operators.calls import call_starts
 from trunkline.operators.joins import TouchedKeys
 from trunkline.operators.runs import merge_runs
 from trunkline.sinks.table import TableLayout, VersionedTable
@@ -44,7 +44,7 @@ class RedialSessions:
 
     def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
         known = (F.col("orig_number") != UNKNOWN_NUMBER) & (F.col("dn") != UNKNOWN_NUMBER)
-        calls = calls_from_lines(messages, self.layout).where(known & F.col("i_iam_t").isNotNull())
+        calls = call_starts(messages, self.layout).where(known)
         period = times.floor_micros("i_iam_t", self._period).alias("period")
         tries = calls.select(*_PAIR, period, times.epoch_micros("i_iam_t").alias("began"), "answered")
         return start_flushes(tries, self._flush, schedule)
