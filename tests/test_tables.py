@@ -56,14 +56,16 @@ def test_a_writer_that_was_overtaken_fails(spark, open_table):
     assert ids(open_table().read()) == [0]
 
 
-def test_small_files_are_merged_once_writing_has_moved_on(spark, open_table, monkeypatch):
-    monkeypatch.setattr(table_module, "_CROWDED_FOLDER_COUNT", 3)
-    for number in (1, 2, 3, 10):
-        open_table().write(spark.range(number, number + 1), Delivery("a", number))
+@pytest.mark.parametrize(("small_bytes", "files_left"), [(1_000_000, 1), (1, 3)])
+def test_small_appends_are_merged_and_large_ones_left_alone(spark, open_table, monkeypatch, small_bytes, files_left):
+    monkeypatch.setattr(table_module, "_APPENDS_PER_MERGE", 3)
+    monkeypatch.setattr(table_module, "_SMALL_FOLDER_BYTES", small_bytes)
+    for sequence, number in enumerate((10, 1, 2, 3)):
+        open_table().write(spark.range(number, number + 1), Delivery("a", sequence))
     table = open_table()
     assert ids(table.read()) == [1, 2, 3, 10]
-    assert len(table.read(["0"]).inputFiles()) == 1
-    assert ids(table.read_last_write("a")) == [10]
+    assert len(table.read(["0"]).inputFiles()) == files_left
+    assert ids(table.read_last_write("a")) == [3]
 
 
 def test_superseded_paths_are_exactly_those_out_of_use(spark, open_table, tmp_path):

@@ -39,6 +39,10 @@ class Folder:
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes in an entry and everything under it."""
+        return self._files.getContentSummary(self._hadoop_path(self._root, name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self._root, name))
         try:

@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# What may be broadcast: by estimated size in compressed files, and by counted integer keys.
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 BROADCAST_LIMIT_KEYS = 2_000_000
 
+_USUAL_COMPRESSION = 10
+
 
 def is_small(table: DataFrame) -> bool:
     """Whether Spark's size statistics put the table under the broadcast limit.
@@ -18,6 +21,11 @@ def is_small(table: DataFrame) -> bool:
     return int(statistics.sizeInBytes()) <= BROADCAST_LIMIT_BYTES
 
 
+def fits_broadcast(uncompressed_bytes: int) -> bool:
+    """Whether a table of this measured size is under the broadcast limit."""
+    return uncompressed_bytes <= _USUAL_COMPRESSION * BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Prepare the right side of a join: broadcast if it is small, else shuffled.
 

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from trunkline.operators.joins import broadcast_if_small, is_small
+from trunkline.operators.joins import broadcast_if_small, fits_broadcast
 from trunkline.workspace import materialize
 
 _MOST_CHAINED_JOINS = 24
+_ENTRY_OVERHEAD_BYTES = 128
 
 
 class PrefixTable:
@@ -33,7 +34,7 @@ class PrefixTable:
         ``rows`` are not shuffled and may be a stream. A large one is matched through a shuffle.
         """
         probed = rows.withColumn("_probe", probe)
-        if is_small(self._entries) and len(self._lengths) <= _MOST_CHAINED_JOINS:
+        if fits_broadcast(self._measured.size) and len(self._lengths) <= _MOST_CHAINED_JOINS:
             matched = self._match_by_broadcast(probed)
         else:
             matched = self._match_by_shuffle(probed)
@@ -46,9 +47,14 @@ class PrefixTable:
         return materialize(self._table.select(*self._on, F.col(self._prefix).alias("_prefix"), entry))
 
     @cached_property
+    def _measured(self) -> Row:
+        size = f"coalesce(sum({_ENTRY_OVERHEAD_BYTES} + octet_length(string(_entry))), 0)"
+        return self._entries.selectExpr(f"{size} AS size", "collect_set(length(_prefix)) AS lengths").first()
+
+    @property
     def _lengths(self) -> list[int]:
         """The prefix lengths that occur, longest first; any one length for an empty table."""
-        return sorted(self._entries.selectExpr("collect_set(length(_prefix))").first()[0], reverse=True) or [1]
+        return sorted(self._measured.lengths, reverse=True) or [1]
 
     def _match_by_broadcast(self, rows: DataFrame) -> DataFrame:
         """Try the longest prefix first; once a row has a match, its later join keys are null."""

@@ -14,18 +14,18 @@ from trunkline.sources.warehouse import parquet_tables, read_table, read_tables
 
 
 def parse_call_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message as the typed fields that enrichment needs."""
+    """Every message as the typed fields that enrichment needs, with the schema's defaults filled in."""
     return parse_records(read_table(spark, data_dir, "cdr_messages")).selectExpr("message_id", *ENRICHMENT_FIELDS)
 
 
 def completed_call_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of completed calls: the domestic and the international feed, merged."""
+    """Who called whom in each completed call: the domestic and the international feed, merged."""
     feeds = steps.split_by_class(read_calls(spark, data_dir))
     return steps.merge_classes(*feeds).select("cdr_seq", "call_status", "orig_number", "term_number", "call_class")
 
 
 def call_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each call's destination by longest dial prefix."""
+    """Each call's destination by longest dial prefix, for reporting traffic by place."""
     plan = dial_plan(read_table(spark, data_dir, "geography_dim"), "latitude", "longitude")
     return locate(read_calls(spark, data_dir), plan).selectExpr(
         "cdr_seq", "call_class", "term_number", "dial_prefix AS matched_prefix", "geo_id", "latitude", "longitude"
@@ -55,14 +55,14 @@ def attempt_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def call_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each call ended, as a local quarter hour and a date id."""
+    """When each call ended, as the local quarter hour and date id that the warehouse groups by."""
     dates = lookups.date_lookup(read_table(spark, data_dir, "date_dim"))
     calls = lookups.with_date_id(steps.with_time_buckets(read_calls(spark, data_dir)), dates, "date_key")
     return calls.select("cdr_seq", "call_end", "time_id", "date_key", "date_id")
 
 
 def descending_fact_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The id of each message's attempts when they are numbered in order of arrival."""
+    """The ids of new fact rows, counting down in order of arrival so that the newest sort first."""
     messages, stored = read_tables(spark, data_dir, "cdr_messages", "cdr_fact")
     arrival_order = ["arrived_at", "message_id", "route"]
     attempts = steps.attempts_of(steps.calls_from_lines(messages)).select(*arrival_order)

@@ -32,7 +32,7 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows read and written, elapsed time and backlog for each flush of the streaming load."""
+    """Rows, elapsed time and backlog for each flush of the streaming load, to see if it keeps up."""
     settings = in_several_flushes(spark, trial_settings(spark, data_dir, "progress-log"))
     settings = replace(settings, progress_folder=settings.state("progress"))
     FactLoad(settings).drain(spark)
@@ -47,7 +47,7 @@ def stream_outputs_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table after the waiting writes have been merged in."""
+    """The fact table after the waiting new and corrected rows have been merged in by id."""
     stored, writes = read_tables(spark, data_dir, "cdr_fact", "fact_writes")
     table = FactTable.create(stored, job_folder(spark, "fact-upsert"))
     table.upsert(writes)
@@ -72,7 +72,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored vendor summary after the effect of the waiting writes has been merged in."""
+    """The stored vendor summary, brought up to date with the waiting writes instead of rebuilt."""
     stored, writes = read_tables(spark, data_dir, "cdr_fact", "fact_writes")
     summary = VendorSummary(spark, job_folder(spark, "vendor-summary"))
     summary.add_facts(stored)
@@ -88,7 +88,7 @@ def dimension_lookup_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drilldown_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drill-down table of all call records, as a newly named catalog table."""
+    """Every attempt with its phone numbers, in a new catalog table by date for analysts to drill into."""
     attempts = enrich(read_calls(spark, data_dir), Lookups.from_dimensions(parquet_tables(spark, data_dir)))
     folder = job_folder(spark, "call_drilldown")
     table = folder.rpartition("/")[2].replace("-", "_")
@@ -96,5 +96,5 @@ def drilldown_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_sink_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table exported in the serving database's narrow types."""
+    """The fact table in the serving database's narrow types, flagging rows that do not fit them."""
     return export_facts(read_table(spark, data_dir, "cdr_fact"), job_folder(spark, "fact-export"))

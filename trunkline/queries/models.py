@@ -26,15 +26,15 @@ def pdd_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last day's hourly calls per customer trunk, forecast and actual."""
+    """The last day's hourly calls per customer trunk, forecast and actual, for planning capacity."""
     return forecast.backtest_last_day(read_table(spark, data_dir, "cdr_fact"))
 
 
 def customer_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer trunks in four groups by the shape of their calling day."""
+    """Customer trunks in four groups by the shape of their day, to see who can share capacity."""
     return profiles.cluster_profiles(profiles.daily_profiles(read_table(spark, data_dir, "cdr_fact")))
 
 
 def unusual_traffic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A score for how unusual each vendor trunk's every quarter hour is."""
+    """How unusual each vendor trunk's every quarter hour is, so that the worst are looked at first."""
     return anomalies.unusual_traffic_scores(*read_tables(spark, data_dir, "cdr_fact", "release_code_dim"))

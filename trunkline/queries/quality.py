@@ -11,7 +11,7 @@ from trunkline.workspace import job_folder
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The damaged messages, set aside with the reason."""
+    """The damaged messages, set aside with the reason so that they can be repaired and resent."""
     folder = job_folder(spark, "quarantine")
     feed.sort_out_lines(read_table(spark, data_dir, "cdr_messages"), folder)
     damaged = feed.read_sorted_out(spark, folder, feed.QUARANTINED)
@@ -19,12 +19,12 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each field of the feed agrees with its declared type."""
+    """How each field of the feed agrees with its declared type, to notice format drift."""
     return feed.record_field_profile(read_table(spark, data_dir, "cdr_messages"))
 
 
 def arrival_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long records take from call release to the topic."""
+    """How long records take from call release to the topic, which shows backlogs."""
     return feed.arrival_lag_report(read_table(spark, data_dir, "cdr_messages"))
 
 
@@ -47,17 +47,17 @@ def fact_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signalling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Self-contradictory records per switch."""
+    """Per switch, the self-contradictory records that would distort delay and usage figures."""
     return records.signalling_audit(completed_calls(read_table(spark, data_dir, "call_records")))
 
 
 def skipped_attempt_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unreadable routing attempts per switch and reason."""
+    """The unreadable routing attempts that loads skip, which flatters the vendors that failed."""
     return records.skipped_attempt_report(read_calls(spark, data_dir))
 
 
 def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys whose traffic falls to id 0."""
+    """The keys whose traffic falls to id 0: the rows that the dimensions still need."""
     lookups = Lookups.from_dimensions(parquet_tables(spark, data_dir))
     return dimensions.unmatched_keys(read_calls(spark, data_dir), lookups)
 

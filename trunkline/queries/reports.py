@@ -10,22 +10,22 @@ from trunkline.workspace import job_folder, store
 
 
 def vendor_asr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ASR per vendor trunk and quarter hour, beside the network's."""
+    """ASR per vendor trunk and quarter hour, beside the network's to tell a bad trunk from a bad hour."""
     return answer_ratios.vendor_asr(*read_tables(spark, data_dir, "cdr_fact", "vendor_dim"))
 
 
 def customer_asr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ASR and mean call length per customer trunk and quarter hour."""
+    """The ASR and mean call length that each customer trunk experienced, per quarter hour."""
     return answer_ratios.customer_asr(*read_tables(spark, data_dir, "cdr_fact", "customer_dim"))
 
 
 def adjusted_asr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plain and adjusted ASR per customer or vendor trunk and quarter hour."""
+    """ASR per trunk and quarter hour, also without failures that are not the network's fault."""
     return answer_ratios.adjusted_asr(read_calls(spark, data_dir))
 
 
 def asr_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a vendor trunk's ASR collapsed."""
+    """The hours in which a vendor trunk's ASR collapsed, so that it can be taken out of route."""
     return answer_ratios.asr_drop_alerts(read_table(spark, data_dir, "cdr_fact"))
 
 
@@ -35,17 +35,17 @@ def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routing summary per customer, vendor and local quarter hour."""
+    """Attempts, answers, talk time and delay per customer, vendor and local quarter hour."""
     return performance.route_performance(*read_tables(spark, data_dir, "cdr_fact", "date_dim"))
 
 
 def best_vendors_per_destination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three vendor trunks with the best ASR for each destination."""
+    """The three vendor trunks with the best ASR for each destination, as a proposed routing order."""
     return performance.best_vendors_per_destination(*read_tables(spark, data_dir, "cdr_fact", "geography_dim"))
 
 
 def pdd_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact daily post-dial delay percentiles per vendor trunk."""
+    """Exact daily post-dial delay percentiles per vendor trunk, to hold against service levels."""
     return performance.pdd_percentiles(read_table(spark, data_dir, "cdr_fact"))
 
 
@@ -55,12 +55,12 @@ def approx_pdd_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def media_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily voice quality per vendor trunk."""
+    """Daily packet loss, jitter and latency per vendor trunk, to compare vendors by voice quality."""
     return performance.media_quality(read_calls(spark, data_dir), read_table(spark, data_dir, "vendor_dim"))
 
 
 def release_cause_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each vendor trunk's attempts fail."""
+    """Why each vendor trunk's attempts fail, compared with the network."""
     return causes.release_cause_mix(*read_tables(spark, data_dir, "cdr_fact", "release_code_dim"))
 
 
@@ -70,12 +70,12 @@ def release_cause_translation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many attempts each customer trunk's calls need."""
+    """How many attempts each customer trunk's calls need, and what further attempts gain and cost."""
     return failover.route_depth(read_table(spark, data_dir, "cdr_fact"))
 
 
 def vendor_failover_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Handovers from vendor trunk to vendor trunk."""
+    """Handovers from vendor trunk to vendor trunk, which show the fallbacks that rescue calls."""
     return failover.vendor_failover_matrix(read_calls(spark, data_dir))
 
 
@@ -85,70 +85,71 @@ def top_route_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def routing_loops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calls that came back to a vendor trunk already tried."""
+    """The calls that came back to a vendor trunk already tried, a sign of a looping route plan."""
     return failover.routing_loops(read_calls(spark, data_dir))
 
 
 def worst_window_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failed attempts behind each vendor trunk's worst quarter hour."""
+    """The failed attempts behind each vendor trunk's worst quarter hour, as evidence for a ticket."""
     return failover.worst_window_drilldown(read_calls(spark, data_dir), read_table(spark, data_dir, "vendor_dim"))
 
 
 def failover_answer_chance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per vendor trunk, how a call offered to it can be expected to end."""
+    """Per vendor trunk, the chance that a call offered to it is answered after all failovers."""
     return failover.failover_answer_chance(read_calls(spark, data_dir))
 
 
 def trunk_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Erlangs per customer trunk and quarter hour."""
+    """Erlangs per customer trunk and quarter hour, to see how full each trunk runs."""
     return capacity.trunk_occupancy(read_calls(spark, data_dir))
 
 
 def busy_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vendor trunk's daily busy hour."""
+    """Each vendor trunk's daily busy hour, by which its capacity is sized."""
     return capacity.busy_hour(read_table(spark, data_dir, "cdr_fact"))
 
 
 def peak_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most simultaneous calls on each customer trunk."""
+    """The most simultaneous calls on each customer trunk: the channels that it needed."""
     return capacity.peak_concurrent_calls(read_calls(spark, data_dir))
 
 
 def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic by day, customer, vendor and country with all subtotals."""
+    """Traffic by day, customer, vendor and country with all subtotals, for dashboards to slice."""
     tables = read_tables(spark, data_dir, "cdr_fact", "customer_dim", "vendor_dim", "geography_dim")
     return traffic.traffic_cube(*tables)
 
 
 def traffic_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily traffic per one-degree map cell."""
+    """Daily calls, answers and talk time per one-degree cell, for drawing a traffic map."""
     return traffic.traffic_map_grid(*read_tables(spark, data_dir, "cdr_fact", "geography_dim"))
 
 
 def origin_destination_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state-to-state matrix of domestic calls."""
+    """The state-to-state matrix of domestic calls, which shows where and how far traffic flows."""
     geography = read_table(spark, data_dir, "geography_dim")
     return traffic.origin_destination_traffic(read_calls(spark, data_dir), geography)
 
 
 def international_traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sudden surges from one customer trunk to one foreign country."""
+    """Sudden surges from one customer trunk to one foreign country, as a hijacked line causes."""
     return traffic.international_traffic_spikes(*read_tables(spark, data_dir, "cdr_fact", "geography_dim"))
 
 
 def customer_usage_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily and month-to-date minutes per customer trunk."""
+    """Daily and month-to-date minutes per customer trunk, at home and abroad, for its statement."""
     return traffic.customer_usage_statement(*read_tables(spark, data_dir, "cdr_fact", "geography_dim"))
 
 
 def top_callers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer trunk's ten busiest callers. A missing dialled number gets no default here."""
+    """Each customer trunk's ten busiest callers, among which automatic diallers show up."""
     records = read_table(spark, data_dir, "call_records")
+    # Left null, a missing dialled number would take the default "0" and count as a number.
     return numbers.top_callers(calls_from_records(records.fillna({"dn": ""})))
 
 
 def heavy_called_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dialled numbers that draw a large share of all calls."""
+    """The dialled numbers that draw a large share of all calls: targets of mass calling."""
     return numbers.heavy_called_numbers(read_calls(spark, data_dir))
 
 
@@ -164,5 +165,5 @@ def ported_number_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of numbers that answered calls link together."""
+    """The groups of numbers that answered calls link together, in which artificial rings stand out."""
     return numbers.calling_groups(read_calls(spark, data_dir))

@@ -29,14 +29,14 @@ def _prepare(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame,
 
 
 def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive of all messages."""
+    """Every message untouched and filed by date, so that any load can be repeated."""
     messages, output, schedule = _prepare(spark, data_dir, "archive")
     start_archive(messages, output, schedule).awaitTermination()
     return read_archive(spark, output).select("message_id", "topic_partition", "arrived_at", "ingest_date", "raw_line")
 
 
 def stream_asr_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plain and adjusted ASR per vendor trunk and quarter hour of arrival."""
+    """Plain and adjusted ASR per vendor trunk and quarter hour of arrival, for operations to watch."""
     messages, output, schedule = _prepare(spark, data_dir, "vendor-dashboard")
     vendors = vendor_lookup(read_table(spark, data_dir, "vendor_dim"))
     dashboard = VendorDashboard(output)
@@ -69,7 +69,7 @@ def stream_sliding_route_health(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_dedup_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages left once copies of a record are removed."""
+    """The messages left once resent copies are removed; corrections of a record still pass."""
     messages, output, schedule = _prepare(spark, data_dir, "dedup")
     deduplicator = Deduplicator(output)
     deduplicator.start(messages, schedule).awaitTermination()
@@ -77,7 +77,7 @@ def stream_dedup_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_redial_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions in which a caller tried one number at least twice."""
+    """Sessions in which a caller tried one number at least twice, and whether it paid off."""
     messages, output, schedule = _prepare(spark, data_dir, "redials")
     sessions = RedialSessions(output)
     sessions.start(messages, schedule).awaitTermination()
@@ -85,7 +85,7 @@ def stream_redial_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_callback_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unanswered calls with the calls back that followed within ten minutes."""
+    """Unanswered calls with the calls back within ten minutes, which one-ring fraud provokes."""
     messages, output, schedule = _prepare(spark, data_dir, "callbacks")
     matcher = CallbackMatcher(output)
     matcher.start(messages, schedule).awaitTermination()
@@ -93,7 +93,7 @@ def stream_callback_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long runs of failures per vendor trunk, from the fact table replayed in load order."""
+    """Vendor outages as long runs of failures, from the fact table replayed in load order."""
     facts = read_table(spark, data_dir, "cdr_fact").select("id", "call_ts", "vend_id", "connected")
     loaded_at = epoch_micros("call_ts")
     earliest, latest = (bound or 0 for bound in facts.agg(F.min(loaded_at), F.max(loaded_at)).first())

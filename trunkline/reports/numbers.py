@@ -9,6 +9,7 @@ from trunkline.functions.times import HOUR, floor_micros
 from trunkline.operators.components import connected_components
 from trunkline.operators.ranking import top_per_group
 from trunkline.operators.runs import merge_runs
+from trunkline.operators.sketches import for_sketching
 
 # 2^14 registers: about 8 kB per sketch and a standard error below 1%.
 _SKETCH_BITS = 14
@@ -38,7 +39,7 @@ def heavy_called_numbers(calls: DataFrame, share: float = 0.002) -> DataFrame:
     counts only those, so the long tail of numbers is never shuffled and the counts come out exact.
     """
     dialled = calls.where(~F.col("dn").isin("", UNKNOWN_NUMBER)).select("dn")
-    suspects = dialled.freqItems(["dn"], share).selectExpr("explode(dn_freqItems) AS suspect")
+    suspects = for_sketching(dialled).freqItems(["dn"], share).selectExpr("explode(dn_freqItems) AS suspect")
     counts = (
         dialled.join(F.broadcast(suspects), F.expr("dn = suspect"), "left")
         .groupBy("suspect")

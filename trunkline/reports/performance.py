@@ -10,6 +10,7 @@ from trunkline.functions.times import LOCAL_ZONE, date_key, local_date, local_ti
 from trunkline.operators.joins import broadcast_if_small, with_attributes
 from trunkline.operators.lookups import date_lookup, vendor_lookup, with_id
 from trunkline.operators.ranking import exact_percentiles, top_per_group, value_counts
+from trunkline.operators.sketches import for_sketching
 
 _SERVICE_LEVELS = {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99, "max_ms": 100}
 
@@ -69,7 +70,8 @@ def approx_pdd_quantiles(
     quantiles = F.percentile_approx("i_pdd", [rank / 100 for rank in percents], int(1 / rank_error))
     ranked = F.arrays_zip(F.lit(list(percents)).alias("percentile_rank"), "i_pdd_ms")
     return (
-        timed.groupBy(or_unknown("country_name"))
+        for_sketching(timed)
+        .groupBy(or_unknown("country_name"))
         .agg(F.expr("count(*) AS calls"), quantiles.alias("i_pdd_ms"))
         .select("country_name", "calls", F.inline(ranked))
         .select("country_name", "percentile_rank", "calls", "i_pdd_ms")

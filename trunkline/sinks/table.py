@@ -19,7 +19,8 @@ from trunkline.deliveries import Delivery
 from trunkline.folders import Folder
 
 _PARTITION_COLUMN = "part"
-_CROWDED_FOLDER_COUNT = 32
+_APPENDS_PER_MERGE = 32
+_SMALL_FOLDER_BYTES = 32 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -69,8 +70,7 @@ class VersionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only the given partitions without touching the others."""
-        wanted = self.partitions() if partitions is None else partitions
-        return self._scan([folder for name in wanted for folder in self._commit.folders.get(name, [])])
+        return self._scan(self._folders(self.partitions() if partitions is None else partitions))
 
     def read_last_write(self, writer: str) -> DataFrame:
         """The rows of the writer's most recent delivery."""
@@ -85,21 +85,27 @@ class VersionedTable:
     ) -> None:
         """Drop the partitions in ``replacing`` and add ``rows``, in one step.
 
-        A delivery that the table already holds is skipped. ``rebalance`` shuffles the rows into evenly
-        sized files; turn it off if each task's rows already belong to few partitions.
+        Columns are matched by name, and those that the rows lack are null. A delivery that the table
+        already holds is skipped. ``rebalance`` shuffles the rows into evenly sized files; turn it
+        off if each task's rows already belong to few partitions.
         """
         if self.holds(delivery):
             return
         written = self._write_files(rows, rebalance)
-        self._publish(written, replacing, delivery)
-        # Frequent appends leave many small files; merge them once writing has moved on.
-        crowded = [
-            name
-            for name, folders in self._commit.folders.items()
-            if len(folders) >= _CROWDED_FOLDER_COUNT and name not in written
-        ]
-        if crowded:
-            self._publish(self._write_files(self.read(crowded), rebalance=True), crowded, None)
+        self._publish(written, self._folders(replacing), delivery)
+        for partition in written:
+            if len(self._commit.folders[partition]) % _APPENDS_PER_MERGE == 0:
+                self._merge_small_folders(partition)
+
+    def _merge_small_folders(self, partition: str) -> None:
+        """Frequent appends leave many small files. Large ones are never rewritten for this."""
+        root = Folder(self.spark, self.root)
+        small = [folder for folder in self._commit.folders[partition] if root.size(folder) < _SMALL_FOLDER_BYTES]
+        if len(small) > 1:
+            self._publish(self._write_files(self._scan(small), rebalance=True), small, None)
+
+    def _folders(self, partitions: Collection[str]) -> list[str]:
+        return [folder for name in partitions for folder in self._commit.folders.get(name, [])]
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -117,9 +123,10 @@ class VersionedTable:
         names = Folder(self.spark, f"{self.root}/{target}").names()
         return {unquote(name.partition("=")[2]): f"{target}/{name}" for name in names}
 
-    def _publish(self, written: Mapping[str, str], replacing: Collection[str], delivery: Delivery | None) -> None:
-        dropped = set(replacing)
-        folders = {name: held for name, held in self._commit.folders.items() if name not in dropped}
+    def _publish(self, written: Mapping[str, str], dropped: Collection[str], delivery: Delivery | None) -> None:
+        gone = set(dropped)
+        kept = {name: [folder for folder in held if folder not in gone] for name, held in self._commit.folders.items()}
+        folders = {name: held for name, held in kept.items() if held}
         folders |= {name: [*folders.get(name, []), folder] for name, folder in written.items()}
         sequences, last_writes = dict(self._commit.sequences), dict(self._commit.last_writes)
         if delivery:
