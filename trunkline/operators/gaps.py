@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trunkline.operators.runs import merge_runs
 
-_SLICE_BITS = 20
+_SLICE_BITS = 16
 
 
 def missing_ranges(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:

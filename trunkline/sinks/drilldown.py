@@ -11,6 +11,8 @@ from trunkline.sources.warehouse import FACT_SCHEMA, FACT_VALUES
 
 PHONE_COLUMNS = ("orig_number", "term_number")
 
+_SALTS = 64
+
 _LIVE_LAYOUT = TableLayout(
     schema=f"call_date date, message_id bigint, {FACT_SCHEMA}, orig_number string, term_number string",
     partition="call_date",
@@ -26,14 +28,14 @@ def drilldown_rows(attempts: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 def write_drilldown(rows: DataFrame, table: str, folder: str) -> DataFrame:
     """Replace the dates in ``rows`` in the catalog table stored at ``folder``; return the table.
 
-    Other dates are left alone. Rebalancing by hour spreads a busy date over many tasks, and gathers
-    the stray rows of a quiet one into few files.
+    Other dates are left alone. The salted rebalance spreads a busy date over many tasks, and
+    gathers the stray rows that every task has of other dates into a bounded number of files.
     """
     spark = rows.sparkSession
     (
-        rows.withColumn("hour", F.hour("call_ts"))
-        .hint("rebalance", "call_date", "hour")
-        .drop("hour")
+        rows.withColumn("salt", F.spark_partition_id() % _SALTS)
+        .hint("rebalance", "call_date", "salt")
+        .drop("salt")
         .write.partitionBy("call_date")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(folder, mode="overwrite")
