@@ -56,6 +56,16 @@ def test_a_writer_that_was_overtaken_fails(spark, open_table):
     assert ids(open_table().read()) == [0]
 
 
+def test_an_overtaken_writer_fails_even_if_the_commit_that_beat_it_has_expired(spark, open_table, tmp_path):
+    slow = open_table()
+    for _ in range(2):
+        open_table().write(spark.range(1))
+    (expired,) = superseded_paths(spark, str(tmp_path))
+    Path(expired).unlink()
+    with pytest.raises(FileExistsError):
+        slow.write(spark.range(5))
+
+
 @pytest.mark.parametrize(("small_bytes", "files_left"), [(1_000_000, 1), (1, 3)])
 def test_small_appends_are_merged_and_large_ones_left_alone(spark, open_table, monkeypatch, small_bytes, files_left):
     monkeypatch.setattr(table_module, "_APPENDS_PER_MERGE", 3)

@@ -24,10 +24,6 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
-    def qualified_path(self) -> str:
-        """The path with scheme and authority, the same however it was spelled."""
-        return self._files.makeQualified(self._root).toString()
-
     def names(self) -> list[str]:
         """Sorted names of the entries that are not hidden; none if the folder is absent."""
         if not self._files.exists(self._root):
@@ -50,17 +46,14 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        stream = self._files.create(self._hadoop_path(self._root, name))
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that readers see whole or not at all; fail if the name is taken."""
+        draft = _draft_name()
+        stream = self._files.create(self._hadoop_path(self._root, draft))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all; fail if the name is taken."""
-        draft = _draft_name()
-        self.write_text(draft, text)
         self.move_in(f"{self.path}/{draft}", name)
 
     def publish_folder(self, name: str, write: Callable[[str], None]) -> None:

@@ -7,6 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trunkline.deliveries import Delivery
 from trunkline.folders import Folder
 from trunkline.operators.calls import calls_from_lines, stamp_calls
 from trunkline.operators.lookups import Lookups
@@ -30,30 +31,29 @@ def backfill_folder(
     committed. So the job can be repeated after a failure, or when more files have come.
     """
     spark = table.spark
-    delivery = table.next_delivery(f"backfill-{_digest(Folder(spark, folder).qualified_path())}")
-    file_lists = Folder(spark, f"{table.root}/{delivery.writer}")
-    loaded = {path for run in range(delivery.sequence) for path in file_lists.read_text(f"{run}.txt").splitlines()}
+    file_lists = Folder(spark, f"{table.root}/backfills")
+    committed = [name for name in file_lists.names() if table.holds(Delivery(name, 0))]
+    loaded = {path for name in committed for path in file_lists.read_text(name).splitlines()}
     lines = read_lines(spark, folder)
-    pending = sorted({unquote(path) for path in lines.inputFiles()} - loaded)
+    found = {unquote(path) for path in lines.inputFiles()}
+    pending = sorted(found - loaded)
     if not pending:
         return table.read(partitions=[]).select(*FACT_COLUMNS)
-    if loaded:
+    if found & loaded:
         lines = read_lines(spark, [_literal(path) for path in pending])
     file_list = "\n".join(pending)
-    file_lists.write_text(f"{delivery.sequence}.txt", file_list)
+    run = f"files-{hashlib.sha256(file_list.encode()).hexdigest()[:16]}"
+    if run not in file_lists.names():
+        file_lists.publish_text(run, file_list)
 
     line_if_rejected = F.expr("IF(i_iam_t IS NULL, raw_line, NULL)")
     with cached(calls_from_lines(lines, layout).withColumn("raw_line", line_if_rejected)) as calls:
-        rejects, subfolder = Folder(spark, reject_folder), f"files-{_digest(file_list)}"
-        if subfolder not in rejects.names():
-            rejects.publish_folder(subfolder, calls.select("raw_line").dropna().write.text)
+        rejects = Folder(spark, reject_folder)
+        if run not in rejects.names():
+            rejects.publish_folder(run, calls.select("raw_line").dropna().write.text)
         stamped = stamp_calls(calls.where("i_iam_t IS NOT NULL"), "i_iam_t")
-        add_facts(table, fact_rows(enrich(stamped, lookups)), delivery)
-    return table.read_last_write(delivery.writer).select(*FACT_COLUMNS)
-
-
-def _digest(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()[:16]
+        add_facts(table, fact_rows(enrich(stamped, lookups)), Delivery(run, 0))
+    return table.read_last_write(run).select(*FACT_COLUMNS)
 
 
 def _literal(path: str) -> str:

@@ -1,10 +1,21 @@
 """Checks on the fact table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from trunkline.functions.measures import fact_totals
 from trunkline.operators.gaps import missing_ranges
 
 
+def load_totals(facts: DataFrame) -> DataFrame:
+    """Control totals per UTC date and vendor; more rows than distinct ids mean a reused id."""
+    return facts.groupBy(F.expr("date(call_ts) AS load_date"), "vend_id").agg(
+        F.expr("count(*) AS fact_rows"),
+        F.expr("count(DISTINCT id) AS distinct_ids"),
+        *fact_totals("calls", "answers", "talk_seconds"),
+    )
+
+
 def fact_id_gaps(facts: DataFrame) -> DataFrame:
     """Rows that were given an id but are not in the table.
 

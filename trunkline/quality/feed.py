@@ -44,6 +44,11 @@ def read_sorted_out(spark: SparkSession, root: str, verdict: str) -> DataFrame:
     return spark.read.schema(schema).parquet(root).where(F.col("verdict") == verdict).drop("verdict")
 
 
+def line_copies(messages: DataFrame) -> DataFrame:
+    """How often each line was published, to hold a topic against the files that fed it."""
+    return messages.groupBy("raw_line").agg(F.expr("count(*) AS copies"))
+
+
 def record_field_profile(messages: DataFrame, layout: RecordLayout = SWITCH_RECORD) -> DataFrame:
     """For every field of complete lines, how often it is empty, readable or unreadable as its type."""
     positions_by_type: dict[tuple[str, str], list[str]] = {}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trunkline.operators.lookups import Lookups
 from trunkline.plans.enrichment import enrich
 from trunkline.plans.summary import VendorSummary
+from trunkline.quality.facts import load_totals
 from trunkline.queries.inputs import REPLAY_BATCHES, in_several_flushes, read_calls, trial_settings
 from trunkline.sinks.drilldown import drilldown_rows, write_drilldown
 from trunkline.sinks.export import export_facts
@@ -19,6 +20,7 @@ from trunkline.streaming.batches import Schedule
 from trunkline.streaming.corrections import start_corrections
 from trunkline.streaming.fact_load import FactLoad
 from trunkline.streaming.progress import ProgressLog
+from trunkline.streaming.recovery import rehearse_recovery
 from trunkline.streaming.service import Service
 from trunkline.workspace import job_folder
 
@@ -31,6 +33,13 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return added.select("message_id", *FACT_COLUMNS)
 
 
+def fact_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of the fact table after a crashed, restarted and relaunched load, which must lose nothing."""
+    settings = in_several_flushes(spark, trial_settings(spark, data_dir, "restart"))
+    rehearse_recovery(spark, settings)
+    return load_totals(FactTable(spark, settings.fact_folder).facts())
+
+
 def load_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, elapsed time and backlog for each flush of the streaming load, to see if it keeps up."""
     settings = in_several_flushes(spark, trial_settings(spark, data_dir, "progress-log"))

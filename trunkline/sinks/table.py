@@ -56,10 +56,7 @@ class VersionedTable:
 
     def holds(self, delivery: Delivery | None) -> bool:
         """Whether the delivery has already taken effect."""
-        return delivery is not None and delivery.sequence < self.next_delivery(delivery.writer).sequence
-
-    def next_delivery(self, writer: str) -> Delivery:
-        return Delivery(writer, self._commit.sequences.get(writer, -1) + 1)
+        return delivery is not None and delivery.sequence <= self._commit.sequences.get(delivery.writer, -1)
 
     def partitions(self) -> list[str]:
         return list(self._commit.folders)
@@ -132,15 +129,24 @@ class VersionedTable:
         if delivery:
             sequences[delivery.writer], last_writes[delivery.writer] = delivery.sequence, list(written.values())
         commit = _Commit(folders, sequences, last_writes)
-        self._commits.publish_text(f"{self.version + 1:010d}.json", json.dumps(asdict(commit)))
+        if _newest_version(self._commits) != self.version:
+            raise FileExistsError(f"another job has written to {self.root} in the meantime")
+        self._commits.publish_text(_commit_name(self.version + 1), json.dumps(asdict(commit)))
         self.version, self._commit = self.version + 1, commit
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _newest_version(commits: Folder) -> int:
+    """0 for a table that was never written."""
+    return max((int(name.removesuffix(".json")) for name in commits.names()), default=0)
+
+
 def _newest_commit(commits: Folder) -> tuple[int, _Commit]:
-    names = commits.names()
-    if not names:
-        return 0, _Commit()
-    return int(names[-1].removesuffix(".json")), _Commit(**json.loads(commits.read_text(names[-1])))
+    version = _newest_version(commits)
+    return version, _Commit(**json.loads(commits.read_text(_commit_name(version)))) if version else _Commit()
 
 
 def superseded_paths(spark: SparkSession, root: str) -> list[str]:
@@ -151,7 +157,7 @@ def superseded_paths(spark: SparkSession, root: str) -> list[str]:
     commits, data = Folder(spark, f"{root}/commits"), Folder(spark, f"{root}/data")
     version, commit = _newest_commit(commits)
     in_use = {folder for held in (*commit.folders.values(), *commit.last_writes.values()) for folder in held}
-    old_commits = [f"commits/{name}" for name in commits.names() if int(name.removesuffix(".json")) < version]
+    old_commits = [f"commits/{name}" for name in commits.names() if name < _commit_name(version)]
     finished = [write for write in data.names() if int(write.partition("-")[0]) <= version]
     stored = [f"data/{write}/{part}" for write in finished for part in Folder(spark, f"{data.path}/{write}").names()]
     return [f"{root}/{path}" for path in (*old_commits, *stored) if path not in in_use]
