@@ -123,7 +123,7 @@ def record_key(message_id, raw_line):
 
 
 def test_copies_are_removed_however_far_apart(spark, feed_roughly, output):
-    deduplicator = Deduplicator(output)
+    deduplicator = Deduplicator(output, period_minutes=60)
     feed_roughly(deduplicator.start)
     passed, sent = deduplicator.read(spark).collect(), AWKWARD["cdr_messages"]
     records = {record_key(message_id, raw_line) for message_id, *_, raw_line in sent}
@@ -131,6 +131,13 @@ def test_copies_are_removed_however_far_apart(spark, feed_roughly, output):
     assert {row[:4] for row in passed} < set(sent)
 
 
+def test_copies_with_an_unreadable_update_time_are_removed_too(spark, feed, output):
+    deduplicator = Deduplicator(output)
+    feed(deduplicator.start, [message(1, gc_id="a", update_t="soon"), message(2, update_t="soon")])
+    feed(deduplicator.start, [message(3, gc_id="a", update_t="soon"), message(4, update_t="soon")])
+    assert tuples(deduplicator.read(spark), "message_id") == [(1,), (2,), (4,)]
+
+
 def test_dedup_query_reports_the_key_of_each_passed_message(spark, sample_dir):
     lines = dict(tuples(read_table(spark, sample_dir, "cdr_messages"), "message_id", "raw_line"))
     passed = streams.stream_dedup_calls(spark, sample_dir).collect()
@@ -154,8 +161,9 @@ def test_a_late_try_joins_two_sessions(spark, feed, output):
     assert tuples(sessions.read(spark), "first_try", "last_try", "tries", "answers") == [(at(0), at(12), 5, 2)]
 
 
-def test_callback_pairs(spark, feed_roughly, expected, output):
-    matcher = CallbackMatcher(output)
+@pytest.mark.parametrize("period_minutes", [24 * 60, 5])
+def test_callback_pairs(spark, feed_roughly, expected, output, period_minutes):
+    matcher = CallbackMatcher(output, period_minutes=period_minutes)
     feed_roughly(matcher.start)
     assert_same_rows(matcher.read(spark), expected("stream_callback_pairs"))
 

@@ -116,15 +116,15 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument)
         return subparser
 
-    monitor = command("monitor", _monitor, "settings", "output")
-    monitor.add_argument("--job", choices=MONITORS, required=True)
-    for streaming in (
-        monitor,
-        command("load", _load, "settings"),
-        command("service", _service, "settings"),
-        command("publish-files", _publish_files, "settings", "folder"),
-    ):
-        streaming.add_argument("--drain", action="store_true", help="stop after the input that is there now")
+    def streaming_command(name: str, run: Callable[[Namespace], None], *positional: str) -> argparse.ArgumentParser:
+        subparser = command(name, run, "settings", *positional)
+        subparser.add_argument("--drain", action="store_true", help="stop after the input that is there now")
+        return subparser
+
+    streaming_command("load", _load)
+    streaming_command("service", _service)
+    streaming_command("monitor", _monitor, "output").add_argument("--job", choices=MONITORS, required=True)
+    streaming_command("publish-files", _publish_files, "folder")
     command("reconcile", _reconcile, "settings")
     command("publish-lookups", _publish_lookups, "settings")
 

@@ -37,6 +37,7 @@ def epoch_micros(utc: Column | str) -> Column:
 
 
 def epoch_millis(utc: Column | str) -> Column:
+    """Whole milliseconds since 1970; the fraction is cut off downward."""
     return F.unix_millis(as_instant(utc))
 
 
@@ -55,6 +56,11 @@ def floor_time(utc: Column | str, length: int) -> Column:
     return from_epoch_micros(floor_micros(utc, length))
 
 
+def period_number(utc: Column | str, length: int) -> Column:
+    """How many whole periods of the given length lie between 1970 and the time."""
+    return F.call_function("div", floor_micros(utc, length), F.lit(length))
+
+
 def elapsed_millis(start: str, *ends: str) -> Column:
     """Milliseconds from ``start`` to the first known of ``ends``; 0 if either side is unknown."""
     return F.coalesce(epoch_millis(F.coalesce(*ends)) - epoch_millis(start), F.lit(0))
@@ -66,10 +72,12 @@ def local_time(utc: Column | str, zone: str = LOCAL_ZONE) -> Column:
 
 
 def local_date(utc: Column | str, zone: str = LOCAL_ZONE) -> Column:
+    """The calendar date in ``zone``."""
     return local_time(utc, zone).cast("date")
 
 
 def is_weekend(utc: Column | str, zone: str = LOCAL_ZONE) -> Column:
+    """Whether it is Saturday or Sunday in ``zone``."""
     return F.weekday(local_date(utc, zone)) >= 5
 
 

@@ -37,6 +37,7 @@ def as_dial_plan(prefixes: DataFrame) -> PrefixTable:
 
 
 def dial_plan(geography: DataFrame, *attributes: str) -> PrefixTable:
+    """The dimension ready for ``locate``, carrying the given attributes of each place."""
     return as_dial_plan(dial_prefixes(geography, *attributes))
 
 

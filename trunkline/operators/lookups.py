@@ -32,18 +32,22 @@ def _one_id_per_key(dimension: DataFrame, key: str, surrogate: str) -> DataFrame
 
 
 def customer_lookup(customer_dim: DataFrame) -> DataFrame:
+    """Customer trunk to ``cust_id``."""
     return _one_id_per_key(customer_dim, "customer_trunk_id", "cust_id")
 
 
 def vendor_lookup(vendor_dim: DataFrame) -> DataFrame:
+    """Vendor trunk to ``vend_id``."""
     return _one_id_per_key(vendor_dim, "vendor_trunk_id", "vend_id")
 
 
 def release_lookup(release_code_dim: DataFrame) -> DataFrame:
+    """Release cause to ``rel_code_id``, for both sides of a call."""
     return _one_id_per_key(release_code_dim, "release_code_number", "rel_code_id")
 
 
 def date_lookup(date_dim: DataFrame) -> DataFrame:
+    """``year-day`` key to ``date_id``."""
     return _one_id_per_key(date_dim, "string(year_val) || '-' || string(day_of_year)", "date_id")
 
 
@@ -80,6 +84,7 @@ class Lookups:
 
     @classmethod
     def from_dimensions(cls, read: TableReader) -> "Lookups":
+        """Lookups computed from the dimension tables as part of each query that uses them."""
         return cls(
             customer_lookup(read("customer_dim")),
             vendor_lookup(read("vendor_dim")),

@@ -25,6 +25,7 @@ class PrefixTable:
         self._values = [name for name in table.columns if name not in on]
 
     def rows(self) -> DataFrame:
+        """The table itself."""
         return self._entries.select(*self._on, "_entry.*")
 
     def join(self, rows: DataFrame, probe: Column, label: str = "") -> DataFrame:

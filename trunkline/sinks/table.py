@@ -59,6 +59,7 @@ class VersionedTable:
         return delivery is not None and delivery.sequence <= self._commit.sequences.get(delivery.writer, -1)
 
     def partitions(self) -> list[str]:
+        """The partitions that hold rows."""
         return list(self._commit.folders)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:

@@ -90,6 +90,7 @@ class RecordLayout:
         return [field for field in self.fields if field.name in self.kept]
 
     def keeping(self, *names: str) -> "RecordLayout":
+        """The same layout with other kept fields."""
         return replace(self, kept=names)
 
 

@@ -40,6 +40,7 @@ class OrderedReplay:
         self._released.create()
 
     def stream(self) -> DataFrame:
+        """The released rows; a micro-batch takes all that it finds, so no batch is torn apart."""
         return stream_folder(self._spark, self._released.path, self._schema, files_per_batch=None)
 
     def waiting(self) -> list[int]:

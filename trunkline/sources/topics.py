@@ -26,6 +26,8 @@ _PARTITION_BITS = 16
 
 
 class Topic(Protocol):
+    """What jobs need of a topic, wherever it is kept."""
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic's messages as a streaming DataFrame."""
 
@@ -70,6 +72,7 @@ class KafkaTopic:
         lines.selectExpr("raw_line AS value").write.format("kafka").options(**self.writer_options()).save()
 
     def size(self, spark: SparkSession) -> None:
+        """Unknown here; Spark's own progress reports show how far a job is behind Kafka."""
         return None
 
 

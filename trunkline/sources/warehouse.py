@@ -86,8 +86,10 @@ def parquet_tables(spark: SparkSession, folder: str) -> TableReader:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of a warehouse folder."""
     return parquet_tables(spark, folder)(name)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Several tables of a warehouse folder, in the order named."""
     return [read_table(spark, folder, name) for name in names]

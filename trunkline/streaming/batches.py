@@ -26,6 +26,7 @@ class Schedule:
     every_seconds: float | None = None
 
     def apply(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Give a stream writer this checkpoint and trigger."""
         writer = writer.option("checkpointLocation", self.checkpoint)
         if self.every_seconds is None:
             return writer.trigger(availableNow=True)

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ from trunkline.streaming.batches import Schedule, start_flushes
 from trunkline.workspace import materialize
 
 _CALLS = TableLayout(
-    "message_id bigint, caller string, callee string, began timestamp_ntz, answered boolean", "date(began)"
+    "message_id bigint, caller string, callee string, began timestamp_ntz, answered boolean, period bigint", "period"
 )
 _PAIRS = TableLayout(
     schema="""
@@ -57,35 +57,43 @@ def callback_pairs(missed: DataFrame, returned: DataFrame, within: int) -> DataF
 class CallbackMatcher:
     """Appends each pair once, in the flush that brings the later of its two messages.
 
-    Calls are remembered in a table by day rather than in join state, so either message of a pair
-    may arrive any time after the other.
+    Calls are remembered in a table by period rather than in join state, so either message of a pair
+    may arrive any time after the other. Choose a shorter ``period_minutes`` for heavier traffic; it
+    cannot change once the table holds rows.
     """
 
     root: str
     within_minutes: int = 10
+    period_minutes: int = 24 * 60
     layout: RecordLayout = SWITCH_RECORD
 
     def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Follow the calls between two different national numbers in a stream of raw messages."""
         calls = call_starts(messages, self.layout).select(
             "message_id",
             national_number("cpn").alias("caller"),
             national_number("dn").alias("callee"),
             F.col("i_iam_t").alias("began"),
             "answered",
+            self._period("i_iam_t").alias("period"),
         )
         return start_flushes(calls.where("caller <> callee"), self._flush, schedule)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All pairs found so far."""
         return VersionedTable(spark, f"{self.root}/pairs", _PAIRS).read()
 
+    def _period(self, began: Column | str) -> Column:
+        return times.period_number(began, self.period_minutes * times.MINUTE)
+
     def _flush(self, batch: DataFrame, delivery: Delivery) -> None:
         spark, within = batch.sparkSession, self.within_minutes * times.MINUTE
         calls = VersionedTable(spark, f"{self.root}/calls", _CALLS)
         arrived = materialize(batch)
-        reach = f"INTERVAL {self.within_minutes} MINUTES"
-        days = arrived.selectExpr(f"explode(sequence(date(began - {reach}), date(began + {reach}))) AS began")
+        first, last = (self._period(F.expr(f"began {sign} INTERVAL {self.within_minutes} MINUTES")) for sign in "-+")
+        in_reach = arrived.select(F.explode(F.sequence(first, last)).alias("period"))
         same_parties = TouchedKeys(arrived, [F.least("caller", "callee"), F.greatest("caller", "callee")])
-        earlier = same_parties.within(calls.read(calls.partitions_of(days)))
+        earlier = same_parties.within(calls.read(calls.partitions_of(in_reach)))
         pairs = callback_pairs(arrived, arrived.unionByName(earlier), within).unionByName(
             callback_pairs(earlier, arrived, within)
         )

@@ -51,6 +51,7 @@ class VendorDashboard:
         return start_flushes(messages, flush, schedule)
 
     def add(self, attempts: DataFrame, delivery: Delivery) -> None:
+        """Count one flush of attempts that already have their ``vend_id``."""
         window_start = times.floor_time("arrived_at", self.window_minutes * times.MINUTE)
         totals = attempts.groupBy(window_start.alias("window_start"), "vend_id").agg(
             *measures.seizure_totals("e_rel_cause", self.excluded_causes)
@@ -58,6 +59,7 @@ class VendorDashboard:
         TotalsTable(attempts.sparkSession, self.root, _VENDOR_TOTALS).add(totals, delivery)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The current row of each window and vendor."""
         totals = TotalsTable(spark, self.root, _VENDOR_TOTALS).read()
         return totals.select("window_start", "vend_id", *measures.answer_ratios())
 
@@ -77,9 +79,11 @@ class EventTimeDashboard:
     layout: RecordLayout = SWITCH_RECORD
 
     def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Feed the dashboard from a stream of raw messages."""
         return start_flushes(messages, self.flush, schedule)
 
     def flush(self, messages: DataFrame, delivery: Delivery) -> None:
+        """Set one batch's late messages aside and count all of its calls."""
         spark = messages.sparkSession
         opens = times.floor_micros("i_iam_t", self.window_minutes * times.MINUTE)
         late = times.epoch_micros("arrived_at") > opens + (self.window_minutes + self.grace_minutes) * times.MINUTE
@@ -100,6 +104,7 @@ class EventTimeDashboard:
             self._windows(spark).add(totals, delivery)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The current row of each window and customer trunk."""
         asr = measures.percent("answers", "calls").alias("asr")
         totals = self._windows(spark).read()
         return totals.select("window_start", "i_tg_id", "calls", "answers", asr, "late_calls")
@@ -128,6 +133,7 @@ class RouteHealthDashboard:
     layout: RecordLayout = SWITCH_RECORD
 
     def start(self, messages: DataFrame, geography: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Feed the dashboard from a stream of raw messages."""
         plan = dial_plan(geography, "country_name")
         return start_flushes(messages, lambda batch, delivery: self.flush(batch, plan, delivery), schedule)
 
@@ -149,6 +155,7 @@ class RouteHealthDashboard:
         TotalsTable(messages.sparkSession, self.root, _ROUTE_TOTALS).add(totals, delivery)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The current row of each window, trunk and country; the delay is that of final attempts."""
         totals = TotalsTable(spark, self.root, _ROUTE_TOTALS).read()
         return totals.withColumns(
             {"asr": measures.percent("answers", "seizures"), "avg_e_pdd": F.try_divide("e_pdd_total", "calls")}

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trunkline.deliveries import Delivery
 from trunkline.functions.fields import typed_value
+from trunkline.functions.times import MINUTE, period_number
 from trunkline.operators.joins import TouchedKeys, broadcast_if_few
 from trunkline.sinks.table import TableLayout, VersionedTable
 from trunkline.sources.delimited import field_text, split_fields
@@ -18,12 +19,10 @@ from trunkline.workspace import materialize
 
 _RECORD_KEY = ["gc_id", "update_text"]
 
-# Copies have the same update text, so they fall into the same partition whenever they arrive.
+# Copies have the same update time, so they fall into the same period whenever they arrive.
 _PASSED = TableLayout(
-    schema=f"{MESSAGE_SCHEMA}, gc_id string, update_text string",
-    partition="""CASE
-        WHEN gc_id IS NULL OR update_text IS NULL THEN 'unkeyed-' || string(date(arrived_at))
-        ELSE coalesce(string(try_cast(left(update_text, 10) AS date)), 'undated') END""",
+    schema=f"{MESSAGE_SCHEMA}, gc_id string, update_text string, period bigint",
+    partition="IF(gc_id IS NULL OR update_text IS NULL, 'unkeyed', coalesce(string(period), 'undated'))",
 )
 
 
@@ -31,34 +30,44 @@ _PASSED = TableLayout(
 class Deduplicator:
     """Passes one message per call id and update time; a correction has another update time.
 
-    The output is also the memory of what has passed. A flush reads back only the keys of the days
-    that its own records were written on, so copies are caught however far apart they arrive,
-    without executors holding every key ever seen.
+    The output is also the memory of what has passed. A flush reads back only the keys of the
+    periods that its own records were written in, so copies are caught however far apart they
+    arrive, without executors holding every key ever seen. Choose a shorter ``period_minutes`` for
+    heavier traffic; it cannot change once the output holds rows.
     """
 
     root: str
+    period_minutes: int = 24 * 60
     layout: RecordLayout = SWITCH_RECORD
 
     def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
-        return start_flushes(messages, self.flush, schedule)
+        """Follow a stream of raw messages."""
+        return start_flushes(messages, self._flush, schedule)
 
-    def flush(self, messages: DataFrame, delivery: Delivery) -> None:
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The messages that passed, unchanged, with their ``gc_id`` and ``update_text``."""
+        return VersionedTable(spark, self.root, _PASSED).read().drop("period")
+
+    def _flush(self, messages: DataFrame, delivery: Delivery) -> None:
         """Copies are found from the keys alone; while they are few, no line is shuffled."""
         passed = VersionedTable(messages.sparkSession, self.root, _PASSED)
         records = self._with_record_key(messages)
-        keys = materialize(records.select(*_RECORD_KEY, "message_id", "arrived_at").dropna())
+        keys = materialize(records.select(*_RECORD_KEY, "period", "message_id").dropna(subset=_RECORD_KEY))
         seen = TouchedKeys(keys, _RECORD_KEY).within(passed.read(passed.partitions_of(keys)))
         earliest = keys.groupBy(*_RECORD_KEY).agg(F.expr("min(message_id) AS message_id"))
         originals = earliest.join(seen, _RECORD_KEY, "left_anti")
         copies = materialize(keys.select("message_id").join(originals, "message_id", "left_anti"))
         passed.write(records.join(broadcast_if_few(copies), "message_id", "left_anti"), delivery, rebalance=False)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The messages that passed, unchanged, with their ``gc_id`` and ``update_text``."""
-        return VersionedTable(spark, self.root, _PASSED).read()
-
     def _with_record_key(self, messages: DataFrame) -> DataFrame:
-        fields = {"gc_id": self.layout.field("gc_id"), "update_text": self.layout.field("update_t")}
-        split = split_fields(messages, self.layout, through=max(field.position for field in fields.values()))
-        texts = (f"{typed_value(field_text(field), 'string')} AS {name}" for name, field in fields.items())
-        return split.selectExpr(*messages.columns, *texts)
+        call_id, updated = self.layout.field("gc_id"), self.layout.field("update_t")
+        update_time = F.expr(typed_value("update_text", updated.type, updated.time_format))
+        return (
+            split_fields(messages, self.layout, through=max(call_id.position, updated.position))
+            .selectExpr(
+                *messages.columns,
+                f"{typed_value(field_text(call_id), 'string')} AS gc_id",
+                f"{typed_value(field_text(updated), 'string')} AS update_text",
+            )
+            .withColumn("period", period_number(update_time, self.period_minutes * MINUTE))
+        )

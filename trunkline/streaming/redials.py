@@ -33,8 +33,8 @@ class RedialSessions:
 
     Spark's session windows would have to drop such a try or hold every session in memory. Here the
     tries are stored by period, and a flush works out again only the sessions of the callers and
-    periods that it touches. Sessions that cross the end of a period are joined on reading. Shorten
-    ``period_minutes`` as traffic grows; neither length can change once the tables hold rows.
+    periods that it touches. Sessions that cross the end of a period are joined on reading. Choose a
+    shorter ``period_minutes`` for heavier traffic; neither length can change once there are rows.
     """
 
     root: str
@@ -43,6 +43,7 @@ class RedialSessions:
     layout: RecordLayout = SWITCH_RECORD
 
     def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Follow the calls between known numbers in a stream of raw messages."""
         known = (F.col("orig_number") != UNKNOWN_NUMBER) & (F.col("dn") != UNKNOWN_NUMBER)
         calls = call_starts(messages, self.layout).where(known)
         period = times.floor_micros("i_iam_t", self._period).alias("period")

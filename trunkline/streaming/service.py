@@ -42,11 +42,13 @@ class Service(FactLoad):
         )
 
     def start(self, spark: SparkSession, drain: bool = False) -> list[StreamingQuery]:
+        """Start the load and, beside it, the archive."""
         loading = super().start(spark, drain)
         schedule = self.settings.schedule("archive", drain)
         return [*loading, start_archive(self.topic.stream(spark), self.settings.archive_folder, schedule)]
 
     def write(self, attempts: DataFrame, delivery: Delivery) -> int:
+        """Write one flush to each output that lacks it, with the ids that the fact table gave it."""
         spark = attempts.sparkSession
         table = FactTable(spark, self.settings.fact_folder)
         rows = fact_rows(attempts, "message_id", "arrived_at", "e_rel_cause", *PHONE_COLUMNS)

@@ -34,6 +34,7 @@ class StreakDetector:
     shortest_streak: int = 10
 
     def start(self, facts: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Follow a stream of fact rows."""
         return start_flushes(facts.select("vend_id", "call_ts", "id", "connected"), self.flush, schedule)
 
     def flush(self, facts: DataFrame, delivery: Delivery) -> None:

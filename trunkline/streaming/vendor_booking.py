@@ -35,9 +35,11 @@ class VendorBooking:
     layout: RecordLayout = SWITCH_RECORD
 
     def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Follow a stream of raw messages."""
         return start_flushes(messages, self.flush, schedule)
 
     def flush(self, messages: DataFrame, delivery: Delivery) -> None:
+        """Book one batch under the newest version of the lookups."""
         store = LookupStore(messages.sparkSession, self.lookup_folder)
         attempts = attempts_of(calls_from_lines(messages, self.layout))
         booked = with_id(attempts, store.lookups().vendors, "e_tg_id", "vend_id")
