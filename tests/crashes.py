@@ -17,7 +17,7 @@ def crash_at_commit(number: int = 1, after: bool = False, under: str = "") -> It
     publish, commits = Folder.publish_text, count(1)
 
     def publish_or_crash(folder: Folder, name: str, text: str) -> None:
-        due = under in folder.path and next(commits) == number
+        due = under in folder.path and folder.path.endswith("/commits") and next(commits) == number
         if after or not due:
             publish(folder, name, text)
         if due:

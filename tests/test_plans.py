@@ -5,10 +5,12 @@ import re
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
+from trunkline.functions.times import MINUTE
 from trunkline.operators import joins
 from trunkline.operators.lookups import vendor_lookup, with_id
 from trunkline.queries import plain_sql
 from trunkline.queries.catalog import QUERIES
+from trunkline.streaming.callbacks import callback_pairs
 
 
 def plan_of(rows) -> str:
@@ -41,14 +43,33 @@ def test_traffic_is_neither_shuffled_nor_sent_to_python(spark, sample_dir, name,
     assert not re.search("Exchange|NestedLoop|Cartesian|SortMerge|Python", operators)
 
 
-def test_a_lookup_too_large_to_broadcast_splits_a_hot_key(spark, session_settings, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+@pytest.fixture
+def small_skew_thresholds(session_settings):
     session_settings(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
+
+
+@pytest.mark.usefixtures("small_skew_thresholds")
+def test_many_copies_of_one_missed_call_are_paired_by_several_tasks(spark):
+    calls = spark.range(0, 40_000, 1, 8).selectExpr(
+        "id AS message_id",
+        "IF(id = 0, 'b', 'a') AS caller",
+        "IF(id = 0, 'a', 'b') AS callee",
+        "make_timestamp_ntz(2024, 11, 4, 0, IF(id = 0, 1, 0), 0) AS began",
+        "false AS answered",
+    )
+    pairs = callback_pairs(calls, calls, within=10 * MINUTE)
+    assert len(pairs.collect()) == 39_999
+    assert "skew=true" in plan_of(pairs)
+
+
+@pytest.mark.usefixtures("small_skew_thresholds")
+def test_a_lookup_too_large_to_broadcast_splits_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
     vendors = vendor_lookup(spark.range(100).selectExpr("id AS vend_id", "id AS vendor_trunk_id"))
     attempts = spark.range(0, 40_000, 1, 8).selectExpr("id", "IF(id % 4 = 0, id, 7) AS e_tg_id")
     booked = with_id(attempts, vendors, "e_tg_id", "vend_id")

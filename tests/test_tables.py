@@ -98,6 +98,16 @@ def test_an_upsert_rewrites_only_the_blocks_it_touches(spark, tmp_path):
     assert table.next_id() == 0
 
 
+def test_sparse_ids_do_not_get_a_folder_each(spark, tmp_path):
+    scattered = [fact(number * 2**52) for number in range(-1000, 1000)]
+    FactTable.create(frame(spark, "cdr_fact", scattered), str(tmp_path))
+    table = FactTable(spark, str(tmp_path))
+    table.upsert(frame(spark, "fact_writes", [fact(2**52, write_seq=1, vend_id=6)]))
+    assert len(table.partitions()) <= 32
+    assert tuples(table.facts().groupBy("vend_id").count()) == [(5, 1999), (6, 1)]
+    assert table.next_id() == -1000 * 2**52 - 1
+
+
 def test_a_failed_upsert_loses_nothing_and_can_be_repeated(spark, tmp_path):
     stored = frame(spark, "cdr_fact", [fact(1), fact(2)])
     writes = frame(spark, "fact_writes", [fact(2, write_seq=1, vend_id=6), fact(3, write_seq=2)])

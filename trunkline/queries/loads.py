@@ -68,7 +68,8 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, writes = read_tables(spark, data_dir, "cdr_fact", "fact_writes")
     folder = job_folder(spark, "corrections")
     FactTable.create(stored, f"{folder}/facts")
-    files_per_batch = deal_into_batches(writes, f"{folder}/writes", REPLAY_BATCHES)
+    out_of_order = writes.sortWithinPartitions(F.xxhash64("write_seq"))
+    files_per_batch = deal_into_batches(out_of_order, f"{folder}/writes", REPLAY_BATCHES)
     stream = stream_folder(spark, f"{folder}/writes", writes.schema, files_per_batch)
     start_corrections(stream, f"{folder}/facts", Schedule(f"{folder}/state")).awaitTermination()
 

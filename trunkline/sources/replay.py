@@ -1,5 +1,7 @@
 """Stored rows as a stream, to run a streaming job over history."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,10 +21,10 @@ def stream_folder(
 
 
 def deal_into_batches(rows: DataFrame, folder: str, batches: int) -> int:
-    """Write rows in no particular order; return the files per batch that give ``batches`` batches."""
-    files_per_batch = max(1, rows.rdd.getNumPartitions())
-    rows.repartition(batches * files_per_batch).write.parquet(folder)
-    return files_per_batch
+    """Write each task's rows as several files; return the files per batch for about ``batches`` batches."""
+    files_wanted = batches * max(1, rows.rdd.getNumPartitions())
+    rows.write.option("maxRecordsPerFile", ceil(rows.count() / files_wanted)).parquet(folder)
+    return ceil(len(Folder(rows.sparkSession, folder).names()) / batches)
 
 
 class OrderedReplay:

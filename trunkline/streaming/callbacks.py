@@ -31,7 +31,8 @@ def callback_pairs(missed: DataFrame, returned: DataFrame, within: int) -> DataF
     """Pair unanswered calls of ``missed`` with opposite calls at most ``within`` microseconds later.
 
     Time is cut into bands of that length and made part of the join key. A call meets only the
-    calls of its own band and the next, however busy the two numbers are over the day.
+    calls of its own band and the next, however busy the two numbers are over the day. Both sides
+    reach the join straight from its shuffle, so adaptive execution splits a band that is still hot.
     """
     band = times.floor_micros("began", within)
     first_calls = missed.where("NOT answered").select(
