@@ -99,13 +99,12 @@ def test_exact_percentiles(spark, rows):
     assert set(tuples(exact_percentiles(counts, ["key"], percents))) == expected
 
 
-def test_components_of_a_graph_that_no_task_sees_whole(spark, session_settings):
-    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_components_of_a_graph_that_no_task_sees_whole(spark):
     random = Random(1)
     chain = random.sample(range(1000, 3000), 2000)
     edges = [*zip(chain, chain[1:]), *((9999, leaf) for leaf in range(5000, 6000)), (7, 7), (8, None), (-1, 2), (2, -1)]
     edges += [(random.randrange(100, 500), random.randrange(100, 500)) for _ in range(220)]
-    found = connected_components(frame(spark, "a bigint, b bigint", edges).repartition(8))
+    found = connected_components(frame(spark, "a bigint, b bigint", edges).repartition(8), edges_per_task=100)
     assert tuples(found) == components((a, b) for a, b in edges if b is not None)
 
 

@@ -51,6 +51,11 @@ def call_starts(lines: DataFrame, layout: RecordLayout = SWITCH_RECORD) -> DataF
     return calls_from_lines(lines, layout.keeping(*_START_FIELDS)).where("i_iam_t IS NOT NULL")
 
 
+def calls_without_start(lines: DataFrame, layout: RecordLayout = SWITCH_RECORD) -> DataFrame:
+    """The completed calls that ``call_starts`` leaves out."""
+    return calls_from_lines(lines, layout.keeping(*_START_FIELDS)).where("i_iam_t IS NULL")
+
+
 def split_by_class(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The domestic and the international calls, in one layout, for consumers of just one."""
     domestic = F.col("call_class") == phone.DOMESTIC

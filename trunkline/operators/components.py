@@ -8,6 +8,7 @@ Brand and Todor, "In-database connected component analysis", 2020).
 
 from collections.abc import Iterator
 from itertools import batched, count
+from math import ceil
 from random import Random
 
 import numpy as np
@@ -22,7 +23,7 @@ _SALTS = 512
 _ARROW_BATCHES_PER_CHUNK = 200
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 200_000) -> DataFrame:
     """``node``, ``component`` (its smallest node) and ``size`` for a two-column table of edges.
 
     Direction, repeats and edges from a node to itself do not matter.
@@ -34,10 +35,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         stars = store(_with_chosen_centre(_collapse_within_tasks(graph, level)), f"{folder}/stars-{level}")
         levels.append(stars.where("centre = chosen").select("node", "centre"))
         touching = stars.where("centre <> chosen").selectExpr("stack(2, centre, chosen, chosen, centre) AS (a, b)")
-        if touching.isEmpty():
+        tasks = ceil(touching.count() / edges_per_task)
+        if not tasks:
             break
         # Ranges keep the edges of most nodes together, yet split those of a hub.
-        graph = touching.distinct().repartitionByRange("a", "b").sortWithinPartitions("a")
+        graph = touching.distinct().repartitionByRange(tasks, "a", "b").sortWithinPartitions("a")
 
     members = levels.pop()
     while levels:

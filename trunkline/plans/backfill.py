@@ -5,18 +5,16 @@ import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trunkline.deliveries import Delivery
 from trunkline.folders import Folder
-from trunkline.operators.calls import calls_from_lines, stamp_calls
+from trunkline.operators.calls import calls_from_lines, calls_without_start, stamp_calls
 from trunkline.operators.lookups import Lookups
 from trunkline.plans.enrichment import enrich, fact_rows
 from trunkline.sinks.fact_table import FactTable, add_facts
 from trunkline.sources.delimited import read_lines
 from trunkline.sources.layout import SWITCH_RECORD, RecordLayout
 from trunkline.sources.warehouse import FACT_COLUMNS
-from trunkline.workspace import cached
 
 
 def backfill_folder(
@@ -46,13 +44,11 @@ def backfill_folder(
     if run not in file_lists.names():
         file_lists.publish_text(run, file_list)
 
-    line_if_rejected = F.expr("IF(i_iam_t IS NULL, raw_line, NULL)")
-    with cached(calls_from_lines(lines, layout).withColumn("raw_line", line_if_rejected)) as calls:
-        rejects = Folder(spark, reject_folder)
-        if run not in rejects.names():
-            rejects.publish_folder(run, calls.select("raw_line").dropna().write.text)
-        stamped = stamp_calls(calls.where("i_iam_t IS NOT NULL"), "i_iam_t")
-        add_facts(table, fact_rows(enrich(stamped, lookups)), Delivery(run, 0))
+    rejects = Folder(spark, reject_folder)
+    if run not in rejects.names():
+        rejects.publish_folder(run, calls_without_start(lines, layout).select("raw_line").write.text)
+    calls = stamp_calls(calls_from_lines(lines, layout).where("i_iam_t IS NOT NULL"), "i_iam_t")
+    add_facts(table, fact_rows(enrich(calls, lookups)), Delivery(run, 0))
     return table.read_last_write(run).select(*FACT_COLUMNS)
 
 

@@ -33,7 +33,7 @@ def write_drilldown(rows: DataFrame, table: str, folder: str) -> DataFrame:
     """
     spark = rows.sparkSession
     (
-        rows.withColumn("salt", F.spark_partition_id() % _SALTS)
+        rows.withColumn("salt", F.pmod(F.hash("cdr_seq", F.spark_partition_id()), F.lit(_SALTS)))
         .hint("rebalance", "call_date", "salt")
         .drop("salt")
         .write.partitionBy("call_date")

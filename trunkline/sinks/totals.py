@@ -34,11 +34,11 @@ class TotalsTable(VersionedTable):
         """Add changes, which may be negative; a row whose counters all come to 0 vanishes."""
         if self.holds(delivery):
             return
+        days = []
         if self.partitions():
+            # The changes are needed twice now: to find their days, and to be added.
             changes = materialize(changes)
             days = self.partitions_of(changes)
-        else:
-            days = []
         stored = self.read(days)
         keys = [name for name in stored.columns if name not in self._counters]
         merged = stored.unionByName(changes).groupBy(*keys).agg(*sums(*self._counters))
