@@ -143,6 +143,16 @@ def test_all_outputs_catch_up_after_a_stop_between_their_writes(spark, settings,
     assert set(tuples(drilldown, "orig_number", "term_number")) == {("3105550100", "2125550199")}
 
 
+def test_reconciliation_can_leave_corrected_days_out(spark, settings, send):
+    tomorrow = at(minutes=24 * 60)
+    send(message(1), message(2, tomorrow))
+    Service(settings).drain(spark)
+    FactTable(spark, settings.fact_folder).upsert(frame(spark, "fact_writes", [fact(GREATEST_ID, write_seq=1)]))
+    with pytest.raises(ReconciliationError):
+        Service(settings).reconcile(spark)
+    assert tuples(Service(settings).reconcile(spark, since=tomorrow.date())) == [(tomorrow, 1, 0, 1, 1, 1, 1)]
+
+
 def test_backfill_loads_each_file_once(spark, dimension_dir, tmp_path):
     lookups, files = Lookups.from_dimensions(parquet_tables(spark, dimension_dir)), tmp_path / "switch files"
 

@@ -4,6 +4,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from trunkline.operators.lookups import Lookups
 from trunkline.plans.backfill import backfill_folder
@@ -31,12 +32,12 @@ def _load(arguments: Namespace) -> None:
 
 
 def _service(arguments: Namespace) -> None:
-    """Feed archive, fact table, drill-down table and dashboard from the topic."""
+    """Feed archive, fact table, drill-down table and dashboard from the topic; reconcile them if drained."""
     service = Service(Settings.load(arguments.settings))
     spark = build_session()
     await_all(service.start(spark, arguments.drain))
     if arguments.drain:
-        service.reconcile(spark)
+        service.reconcile(spark, arguments.since)
 
 
 def _monitor(arguments: Namespace) -> None:
@@ -47,7 +48,7 @@ def _monitor(arguments: Namespace) -> None:
 
 def _reconcile(arguments: Namespace) -> None:
     """Check that the outputs of a service that has caught up agree."""
-    totals = Service(Settings.load(arguments.settings)).reconcile(build_session())
+    totals = Service(Settings.load(arguments.settings)).reconcile(build_session(), arguments.since)
     totals.orderBy("hour_start", ascending=False).show(_SHOWN_ROWS)
 
 
@@ -122,10 +123,10 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     streaming_command("load", _load)
-    streaming_command("service", _service)
+    for reconciling in (streaming_command("service", _service), command("reconcile", _reconcile, "settings")):
+        reconciling.add_argument("--since", type=date.fromisoformat, default=date.min, help="first day to reconcile")
     streaming_command("monitor", _monitor, "output").add_argument("--job", choices=MONITORS, required=True)
     streaming_command("publish-files", _publish_files, "folder")
-    command("reconcile", _reconcile, "settings")
     command("publish-lookups", _publish_lookups, "settings")
 
     backfill = command("backfill", _backfill, "folder", "table")

@@ -77,7 +77,10 @@ class KafkaTopic:
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:
-    """Kafka records as messages; offset and partition together make the id."""
+    """Kafka records as messages; offset and partition together make the id.
+
+    The record's timestamp is taken as its arrival, so the topic should use ``LogAppendTime``.
+    """
     return records.select(
         F.expr(f"shiftleft(`offset`, {_PARTITION_BITS}) + `partition` AS message_id"),
         F.col("partition").alias("topic_partition"),

@@ -1,5 +1,6 @@
 """The whole service on one topic: archive, fact table, drill-down table and dashboard."""
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,8 +64,12 @@ class Service(FactLoad):
             StreakDetector(self.settings.streak_folder).flush(rows, delivery)
         return size
 
-    def control_totals(self, spark: SparkSession) -> DataFrame:
-        """Per hour of arrival, what each output holds of the messages that the service loaded."""
+    def control_totals(self, spark: SparkSession, since: date = date.min) -> DataFrame:
+        """Per hour of arrival, what each output holds of the messages that the service loaded.
+
+        Corrections to the fact table do not reach the other outputs, so begin with a day ``since``
+        which there have been none.
+        """
         settings = self.settings
         if settings.clock != "arrival" or 60 % settings.window_minutes:
             raise SettingsError("hourly totals need the arrival clock and windows that divide an hour")
@@ -78,15 +83,16 @@ class Service(FactLoad):
         ]
         return (
             reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), outputs)
+            .where(f"at >= timestamp_ntz'{since.isoformat()}'")
             .fillna(0, list(_CONTROL_COUNTS))
             .groupBy(floor_time("at", HOUR).alias("hour_start"))
             .agg(*sums(*_CONTROL_COUNTS))
             .selectExpr("hour_start", "archived", "archived - calls AS dropped", *_CONTROL_COUNTS[1:])
         )
 
-    def reconcile(self, spark: SparkSession) -> DataFrame:
+    def reconcile(self, spark: SparkSession, since: date = date.min) -> DataFrame:
         """The control totals of a service that has caught up; raises if the outputs disagree."""
-        totals = materialize(self.control_totals(spark))
+        totals = materialize(self.control_totals(spark, since))
         faulty = totals.where("dropped < 0 OR drilldown_rows <> fact_rows OR dashboard_seizures <> fact_rows")
         earliest = faulty.orderBy("hour_start").first()
         if earliest:
