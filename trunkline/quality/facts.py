@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from trunkline.functions.measures import fact_totals
 from trunkline.operators.gaps import missing_ranges
+from trunkline.operators.joins import broadcast_if_small
+from trunkline.sources.warehouse import FACT_VALUES
 
 
 def load_totals(facts: DataFrame) -> DataFrame:
@@ -16,6 +18,18 @@ def load_totals(facts: DataFrame) -> DataFrame:
     )
 
 
+def write_outcomes(before: DataFrame, after: DataFrame, writes: DataFrame) -> DataFrame:
+    """Each row that an upsert wrote, and whether it was ``inserted``, ``updated`` or left ``unchanged``."""
+    values, original = F.struct(*FACT_VALUES), F.col("original")
+    concerned = before.join(broadcast_if_small(writes.select("id").distinct()), "id", "left_semi")
+    outcome = F.when(original.isNull(), "inserted").when(original == values, "unchanged").otherwise("updated")
+    return (
+        after.where("write_seq IS NOT NULL")
+        .join(concerned.select("id", values.alias("original")), "id", "left")
+        .select("id", "write_seq", outcome.alias("outcome"), *FACT_VALUES)
+    )
+
+
 def fact_id_gaps(facts: DataFrame) -> DataFrame:
     """Rows that were given an id but are not in the table.
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from trunkline.operators.lookups import Lookups
 from trunkline.plans.enrichment import enrich
 from trunkline.plans.summary import VendorSummary
-from trunkline.quality.facts import load_totals
+from trunkline.quality.facts import load_totals, write_outcomes
 from trunkline.queries.inputs import REPLAY_BATCHES, in_several_flushes, read_calls, trial_settings
 from trunkline.sinks.drilldown import drilldown_rows, write_drilldown
 from trunkline.sinks.export import export_facts
 from trunkline.sinks.fact_table import FactTable
 from trunkline.sinks.lookup_store import LookupStore
 from trunkline.sources.replay import deal_into_batches, stream_folder
-from trunkline.sources.warehouse import FACT_COLUMNS, FACT_VALUES, parquet_tables, read_table, read_tables
+from trunkline.sources.warehouse import FACT_COLUMNS, parquet_tables, read_table, read_tables
 from trunkline.streaming.batches import Schedule
 from trunkline.streaming.corrections import start_corrections
 from trunkline.streaming.fact_load import FactLoad
@@ -72,13 +72,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     files_per_batch = deal_into_batches(out_of_order, f"{folder}/writes", REPLAY_BATCHES)
     stream = stream_folder(spark, f"{folder}/writes", writes.schema, files_per_batch)
     start_corrections(stream, f"{folder}/facts", Schedule(f"{folder}/state")).awaitTermination()
-
-    values = F.expr(f"struct({', '.join(FACT_VALUES)})")
-    before = F.col("before")
-    outcome = F.when(before.isNull(), "inserted").when(before == values, "unchanged").otherwise("updated")
-    written = FactTable(spark, f"{folder}/facts").read().where("write_seq IS NOT NULL")
-    originals = stored.join(writes.select("id").distinct(), "id", "left_semi").select("id", values.alias("before"))
-    return written.join(originals, "id", "left").select("id", "write_seq", outcome.alias("outcome"), *FACT_VALUES)
+    return write_outcomes(stored, FactTable(spark, f"{folder}/facts").read(), writes)
 
 
 def incremental_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,7 @@
 """Streaming jobs run over the stored messages to their end, returning their final output."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from trunkline.functions.times import epoch_micros
 from trunkline.operators.calls import attempts_of, calls_from_lines
 from trunkline.operators.lookups import vendor_lookup
 from trunkline.queries.inputs import REPLAY_BATCHES
@@ -95,11 +93,9 @@ def stream_callback_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor outages as long runs of failures, from the fact table replayed in load order."""
     facts = read_table(spark, data_dir, "cdr_fact").select("id", "call_ts", "vend_id", "connected")
-    loaded_at = epoch_micros("call_ts")
-    earliest, latest = (bound or 0 for bound in facts.agg(F.min(loaded_at), F.max(loaded_at)).first())
-    batch = F.floor((loaded_at - earliest) / (latest - earliest + 1) * REPLAY_BATCHES)
     folder = job_folder(spark, "streaks")
-    replay, detector = OrderedReplay(facts, batch, f"{folder}/facts"), StreakDetector(f"{folder}/output")
+    replay = OrderedReplay.by_time(facts, "call_ts", REPLAY_BATCHES, f"{folder}/facts")
+    detector = StreakDetector(f"{folder}/output")
     for number in replay.waiting():
         replay.release(number)
         detector.start(replay.stream(), Schedule(f"{folder}/state")).awaitTermination()

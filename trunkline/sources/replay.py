@@ -3,9 +3,11 @@
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trunkline.folders import Folder
+from trunkline.functions.times import epoch_micros
 
 FILES_PER_BATCH = 1_000
 
@@ -41,6 +43,13 @@ class OrderedReplay:
         rows.withColumn("batch", batch).write.partitionBy("batch").parquet(self._waiting.path)
         self._released.create()
 
+    @classmethod
+    def by_time(cls, rows: DataFrame, time: str, batches: int, folder: str) -> "OrderedReplay":
+        """Batches that cover equal spans of the column ``time``."""
+        micros = epoch_micros(time)
+        earliest, latest = (bound or 0 for bound in rows.agg(F.min(micros), F.max(micros)).first())
+        return cls(rows, F.floor((micros - earliest) / (latest - earliest + 1) * batches), folder)
+
     def stream(self) -> DataFrame:
         """The released rows; a micro-batch takes all that it finds, so no batch is torn apart."""
         return stream_folder(self._spark, self._released.path, self._schema, files_per_batch=None)
