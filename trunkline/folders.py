@@ -24,6 +24,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
+    def qualified_path(self) -> str:
+        """The path with its scheme, which means the same to every process."""
+        return self._files.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """Sorted names of the entries that are not hidden; none if the folder is absent."""
         if not self._files.exists(self._root):
