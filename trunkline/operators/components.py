@@ -21,13 +21,19 @@ from trunkline.workspace import job_folder, store
 
 _SALTS = 512
 _ARROW_BATCHES_PER_CHUNK = 200
+_EDGES_PER_TASK = 200_000
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = 200_000) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
     """``node``, ``component`` (its smallest node) and ``size`` for a two-column table of edges.
 
     Direction, repeats and edges from a node to itself do not matter.
     """
+    return _named_and_sized(component_centres(edges, edges_per_task))
+
+
+def component_centres(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
+    """Each ``node`` with the ``centre`` of its component, which is an arbitrary one of its nodes."""
     folder = job_folder(edges.sparkSession, "components")
     graph = edges.toDF("a", "b").where("a <> b").selectExpr("bigint(a)", "bigint(b)")
     levels = []
@@ -38,8 +44,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = 200_000) -> Dat
         tasks = ceil(touching.count() / edges_per_task)
         if not tasks:
             break
-        # Ranges keep the edges of most nodes together, yet split those of a hub.
-        graph = touching.distinct().repartitionByRange(tasks, "a", "b").sortWithinPartitions("a")
+        if tasks == 1:
+            graph = touching.coalesce(1)
+        else:
+            # Ranges keep the edges of most nodes together, yet split those of a hub.
+            graph = touching.distinct().repartitionByRange(tasks, "a", "b").sortWithinPartitions("a")
 
     members = levels.pop()
     while levels:
