@@ -28,7 +28,8 @@ class Passages(NamedTuple):
     """Windows that overlap by half and cover every word of some texts.
 
     Passage ``i`` is the rows ``firsts[i]`` and ``firsts[i] + 1`` of the term matrix ``halves``. It has
-    ``lengths[i]`` words and begins at word ``starts[i]`` of the text ``owners[i]``.
+    ``lengths[i]`` words and begins at word ``starts[i]`` of the text ``owners[i]``. A half lists each term
+    once, so that a word repeated over and over cannot drown the rest of a passage.
     """
 
     halves: np.ndarray
@@ -69,11 +70,13 @@ def cut_passages(words: Words) -> Passages:
     first_halves = bounds_of(n_halves)
     terms = np.full(first_halves[-1] * _HALF, TERMS, np.int32)
     terms[np.repeat(first_halves[:-1] * _HALF, counts) + places(counts)] = _terms_of(words)
+    halves = np.sort(terms.reshape(-1, _HALF), axis=1)
+    halves[:, 1:][halves[:, 1:] == halves[:, :-1]] = TERMS
     n_passages = np.maximum(n_halves - 1, 0)
     owners, numbers = np.repeat(np.arange(len(counts)), n_passages), places(n_passages)
     starts = numbers * _HALF
     lengths = np.minimum(counts[owners] - starts, PASSAGE_WORDS)
-    return Passages(terms.reshape(-1, _HALF), first_halves[owners] + numbers, owners, starts, lengths)
+    return Passages(halves, first_halves[owners] + numbers, owners, starts, lengths)
 
 
 def inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
