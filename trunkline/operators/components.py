@@ -55,7 +55,7 @@ def component_centres(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -
         moved = store(members.toDF("centre", "final"), f"{folder}/final-{len(levels)}")
         members = levels.pop().join(broadcast_if_small(moved), "centre", "left")
         members = members.selectExpr("node", "coalesce(final, centre) AS centre")
-    return _named_and_sized(members)
+    return members
 
 
 def _with_chosen_centre(stars: DataFrame) -> DataFrame:
