@@ -82,7 +82,6 @@ def score_fluency(
         # An n-gram that occurs once is unknown to all documents but its own.
         table = _count_table(ngrams, min_count=2 if leave_out else 1)
         found.append(scratch.keep_wide("counts", _join_counts(ngrams, table)))
-        scratch.free_shuffles()
 
     scores = _sum_per_document(blocks.where("scored"), reduce(DataFrame.union, found), model, counted_words)
     perplexity = F.pow(10, F.try_divide(-F.col("log10_score"), "n_words"))
@@ -90,19 +89,16 @@ def score_fluency(
 
 
 def _gather_blocks(texts: DataFrame, block_bytes: int, scored: bool, counted: bool) -> DataFrame:
-    """One row per block: its texts' ``ids`` and ``lengths``, and their ``words`` as places in a ``vocabulary``."""
+    """One row per block: its ``ids`` and ``texts``, and its ``size`` in words."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in portions(batch["text"], block_bytes):
-                words = split_words(pc.ascii_lower(batch["text"][portion]))
-                encoded = pa.array(words.hashes.view(np.int64)).dictionary_encode()
-                contents = (batch["id"][portion], words.counts(), encoded.dictionary, encoded.indices)
-                lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in contents]
-                yield pa.record_batch([*lists, [len(encoded)]], ["ids", "lengths", "vocabulary", "words", "size"])
-
-    id_type = dict(texts.dtypes)["id"]
-    schema = f"ids array<{id_type}>, lengths array<bigint>, vocabulary array<bigint>, words array<int>, size bigint"
+                lowered = pc.ascii_lower(batch["text"][portion])
+                lists = [pa.ListArray.from_arrays([0, len(lowered)], one) for one in (batch["id"][portion], lowered)]
+                yield pa.record_batch([*lists, split_words(lowered).bounds[-1:]], ["ids", "texts", "size"])
+
+    schema = f"ids array<{dict(texts.dtypes)['id']}>, texts array<string>, size bigint"
     return texts.mapInArrow(gather, schema).withColumns({"scored": F.lit(scored), "counted": F.lit(counted)})
 
 
@@ -173,8 +169,7 @@ def _sum_per_document(blocks: DataFrame, found: DataFrame, model: Backoff, count
 
 
 def _words_of(block: pa.RecordBatch | pa.Table) -> Words:
-    vocabulary, words, lengths = (block[name][0].values.to_numpy() for name in ("vocabulary", "words", "lengths"))
-    return Words(vocabulary.view(np.uint64)[words], bounds_of(lengths))
+    return split_words(block["texts"][0].values)
 
 
 def _ngram_keys(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@
 import functools
 import itertools
 import json
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from trunkline.llm.words import portions
 from trunkline.workspace import job_folder, store
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_setting_lock = threading.Lock()
+
 
 def text_of(name: str) -> Column:
     """A text column as valid UTF-8, which Arrow insists on."""
@@ -132,15 +136,20 @@ class Scratch:
         return store(rows, self._path(name))
 
     def keep_wide(self, name: str, rows: DataFrame) -> DataFrame:
-        """The same for rows of up to megabytes, in row groups small enough to be decoded at once."""
-        path = self._path(name)
+        """The same for rows of up to megabytes, in row groups small enough to be decoded at once.
+
+        Spark is told to free the write's shuffle files when it ends, not at some later garbage collection.
+        """
+        path, settings = self._path(name), self._spark.conf
         layout = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
-        rows.write.options(**layout).parquet(path, compression="zstd")
+        with _cleanup_setting_lock:
+            before = settings.get(_FREE_SHUFFLE_FILES)
+            settings.set(_FREE_SHUFFLE_FILES, True)
+            try:
+                rows.write.options(**layout).parquet(path, compression="zstd")
+            finally:
+                settings.set(_FREE_SHUFFLE_FILES, before)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def free_shuffles(self) -> None:
-        """Have Spark release the shuffle files of finished steps, which it does only after a garbage collection."""
-        self._spark._jvm.System.gc()
-
     def _path(self, name: str) -> str:
         return f"{self._folder}/{next(self._numbers)}-{name}"
