@@ -8,11 +8,11 @@ Sivertsen, "Scalable and robust set similarity join", 2018).
 
 import math
 from collections.abc import Iterator
-from itertools import count
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trunkline.llm.frames import Scratch
@@ -22,19 +22,24 @@ from trunkline.operators.joins import broadcast_if_small
 
 # Levels that are grown between two counts of the node sizes.
 LEVELS_PER_STEP = 4
-# The children that a pair at the threshold shares on average. Above 1, recall holds at any depth.
+# The children that a pair at the threshold shares on average. Above 1, recall hardly falls with depth.
 _SHARED_CHILDREN = 1.2
+# A split is worth its cost if each level leaves at most this share of a node's pairs.
+_WORTHWHILE_PAIR_SHARE = 0.8
+# Nodes that shrink so fast are small by this level, even among 10¹⁰ sets.
+_DEEPEST_LEVEL = 60
+_SKETCH_BITS = 64
 _ROOTS_PER_BATCH = 16_384
 
 
 def trees_for_recall(threshold: float, recall: float) -> int:
-    """How many independent trees keep a pair at the threshold together with this probability, at any depth."""
+    """How many independent trees keep a pair at the threshold together with this probability, down to a leaf."""
     agreeing = np.arange(SIGNATURE_TOKENS + 1)
     ways = np.array([math.comb(SIGNATURE_TOKENS, tokens) for tokens in agreeing], float)
     likelihood = ways * threshold**agreeing * (1 - threshold) ** agreeing[::-1]
     picks, one_more = divmod(_SHARED_CHILDREN / threshold, 1)
     parted = np.zeros(len(agreeing))
-    for _ in range(500):
+    for _ in range(_DEEPEST_LEVEL):
         pick_fails = 1 - agreeing / SIGNATURE_TOKENS * (1 - parted)
         parted = pick_fails**picks * (1 - one_more + one_more * pick_fails)
     for trees in range(1, 200):
@@ -46,30 +51,38 @@ def trees_for_recall(threshold: float, recall: float) -> int:
 def grow_leaves(sets: DataFrame, threshold: float, trees: int, leaf_size: int, scratch: Scratch) -> DataFrame:
     """The members (``set_id``) of all leaves with two or more, each leaf named by its smallest member (``cell``).
 
-    A node becomes a leaf when it has at most ``leaf_size`` members, or when its members are so alike that
-    the last split left more pairs to compare than before. Every other node has shrunk by a constant
-    factor, so the number of steps is logarithmic. Leaves with the same smallest member are united, which
-    loses no pair and spares comparing a group of copies once per tree. Only ids are shuffled.
+    A node becomes a leaf when it has at most ``leaf_size`` members, or when they are so alike on average
+    that splitting would multiply them rather than part them. Every other node shrinks by a constant factor
+    per level, so the number of steps is logarithmic. Leaves with the same smallest member are united, which
+    loses no pair and spares comparing a group of copies once per tree. No text is shuffled.
     """
     fanout = _SHARED_CHILDREN / threshold
-    worthwhile_shrinkage = fanout ** (LEVELS_PER_STEP / 2)
     signatures = sets.select("set_id", "signature")
-    roots = F.expr(f"transform(sequence(1L, {trees}), tree -> struct(tree AS node, {sets.count()}L AS parent_size))")
-    frontier, leaves = signatures.withColumn("nodes", roots), None
-    for step in count():
+    frontier, leaves = signatures.withColumn("nodes", F.expr(f"sequence(1L, {trees})")), []
+    while True:
         members = _descend(frontier, fanout)
-        sizes = members.groupBy("node").agg(
-            F.count("*").alias("size"), F.min("set_id").alias("cell"), F.min("parent_size").alias("parent_size")
-        )
-        splits = (F.col("size") > leaf_size) & (F.col("size") * worthwhile_shrinkage < F.col("parent_size"))
-        nodes = scratch.keep("nodes", sizes.where("size > 1").select("node", "size", "cell", splits.alias("splits")))
-        placed = scratch.keep("members", members.drop("parent_size").join(broadcast_if_small(nodes), "node"))
-        finished = placed.where("NOT splits").select("cell", "set_id")
-        leaves = leaves.union(finished) if step else finished
-        if nodes.where("splits").isEmpty():
-            return leaves.distinct()
-        open_nodes = F.collect_list(F.struct("node", F.col("size").alias("parent_size"))).alias("nodes")
-        frontier = placed.where("splits").groupBy("set_id").agg(open_nodes).join(signatures, "set_id")
+        sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("set_id").alias("cell"))
+        nodes = broadcast_if_small(scratch.keep("nodes", sizes.where("size > 1")))
+        sketch = F.when(F.col("size") > leaf_size, F.col("sketch")).alias("sketch")
+        placed = scratch.keep("members", members.join(nodes, "node").select("node", "cell", "set_id", sketch))
+        large = placed.where("sketch IS NOT NULL").groupBy("node").agg(_mean_similarity().alias("similarity"))
+        splitting = scratch.keep("splitting", large.where(F.col("similarity") * fanout < _WORTHWHILE_PAIR_SHARE))
+        leaves.append(placed.join(broadcast_if_small(splitting), "node", "left_anti").select("cell", "set_id"))
+        if splitting.isEmpty():
+            return reduce(DataFrame.union, leaves).distinct()
+        unfinished = placed.join(broadcast_if_small(splitting), "node", "left_semi")
+        open_nodes = unfinished.groupBy("set_id").agg(F.collect_list("node").alias("nodes"))
+        frontier = scratch.keep("frontier", open_nodes.join(signatures, "set_id"))
+
+
+def _mean_similarity() -> Column:
+    """The mean similarity of all pairs in a group, in one pass over its sketches of one bit per token.
+
+    Two bits agree by chance half of the time, so a position's squared imbalance is the share of pairs whose
+    tokens are equal there.
+    """
+    imbalances = (f"pow(2 * sum(bit_get(sketch, {bit})) / count(*) - 1, 2)" for bit in range(_SKETCH_BITS))
+    return F.expr(f"aggregate(array({', '.join(imbalances)}), 0D, (total, one) -> total + one) / {_SKETCH_BITS}")
 
 
 def _descend(frontier: DataFrame, fanout: float) -> DataFrame:
@@ -77,23 +90,19 @@ def _descend(frontier: DataFrame, fanout: float) -> DataFrame:
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, starts = signature_matrix(batch["signature"]), batch["nodes"].flatten()
+            tokens, starts = signature_matrix(batch["signature"]), batch["nodes"].flatten().to_numpy().view(np.uint64)
+            sketches = np.packbits(tokens[:, :_SKETCH_BITS] & 1, axis=1).view(np.int64)[:, 0]
             rows = np.repeat(np.arange(len(batch)), batch["nodes"].value_lengths())
             for first in range(0, len(starts), _ROOTS_PER_BATCH):
                 origins = np.arange(first, min(first + _ROOTS_PER_BATCH, len(starts)))
-                nodes = scramble(starts.field("node").to_numpy().view(np.uint64)[origins])
+                nodes = scramble(starts[origins])
                 for _ in range(LEVELS_PER_STEP):
                     n_picks = (fanout + nodes / 2.0**64).astype(np.int64)
                     picks = scramble(tagged(np.repeat(nodes, n_picks), places(n_picks) + 1))
                     origins = np.repeat(origins, n_picks)
                     positions = (picks % np.uint64(SIGNATURE_TOKENS)).view(np.int64)
                     nodes = scramble(tagged(picks, tokens[rows[origins], positions]))
-                yield pa.record_batch(
-                    {
-                        "node": nodes.view(np.int64),
-                        "set_id": batch["set_id"].take(rows[origins]),
-                        "parent_size": starts.field("parent_size").take(origins),
-                    }
-                )
-
-    return frontier.mapInArrow(descend, "node bigint, set_id bigint, parent_size bigint")
+                members = {"set_id": batch["set_id"].take(rows[origins]), "sketch": sketches[rows[origins]]}
+                yield pa.record_batch({"node": nodes.view(np.int64), **members})
+
+    return frontier.mapInArrow(descend, "node bigint, set_id bigint, sketch bigint")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from trunkline.llm.chosen_path import grow_leaves, trees_for_recall
 from trunkline.llm.frames import Scratch, spare_name, text_of, with_text_measures
 from trunkline.llm.shingles import may_be_linked, shingle_sets, signature_matrix, signatures, spanning_links
-from trunkline.operators.components import connected_components
+from trunkline.operators.components import component_centres
 from trunkline.operators.joins import broadcast_if_small
 
 
@@ -100,15 +100,16 @@ def _with_keepers(docs: DataFrame, similarity: Similarity, id_col: str, text_col
     """The key (``row``) and ``n_shingles`` of every row, and the key of the row that stays for it (``keeper``)."""
     texts = docs.select(_row_key(id_col, text_col).alias("row"), text_of(text_col).alias("text"))
     sketches = scratch.keep("sketches", _sketch(texts, similarity.shingle_words))
-    sets = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles", "signature").agg(F.min("row").alias("row"))
+    equal_sets = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles", "signature")
+    sets = equal_sets.agg(F.min("row").alias("row"), F.count("*").alias("copies"))
     sets = scratch.keep("sets", sets.withColumn("set_id", F.monotonically_increasing_id()))
 
-    components = _link_sets(sets, texts, similarity, scratch)
-    members = scratch.keep("linked", sets.join(components, "set_id").select("digest", "row", "component"))
-    smallest = scratch.keep("smallest", members.groupBy("component").agg(F.min("row").alias("keeper")))
-    moved = members.join(broadcast_if_small(smallest), "component").select("digest", "keeper")
-    keepers = sets.join(moved, "digest", "left").select("digest", F.coalesce("keeper", "row").alias("keeper"))
-    judged = sketches.join(broadcast_if_small(scratch.keep("keepers", keepers)), "digest", "left")
+    linked = sets.join(_link_sets(sets, texts, similarity, scratch), "set_id", "left")
+    grouped = linked.where("copies > 1 OR component IS NOT NULL")
+    members = scratch.keep("grouped", grouped.selectExpr("digest", "row", "coalesce(component, set_id) AS component"))
+    # Rebalancing lets adaptive execution split the next join where a group holds much of the corpus.
+    smallest = members.groupBy("component").agg(F.min("row").alias("keeper")).hint("rebalance")
+    judged = sketches.join(members.join(smallest, "component").select("digest", "keeper"), "digest", "left")
     return judged.select("row", "n_shingles", F.coalesce("keeper", "row").alias("keeper"))
 
 
@@ -129,7 +130,7 @@ def _link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity, scratc
     """``set_id`` and ``component`` for every set that is linked with another."""
 
     def closure(links: DataFrame) -> DataFrame:
-        return scratch.keep("components", connected_components(links).selectExpr("node AS set_id", "component"))
+        return scratch.keep("components", component_centres(links).toDF("set_id", "component"))
 
     trees = trees_for_recall(similarity.threshold, similarity.recall)
     leaves = grow_leaves(sets, similarity.threshold, trees, similarity.leaf_size, scratch)
@@ -169,7 +170,7 @@ def _tiles_across_components(
     The blocks of a leaf's largest component need not meet each other. So the work is the leaf's size times
     the number of its outsiders, and nothing for a leaf that is connected throughout.
     """
-    labelled = members.join(broadcast_if_small(components), "set_id", "left")
+    labelled = members.join(components, "set_id", "left")
     labelled = scratch.keep("labelled", labelled.withColumn("side", F.coalesce("component", "set_id")))
     sides = labelled.groupBy("cell", "side").count().groupBy("cell")
     main = sides.agg(F.max_by("side", F.struct("count", "side")).alias("main"), F.count("*").alias("sides"))
