@@ -21,13 +21,17 @@ MAX_LANGUAGES = 256
 
 # A long text would serve as its own dictionary, so it is encoded in independent pieces.
 _PIECE_BYTES = 2048
+# Zstandard stores a piece as it is unless it saves enough. With these blanks added it always does, so
+# that even a single word shows which dictionary suits it.
+_PADDING = b" " * 48
+_LEVEL = 6
 _COLUMNS = {"lang_pred": "string", "score": "double", "rejected": "boolean"}
 
 
 def learn_dictionaries(
-    docs: DataFrame, excerpts: int = 512, excerpt_chars: int = 128, text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame, excerpts: int = 256, excerpt_chars: int = 512, text_col: str = "text", lang_col: str = "lang"
 ) -> dict[str, bytes]:
-    """One dictionary per language, from a bounded sample of labelled texts.
+    """One dictionary per language, the most common first, from a bounded sample of labelled texts.
 
     Every text offers one excerpt of ``excerpt_chars`` characters from a pseudo-random place, and each
     language takes the ``excerpts`` with the smallest hashes. Tasks cut their share before the shuffle,
@@ -40,19 +44,22 @@ def learn_dictionaries(
         lang.alias("lang"), F.substring(text, start.cast("int"), excerpt_chars).alias("excerpt")
     )
     by_lot = Window.partitionBy("lang").orderBy(F.xxhash64("excerpt"), "excerpt")
+    frequencies = docs.groupBy(lang.alias("lang")).count()
     samples = (
         offered.where(F.col("excerpt").rlike(r"\p{L}"))
         .withColumn("place", F.row_number().over(by_lot))
         .where(F.col("place") <= excerpts)
         .groupBy("lang")
-        .agg(F.array_join(F.array_sort(F.collect_set("excerpt")), " ").alias("sample"))
-        .orderBy("lang")
+        .agg(F.array_sort(F.collect_set("excerpt")).alias("sample"))
+        .join(frequencies, "lang")
+        .orderBy(F.desc("count"), "lang")
         .limit(MAX_LANGUAGES + 1)
         .toArrow()
     )
     if len(samples) > MAX_LANGUAGES:
         raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} values; is it the language column?")
-    return dict(zip(samples["lang"].to_pylist(), _letters(samples["sample"]), strict=True))
+    contents = (b"".join(_word_lists(sample.values)) for sample in samples["sample"])
+    return dict(zip(samples["lang"].to_pylist(), contents, strict=True))
 
 
 def identify_language(
@@ -63,14 +70,14 @@ def identify_language(
     ``lang_pred`` is the language with the shortest encoding, and ``score``, from 0 to 1, the share of
     bytes that it saves over the runner-up (with one language, over no dictionary). A text is
     ``rejected`` if that margin is below ``min_margin``. A tie has margin 0 and names the language that
-    sorts first.
+    comes first in ``dictionaries``.
 
     A text that is null or has no letter is ``und``, scores 0 and is rejected. Without any dictionary
     the other texts are ``und`` too, but nothing speaks against them, so they are not rejected. Repeated
     rows get equal results. Other columns pass through, nulls included, unless a result column replaces
     them. No rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(dict(sorted(dictionaries.items())))
+    shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
     return with_text_measures(docs, text_col, _COLUMNS, lambda texts: _classify(shared.value, min_margin, texts))
 
 
@@ -78,7 +85,7 @@ def _classify(dictionaries: dict[str, bytes], min_margin: float, texts: pa.Array
     has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
     if not dictionaries:
         return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts)), "rejected": ~has_letter}
-    letters = _letters(texts)
+    letters = _word_lists(texts)
     sizes = np.array([_encoded_sizes(letters, content) for content in dictionaries.values()])
     runner_up = np.sort(sizes, axis=0)[1] if len(sizes) > 1 else _encoded_sizes(letters, b"")
     margin = np.where(has_letter, np.maximum(runner_up - sizes.min(axis=0), 0) / np.maximum(runner_up, 1), 0.0)
@@ -90,20 +97,21 @@ def _classify(dictionaries: dict[str, bytes], min_margin: float, texts: pa.Array
     }
 
 
-def _letters(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
-    """Lower-case letters and blanks, since digits, punctuation and case say little about the language."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), r"[^\pL\pM ][^\pL\pM]*", " ")
-    return plain.cast(pa.binary()).to_pylist()
+def _word_lists(texts: pa.Array) -> list[bytes]:
+    """Each text's different words, in order. Digits, punctuation, case and repeats say little about its language."""
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), r"[^\pL\pM ]+", " ")
+    return [b" " + b" ".join(dict.fromkeys(text.split())) for text in plain.cast(pa.binary()).to_pylist()]
 
 
 def _encoded_sizes(texts: list[bytes], content: bytes) -> np.ndarray:
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     settings = zstandard.ZstdCompressionParameters.from_level(
-        3, source_size=_PIECE_BYTES, dict_size=len(content), min_match=4, format=zstandard.FORMAT_ZSTD1_MAGICLESS
+        _LEVEL, source_size=_PIECE_BYTES, dict_size=len(content), min_match=4, format=zstandard.FORMAT_ZSTD1_MAGICLESS
     )
     encode = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
 
     def size(text: bytes) -> int:
-        return sum(len(encode(text[start : start + _PIECE_BYTES])) for start in range(0, len(text), _PIECE_BYTES))
+        pieces = (text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES))
+        return sum(len(encode(piece + _PADDING)) for piece in pieces)
 
     return np.fromiter(map(size, texts), np.int64, len(texts))
