@@ -1,11 +1,17 @@
 """Listing, renaming and small files on any file system that Spark can write to."""
 
+import re
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path with the characters escaped that Spark would take for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _draft_name() -> str:
     """A fresh name that Spark's readers pass over."""
     return f"_draft-{uuid.uuid4().hex}"
@@ -28,17 +34,21 @@ class Folder:
         """The path with its scheme, which means the same to every process."""
         return self._files.makeQualified(self._root).toString()
 
-    def names(self) -> list[str]:
+    def names(self, subfolder: str = "") -> list[str]:
         """Sorted names of the entries that are not hidden; none if the folder is absent."""
-        if not self._files.exists(self._root):
+        listed = self._hadoop_path(self._root, subfolder) if subfolder else self._root
+        if not self._files.exists(listed):
             return []
-        entries = self._files.listStatus(self._root)
+        entries = self._files.listStatus(listed)
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         # Joined in the JVM, as fetching the entries one by one is slow for a large folder.
         listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self._root, name))
+
     def size(self, name: str) -> int:
         """The bytes in an entry and everything under it."""
         return self._files.getContentSummary(self._hadoop_path(self._root, name)).getLength()
@@ -67,9 +77,11 @@ class Folder:
         self.move_in(draft, name)
 
     def move_in(self, source: str, name: str) -> None:
-        """Rename ``source`` to an entry of this folder; fail if the name is taken."""
+        """Rename ``source`` to an entry of this folder or a subfolder; fail if the name is taken."""
         target = self._hadoop_path(self._root, name)
         if self._files.exists(target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
+        if "/" in name:
+            self._files.mkdirs(target.getParent())
         if not self._files.rename(self._hadoop_path(source), target):
             raise OSError(f"cannot rename {source} to {self.path}/{name}")

@@ -1,13 +1,12 @@
 """Loading a folder of record files into the fact table in one batch."""
 
 import hashlib
-import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
 from trunkline.deliveries import Delivery
-from trunkline.folders import Folder
+from trunkline.folders import Folder, literal_path
 from trunkline.operators.calls import calls_from_lines, calls_without_start, stamp_calls
 from trunkline.operators.lookups import Lookups
 from trunkline.plans.enrichment import enrich, fact_rows
@@ -31,14 +30,16 @@ def backfill_folder(
     spark = table.spark
     file_lists = Folder(spark, f"{table.root}/backfills")
     committed = [name for name in file_lists.names() if table.holds(Delivery(name, 0))]
-    loaded = {path for name in committed for path in file_lists.read_text(name).splitlines()}
     lines = read_lines(spark, folder)
-    found = {unquote(path) for path in lines.inputFiles()}
-    pending = sorted(found - loaded)
+    pending = found = sorted(unquote(path) for path in lines.inputFiles())
+    if committed:
+        loaded = read_lines(spark, [f"{file_lists.path}/{name}" for name in committed])
+        unknown = spark.createDataFrame(found, "string").subtract(loaded)
+        pending = sorted(path for (path,) in unknown.collect())
     if not pending:
         return table.read(partitions=[]).select(*FACT_COLUMNS)
-    if found & loaded:
-        lines = read_lines(spark, [_literal(path) for path in pending])
+    if pending != found:
+        lines = read_lines(spark, [literal_path(path) for path in pending])
     file_list = "\n".join(pending)
     run = f"files-{hashlib.sha256(file_list.encode()).hexdigest()[:16]}"
     if run not in file_lists.names():
@@ -50,8 +51,3 @@ def backfill_folder(
     calls = stamp_calls(calls_from_lines(lines, layout).where("i_iam_t IS NOT NULL"), "i_iam_t")
     add_facts(table, fact_rows(enrich(calls, lookups)), Delivery(run, 0))
     return table.read_last_write(run).select(*FACT_COLUMNS)
-
-
-def _literal(path: str) -> str:
-    """A path with the characters escaped that Spark would take for a glob pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

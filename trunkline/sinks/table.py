@@ -7,7 +7,7 @@ effect when a numbered file under ``commits`` lists it. Nothing is changed in pl
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
@@ -137,17 +137,28 @@ class VersionedTable:
 
 
 def _commit_name(version: int) -> str:
-    return f"{version:010d}.json"
+    """Commits lie a hundred to a folder, so the newest is found without listing the history."""
+    return f"v{version // 10_000:06d}/{version // 100 % 100:02d}/{version:010d}.json"
+
+
+def _commit_names(commits: Folder, under: str = "") -> Iterator[str]:
+    """Newest first. A folder is listed only when its turn comes."""
+    for name in reversed(commits.names(under)):
+        yield from [under + name] if name.endswith(".json") else _commit_names(commits, f"{under}{name}/")
+
+
+def _version_of(name: str) -> int:
+    return int(name.rpartition("/")[2].removesuffix(".json"))
 
 
 def _newest_version(commits: Folder) -> int:
     """0 for a table that was never written."""
-    return max((int(name.removesuffix(".json")) for name in commits.names()), default=0)
+    return next(map(_version_of, _commit_names(commits)), 0)
 
 
 def _newest_commit(commits: Folder) -> tuple[int, _Commit]:
-    version = _newest_version(commits)
-    return version, _Commit(**json.loads(commits.read_text(_commit_name(version)))) if version else _Commit()
+    name = next(_commit_names(commits), None)
+    return (_version_of(name), _Commit(**json.loads(commits.read_text(name)))) if name else (0, _Commit())
 
 
 def superseded_paths(spark: SparkSession, root: str) -> list[str]:
@@ -158,7 +169,7 @@ def superseded_paths(spark: SparkSession, root: str) -> list[str]:
     commits, data = Folder(spark, f"{root}/commits"), Folder(spark, f"{root}/data")
     version, commit = _newest_commit(commits)
     in_use = {folder for held in (*commit.folders.values(), *commit.last_writes.values()) for folder in held}
-    old_commits = [f"commits/{name}" for name in commits.names() if name < _commit_name(version)]
+    old_commits = [f"commits/{name}" for name in _commit_names(commits) if _version_of(name) < version]
     finished = [write for write in data.names() if int(write.partition("-")[0]) <= version]
-    stored = [f"data/{write}/{part}" for write in finished for part in Folder(spark, f"{data.path}/{write}").names()]
+    stored = [f"data/{write}/{part}" for write in finished for part in data.names(write)]
     return [f"{root}/{path}" for path in (*old_commits, *stored) if path not in in_use]
