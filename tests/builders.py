@@ -1,5 +1,7 @@
 """Small inputs for tests. All calls, numbers and names are made up."""
 
+import os
+import time
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
@@ -72,12 +74,17 @@ def write_warehouse(folder: Path, tables: Mapping[str, list]) -> str:
     return str(folder)
 
 
-def deliver(folder: Path, schema: str, rows: Iterable[Mapping | Sequence]) -> None:
+def deliver(folder: Path, schema: str, rows: Iterable[Mapping | Sequence], days_old: int = 0) -> None:
     """Add one Parquet file to a folder that a stream watches."""
     folder.mkdir(exist_ok=True)
     name = f"{uuid.uuid4().hex}.parquet"
     pq.write_table(arrow_table(schema, rows), folder / f"_{name}")
-    (folder / f"_{name}").rename(folder / name)
+    backdate(folder / f"_{name}", days_old).rename(folder / name)
+
+
+def backdate(file: Path, days: int) -> Path:
+    os.utime(file, (time.time() - days * 86_400,) * 2)
+    return file
 
 
 def attempt_text(*attempts: tuple[object, object]) -> str:

@@ -1,17 +1,19 @@
 """Streaming jobs run over the stored messages to their end, returning their final output."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from trunkline.operators.calls import attempts_of, calls_from_lines
 from trunkline.operators.lookups import vendor_lookup
 from trunkline.queries.inputs import REPLAY_BATCHES
 from trunkline.sources.replay import OrderedReplay
 from trunkline.sources.topics import FolderTopic
 from trunkline.sources.warehouse import read_table
 from trunkline.streaming.archive import read_archive, start_archive
-from trunkline.streaming.batches import Schedule
+from trunkline.streaming.batches import Schedule, catch_up
 from trunkline.streaming.callbacks import CallbackMatcher
-from trunkline.streaming.closed_windows import start_closed_windows, windowed_asr
+from trunkline.streaming.closed_windows import ClosedWindows
 from trunkline.streaming.dashboards import EventTimeDashboard, RouteHealthDashboard, VendorDashboard
 from trunkline.streaming.dedup import Deduplicator
 from trunkline.streaming.redials import RedialSessions
@@ -26,6 +28,20 @@ def _prepare(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame,
     return messages, f"{folder}/output", Schedule(f"{folder}/state")
 
 
+def _replay_in_order(
+    rows: DataFrame, time: str, start: Callable[[DataFrame, Schedule], StreamingQuery], folder: str
+) -> None:
+    """Run a job over stored rows in batches of rising ``time``, however their files are laid out."""
+    replay = OrderedReplay.by_time(rows, time, REPLAY_BATCHES, f"{folder}/input")
+    query = start(replay.stream(), Schedule(f"{folder}/state", every_seconds=0))
+    try:
+        for number in replay.waiting():
+            replay.release(number)
+            catch_up(query)
+    finally:
+        query.stop()
+
+
 def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message untouched and filed by date, so that any load can be repeated."""
     messages, output, schedule = _prepare(spark, data_dir, "archive")
@@ -44,10 +60,10 @@ def stream_asr_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_window_asr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final ASR per vendor trunk of the quarter hours that the watermark has closed."""
-    messages, output, schedule = _prepare(spark, data_dir, "closed-windows")
-    windows = windowed_asr(attempts_of(calls_from_lines(messages)))
-    start_closed_windows(windows, output, schedule).awaitTermination()
-    return spark.read.schema(windows.schema).parquet(output)
+    folder = job_folder(spark, "closed-windows")
+    windows = ClosedWindows(f"{folder}/output")
+    _replay_in_order(read_table(spark, data_dir, "cdr_messages"), "arrived_at", windows.start, folder)
+    return windows.read(spark)
 
 
 def stream_event_time_asr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +110,6 @@ def stream_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor outages as long runs of failures, from the fact table replayed in load order."""
     facts = read_table(spark, data_dir, "cdr_fact").select("id", "call_ts", "vend_id", "connected")
     folder = job_folder(spark, "streaks")
-    replay = OrderedReplay.by_time(facts, "call_ts", REPLAY_BATCHES, f"{folder}/facts")
     detector = StreakDetector(f"{folder}/output")
-    for number in replay.waiting():
-        replay.release(number)
-        detector.start(replay.stream(), Schedule(f"{folder}/state")).awaitTermination()
+    _replay_in_order(facts, "call_ts", detector.start, folder)
     return detector.read(spark)

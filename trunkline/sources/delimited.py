@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trunkline.functions.fields import quoted, typed_value
 from trunkline.sources.layout import SWITCH_RECORD, Field, RecordLayout
+from trunkline.sources.replay import ANY_FILE_AGE
 
 # Records can hold stray carriage returns, so only a line feed ends one.
 _LINE_END = "\n"
@@ -19,8 +20,12 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Every line of the files in a folder, including files still to come, as ``raw_line``."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    """Every line of the files in a folder, including files still to come, as ``raw_line``.
+
+    A file counts however old its time stamp is. A byte-order mark at its very start is the signature of
+    its encoding and no part of the first line; U+FEFF anywhere else is kept.
+    """
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
     return reader.text(folder, lineSep=_LINE_END, recursiveFileLookup=True).toDF("raw_line")
 
 

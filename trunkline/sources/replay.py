@@ -11,12 +11,15 @@ from trunkline.functions.times import epoch_micros
 
 FILES_PER_BATCH = 1_000
 
+# By default a file stream silently ignores a file dated more than a week before the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "1000000d"}
+
 
 def stream_folder(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files under a path, present and future, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
@@ -50,9 +53,14 @@ class OrderedReplay:
         earliest, latest = (bound or 0 for bound in rows.agg(F.min(micros), F.max(micros)).first())
         return cls(rows, F.floor((micros - earliest) / (latest - earliest + 1) * batches), folder)
 
+    @property
+    def folder(self) -> str:
+        """Where the released rows are."""
+        return self._released.path
+
     def stream(self) -> DataFrame:
         """The released rows; a micro-batch takes all that it finds, so no batch is torn apart."""
-        return stream_folder(self._spark, self._released.path, self._schema, files_per_batch=None)
+        return stream_folder(self._spark, self.folder, self._schema, files_per_batch=None)
 
     def waiting(self) -> list[int]:
         """The numbers of the batches not yet released, in order."""

@@ -1,13 +1,31 @@
 """Final ASR figures per tumbling window, for consumers that cannot take updates."""
 
+import json
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trunkline.deliveries import Delivery
+from trunkline.folders import Folder
 from trunkline.functions import measures, times
-from trunkline.streaming.batches import Schedule
+from trunkline.operators.calls import attempts_of, calls_from_lines
+from trunkline.sinks.table import TableLayout, VersionedTable
+from trunkline.sources.layout import SWITCH_RECORD, RecordLayout
+from trunkline.sources.warehouse import MESSAGE_SCHEMA
+from trunkline.streaming.batches import Schedule, start_flushes
+from trunkline.workspace import materialize
+
+_WINDOWS = TableLayout(
+    schema="""
+        window_start timestamp_ntz, e_tg_id int, seizures bigint, answers bigint, asr double,
+        adjusted_seizures bigint, adjusted_asr double""",
+    partition="date(window_start)",
+)
+_REFUSED = TableLayout(MESSAGE_SCHEMA, "date(arrived_at)")
 
 
 def windowed_asr(
@@ -20,8 +38,7 @@ def windowed_asr(
 
     On a stream a window is emitted, and its state freed, once a message has arrived
     ``grace_minutes`` after its end; attempts for it that are read later still do not count, and
-    neither do arrival times before 1970, where the watermark starts. Use the dashboards where every
-    record must.
+    neither do arrival times before 1970, where the watermark starts.
     """
     return (
         attempts.withColumn("arrival", times.as_instant("arrived_at"))
@@ -32,6 +49,50 @@ def windowed_asr(
     )
 
 
-def start_closed_windows(windows: DataFrame, folder: str, schedule: Schedule) -> StreamingQuery:
-    """Append each window of ``windowed_asr`` to a Parquet folder, once, when it closes."""
-    return schedule.apply(windows.writeStream.outputMode("append").format("parquet")).start(folder)
+@dataclass(frozen=True)
+class ClosedWindows:
+    """Appends each window of ``windowed_asr`` once, when it closes, and keeps the messages that come too late.
+
+    So every message is in a window, closed or still open, or among the refused. Stored history must be
+    replayed in order of arrival, or much of it is refused; the dashboards take any order.
+    """
+
+    root: str
+    window_minutes: int = 15
+    grace_minutes: int = 60
+    excluded_causes: Sequence[int] = measures.USER_SIDE_CAUSES
+    layout: RecordLayout = SWITCH_RECORD
+
+    def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Follow a stream of raw messages. They also bypass the aggregation, which tells nobody what it drops."""
+        attempts = attempts_of(calls_from_lines(messages, self.layout))
+        windows = windowed_asr(attempts, self.window_minutes, self.grace_minutes, self.excluded_causes)
+        both = windows.unionByName(messages, allowMissingColumns=True)
+        return start_flushes(both, partial(self._flush, schedule), schedule)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The windows closed so far."""
+        return VersionedTable(spark, f"{self.root}/windows", _WINDOWS).read()
+
+    def read_refused(self, spark: SparkSession) -> DataFrame:
+        """The messages, unchanged, that were read after their window had closed."""
+        return VersionedTable(spark, f"{self.root}/refused", _REFUSED).read()
+
+    def _flush(self, schedule: Schedule, batch: DataFrame, delivery: Delivery) -> None:
+        spark, length = batch.sparkSession, self.window_minutes * times.MINUTE
+        closed_until = _watermark_before(spark, schedule, delivery.sequence)
+        is_window = F.col("window_start").isNotNull()
+        rows = materialize(batch.where(is_window | (times.floor_micros("arrived_at", length) + length <= closed_until)))
+        VersionedTable(spark, f"{self.root}/refused", _REFUSED).write(rows.where(~is_window), delivery)
+        VersionedTable(spark, f"{self.root}/windows", _WINDOWS).write(rows.where(is_window), delivery)
+
+
+def _watermark_before(spark: SparkSession, schedule: Schedule, batch: int) -> int:
+    """The watermark by which a batch refuses rows, in epoch microseconds: that of the batch before.
+
+    It is read from the checkpoint, because progress reports do not survive a restart.
+    """
+    if not batch:
+        return 0
+    _, metadata, *_ = Folder(spark, f"{schedule.checkpoint}/offsets").read_text(str(batch - 1)).splitlines()
+    return json.loads(metadata)["batchWatermarkMs"] * times.MILLISECOND
