@@ -3,16 +3,16 @@
 import math
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from tests.brute_force import components
-from tests.builders import attempt_text, frame, record, tuples
-from tests.comparison import assert_same_rows, run_sql
-from trunkline.operators.calls import calls_from_records
+from tests.builders import frame, tuples
+from tests.comparison import run_sql
+from trunkline.operators import chains
 from trunkline.queries import reports
 from trunkline.queries.plain_sql import with_steps
 from trunkline.reports import numbers
-from trunkline.reports.failover import failover_answer_chance
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -80,11 +80,19 @@ def test_answer_chances_solve_their_equations(spark, data_dir):
         assert row.expected_attempts == pytest.approx(1 + sum(o.expected_attempts for o in onward) / row.attempts)
 
 
-def test_iteration_over_many_trunks_agrees_with_the_direct_solution(spark):
-    records = [record(e_tg_id=trunk, call_status=status) for trunk in (1, 2, 3) for status in "SSU" * 10]
-    records += [
-        record(early_events=attempt_text((1, 34), (2, 34), (1, 34)), e_tg_id=3),
-        record(early_events=attempt_text(*[(4, 34)] * 500), e_tg_id=2, call_status="U"),
-    ]
-    calls = calls_from_records(frame(spark, "call_records", records))
-    assert_same_rows(failover_answer_chance(calls, direct_limit=2), failover_answer_chance(calls))
+@pytest.mark.parametrize(("size", "rounds"), [(3, 1), (3000, 6)])
+def test_one_solver_takes_few_rounds_for_any_number_of_states_and_long_loops(spark, monkeypatch, size, rounds):
+    random, chances = np.random.default_rng(0), np.zeros((size, size))
+    for state in range(2, size):
+        chances[state, random.choice(size, 3, replace=False)] = random.dirichlet([1] * 4)[:3]
+    # Two states hand over to each other about 500 times.
+    chances[0, 1], chances[1, 0] = 1, 249 / 250
+    rewards = random.random(size)
+    states = frame(spark, "state int, reward double", enumerate(rewards))
+    listed = [(*move, chances[*move]) for move in np.argwhere(chances)]
+    moves = frame(spark, "state int, next_state int, chance double", listed)
+    eliminate, pivots = chains._eliminate, []
+    monkeypatch.setattr(chains, "_eliminate", lambda *arguments: pivots.append(arguments[1]) or eliminate(*arguments))
+    solved = [total for _, total in tuples(chains.expected_totals(states, moves, ["reward"]))]
+    assert solved == pytest.approx(np.linalg.solve(np.eye(size) - chances, rewards), rel=1e-9)
+    assert len(pivots) == rounds

@@ -1,63 +1,88 @@
-"""Expected totals of an absorbing Markov chain."""
+"""Expected totals of an absorbing Markov chain, by eliminating its states a block at a time.
+
+The totals ``x`` solve ``x = moves x + rewards``. The matrix of moves, with the rewards as further
+columns, is cut into square tiles. Each round removes one block of states from all equations, rerouting
+the moves through them in closed form. So the result is exact, and the number of rounds depends only on
+the number of states, not on how long the chain can loop.
+"""
 
 from collections.abc import Sequence
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trunkline.functions.measures import sums
+from trunkline.operators.numbering import with_descending_ids
 from trunkline.workspace import materialize
 
-DIRECT_SOLVE_LIMIT = 2_000
+BLOCK_STATES = 512
 
-_NEGLIGIBLE_CHANCE = 1e-13
+_TILE = "tile_row bigint, tile_column bigint, cells array<struct<place: bigint, value: double>>"
 
 
 def expected_totals(
-    states: DataFrame, moves: DataFrame, rewards: Sequence[str], direct_limit: int = DIRECT_SOLVE_LIMIT
+    states: DataFrame, moves: DataFrame, rewards: Sequence[str], block_states: int = BLOCK_STATES
 ) -> DataFrame:
     """For each ``state``, the expected sum of each reward column from there until the chain ends.
 
-    ``moves`` has one row per ``state`` and ``next_state`` with the move's ``chance``; every chain
-    must be able to end. Both inputs are read several times, so they should be materialized. Up to
-    ``direct_limit`` states the equations fit a small dense matrix; beyond that Spark iterates.
+    ``moves`` has one row per ``state`` and ``next_state`` with the move's ``chance``; every chain must be
+    able to end. A task holds four tiles of ``block_states`` squared; there must be no more rewards than that.
     """
-    if states.count() <= direct_limit:
-        return _solve_directly(states.select("state", *rewards), moves)
-    return _solve_by_iteration(states, moves, rewards)
-
+    numbered = with_descending_ids(states.select("state", *rewards), first_id=0)
+    blocks = ceil(numbered.size / block_states)
+    origins = numbered.rows.selectExpr("state", "-id AS row")
+    entries = (
+        moves.join(origins, "state")
+        .join(origins.toDF("next_state", "column"), "next_state")
+        .selectExpr("row", "column", "double(chance) AS value")
+        .union(
+            numbered.rows.select(-F.col("id"), F.posexplode(F.array(*rewards))).withColumn(
+                "pos", F.col("pos") + blocks * block_states
+            )
+        )
+    )
+    cell = f"struct(row % {block_states} * {block_states} + column % {block_states} AS place, value)"
+    tiles = entries.groupBy(*(F.expr(f"{axis} DIV {block_states} AS tile_{axis}") for axis in ("row", "column"))).agg(
+        F.expr(f"collect_list({cell}) AS cells")
+    )
+    for pivot in range(blocks):
+        tiles = materialize(_eliminate(tiles, pivot, blocks, block_states))
 
-def _solve_directly(states: DataFrame, moves: DataFrame) -> DataFrame:
-    known, steps = states.toArrow().sort_by("state"), moves.toArrow()
-    names, *rewards = (column.to_numpy() for column in known.columns)
-    origin, target = (np.searchsorted(names, steps[end].to_numpy()) for end in ("state", "next_state"))
-    equations = np.eye(len(names))
-    equations[origin, target] -= steps["chance"].to_numpy()
-    totals = np.linalg.solve(equations, np.column_stack(rewards))
-    return states.sparkSession.createDataFrame(pa.table([known["state"], *totals.T], states.columns))
+    solved = tiles.select("tile_row", F.inline("cells")).selectExpr(
+        f"tile_row * {block_states} + place DIV {block_states} AS row", f"place % {block_states} AS reward", "value"
+    )
+    totals = (F.expr(f"sum(IF(reward = {number}, value, 0D)) AS {name}") for number, name in enumerate(rewards))
+    return origins.join(solved, "row", "left").groupBy("state").agg(*totals)
 
 
-def _solve_by_iteration(states: DataFrame, moves: DataFrame, rewards: Sequence[str]) -> DataFrame:
-    """Look one move further each time, until the chance of going on still longer is negligible.
+def _eliminate(tiles: DataFrame, pivot: int, blocks: int, size: int) -> DataFrame:
+    """The tiles right of the pivot's column, once every way through the pivot's states is folded into them.
 
-    Moves from a state to itself are summed in closed form first; they would converge slowest.
+    A tile needs three others: the pivot's own, the one that leads into it and the one that leads out.
     """
-    stays = moves.where("state = next_state").selectExpr("state", "1 - chance AS leaves")
-
-    def per_departure(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-        scaled = {name: F.col(name) / F.coalesce("leaves", F.lit(1.0)) for name in names}
-        return materialize(rows.join(stays, "state", "left").withColumns(scaled).drop("leaves"))
-
-    own = per_departure(states.select("state", *rewards), rewards)
-    onward = per_departure(moves.where("state <> next_state"), ["chance"])
-    carried = [*rewards, "unfinished"]
-    totals = own.withColumn("unfinished", F.lit(1.0))
-    while not totals.where(F.col("unfinished") > _NEGLIGIBLE_CHANCE).isEmpty():
-        later = onward.join(totals.withColumnRenamed("state", "next_state"), "next_state").select(
-            "state", *((F.col("chance") * F.col(name)).alias(name) for name in carried)
-        )
-        terms = own.withColumn("unfinished", F.lit(0.0)).unionByName(later)
-        totals = materialize(terms.groupBy("state").agg(*sums(*carried)))
-    return totals.drop("unfinished")
+
+    # A local function is sent to the workers whole, so they need not have this package.
+    def fold(target: tuple[pa.Scalar, pa.Scalar], received: pa.Table) -> pa.Table:
+        row, column = (number.as_py() for number in target)
+        found = zip(received["tile_row"].to_pylist(), received["tile_column"].to_pylist(), strict=True)
+        cells_at = dict(zip(found, received["cells"], strict=True))
+
+        def dense(*where: int) -> np.ndarray:
+            tile = np.zeros((size, size))
+            if where in cells_at:
+                tile.put(*(field.to_numpy() for field in cells_at[where].values.flatten()))
+            return tile
+
+        way_out = np.linalg.solve(np.eye(size) - dense(pivot, pivot), dense(pivot, column))
+        tile = way_out if row == pivot else dense(row, column) + dense(row, pivot) @ way_out
+        places = np.flatnonzero(tile)
+        cells = pa.StructArray.from_arrays([places, tile.take(places)], ["place", "value"])
+        folded = {"tile_row": [row], "tile_column": [column], "cells": pa.ListArray.from_arrays([0, len(cells)], cells)}
+        return pa.table(folded).filter([len(cells) > 0])
+
+    rows = f"explode(IF(tile_row = {pivot}, sequence(0L, {blocks - 1}), array(tile_row)))"
+    columns = f"explode(IF(tile_column = {pivot}, sequence({pivot + 1}L, {blocks}), array(tile_column)))"
+    addressed = tiles.withColumn("to_row", F.expr(rows)).withColumn("to_column", F.expr(columns))
+    return addressed.groupBy("to_row", "to_column").applyInArrow(fold, _TILE)

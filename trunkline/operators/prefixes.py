@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trunkline.operators.joins import broadcast_if_small, fits_broadcast
+from trunkline.operators.joins import fits_broadcast
 from trunkline.workspace import materialize
 
-_MOST_CHAINED_JOINS = 24
+_SALTS = 16
 _ENTRY_OVERHEAD_BYTES = 128
 
 
@@ -31,16 +32,28 @@ class PrefixTable:
     def join(self, rows: DataFrame, probe: Column, label: str = "") -> DataFrame:
         """Add the table's columns, with ``label`` before their names; null where nothing matches.
 
-        A small table is broadcast once and probed for each prefix length that occurs in it, so
-        ``rows`` are not shuffled and may be a stream. A large one is matched through a shuffle.
+        There is one equi-join for each prefix length that occurs, longest first, so ``rows`` may be a
+        stream. The table's size decides only which of the joins are broadcast and so shuffle nothing.
         """
-        probed = rows.withColumn("_probe", probe)
-        if fits_broadcast(self._measured.size) and len(self._lengths) <= _MOST_CHAINED_JOINS:
-            matched = self._match_by_broadcast(probed)
-        else:
-            matched = self._match_by_shuffle(probed)
+        salt = F.expr(f"pmod(hash(string(struct(*))), {_SALTS})")
+        matched, candidates = rows.withColumns({"_probe": probe, "_salt": salt}).alias("probed"), "NULL"
+        for length in sorted(self._sizes, reverse=True):
+            side, key = f"length_{length}", f"substring(_probe, 1, {length})"
+            conditions = [f"{side}.`{name}` = probed.`{name}`" for name in self._on]
+            if length <= self._longest_broadcast:
+                # All these joins share one broadcast. A row that has its match is spared the lookup.
+                entries = F.broadcast(self._entries.where(f"length(_prefix) <= {self._longest_broadcast}"))
+                conditions.append(f"{side}._prefix = IF(coalesce({candidates}) IS NULL, {key}, NULL)")
+            else:
+                # A stream has no adaptive execution to split a popular prefix, so the join is salted.
+                salts = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
+                entries = self._entries.where(f"length(_prefix) = {length}").withColumn("_salt", salts)
+                conditions += [f"{side}._prefix = {key}", f"{side}._salt = probed._salt"]
+            matched = matched.join(entries.alias(side), F.expr(" AND ".join(conditions)), "left")
+            candidates += f", {side}._entry"
         found = (f"_match.`{name}` AS `{label}{name}`" for name in self._values)
-        return matched.selectExpr("* EXCEPT (_probe, _match)", *found)
+        longest = matched.selectExpr("probed.*", f"coalesce({candidates}) AS _match")
+        return longest.selectExpr("* EXCEPT (_probe, _salt, _match)", *found)
 
     @cached_property
     def _entries(self) -> DataFrame:
@@ -48,39 +61,16 @@ class PrefixTable:
         return materialize(self._table.select(*self._on, F.col(self._prefix).alias("_prefix"), entry))
 
     @cached_property
-    def _measured(self) -> Row:
-        size = f"coalesce(sum({_ENTRY_OVERHEAD_BYTES} + octet_length(string(_entry))), 0)"
-        return self._entries.selectExpr(f"{size} AS size", "collect_set(length(_prefix)) AS lengths").first()
-
-    @property
-    def _lengths(self) -> list[int]:
-        """The prefix lengths that occur, longest first; any one length for an empty table."""
-        return sorted(self._measured.lengths, reverse=True) or [1]
-
-    def _match_by_broadcast(self, rows: DataFrame) -> DataFrame:
-        """Try the longest prefix first; once a row has a match, its later join keys are null."""
-        entries = F.broadcast(self._entries)
-        rows, match = rows.alias("probed"), "NULL"
-        for length in self._lengths:
-            side = f"length_{length}"
-            key = f"IF({match} IS NULL, substring(_probe, 1, {length}), NULL)"
-            conditions = [f"{side}._prefix = {key}", *(f"{side}.`{name}` = probed.`{name}`" for name in self._on)]
-            rows = rows.join(entries.alias(side), F.expr(" AND ".join(conditions)), "left")
-            match = f"coalesce({match}, {side}._entry)"
-        return rows.selectExpr("probed.*", f"{match} AS _match")
-
-    def _match_by_shuffle(self, rows: DataFrame) -> DataFrame:
-        """Resolve each distinct probe once, so that a popular number costs no more than a rare one."""
-        rows = rows.withColumn("_probe", F.substring("_probe", 1, self._lengths[0]))
-        matches = (
-            rows.select(*self._on, "_probe")
-            .distinct()
-            .withColumn("_prefix", F.explode(leading_parts("_probe")))
-            .join(self._entries, [*self._on, "_prefix"])
-            .groupBy(*self._on, "_probe")
-            .agg(F.max_by("_entry", F.length("_prefix")).alias("_match"))
-        )
-        return rows.join(broadcast_if_small(matches), [*self._on, "_probe"], "left").select(*rows.columns, "_match")
+    def _sizes(self) -> dict[int, int]:
+        """The bytes that the entries of each prefix length take; any one length for an empty table."""
+        size = F.expr(f"sum({_ENTRY_OVERHEAD_BYTES} + octet_length(string(_entry)))")
+        return dict(sorted(self._entries.groupBy(F.length("_prefix")).agg(size).collect())) or {1: 0}
+
+    @cached_property
+    def _longest_broadcast(self) -> int:
+        """The entries up to this length fit a broadcast. Short prefixes go first, as they are the hottest keys."""
+        totals = zip(self._sizes, accumulate(self._sizes.values()), strict=True)
+        return max((length for length, size in totals if fits_broadcast(size)), default=0)
 
 
 def leading_parts(text: str) -> Column:

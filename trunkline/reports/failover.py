@@ -11,7 +11,7 @@ from trunkline.functions.measures import call_totals, fact_totals, sums
 from trunkline.functions.routing import may_be_rerouted, trunk_path
 from trunkline.functions.times import QUARTER_HOUR, floor_time
 from trunkline.operators.calls import attempts_of
-from trunkline.operators.chains import DIRECT_SOLVE_LIMIT, expected_totals
+from trunkline.operators.chains import expected_totals
 from trunkline.operators.joins import is_small
 from trunkline.operators.lookups import vendor_lookup, with_id
 from trunkline.operators.ranking import top_per_group
@@ -130,7 +130,7 @@ def worst_window_drilldown(calls: DataFrame, vendor_dim: DataFrame, window: int
     )
 
 
-def failover_answer_chance(calls: DataFrame, direct_limit: int = DIRECT_SOLVE_LIMIT) -> DataFrame:
+def failover_answer_chance(calls: DataFrame) -> DataFrame:
     """The chance that a call offered to a trunk is answered in the end, and the attempts it takes.
 
     Failover is taken as a Markov chain over trunks, with the observed handovers as its moves.
@@ -141,7 +141,7 @@ def failover_answer_chance(calls: DataFrame, direct_limit: int = DIRECT_SOLVE_LI
     moves = steps.selectExpr(
         "state", "to_trunk AS next_state", "attempts / sum(attempts) OVER (PARTITION BY state) AS chance"
     ).where("next_state IS NOT NULL")
-    solved = expected_totals(rewards, moves, ["answer_chance", "expected_attempts"], direct_limit)
+    solved = expected_totals(rewards, moves, ["answer_chance", "expected_attempts"])
     return trunks.join(solved, "state").selectExpr(
         "state AS e_tg_id",
         "attempts",
