@@ -129,3 +129,11 @@ def test_planted_incidents_get_the_highest_scores(spark, dimension_dir):
         (at(15 * quarter), signal) for quarter, signal in zip(incidents, ("volume", "answer", "delay", "cause"))
     ]
     assert ranked[3].score > 6 > 3 > ranked[20].score
+
+
+def test_a_whole_silent_day_is_a_volume_anomaly(spark, dimension_dir):
+    silent = range(48 + 96, 48 + 2 * 96)
+    rows = [fact(0, call_ts=at(15 * quarter)) for quarter in range(4 * 96) if quarter not in silent for _ in range(20)]
+    causes = read_table(spark, dimension_dir, "release_code_dim")
+    unusual = unusual_traffic_scores(frame(spark, "cdr_fact", rows), causes).where("score > 5")
+    assert tuples(unusual, "window_start", "main_signal") == [(at(15 * quarter), "volume") for quarter in silent]

@@ -1,7 +1,7 @@
 """The general operators against brute force."""
 
 from collections import Counter, defaultdict
-from itertools import groupby
+from itertools import groupby, pairwise
 from random import Random
 
 import pytest
@@ -11,14 +11,17 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.brute_force import components
-from tests.builders import frame, tuples
+from tests.builders import deliver, frame, tuples
 from trunkline.operators import joins
 from trunkline.operators.components import connected_components
+from trunkline.operators.gaps import missing_ranges
 from trunkline.operators.numbering import GREATEST_ID, SMALLEST_ID, next_free_id, with_descending_ids
 from trunkline.operators.prefixes import PrefixTable
 from trunkline.operators.ranking import exact_percentiles, value_counts
 from trunkline.operators.runs import merge_runs
 from trunkline.operators.upsert import upsert_by_key
+from trunkline.sources.replay import stream_folder
+from trunkline.streaming.batches import Schedule
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 texts = st.text("47 😀", max_size=5)
@@ -46,6 +49,26 @@ def test_longest_prefix_join(spark, broadcast_limit, table, probes):
     assert Counter(tuples(joined)) == Counter((*probe, longest(*probe)) for probe in probes)
 
 
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, 500], ids=["broadcast", "too-large"])
+def test_a_stream_joins_prefixes_of_forty_lengths(spark, tmp_path, monkeypatch, session_settings, broadcast_limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = PrefixTable(frame(spark, "key string", [("4" * length,) for length in range(1, 41)]), "key")
+    deliver(tmp_path / "input", "probe string", [("4" * length + "7",) for length in range(45)])
+    joined = table.join(stream_folder(spark, str(tmp_path / "input"), "probe string"), F.col("probe"))
+    Schedule(str(tmp_path / "state")).apply(joined.writeStream).start(str(tmp_path / "output")).awaitTermination()
+    found = dict(spark.read.parquet(str(tmp_path / "output")).collect())
+    assert found == {"4" * length + "7": "4" * min(length, 40) or None for length in range(45)}
+
+
+def test_gaps_among_sparse_numbers_and_across_the_borders_of_slices(spark):
+    random = Random(4)
+    present = {random.getrandbits(bits) - 2**20 for bits in (20, 36, 52, 62) for _ in range(500)}
+    present |= {border + step for border in (0, 2**16, 2**32, 2**48, -(2**48)) for step in range(-70, 70)}
+    gaps = missing_ranges(frame(spark, "id bigint", [(number,) for number in present]), [], "id")
+    assert tuples(gaps) == [(a + 1, b - 1, b - a - 1) for a, b in pairwise(sorted(present)) if b - a > 1]
+
+
 def test_a_table_of_unknown_size_is_not_broadcast(spark):
     assert joins.is_small(spark.range(10))
     assert not joins.is_small(spark.range(10**9))
@@ -80,7 +103,7 @@ def test_runs_do_not_depend_on_the_slices(spark, slice_width):
 
     pieces = frame(spark, "key int, first int, label boolean", points).selectExpr("*", "first AS last", "1 AS size")
     slices = F.expr(f"first DIV {slice_width}")
-    runs = merge_runs(pieces, ["key"], slices, lambda last, first: first - last <= 2, ["label"], ["size"])
+    runs = merge_runs(pieces, ["key"], [slices], lambda last, first: first - last <= 2, ["label"], ["size"])
     assert tuples(runs, "key", "first", "last", "label", "size", "next_first") == expected
 
 

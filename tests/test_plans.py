@@ -34,6 +34,7 @@ def only_checked_broadcasts(session_settings):
         ("call_geography", "call_records"),
         ("attempt_dimension_keys", "call_records"),
         ("call_time_buckets", "call_records"),
+        ("pdd_model", "cdr_fact"),
         ("routing_loops", "call_records"),
         ("worst_window_drilldown", "call_records"),
     ],

@@ -67,6 +67,7 @@ def _windows(facts: DataFrame, release_code_dim: DataFrame) -> DataFrame:
         F.expr("sum(log_pdd) AS log_delay"),
         F.expr("sum(log_pdd * log_pdd) AS log_delay_squared"),
         *(F.expr(f"count_if(connected <> 1 AND cause IN {codes}) AS {name}") for name, codes in CAUSE_FAMILIES.items()),
+        silent_days=True,
     )
     span = series.where("seizures > 0").selectExpr("struct(min(quarter) AS first, max(quarter) AS last)").scalar()
     return series.where(F.col("quarter").between(span["first"], span["last"])).withColumns(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trunkline.models.features import with_route_features
 from trunkline.operators.joins import broadcast_if_small
-from trunkline.workspace import materialize
+from trunkline.workspace import job_folder, materialize, store
 
 # Each effect is shrunk as if its category had this many further calls without any deviation.
 _PRIOR_CALLS = {"vend_id": 1, "country": 1, "region": 5, "vendor_region": 20}
@@ -35,13 +35,14 @@ def train_delay_model(facts: DataFrame, geography: DataFrame) -> DataFrame:
         effect = F.expr("sum(calls * unexplained)").over(peers) / (F.sum("calls").over(peers) + prior_calls)
         model = model.withColumn(f"{category}_effect", effect)
         model = model.withColumn("unexplained", F.expr(f"unexplained - {category}_effect"))
-    return materialize(model.drop("unexplained"))
+    # A stored table has a true size, by which scoring can tell that the effects fit a broadcast.
+    return store(model.drop("unexplained"), job_folder(facts.sparkSession, "delay-model"))
 
 
 def expected_delays(model: DataFrame, facts: DataFrame, geography: DataFrame) -> DataFrame:
     """Each timed call's ``id`` and ``e_pdd`` beside ``predicted_ms``; unseen categories add nothing."""
     calls = with_route_features(timed_calls(facts), geography)
-    log_delay = model.agg(F.max("network")).scalar()
+    log_delay = F.lit(model.agg(F.max("network")).first()[0])
     for category in _PRIOR_CALLS:
         effect = f"{category}_effect"
         effects = model.groupBy(category).agg(F.max(effect).alias(effect))

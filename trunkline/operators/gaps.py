@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from trunkline.operators.runs import merge_runs
 
-_SLICE_BITS = 16
+# However sparse the numbers, no task gets more than two runs from each of 65,536 finer slices.
+_SLICE_BITS = (16, 32, 48)
 
 
 def missing_ranges(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
@@ -31,7 +32,7 @@ def missing_ranges(rows: DataFrame, keys: Sequence[str], number: str) -> DataFra
     runs = merge_runs(
         stretches,
         keys,
-        slice_by=F.shiftright("first", _SLICE_BITS),
+        slices=[F.shiftright("first", bits) for bits in _SLICE_BITS],
         adjacent=lambda last, first: first - 1 == last,
         keep="next_first IS NOT NULL",
     )

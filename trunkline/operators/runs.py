@@ -11,7 +11,7 @@ Adjacency = Callable[[Column, Column], Column]
 def merge_runs(
     pieces: DataFrame,
     keys: Sequence[str],
-    slice_by: Column,
+    slices: Sequence[Column],
     adjacent: Adjacency | None = None,
     alike: Sequence[str] = (),
     totals: Sequence[str] = (),
@@ -24,14 +24,15 @@ def merge_runs(
     has the keys, ``alike``, ``first``, ``last``, the summed ``totals`` and ``next_first``, where the
     key's next run begins.
 
-    ``slice_by`` must never fall as ``first`` rises. Pieces are merged within each slice, which
-    spreads a hot key over many tasks. Only the first and last run of a slice can reach beyond it,
-    so only these two meet the rest of their key in the second pass.
+    ``slices`` cut each key into ever coarser slices; none may fall as ``first`` rises. Pieces are merged
+    within each of the finest slices, which spreads a hot key over many tasks. Only the first and last run
+    of a slice can reach beyond it, so only these two go on to the next coarser slice, and in the end to
+    the rest of their key.
     """
 
     def merge(rows: DataFrame) -> DataFrame:
         """Reduce each ``_lane`` to the last piece of every run, and widen that piece to the run."""
-        order = Window.partitionBy(*keys, "_lane").orderBy("last")
+        order = Window.partitionBy(*keys, "_level", "_lane").orderBy("last")
         so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         following = F.lead("first").over(order)
         continued = F.col("next_first").isNull() & following.isNotNull()
@@ -52,12 +53,17 @@ def merge_runs(
             {
                 "first": F.coalesce(after_previous_run, "_lane_first"),
                 "next_first": F.coalesce("next_first", "_following"),
-                "_at_edge": after_previous_run.isNull() | F.col("_following").isNull(),
+                "_at_edge": F.col("_at_edge") & (after_previous_run.isNull() | F.col("_following").isNull()),
                 **{name: F.col(name) - F.lag(name, default=0).over(order) for name in totals},
             }
         )
 
     unknown = F.lit(None).cast(pieces.schema["first"].dataType)
-    sliced = merge(pieces.withColumns({"_lane": slice_by, "next_first": unknown})).where(f"_at_edge OR ({keep})")
-    runs = merge(sliced.withColumn("_lane", F.expr("IF(_at_edge, NULL, _lane)"))).where(keep)
-    return runs.select(*keys, *alike, "first", "last", *totals, "next_first")
+    runs = pieces.withColumns({"_level": F.lit(0), "_lane": slices[0], "_at_edge": F.lit(True), "next_first": unknown})
+    for coarser in (*slices[1:], F.lit(0)):
+        moved_up = {
+            "_level": F.expr("_level + int(_at_edge)"),
+            "_lane": F.when(F.col("_at_edge"), coarser).otherwise(F.col("_lane")),
+        }
+        runs = merge(runs).where(f"_at_edge OR ({keep})").withColumns(moved_up)
+    return merge(runs).where(keep).select(*keys, *alike, "first", "last", *totals, "next_first")

@@ -104,19 +104,21 @@ def asr_drop_alerts(facts: DataFrame, min_seizures: int = 5, min_baseline_seizur
     )
 
 
-def unbroken_vendor_series(facts: DataFrame, *totals: Column) -> DataFrame:
+def unbroken_vendor_series(facts: DataFrame, *totals: Column, silent_days: bool = False) -> DataFrame:
     """``totals`` for every vendor trunk and every ``quarter`` of each day that has traffic.
 
-    ``quarter`` is in epoch microseconds. A quarter hour without rows has totals of 0.
+    With ``silent_days``, of every day from the first to the last. ``quarter`` is in epoch microseconds.
+    A quarter hour without rows has totals of 0.
     """
     observed = materialize(
         facts.groupBy("vend_id", floor_micros("call_ts", QUARTER_HOUR).alias("quarter")).agg(*totals)
     )
-    days = observed.selectExpr(f"collect_set(quarter - pmod(quarter, {DAY}))").scalar()
+    day = f"quarter - pmod(quarter, {DAY})"
+    days = observed.selectExpr(f"sequence(min({day}), max({day}), {DAY})" if silent_days else f"collect_set({day})")
     calendar = (
         observed.select("vend_id")
         .distinct()
-        .select("vend_id", days.alias("days"))
+        .select("vend_id", days.scalar().alias("days"))
         .selectExpr("vend_id", "explode(days) AS day")
         .selectExpr("vend_id", f"explode(sequence(day, day + {DAY - QUARTER_HOUR}, {QUARTER_HOUR})) AS quarter")
     )

@@ -62,9 +62,11 @@ def peak_concurrent_calls(calls: DataFrame) -> DataFrame:
     changes = (
         _holding_times(calls)
         .selectExpr("i_tg_id", "stack(2, seized, 1, released, -1) AS (instant, change)")
-        .groupBy("i_tg_id", "instant")
-        .agg(F.expr("sum(change) AS change"), F.expr("count_if(change > 0) AS calls"))
         .withColumn("quarter", F.expr(f"instant DIV {QUARTER_HOUR}"))
+        # One shuffle serves this aggregate, which reduces little, the running sum and the summary.
+        .repartition("i_tg_id", "quarter")
+        .groupBy("i_tg_id", "quarter", "instant")
+        .agg(F.expr("sum(change) AS change"), F.expr("count_if(change > 0) AS calls"))
     )
     within_quarter = Window.partitionBy("i_tg_id", "quarter").orderBy("instant")
     quarters = (

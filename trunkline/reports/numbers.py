@@ -79,13 +79,14 @@ def ported_number_history(calls: DataFrame) -> DataFrame:
         calls.where(ported)
         .withColumn("dialled_number", national_number("dn"))
         .where("dialled_number IS NOT NULL")
-        .groupBy("dialled_number", "i_iam_t")
+        .select("dialled_number", "i_iam_t", "r_lrn", floor_micros("i_iam_t", HOUR).alias("hour"))
+        # One shuffle serves both this aggregate, which reduces little, and the first merge.
+        .repartition("dialled_number", "hour")
+        .groupBy("dialled_number", "hour", "i_iam_t")
         .agg(F.expr("max(r_lrn) AS r_lrn"))
-        .selectExpr("dialled_number", "r_lrn", "i_iam_t AS first", "i_iam_t AS last", "1L AS sightings")
-    )
-    periods = merge_runs(
-        sightings, ["dialled_number"], floor_micros("first", HOUR), alike=["r_lrn"], totals=["sightings"]
+        .selectExpr("dialled_number", "hour", "r_lrn", "i_iam_t AS first", "i_iam_t AS last", "1L AS sightings")
     )
+    periods = merge_runs(sightings, ["dialled_number"], [F.col("hour")], alike=["r_lrn"], totals=["sightings"])
     return periods.selectExpr("dialled_number", "first AS valid_from", "next_first AS valid_to", "r_lrn", "sightings")
 
 

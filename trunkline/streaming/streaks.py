@@ -46,7 +46,7 @@ class StreakDetector:
         pieces = running.union(arrived).repartitionByRange("vend_id", "first")
         long_or_running = f"failed AND (failures >= {self.shortest_streak} OR next_first IS NULL)"
         streaks = merge_runs(
-            pieces, ["vend_id"], F.spark_partition_id(), alike=["failed"], totals=["failures"], keep=long_or_running
+            pieces, ["vend_id"], [F.spark_partition_id()], alike=["failed"], totals=["failures"], keep=long_or_running
         )
         table.write(streaks.withColumn("recovered_at", F.col("next_first.call_ts")), delivery, replacing=[_RUNNING])
 
