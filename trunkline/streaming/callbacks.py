@@ -14,6 +14,7 @@ from trunkline.operators.joins import TouchedKeys
 from trunkline.sinks.table import TableLayout, VersionedTable
 from trunkline.sources.layout import SWITCH_RECORD, RecordLayout
 from trunkline.streaming.batches import Schedule, start_flushes
+from trunkline.streaming.periods import PERIOD_MINUTES, fix_lengths
 from trunkline.workspace import materialize
 
 _CALLS = TableLayout(
@@ -59,17 +60,17 @@ class CallbackMatcher:
     """Appends each pair once, in the flush that brings the later of its two messages.
 
     Calls are remembered in a table by period rather than in join state, so either message of a pair
-    may arrive any time after the other. Choose a shorter ``period_minutes`` for heavier traffic; it
-    cannot change once the table holds rows.
+    may arrive any time after the other. ``period_minutes`` cannot change after the first start.
     """
 
     root: str
     within_minutes: int = 10
-    period_minutes: int = 24 * 60
+    period_minutes: int = PERIOD_MINUTES
     layout: RecordLayout = SWITCH_RECORD
 
     def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow the calls between two different national numbers in a stream of raw messages."""
+        fix_lengths(messages.sparkSession, self.root, period_minutes=self.period_minutes)
         calls = call_starts(messages, self.layout).select(
             "message_id",
             national_number("cpn").alias("caller"),

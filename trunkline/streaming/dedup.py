@@ -15,14 +15,19 @@ from trunkline.sources.delimited import field_text, split_fields
 from trunkline.sources.layout import SWITCH_RECORD, RecordLayout
 from trunkline.sources.warehouse import MESSAGE_SCHEMA
 from trunkline.streaming.batches import Schedule, start_flushes
+from trunkline.streaming.periods import PERIOD_MINUTES, fix_lengths
 from trunkline.workspace import materialize
 
 _RECORD_KEY = ["gc_id", "update_text"]
 
-# Copies have the same update time, so they fall into the same period whenever they arrive.
+_UNDATED_PARTS = 64
+
+# Copies have the same update time, so they fall into the same period whenever they arrive. Where that
+# time is unreadable, they have the same hash.
 _PASSED = TableLayout(
     schema=f"{MESSAGE_SCHEMA}, gc_id string, update_text string, period bigint",
-    partition="IF(gc_id IS NULL OR update_text IS NULL, 'unkeyed', coalesce(string(period), 'undated'))",
+    partition=f"""IF(gc_id IS NULL OR update_text IS NULL, 'unkeyed',
+        coalesce(string(period), 'undated-' || pmod(hash(gc_id, update_text), {_UNDATED_PARTS})))""",
 )
 
 
@@ -32,16 +37,17 @@ class Deduplicator:
 
     The output is also the memory of what has passed. A flush reads back only the keys of the
     periods that its own records were written in, so copies are caught however far apart they
-    arrive, without executors holding every key ever seen. Choose a shorter ``period_minutes`` for
-    heavier traffic; it cannot change once the output holds rows.
+    arrive, without executors holding every key ever seen. ``period_minutes`` cannot change after the
+    first start.
     """
 
     root: str
-    period_minutes: int = 24 * 60
+    period_minutes: int = PERIOD_MINUTES
     layout: RecordLayout = SWITCH_RECORD
 
     def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of raw messages."""
+        fix_lengths(messages.sparkSession, self.root, period_minutes=self.period_minutes)
         return start_flushes(messages, self._flush, schedule)
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -5,24 +5,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trunkline.settings import Settings
 from trunkline.streaming.callbacks import CallbackMatcher
+from trunkline.streaming.closed_windows import ClosedWindows
 from trunkline.streaming.dashboards import EventTimeDashboard, RouteHealthDashboard
 from trunkline.streaming.dedup import Deduplicator
 from trunkline.streaming.redials import RedialSessions
 
-_WITHOUT_DIMENSIONS = {
-    "callbacks": CallbackMatcher,
-    "dedup": Deduplicator,
-    "event-time-asr": EventTimeDashboard,
-    "redials": RedialSessions,
-}
-MONITORS = (*_WITHOUT_DIMENSIONS, "route-health")
+_BY_PERIOD = {"callbacks": CallbackMatcher, "dedup": Deduplicator, "redials": RedialSessions}
+MONITORS = (*_BY_PERIOD, "closed-windows", "event-time-asr", "route-health")
 
 
 def start_monitor(spark: SparkSession, name: str, settings: Settings, root: str, drain: bool) -> StreamingQuery:
     """Start one of ``MONITORS`` with its own checkpoint, writing its tables under ``root``."""
     messages, layout = settings.topic().stream(spark), settings.record_layout()
     schedule = settings.schedule(name, drain)
-    if name in _WITHOUT_DIMENSIONS:
-        return _WITHOUT_DIMENSIONS[name](root, layout=layout).start(messages, schedule)
-    geography = settings.dimensions(spark)("geography_dim")
-    return RouteHealthDashboard(root, layout=layout).start(messages, geography, schedule)
+    if name in _BY_PERIOD:
+        job = _BY_PERIOD[name](root, period_minutes=settings.period_minutes, layout=layout)
+    elif name == "closed-windows":
+        job = ClosedWindows(root, settings.window_minutes, settings.grace_minutes, settings.excluded_causes, layout)
+    elif name == "event-time-asr":
+        job = EventTimeDashboard(root, settings.window_minutes, settings.grace_minutes, layout)
+    else:
+        geography = settings.dimensions(spark)("geography_dim")
+        return RouteHealthDashboard(root, settings.window_minutes, layout=layout).start(messages, geography, schedule)
+    return job.start(messages, schedule)

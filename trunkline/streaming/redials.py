@@ -15,6 +15,7 @@ from trunkline.operators.runs import merge_runs
 from trunkline.sinks.table import TableLayout, VersionedTable
 from trunkline.sources.layout import SWITCH_RECORD, RecordLayout
 from trunkline.streaming.batches import Schedule, start_flushes
+from trunkline.streaming.periods import PERIOD_MINUTES, fix_lengths
 from trunkline.workspace import materialize
 
 _PAIR = ["orig_number", "dn"]
@@ -33,17 +34,18 @@ class RedialSessions:
 
     Spark's session windows would have to drop such a try or hold every session in memory. Here the
     tries are stored by period, and a flush works out again only the sessions of the callers and
-    periods that it touches. Sessions that cross the end of a period are joined on reading. Choose a
-    shorter ``period_minutes`` for heavier traffic; neither length can change once there are rows.
+    periods that it touches. Sessions that cross the end of a period are joined on reading. Neither
+    length can change after the first start.
     """
 
     root: str
     gap_minutes: int = 5
-    period_minutes: int = 24 * 60
+    period_minutes: int = PERIOD_MINUTES
     layout: RecordLayout = SWITCH_RECORD
 
     def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow the calls between known numbers in a stream of raw messages."""
+        fix_lengths(messages.sparkSession, self.root, period_minutes=self.period_minutes, gap_minutes=self.gap_minutes)
         known = (F.col("orig_number") != UNKNOWN_NUMBER) & (F.col("dn") != UNKNOWN_NUMBER)
         calls = call_starts(messages, self.layout).where(known)
         period = times.floor_micros("i_iam_t", self._period).alias("period")
@@ -95,5 +97,5 @@ class RedialSessions:
 
     def _merge(self, pieces: DataFrame, keys: list[str], slice_by: Column) -> DataFrame:
         return merge_runs(
-            pieces, keys, slice_by, lambda last, first: first - last <= self._gap, totals=["tries", "answers"]
+            pieces, keys, [slice_by], lambda last, first: first - last <= self._gap, totals=["tries", "answers"]
         )
