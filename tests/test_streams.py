@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from functools import partial
 from random import Random
 
 import pytest
@@ -10,21 +11,22 @@ from tests import awkward
 from tests.builders import at, attempt_text, deliver, fact, frame, message, tuples
 from tests.comparison import assert_same_rows, run_sql
 from tests.crashes import crash_at_commit
-from trunkline.operators.calls import attempts_of, calls_from_lines
 from trunkline.operators.lookups import vendor_lookup
 from trunkline.plans.summary import VendorSummary
 from trunkline.queries import plain_sql, streams
 from trunkline.sinks.fact_table import FactTable
 from trunkline.sinks.lookup_store import LookupStore
-from trunkline.sources.replay import stream_folder
+from trunkline.sinks.table import VersionedTable
+from trunkline.sources.replay import FILES_PER_BATCH, stream_folder
 from trunkline.sources.warehouse import TRAFFIC_SCHEMAS, read_table
 from trunkline.streaming.archive import read_archive, start_archive
-from trunkline.streaming.batches import Schedule
+from trunkline.streaming.batches import Schedule, catch_up
 from trunkline.streaming.callbacks import CallbackMatcher
-from trunkline.streaming.closed_windows import start_closed_windows, windowed_asr
+from trunkline.streaming.closed_windows import ClosedWindows
 from trunkline.streaming.corrections import start_corrections
 from trunkline.streaming.dashboards import EventTimeDashboard, RouteHealthDashboard, VendorDashboard
 from trunkline.streaming.dedup import Deduplicator
+from trunkline.streaming.periods import StateMismatchError
 from trunkline.streaming.redials import RedialSessions
 from trunkline.streaming.streaks import StreakDetector
 from trunkline.streaming.vendor_booking import VendorBooking
@@ -98,14 +100,62 @@ def test_route_health_dashboard(spark, awkward_dir, feed_roughly, expected, outp
     assert_same_rows(dashboard.read(spark), expected("stream_sliding_route_health"))
 
 
-def test_a_closed_window_is_emitted_once_and_never_revised(spark, feed, output):
-    def start(messages, schedule):
-        return start_closed_windows(windowed_asr(attempts_of(calls_from_lines(messages))), output, schedule)
-
-    feed(start, [message(1), message(2, at(minutes=74))])
-    feed(start, [message(3, call_status="U"), message(4, at(minutes=76))])
-    feed(start, [message(5)])
-    assert tuples(spark.read.parquet(output), "window_start", "seizures", "asr") == [(at(), 2, 50.0)]
+def test_a_closed_window_is_emitted_once_and_what_comes_later_is_kept_aside(spark, feed, output):
+    windows = ClosedWindows(output)
+    feed(windows.start, [message(1), message(2, at(minutes=74))])
+    with crash_at_commit(after=True, under="/windows"):
+        feed(windows.start, [message(3, call_status="U"), message(4, at(minutes=76))])
+    feed(windows.start, [])
+    feed(windows.start, [message(5), message(6, at(minutes=15))])
+    assert tuples(windows.read(spark), "window_start", "seizures", "asr") == [(at(), 2, 50.0)]
+    assert tuples(windows.read_refused(spark)) == [tuple(message(5).values())]
+
+
+def test_messages_in_any_order_are_each_either_counted_or_kept_aside(spark, tmp_path, output):
+    messages = Random(1).sample([message(number, at(minutes=7 * number)) for number in range(100)], 100)
+    for age, batch in enumerate([[message(100, at(minutes=9999))], *(messages[start::4] for start in range(4))]):
+        deliver(tmp_path / "input", "cdr_messages", batch, days_old=age)
+    stream = stream_folder(spark, str(tmp_path / "input"), TRAFFIC_SCHEMAS["cdr_messages"], files_per_batch=1)
+    windows = ClosedWindows(output)
+    windows.start(stream, Schedule(str(tmp_path / "state"))).awaitTermination()
+    refused = windows.read_refused(spark).count()
+    assert 0 < refused == 100 - sum(window.seizures for window in windows.read(spark).collect())
+
+
+def test_closed_windows_of_stored_messages_do_not_depend_on_their_files(spark, tmp_path, expected):
+    messages, files = Random(2).sample(AWKWARD["cdr_messages"], len(AWKWARD["cdr_messages"])), 3 * FILES_PER_BATCH + 1
+    for number in range(files):
+        share = slice(number * len(messages) // files, (number + 1) * len(messages) // files)
+        deliver(tmp_path / "cdr_messages.parquet", "cdr_messages", messages[share])
+    assert_same_rows(streams.stream_closed_window_asr(spark, str(tmp_path)), expected("stream_closed_window_asr"))
+
+
+@pytest.mark.parametrize("job", [Deduplicator, RedialSessions, CallbackMatcher])
+def test_a_late_flush_reads_no_more_stored_rows_than_an_early_one(spark, tmp_path, output, monkeypatch, job):
+    read, scans, stored_rows = VersionedTable.read, [], {}
+
+    def watched(table, partitions=None):
+        scans.append(read(table, partitions))
+        return scans[-1]
+
+    monkeypatch.setattr(VersionedTable, "read", watched)
+    (tmp_path / "input").mkdir()
+    stream = stream_folder(spark, str(tmp_path / "input"), TRAFFIC_SCHEMAS["cdr_messages"])
+    query = job(output).start(stream, Schedule(str(tmp_path / "state"), every_seconds=0))
+    try:
+        for flush in range(1, 13):
+            minutes = range(15 * flush + 5, 15 * flush + 20)
+            calls = [message(minute, gc_id=minute, update_t=at(minute), i_iam_t=at(minute)) for minute in minutes]
+            scans.clear()
+            deliver(tmp_path / "input", "cdr_messages", calls)
+            catch_up(query)
+            if flush in (4, 12):
+                stored_rows[flush] = sum(scan.count() for scan in scans)
+    finally:
+        query.stop()
+    assert 0 < stored_rows[4] == stored_rows[12]
+    with pytest.raises(StateMismatchError):
+        job(output, period_minutes=60).start(stream, Schedule(str(tmp_path / "state")))
 
 
 def test_archive_keeps_every_message_once_by_date(spark, feed, output):
@@ -191,7 +241,8 @@ def test_corrections_keep_table_and_summary_in_step(spark, awkward_dir, feed_rou
     stored, facts, summary = read_table(spark, awkward_dir, "cdr_fact"), f"{output}/facts", f"{output}/summary"
     FactTable.create(stored, facts)
     VendorSummary(spark, summary).add_facts(stored)
-    feed_roughly(lambda writes, schedule: start_corrections(writes, facts, schedule, summary), "fact_writes")
+    open_table = partial(FactTable, root=facts)
+    feed_roughly(lambda writes, schedule: start_corrections(writes, open_table, schedule, summary), "fact_writes")
     assert_same_rows(FactTable(spark, facts).facts(), expected("fact_upsert"))
     assert_same_rows(VendorSummary(spark, summary).read(), expected("incremental_summary_merge"))
 

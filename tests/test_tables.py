@@ -9,9 +9,12 @@ from tests.builders import NOON, at, fact, frame, tuples
 from tests.comparison import assert_same_rows
 from tests.crashes import CRASH, crash_at_commit
 from trunkline.deliveries import Delivery
+from trunkline.folders import Folder
+from trunkline.operators import joins
 from trunkline.plans.summary import VendorSummary
 from trunkline.quality.feed import ACCEPTED, QUARANTINED, read_sorted_out, sort_out_lines
 from trunkline.quality.records import write_latest_versions
+from trunkline.sinks import fact_table
 from trunkline.sinks import table as table_module
 from trunkline.sinks.drilldown import write_drilldown
 from trunkline.sinks.fact_table import ID_BLOCK_BITS, FactTable
@@ -84,18 +87,48 @@ def test_superseded_paths_are_exactly_those_out_of_use(spark, open_table, tmp_pa
     with crash_at_commit():
         open_table().write(spark.range(1))
     old_commit, old_data = (Path(path).relative_to(tmp_path) for path in superseded_paths(spark, str(tmp_path)))
-    assert old_commit.match("commits/0000000001.json")
+    assert old_commit.match("commits/*/*/0000000001.json")
     assert old_data.match("data/0000000001-*/part=0")
 
 
-def test_an_upsert_rewrites_only_the_blocks_it_touches(spark, tmp_path):
-    table = FactTable.create(frame(spark, "cdr_fact", [fact(1), fact(2), fact(FAR_ID)]), str(tmp_path))
-    files_before = set(table.read().inputFiles())
-    next_day = NOON + timedelta(days=1)
-    table.upsert(frame(spark, "fact_writes", [fact(1, write_seq=1, call_ts=next_day)]))
-    assert tuples(table.facts(), "id", "call_ts") == [(1, next_day), (2, NOON), (FAR_ID, NOON)]
+def test_opening_a_table_does_not_list_its_history(spark, open_table, tmp_path, monkeypatch):
+    open_table().write(spark.range(1))
+    (first,) = tmp_path.rglob("*.json")
+    for version in range(2, 1051):
+        later = tmp_path / "commits" / table_module._commit_name(version)
+        later.parent.mkdir(exist_ok=True)
+        later.write_bytes(first.read_bytes())
+    names, listed = Folder.names, []
+    monkeypatch.setattr(Folder, "names", lambda *arguments: listed.extend(found := names(*arguments)) or found)
+    assert open_table().version == 1050
+    assert len(listed) < 100
+
+
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, -1], ids=["broadcast", "shuffle"])
+def test_scattered_corrections_write_only_themselves(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    row_ids = [(block << ID_BLOCK_BITS) + place for block in range(5) for place in range(200)]
+    table = FactTable.create(frame(spark, "cdr_fact", map(fact, row_ids)), str(tmp_path))
+    for sequence in (2, 3, 1):
+        writes = [fact(one, write_seq=sequence, e_pdd=sequence) for one in row_ids[::100]]
+        table.upsert(frame(spark, "fact_writes", writes))
+    assert spark.read.parquet(str(tmp_path / "data"), recursiveFileLookup=True).count() == 1000 + 3 * 10
+    assert tuples(table.facts(), "id", "e_pdd") == [(one, 3 if one in row_ids[::100] else 800) for one in row_ids]
+    assert ids(table.read(["1"])) == row_ids[200:400]
+
+
+def test_enough_corrections_are_folded_into_only_the_blocks_they_touch(spark, tmp_path, monkeypatch):
+    table = FactTable.create(frame(spark, "cdr_fact", [fact(3), fact(FAR_ID)]), str(tmp_path))
+    table.upsert_new(frame(spark, "cdr_fact", [fact(2)]).withColumn("message_id", F.lit(77)), Delivery("load", 0))
+    files_before, next_day = set(table.read().inputFiles()), NOON + timedelta(days=1)
+    table.upsert(frame(spark, "fact_writes", [fact(2, write_seq=5, call_ts=next_day), fact(-1, write_seq=6)]))
+    assert table.next_id() == -2
+    monkeypatch.setattr(fact_table, "PENDING_BYTES_PER_BLOCK", 1)
+    table.upsert(frame(spark, "fact_writes", [fact(2, write_seq=4)]))
+    assert sorted(table.partitions()) == ["-1", "0", "5"]
     assert files_before & set(table.read().inputFiles()) == set(table.read(["5"]).inputFiles())
-    assert table.next_id() == 0
+    assert tuples(table.read(["0"]), "id", "call_ts", "message_id") == [(2, next_day, 77), (3, NOON, None)]
+    assert table.next_id() == -2
 
 
 def test_sparse_ids_do_not_get_a_folder_each(spark, tmp_path):
@@ -139,7 +172,9 @@ def test_loading_a_date_again_replaces_only_that_date(spark, tmp_path):
         dated = frame(spark, "day string, cdr_seq bigint", rows).selectExpr("date(day) AS call_date", "cdr_seq")
         return write_drilldown(dated, "reloaded_drilldown", str(tmp_path))
 
-    delivery(("2024-11-01", 1), ("2024-11-02", 2), (None, 3))
+    delivery(("2024-11-01", 1), ("2024-11-02", 2))
+    delivery((None, 3))
+    delivery()
     table = delivery(("2024-11-02", 4), ("2024-11-03", 5))
     assert tuples(table, "cdr_seq") == [(1,), (3,), (4,), (5,)]
     one_day = spark.table("reloaded_drilldown").where(F.col("call_date") == date(2024, 11, 2))

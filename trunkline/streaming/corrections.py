@@ -1,27 +1,33 @@
 """Applying a stream of fact corrections."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trunkline.deliveries import Delivery
 from trunkline.plans.summary import VendorSummary
-from trunkline.sinks.fact_table import FactTable
+from trunkline.sinks.fact_table import FactSink
 from trunkline.streaming.batches import Schedule, start_flushes
 
 
 def start_corrections(
-    writes: DataFrame, fact_folder: str, schedule: Schedule, summary_folder: str | None = None
+    writes: DataFrame,
+    open_table: Callable[[SparkSession], FactSink],
+    schedule: Schedule,
+    summary_folder: str | None = None,
 ) -> StreamingQuery:
     """Upsert each batch of writes by id, and keep the vendor summary in step if there is one.
 
-    The table remembers each row's ``write_seq``, so an older write that arrives later is ignored.
+    The table, on Parquet or in a database, remembers each row's ``write_seq``, so an older write that
+    arrives later is ignored.
     """
 
     def flush(batch: DataFrame, delivery: Delivery) -> None:
-        table = FactTable(batch.sparkSession, fact_folder)
+        table = open_table(batch.sparkSession)
         if summary_folder:
             # The summary needs the rows as they were, so it goes first.
-            affected = table.read(table.partitions_of(batch))
+            affected = table.rows_around(batch)
             VendorSummary(batch.sparkSession, summary_folder).merge_writes(affected, batch, delivery)
         table.upsert(batch, delivery)
 
