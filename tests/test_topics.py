@@ -1,8 +1,8 @@
 from datetime import datetime
 
-from tests.builders import frame, tuples
+from tests.builders import backdate, deliver, frame, message, tuples
 from trunkline.deliveries import Delivery
-from trunkline.sources.topics import FolderTopic, KafkaTopic, kafka_messages
+from trunkline.sources.topics import FolderTopic, KafkaTopic, ReaderState, kafka_messages
 from trunkline.streaming.batches import Schedule, catch_up
 from trunkline.streaming.publisher import start_file_replay
 
@@ -59,3 +59,36 @@ def test_files_are_published_once_and_unchanged_across_restarts(spark, tmp_path)
             (files / name).write_bytes(text.encode())
         start_file_replay(spark, str(files), topic, Schedule(str(tmp_path / "state")), 1).awaitTermination()
     assert tuples(topic.read(spark), "raw_line") == [("",), (' one;"é ',), ("again",), ("again",), ("late\rline",)]
+
+
+def test_a_file_with_an_old_time_stamp_is_published_too_and_only_its_signature_is_dropped(spark, tmp_path):
+    files, topic = tmp_path / "files", FolderTopic(str(tmp_path / "topic"))
+    files.mkdir()
+    (files / "new.txt").write_text("new")
+    query = start_file_replay(spark, str(files), topic, Schedule(str(tmp_path / "state"), every_seconds=0.1))
+    try:
+        catch_up(query)
+        (tmp_path / "old.txt").write_text("\ufeffold\n\ufeffold", encoding="utf-8-sig")
+        backdate(tmp_path / "old.txt", days=30).rename(files / "old.txt")
+        catch_up(query)
+    finally:
+        query.stop()
+    assert tuples(topic.read(spark), "raw_line") == [("new",), ("\ufeffold",), ("\ufeffold",)]
+
+
+def test_a_folder_topic_counts_each_file_once(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path))
+    deliver(tmp_path, "cdr_messages", [message(1), message(2)])
+    assert topic.size(spark) == 2
+    (counted,) = tmp_path.iterdir()
+    counted.write_text("deliberately damaged, so that reading it again would fail")
+    deliver(tmp_path, "cdr_messages", [message(3)])
+    assert topic.backlog(spark, ReaderState(total=1)) == 2
+
+
+def test_the_kafka_backlog_follows_from_the_source_offsets(spark):
+    # A made-up progress report, in which one partition is new.
+    offsets = {"endOffset": {"calls": {"0": 100, "1": 40}}, "latestOffset": {"calls": {"0": 150, "1": 40, "2": 7}}}
+    topic = KafkaTopic("broker.example.com:9092", "calls")
+    assert topic.backlog(spark, ReaderState(160, 20, {"sources": [offsets]})) == 37
+    assert topic.backlog(spark, ReaderState(20, 20)) is None

@@ -7,12 +7,13 @@ Either kind is read as a stream of ``message_id``, ``topic_partition``, ``arrive
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkline.deliveries import Delivery
-from trunkline.folders import Folder
+from trunkline.folders import Folder, literal_path
 from trunkline.functions.times import as_utc
 from trunkline.sources.replay import FILES_PER_BATCH, stream_folder
 from trunkline.sources.warehouse import MESSAGE_SCHEMA
@@ -28,14 +29,29 @@ _PARTITION_BITS = 16
 class Topic(Protocol):
     """What jobs need of a topic, wherever it is kept."""
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The topic's messages as a streaming DataFrame."""
+    def stream(self, spark: SparkSession, segments: bool = False) -> DataFrame:
+        """The topic's messages as a streaming DataFrame, if wanted with the ``segment`` that each lies in.
+
+        Within a partition and segment, no message is read after one with a greater id.
+        """
+
+    def read(self, spark: SparkSession, segments: bool = False) -> DataFrame:
+        """The messages published so far."""
 
     def publish(self, lines: DataFrame, delivery: Delivery) -> None:
         """Add one message for each ``raw_line``."""
 
-    def size(self, spark: SparkSession) -> int | None:
-        """How many messages have been published, if that is cheap to tell."""
+    def backlog(self, spark: SparkSession, reader: "ReaderState") -> int | None:
+        """How many messages wait behind a reader's current batch; None if that cannot be told yet."""
+
+
+@dataclass(frozen=True)
+class ReaderState:
+    """The messages that a streaming job has read in all and in its current batch, and its latest report."""
+
+    total: int = 0
+    in_batch: int = 0
+    progress: Mapping | None = None
 
 
 @dataclass(frozen=True)
@@ -64,20 +80,28 @@ class KafkaTopic:
     def writer_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **_PRODUCER_OPTIONS, **self.options}
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return kafka_messages(spark.readStream.format("kafka").options(**self.reader_options()).load())
+    def stream(self, spark: SparkSession, segments: bool = False) -> DataFrame:
+        return kafka_messages(spark.readStream.format("kafka").options(**self.reader_options()).load(), segments)
+
+    def read(self, spark: SparkSession, segments: bool = False) -> DataFrame:
+        return kafka_messages(spark.read.format("kafka").options(**self.reader_options()).load(), segments)
 
     def publish(self, lines: DataFrame, delivery: Delivery) -> None:
         """Kafka takes each line at least once: a batch repeated after a crash is sent again."""
         lines.selectExpr("raw_line AS value").write.format("kafka").options(**self.writer_options()).save()
 
-    def size(self, spark: SparkSession) -> None:
-        """Unknown here; Spark's own progress reports show how far a job is behind Kafka."""
-        return None
+    def backlog(self, spark: SparkSession, reader: ReaderState) -> int | None:
+        """By the source offsets of the batch before, so messages published since then are not counted."""
+        source = reader.progress["sources"][0] if reader.progress else {}
+        latest, reached = source.get("latestOffset"), source.get("endOffset")
+        if not (latest and reached):
+            return None
+        behind = sum(offset - reached[self.name].get(partition, 0) for partition, offset in latest[self.name].items())
+        return max(behind - reader.in_batch, 0)
 
 
-def kafka_messages(records: DataFrame) -> DataFrame:
-    """Kafka records as messages; offset and partition together make the id.
+def kafka_messages(records: DataFrame, segments: bool = False) -> DataFrame:
+    """Kafka records as messages; offset and partition together make the id, and a partition is one segment.
 
     The record's timestamp is taken as its arrival, so the topic should use ``LogAppendTime``.
     """
@@ -86,22 +110,29 @@ def kafka_messages(records: DataFrame) -> DataFrame:
         F.col("partition").alias("topic_partition"),
         as_utc("timestamp").alias("arrived_at"),
         F.col("value").cast("string").alias("raw_line"),
+        *([F.lit("").alias("segment")] if segments else []),
     )
 
 
+@dataclass
+class _Tally:
+    files: set[str] = field(default_factory=set)
+    messages: int = 0
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """Parquet files of messages under ``path``, for sites without a broker and for reloads."""
 
     path: str
     files_per_batch: int = FILES_PER_BATCH
+    _counted: _Tally = field(default_factory=_Tally, init=False, repr=False, compare=False)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_folder(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch)
+    def stream(self, spark: SparkSession, segments: bool = False) -> DataFrame:
+        return _with_files(stream_folder(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch), segments)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All messages published so far."""
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
+    def read(self, spark: SparkSession, segments: bool = False) -> DataFrame:
+        return _with_files(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True), segments)
 
     def publish(self, lines: DataFrame, delivery: Delivery) -> None:
         """Each delivery becomes one subfolder that appears whole and once. Ids rise, with gaps.
@@ -123,8 +154,22 @@ class FolderTopic:
         folder.publish_folder(f"{first_id:019d}{suffix}", messages.write.parquet)
 
     def size(self, spark: SparkSession) -> int:
-        return self.read(spark).count()
+        """How many messages have been published. Only the files that have come since the last call are counted."""
+        if new := set(self.read(spark).inputFiles()) - self._counted.files:
+            paths = (literal_path(unquote(file)) for file in new)
+            self._counted.messages += spark.read.schema(MESSAGE_SCHEMA).parquet(*paths).count()
+            self._counted.files |= new
+        return self._counted.messages
+
+    def backlog(self, spark: SparkSession, reader: ReaderState) -> int:
+        return max(self.size(spark) - reader.total, 0)
 
     def _first_id_after(self, spark: SparkSession, subfolder: str) -> int:
         greatest = FolderTopic(f"{self.path}/{subfolder}").read(spark).agg(F.max("message_id")).first()[0]
         return (int(subfolder.partition("-")[0]) if greatest is None else greatest) + 1
+
+
+def _with_files(messages: DataFrame, segments: bool) -> DataFrame:
+    """A file is read whole, so it is a segment whatever its ids."""
+    file = F.regexp_replace("_metadata.file_path", ":/+", ":/")
+    return messages.withColumn("segment", file) if segments else messages
