@@ -1,22 +1,28 @@
 """The drill-down table: enriched attempts with their phone numbers, by local date."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trunkline.deliveries import Delivery
+from trunkline.folders import Folder
 from trunkline.functions.fields import quoted
 from trunkline.functions.times import LOCAL_ZONE, local_date
-from trunkline.sinks.table import TableLayout, VersionedTable
-from trunkline.sources.warehouse import FACT_SCHEMA, FACT_VALUES
+from trunkline.sources.warehouse import FACT_TYPES, FACT_VALUES
 
 PHONE_COLUMNS = ("orig_number", "term_number")
 
 _SALTS = 64
 
-_LIVE_LAYOUT = TableLayout(
-    schema=f"call_date date, message_id bigint, {FACT_SCHEMA}, orig_number string, term_number string",
-    partition="call_date",
-)
+_LIVE_TYPES = {
+    "message_id": "bigint",
+    **FACT_TYPES,
+    **{"connected": "boolean", "early_event": "boolean", "call_duration_cust": "float"},
+    **dict.fromkeys(PHONE_COLUMNS, "string"),
+    "call_date": "date",
+}
+_LIVE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _LIVE_TYPES.items())
 
 
 def drilldown_rows(attempts: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -31,29 +37,68 @@ def write_drilldown(rows: DataFrame, table: str, folder: str) -> DataFrame:
     Other dates are left alone. The salted rebalance spreads a busy date over many tasks, and
     gathers the stray rows that every task has of other dates into a bounded number of files.
     """
-    spark = rows.sparkSession
-    (
+    spark, written = rows.sparkSession, Observation()
+    known = spark.catalog.tableExists(table)
+    placed = (
         rows.withColumn("salt", F.pmod(F.hash("cdr_seq", F.spark_partition_id()), F.lit(_SALTS)))
         .hint("rebalance", "call_date", "salt")
         .drop("salt")
-        .write.partitionBy("call_date")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(folder, mode="overwrite")
-    )
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({rows.schema.toNullable().toDDL()}) "
-        f"USING parquet PARTITIONED BY (call_date) LOCATION {quoted(folder)}"
     )
-    spark.catalog.recoverPartitions(table)
+    if known:
+        placed = placed.observe(written, F.expr("collect_set(array(string(call_date))) AS dates"))
+    placed.write.partitionBy("call_date").option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
+    if known:
+        _add_dates(spark, table, (day for (day,) in written.get["dates"]))
+    else:
+        _register(spark, table, rows.schema.toNullable().toDDL(), folder)
     return spark.table(table).select(*rows.columns)
 
 
-class LiveDrilldown(VersionedTable):
-    """The drill-down table of the streaming service, which grows by one flush at a time."""
+class LiveDrilldown:
+    """A catalog table of plain Parquet files by ``call_date``, which grows by one flush at a time.
+
+    A flush is first written whole where no reader looks, and its files are then moved into their dates. A
+    repeat after a crash writes nothing and moves only the files that are left, so no row is ever there
+    twice. ``spark`` sees each flush at once; another session does after ``REFRESH TABLE``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, table: str):
+        self._spark, self._root, self.table = spark, Folder(spark, root), table
+        if not spark.catalog.tableExists(table):
+            self._root.create()
+            _register(spark, table, _LIVE_SCHEMA, root)
+        location = spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'").first().data_type
+        if location != self._root.qualified_path():
+            raise FileExistsError(f"there is already a table {table} at {location}")
+
+    def add(self, attempts: DataFrame, delivery: Delivery, zone: str = LOCAL_ZONE) -> None:
+        """Append stamped, enriched attempts with their ``message_id`` and, if they have one, fact ``id``."""
+        flushes, name = Folder(self._spark, f"{self._root.path}/_flushes"), f"{delivery.writer}-{delivery.sequence}"
+        if not flushes.has(name):
+            numbered = attempts if "id" in attempts.columns else attempts.withColumn("id", F.lit(None))
+            dated = numbered.withColumn("call_date", local_date("call_ts", zone))
+            rows = dated.select(*(F.col(column).cast(kind) for column, kind in _LIVE_TYPES.items()))
+            flushes.publish_folder(name, rows.write.partitionBy("call_date").parquet)
+        partitions = flushes.names(name)
+        for partition in partitions:
+            for file in flushes.names(f"{name}/{partition}"):
+                self._root.move_in(f"{flushes.path}/{name}/{partition}/{file}", f"{partition}/{file}")
+        _add_dates(self._spark, self.table, (partition.partition("=")[2] for partition in partitions))
+
+    def read(self) -> DataFrame:
+        """The table as SQL on its name returns it."""
+        return self._spark.sql(f"SELECT * FROM {self.table}")
+
+
+def _register(spark: SparkSession, table: str, schema: str, folder: str) -> None:
+    """Enter a folder in the catalog, with the dates that it already holds."""
+    location = quoted(Folder(spark, folder).qualified_path())
+    spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet PARTITIONED BY (call_date) LOCATION {location}")
+    spark.catalog.recoverPartitions(table)
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, _LIVE_LAYOUT)
 
-    def add(self, facts: DataFrame, delivery: Delivery, zone: str = LOCAL_ZONE) -> None:
-        """Append new fact rows that carry their ``message_id`` and phone numbers."""
-        self.write(facts.withColumn("call_date", local_date("call_ts", zone)), delivery, rebalance=False)
+def _add_dates(spark: SparkSession, table: str, dates: Iterable[str | None]) -> None:
+    """Show readers the new files of these dates, without listing the other dates."""
+    if partitions := " ".join(f"PARTITION (call_date = {quoted(day) if day else 'NULL'})" for day in dates):
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+        spark.catalog.refreshTable(table)

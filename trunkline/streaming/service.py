@@ -13,10 +13,10 @@ from trunkline.functions.times import HOUR, floor_time
 from trunkline.plans.enrichment import fact_rows
 from trunkline.settings import Settings, SettingsError
 from trunkline.sinks.drilldown import PHONE_COLUMNS, LiveDrilldown
-from trunkline.sinks.fact_table import FactTable, add_facts
+from trunkline.sinks.fact_table import add_facts
 from trunkline.streaming.archive import read_archive, start_archive
 from trunkline.streaming.dashboards import VendorDashboard
-from trunkline.streaming.fact_load import FactLoad
+from trunkline.streaming.fact_load import FactLoad, open_fact_sink
 from trunkline.streaming.streaks import StreakDetector
 from trunkline.workspace import materialize
 
@@ -36,29 +36,34 @@ class Service(FactLoad):
     """
 
     def __init__(self, settings: Settings):
-        settings.require("fact_folder", "archive_folder", "drilldown_folder", "dashboard_folder")
+        settings.require("archive_folder", "drilldown_folder", "dashboard_folder")
         super().__init__(settings)
         self.dashboard = VendorDashboard(
             settings.dashboard_folder, settings.window_minutes, settings.excluded_causes
         )
+        self._drilldown: LiveDrilldown | None = None
+
+    def drilldown(self, spark: SparkSession) -> LiveDrilldown:
+        """The drill-down table, entered in the session's catalog."""
+        return LiveDrilldown(spark, self.settings.drilldown_folder, self.settings.drilldown_table)
 
     def start(self, spark: SparkSession, drain: bool = False) -> list[StreamingQuery]:
         """Start the load and, beside it, the archive."""
+        self._drilldown = self.drilldown(spark)
         loading = super().start(spark, drain)
         schedule = self.settings.schedule("archive", drain)
         return [*loading, start_archive(self.topic.stream(spark), self.settings.archive_folder, schedule)]
 
     def write(self, attempts: DataFrame, delivery: Delivery) -> int:
         """Write one flush to each output that lacks it, with the ids that the fact table gave it."""
-        spark = attempts.sparkSession
-        table = FactTable(spark, self.settings.fact_folder)
+        table = open_fact_sink(attempts.sparkSession, self.settings)
         rows = fact_rows(attempts, "message_id", "arrived_at", "e_rel_cause", *PHONE_COLUMNS)
         if table.holds(delivery):
-            given_ids = table.read_last_write(delivery.writer).select("message_id", "route", "id")
+            given_ids = table.given_ids(delivery)
             rows, size = rows.join(given_ids, ["message_id", "route"]), given_ids.count()
         else:
             rows, size = add_facts(table, rows, delivery)
-        LiveDrilldown(spark, self.settings.drilldown_folder).add(rows, delivery, self.settings.local_zone)
+        self._drilldown.add(rows, delivery, self.settings.local_zone)
         self.dashboard.add(rows.withColumn("connected", F.col("connected") == 1), delivery)
         if self.settings.streak_folder:
             StreakDetector(self.settings.streak_folder).flush(rows, delivery)
@@ -67,17 +72,17 @@ class Service(FactLoad):
     def control_totals(self, spark: SparkSession, since: date = date.min) -> DataFrame:
         """Per hour of arrival, what each output holds of the messages that the service loaded.
 
-        Corrections to the fact table do not reach the other outputs, so begin with a day ``since``
-        which there have been none.
+        A row that has been corrected still counts, in the hour that it was loaded with. Hours before the day
+        ``since`` are left out, for outputs whose older parts have expired.
         """
         settings = self.settings
         if settings.clock != "arrival" or 60 % settings.window_minutes:
             raise SettingsError("hourly totals need the arrival clock and windows that divide an hour")
-        loaded = FactTable(spark, settings.fact_folder).read().where("message_id IS NOT NULL")
-        drilldown = LiveDrilldown(spark, settings.drilldown_folder).read()
+        loaded = open_fact_sink(spark, settings).loaded_rows()
+        drilldown = self.drilldown(spark).read()
         outputs = [
             read_archive(spark, settings.archive_folder).selectExpr("arrived_at AS at", "1L AS archived"),
-            loaded.selectExpr("call_ts AS at", "1L AS fact_rows", "bigint(early_event = 0) AS calls"),
+            loaded.selectExpr("loaded_ts AS at", "1L AS fact_rows", "bigint(early_event = 0) AS calls"),
             drilldown.selectExpr("call_ts AS at", "1L AS drilldown_rows"),
             self.dashboard.read(spark).selectExpr("window_start AS at", "seizures AS dashboard_seizures"),
         ]
