@@ -1,6 +1,7 @@
 """The streaming load, the whole service, and the backfill from files."""
 
 import logging
+import uuid
 from dataclasses import replace
 
 import pytest
@@ -8,17 +9,20 @@ from pyspark.sql import functions as F
 
 from tests.builders import DIMENSIONS, at, attempt_text, deliver, fact, frame, line, message, tuples, write_warehouse
 from tests.comparison import assert_same_rows, run_sql
-from tests.crashes import crash_at_commit
+from tests.crashes import CRASH, crash_at_commit
+from trunkline.folders import Folder
 from trunkline.operators.lookups import Lookups
 from trunkline.operators.numbering import GREATEST_ID, next_free_id
 from trunkline.plans.backfill import backfill_folder
+from trunkline.plans.reload import reload_archived_date
+from trunkline.plans.repair import repair_unmatched
 from trunkline.queries import loads, plain_sql
 from trunkline.settings import Settings
-from trunkline.sinks.drilldown import LiveDrilldown
 from trunkline.sinks.fact_table import FactTable
 from trunkline.sources.warehouse import FACT_COLUMNS, FACT_VALUES, DimensionError, parquet_tables, read_table
 from trunkline.streaming.batches import catch_up
 from trunkline.streaming.fact_load import FactLoad, publish_lookups
+from trunkline.streaming.positions import consumer_lag
 from trunkline.streaming.service import ReconciliationError, Service
 from trunkline.streaming.streaks import StreakDetector
 
@@ -28,12 +32,13 @@ REROUTED = attempt_text((600, 34))
 @pytest.fixture
 def settings(dimension_dir, tmp_path):
     folders = ("state", "topic", "fact", "archive", "drilldown", "dashboard")
-    return Settings(dimension_folder=dimension_dir, **{f"{name}_folder": str(tmp_path / name) for name in folders})
+    paths = {f"{name}_folder": str(tmp_path / name) for name in folders}
+    return Settings(dimension_folder=dimension_dir, drilldown_table=f"drilldown_{uuid.uuid4().hex}", **paths)
 
 
 @pytest.fixture
 def send(tmp_path):
-    return lambda *messages: deliver(tmp_path / "topic", "cdr_messages", messages)
+    return lambda *messages, **age: deliver(tmp_path / "topic", "cdr_messages", messages, **age)
 
 
 @pytest.mark.parametrize("warehouse", ["sample_dir", "awkward_dir", "empty_dir"])
@@ -129,30 +134,101 @@ def test_the_progress_log_accounts_for_every_message_and_row(spark, awkward_dir)
     assert sum(entry.rows_written for entry in entries) == expected.num_rows
 
 
-@pytest.mark.parametrize("stop_before", ["drilldown_folder", "dashboard_folder"])
-def test_all_outputs_catch_up_after_a_stop_between_their_writes(spark, settings, send, stop_before):
+@pytest.mark.parametrize(("folder", "after"), [("fact_folder", True), ("dashboard_folder", False)])
+def test_all_outputs_catch_up_after_a_stop_between_their_writes(spark, settings, send, folder, after):
     send(message(1, early_events=REROUTED), message(2, raw_line=None), message(3, at(minutes=60), call_status="U"))
-    with crash_at_commit(under=getattr(settings, stop_before)):
+    with crash_at_commit(after=after, under=getattr(settings, folder)):
         Service(settings).drain(spark)
     with pytest.raises(ReconciliationError):
         Service(settings).reconcile(spark)
     Service(settings).drain(spark)
     assert tuples(Service(settings).reconcile(spark)) == [(at(), 2, 1, 1, 2, 2, 2), (at(minutes=60), 1, 0, 1, 1, 1, 1)]
-    drilldown = LiveDrilldown(spark, settings.drilldown_folder).read()
-    assert_same_rows(drilldown.select(*FACT_COLUMNS), FactTable(spark, settings.fact_folder).facts())
+    drilldown = spark.table(settings.drilldown_table)
+    assert tuples(drilldown, *FACT_COLUMNS) == tuples(FactTable(spark, settings.fact_folder).facts())
     assert set(tuples(drilldown, "orig_number", "term_number")) == {("3105550100", "2125550199")}
 
 
-def test_reconciliation_can_leave_corrected_days_out(spark, settings, send):
+def test_a_corrected_row_still_counts_for_its_message(spark, settings, send):
     tomorrow = at(minutes=24 * 60)
     send(message(1), message(2, tomorrow))
     Service(settings).drain(spark)
-    FactTable(spark, settings.fact_folder).upsert(frame(spark, "fact_writes", [fact(GREATEST_ID, write_seq=1)]))
-    with pytest.raises(ReconciliationError):
-        Service(settings).reconcile(spark)
+    writes = [fact(GREATEST_ID, write_seq=1), fact(GREATEST_ID - 1, write_seq=2, call_ts=at(minutes=-999))]
+    FactTable(spark, settings.fact_folder).upsert(frame(spark, "fact_writes", writes))
+    assert tuples(Service(settings).reconcile(spark)) == [(hour, 1, 0, 1, 1, 1, 1) for hour in (at(), tomorrow)]
     assert tuples(Service(settings).reconcile(spark, since=tomorrow.date())) == [(tomorrow, 1, 0, 1, 1, 1, 1)]
 
 
+def test_sql_on_the_live_drilldown_reads_one_date_and_sees_no_doubles_after_a_crash(spark, settings, send):
+    def query(condition):
+        return spark.sql(f"SELECT message_id FROM {settings.drilldown_table} WHERE {condition}")
+
+    def move_or_crash(folder, source, name, move=Folder.move_in):
+        if name.startswith("call_date=2024-11-05"):
+            raise RuntimeError(CRASH)
+        move(folder, source, name)
+
+    send(message(1))
+    Service(settings).drain(spark)
+    assert tuples(query("call_date = '2024-11-04'")) == [(1,)]
+    send(message(2), message(3, at(minutes=24 * 60)))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=CRASH):
+        patch.setattr(Folder, "move_in", move_or_crash)
+        Service(settings).drain(spark)
+    Service(settings).drain(spark)
+    assert tuples(query("true")) == [(1,), (2,), (3,)]
+    one_date = query("call_date = '2024-11-04'")
+    assert tuples(one_date) == [(1,), (2,)]
+    assert {file.split("/")[-2] for file in one_date.inputFiles()} == {"call_date=2024-11-04"}
+
+
+def test_lag_counts_what_is_not_stored_yet_and_an_old_file_is_loaded_once(spark, settings, send):
+    settings = replace(settings, consumer_group="load")
+    send(message(5))
+    FactLoad(settings).drain(spark)
+    send(message(1, at(minutes=1)), message(9, at(minutes=2), raw_line=None), days_old=30)
+    with crash_at_commit(under=settings.fact_folder):
+        FactLoad(settings).drain(spark)
+    assert tuples(consumer_lag(spark, settings)) == [("load", 0, 3, 1, 2, at(minutes=1))]
+    FactLoad(settings).drain(spark)
+    assert tuples(consumer_lag(spark, settings)) == [("load", 0, 3, 3, 0, None)]
+    assert tuples(FactTable(spark, settings.fact_folder).read(), "message_id") == [(1,), (5,)]
+
+
+def test_a_reload_replaces_the_rows_of_one_date_and_can_fail_or_be_repeated(spark, settings, send, tmp_path):
+    FactTable.create(frame(spark, "cdr_fact", [fact(100)]), settings.fact_folder)
+    send(message(1), message(2, at(minutes=24 * 60)))
+    Service(settings).drain(spark)
+    FactTable(spark, settings.fact_folder).upsert(frame(spark, "fact_writes", [fact(99, write_seq=1)]))
+    edited = write_warehouse(tmp_path / "edited", {**DIMENSIONS, "vendor_dim": [(55, 500)]})
+    lookups = Lookups.from_dimensions(parquet_tables(spark, edited))
+
+    def reload():
+        reload_archived_date(FactTable(spark, settings.fact_folder), settings.archive_folder, at().date(), lookups)
+
+    with crash_at_commit(number=2):
+        reload()
+    for _ in range(2):
+        reload()
+        loaded = FactTable(spark, settings.fact_folder).read()
+        assert tuples(loaded, "message_id", "vend_id") == [(None, 5), (1, 55), (2, 5)]
+
+
+def test_a_repair_that_failed_or_is_repeated_gives_no_key_a_second_id(spark, settings, send, tmp_path):
+    send(message(1, e_tg_id=700), message(2, e_tg_id=-7), message(3, e_tg_id=0))
+    FactLoad(settings).drain(spark)
+
+    def repair():
+        table, messages = FactTable(spark, settings.fact_folder), settings.topic().read(spark)
+        changed = repair_unmatched(table, messages, settings.dimension_folder, str(tmp_path / "versions"))
+        return tuples(changed, "message_id", "vend_id"), table.version
+
+    with crash_at_commit():
+        repair()
+    assert [repair(), repair()] == [([(1, 8), (2, 7)], 2), ([], 2)]
+    (version,) = (tmp_path / "versions").iterdir()
+    assert tuples(read_table(spark, str(version), "vendor_dim"))[2:] == [(7, -7, None), (8, 700, None)]
+
+
 def test_backfill_loads_each_file_once(spark, dimension_dir, tmp_path):
     lookups, files = Lookups.from_dimensions(parquet_tables(spark, dimension_dir)), tmp_path / "switch files"
 

@@ -5,25 +5,34 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from trunkline.operators.lookups import Lookups
 from trunkline.plans.backfill import backfill_folder
+from trunkline.plans.reload import reload_archived_date
+from trunkline.plans.repair import repair_unmatched
 from trunkline.queries.catalog import QUERIES
 from trunkline.session import build_session
 from trunkline.settings import Settings, SettingsError
 from trunkline.sinks.fact_table import FactTable
 from trunkline.sinks.table import superseded_paths
 from trunkline.sources.layout import DELIMITER, LayoutError, RecordLayout
-from trunkline.sources.warehouse import DimensionError, parquet_tables
+from trunkline.sources.replay import stream_folder
+from trunkline.sources.warehouse import FACT_WRITE_SCHEMA, DimensionError, parquet_tables
+from trunkline.streaming.archive import read_archive
 from trunkline.streaming.batches import await_all
-from trunkline.streaming.fact_load import FactLoad, publish_lookups
+from trunkline.streaming.corrections import start_corrections
+from trunkline.streaming.fact_load import FactLoad, open_fact_sink, publish_lookups
 from trunkline.streaming.monitors import MONITORS, start_monitor
+from trunkline.streaming.periods import StateMismatchError
+from trunkline.streaming.positions import consumer_lag
 from trunkline.streaming.publisher import start_file_replay
 from trunkline.streaming.service import ReconciliationError, Service
 
 log = logging.getLogger(__name__)
 
 _SHOWN_ROWS = 50
+_MENDABLE = (SettingsError, LayoutError, DimensionError, ReconciliationError, StateMismatchError, FileExistsError)
 
 
 def _load(arguments: Namespace) -> None:
@@ -46,6 +55,42 @@ def _monitor(arguments: Namespace) -> None:
     await_all([start_monitor(build_session(), arguments.job, settings, arguments.output, arguments.drain)])
 
 
+def _corrections(arguments: Namespace) -> None:
+    """Follow a folder of Parquet files with whole fact rows and their write_seq, and upsert them."""
+    settings, spark = Settings.load(arguments.settings), build_session()
+    writes = stream_folder(spark, arguments.folder, FACT_WRITE_SCHEMA, settings.files_per_batch)
+    schedule = settings.schedule("corrections", arguments.drain)
+    await_all([start_corrections(writes, partial(open_fact_sink, settings=settings), schedule)])
+
+
+def _lag(arguments: Namespace) -> None:
+    """Show how far the load's consumer group is behind the topic."""
+    settings = Settings.load(arguments.settings)
+    settings.require("consumer_group")
+    consumer_lag(build_session(), settings).orderBy("lag_messages", ascending=False).show(_SHOWN_ROWS, truncate=False)
+
+
+def _reload(arguments: Namespace) -> None:
+    """Replace the fact rows of the messages archived on one date."""
+    settings = Settings.load(arguments.settings)
+    settings.require("fact_folder", "archive_folder")
+    spark = build_session()
+    table, lookups = FactTable(spark, settings.fact_folder), Lookups.from_dimensions(settings.dimensions(spark))
+    rows = reload_archived_date(table, settings.archive_folder, arguments.day, lookups, settings.record_layout())
+    log.info("reloaded %d fact rows", rows)
+
+
+def _repair(arguments: Namespace) -> None:
+    """Add missing trunks and causes to a new version of the dimensions, and rebook the archived messages' rows."""
+    settings = Settings.load(arguments.settings)
+    settings.require("fact_folder", "archive_folder", "dimension_folder")
+    spark = build_session()
+    table = FactTable(spark, settings.fact_folder)
+    messages = read_archive(spark, settings.archive_folder, arguments.day)
+    changed = repair_unmatched(table, messages, settings.dimension_folder, arguments.versions, settings.record_layout())
+    log.info("rebooked %d fact rows", changed.count())
+
+
 def _reconcile(arguments: Namespace) -> None:
     """Check that the outputs of a service that has caught up agree."""
     totals = Service(Settings.load(arguments.settings)).reconcile(build_session(), arguments.since)
@@ -85,6 +130,11 @@ def _upsert(arguments: Namespace) -> None:
     FactTable(spark, arguments.table).upsert(spark.read.parquet(arguments.writes))
 
 
+def _fold(arguments: Namespace) -> None:
+    """Fold a fact table's pending corrections into its blocks now, which makes reading cheaper."""
+    FactTable(build_session(), arguments.table).fold_corrections()
+
+
 def _superseded(arguments: Namespace) -> None:
     """List the paths that a table no longer uses. Nothing is deleted."""
     for path in superseded_paths(build_session(), arguments.table):
@@ -127,7 +177,12 @@ def _parser() -> argparse.ArgumentParser:
         reconciling.add_argument("--since", type=date.fromisoformat, default=date.min, help="first day to reconcile")
     streaming_command("monitor", _monitor, "output").add_argument("--job", choices=MONITORS, required=True)
     streaming_command("publish-files", _publish_files, "folder")
+    streaming_command("corrections", _corrections, "folder")
     command("publish-lookups", _publish_lookups, "settings")
+    command("lag", _lag, "settings")
+    command("reload", _reload, "settings").add_argument("day", type=date.fromisoformat)
+    repair = command("repair", _repair, "settings", "versions")
+    repair.add_argument("--day", type=date.fromisoformat, help="only the messages archived on this date")
 
     backfill = command("backfill", _backfill, "folder", "table")
     backfill.add_argument("--dimensions", required=True, help="folder of the dimension tables")
@@ -136,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--delimiter", default=DELIMITER)
     command("import-facts", _import_facts, "facts", "table")
     command("upsert", _upsert, "writes", "table")
+    command("fold", _fold, "table")
     command("superseded", _superseded, "table")
 
     query = command("query", _query)
@@ -153,5 +209,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("trunkline").setLevel(logging.INFO)
     try:
         arguments.run(arguments)
-    except (SettingsError, LayoutError, DimensionError, ReconciliationError, FileExistsError) as error:
+    except _MENDABLE as error:
         raise SystemExit(f"trunkline: {error}") from error

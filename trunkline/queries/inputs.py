@@ -19,6 +19,11 @@ def read_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls_from_records(read_table(spark, data_dir, "call_records"))
 
 
+def table_name(folder: str) -> str:
+    """A catalog name that is as unique as the job folder."""
+    return folder.rpartition("/")[2].replace("-", "_")
+
+
 def trial_settings(spark: SparkSession, data_dir: str, name: str) -> Settings:
     """Settings for loading the warehouse's messages into a fresh copy of its fact table."""
     folder = job_folder(spark, name)
@@ -30,6 +35,7 @@ def trial_settings(spark: SparkSession, data_dir: str, name: str) -> Settings:
         fact_folder=f"{folder}/facts",
         archive_folder=f"{folder}/archive",
         drilldown_folder=f"{folder}/drilldown",
+        drilldown_table=table_name(folder),
         dashboard_folder=f"{folder}/dashboard",
     )
 

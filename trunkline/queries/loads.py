@@ -1,28 +1,32 @@
 """Loads run against a copy of the warehouse, returning what they wrote."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkline.operators.lookups import Lookups
 from trunkline.plans.enrichment import enrich
+from trunkline.plans.repair import repair_unmatched
 from trunkline.plans.summary import VendorSummary
 from trunkline.quality.facts import load_totals, write_outcomes
-from trunkline.queries.inputs import REPLAY_BATCHES, in_several_flushes, read_calls, trial_settings
-from trunkline.sinks.drilldown import drilldown_rows, write_drilldown
+from trunkline.queries.inputs import REPLAY_BATCHES, in_several_flushes, read_calls, table_name, trial_settings
+from trunkline.sinks.drilldown import PHONE_COLUMNS, LiveDrilldown, drilldown_rows, write_drilldown
 from trunkline.sinks.export import export_facts
 from trunkline.sinks.fact_table import FactTable
 from trunkline.sinks.lookup_store import LookupStore
-from trunkline.sources.replay import deal_into_batches, stream_folder
-from trunkline.sources.warehouse import FACT_COLUMNS, parquet_tables, read_table, read_tables
+from trunkline.sources.replay import OrderedReplay, deal_into_batches, stream_folder
+from trunkline.sources.warehouse import FACT_COLUMNS, FACT_VALUES, parquet_tables, read_table, read_tables
 from trunkline.streaming.batches import Schedule
 from trunkline.streaming.corrections import start_corrections
+from trunkline.streaming.drilldown import start_drilldown
 from trunkline.streaming.fact_load import FactLoad
+from trunkline.streaming.positions import consumer_lag
 from trunkline.streaming.progress import ProgressLog
 from trunkline.streaming.recovery import rehearse_recovery
 from trunkline.streaming.service import Service
-from trunkline.workspace import job_folder
+from trunkline.workspace import job_folder, materialize
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +52,30 @@ def load_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return ProgressLog(spark, settings.progress_folder).read()
 
 
+def consumer_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load's lag per partition after it has been down for the last 24 hours, and once it has caught up."""
+    messages, settings = read_table(spark, data_dir, "cdr_messages"), trial_settings(spark, data_dir, "consumer-lag")
+    missed = F.col("arrived_at") >= messages.agg(F.expr("max(arrived_at) - INTERVAL 24 HOURS")).scalar()
+    topic = OrderedReplay(messages, missed.cast("int"), settings.state("topic"))
+    settings = replace(settings, topic_folder=topic.folder, consumer_group="fact_load")
+    if 0 in topic.waiting():
+        topic.release(0)
+        FactLoad(settings).drain(spark)
+    for number in topic.waiting():
+        topic.release(number)
+    while_down = materialize(consumer_lag(spark, settings).select(F.lit(1).alias("reading"), "*"))
+    FactLoad(settings).drain(spark)
+    return while_down.union(consumer_lag(spark, settings).select(F.lit(2), "*"))
+
+
+def unmatched_fact_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded rows that change when the trunks and causes that the dimensions lack are registered."""
+    settings = trial_settings(spark, data_dir, "repair")
+    FactLoad(settings).drain(spark)
+    table, messages = FactTable(spark, settings.fact_folder), settings.topic().read(spark)
+    return repair_unmatched(table, messages, data_dir, settings.state("dimensions"))
+
+
 def stream_outputs_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly control totals of the whole service's four outputs; fails if they disagree."""
     service = Service(trial_settings(spark, data_dir, "service"))
@@ -71,8 +99,9 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     out_of_order = writes.sortWithinPartitions(F.xxhash64("write_seq"))
     files_per_batch = deal_into_batches(out_of_order, f"{folder}/writes", REPLAY_BATCHES)
     stream = stream_folder(spark, f"{folder}/writes", writes.schema, files_per_batch)
-    start_corrections(stream, f"{folder}/facts", Schedule(f"{folder}/state")).awaitTermination()
-    return write_outcomes(stored, FactTable(spark, f"{folder}/facts").read(), writes)
+    open_table = partial(FactTable, root=f"{folder}/facts")
+    start_corrections(stream, open_table, Schedule(f"{folder}/state")).awaitTermination()
+    return write_outcomes(stored, open_table(spark).read(), writes)
 
 
 def incremental_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +124,17 @@ def drilldown_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attempt with its phone numbers, in a new catalog table by date for analysts to drill into."""
     attempts = enrich(read_calls(spark, data_dir), Lookups.from_dimensions(parquet_tables(spark, data_dir)))
     folder = job_folder(spark, "call_drilldown")
-    table = folder.rpartition("/")[2].replace("-", "_")
-    return write_drilldown(drilldown_rows(attempts), table, folder)
+    return write_drilldown(drilldown_rows(attempts), table_name(folder), folder)
+
+
+def live_drilldown_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every attempt of the stream with its phone numbers, from a dated table that SQL can query as it grows."""
+    read, folder = parquet_tables(spark, data_dir), job_folder(spark, "live_drilldown")
+    messages, table = read("cdr_messages"), LiveDrilldown(spark, f"{folder}/table", table_name(folder))
+    files_per_batch = deal_into_batches(messages, f"{folder}/topic", REPLAY_BATCHES)
+    stream = stream_folder(spark, f"{folder}/topic", messages.schema, files_per_batch)
+    start_drilldown(stream, Lookups.from_dimensions(read), table, Schedule(f"{folder}/state")).awaitTermination()
+    return table.read().select("call_date", "message_id", *FACT_VALUES, *PHONE_COLUMNS)
 
 
 def fact_sink_types(spark: SparkSession, data_dir: str) -> DataFrame:

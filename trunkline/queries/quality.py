@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from trunkline.operators.calls import completed_calls
 from trunkline.operators.lookups import Lookups
 from trunkline.quality import dimensions, facts, feed, records
+from trunkline.quality.calls import rebuild_calls
 from trunkline.queries.inputs import read_calls
 from trunkline.sources.warehouse import parquet_tables, read_table
-from trunkline.workspace import job_folder
+from trunkline.workspace import job_folder, store
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +72,8 @@ def legacy_geography_difference(spark: SparkSession, data_dir: str) -> DataFrame
     """Where history loaded under the legacy number rule differs from new loads."""
     geography = read_table(spark, data_dir, "geography_dim")
     return dimensions.legacy_geography_difference(read_calls(spark, data_dir), geography)
+
+
+def fact_call_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table of the calls behind the fact rows, marking those that lost rows or were probably loaded twice."""
+    return store(rebuild_calls(read_table(spark, data_dir, "cdr_fact")), job_folder(spark, "calls"))
