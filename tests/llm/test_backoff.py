@@ -47,7 +47,7 @@ def test_a_reference_corpus_supplies_all_the_counts(spark, texts):
 
 
 def test_odd_rows_have_defined_results(spark):
-    rows = [(None, None, 1, 1), ("a", "", 1, 1), ("b", "x y", None, 1), ("b", "x y", None, 1), ("c", "z " * 300_000, 1, 1)]
+    rows = [(None, None, 1, 1), ("a", "", 1, 1), *[("b", "x y", None, 1)] * 2, ("c", "z " * 300_000, 1, 1)]
     scored = score_fluency(frame(spark, "doc_id string, text string, id int, block int", rows), model=Backoff(passes=1))
     assert tuples(scored, "doc_id", "n_words", "n_full_matches", "n_unknown_words") == [
         (None, 0, 0, 0),

@@ -9,7 +9,8 @@ from trunkline.llm.licenses import scan_licenses, train_license_model
 
 UNSEEN = {
     "Our widgets are distributed under the MIT licence, see the top folder.": ["mit"],
-    "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this software and associated\n"
+    "# Permission is hereby granted, free of charge, to any person\n"
+    "# obtaining a copy of this software and associated\n"
     '# documentation files (the "Software"), to deal in the Software\n# without restriction.': ["mit"],
     "You may use this under the Apache License 2.0.": ["apache"],
     "Available under a BSD 3-clause arrangement.": ["bsd"],
@@ -61,5 +62,6 @@ def test_odd_rows_have_defined_results(spark, model, writer):
     long = f"{writer.text(10_000)}\nGNU GPL"
     rows = [(None, None, 1, 1), (1, "", 1, None), (2, twice, 1, 1), (2, twice, 1, 1), (3, long, 1, 1)]
     scanned = scan_licenses(frame(spark, "doc_id bigint, text string, FINDINGS int, grams int", rows), model)
-    assert tuples(scanned, "doc_id", "licenses") == [(None, []), (1, []), *[(2, ["mit", "proprietary"])] * 2, (3, ["gpl"])]
+    both = ["mit", "proprietary"]
+    assert tuples(scanned, "doc_id", "licenses") == [(None, []), (1, []), (2, both), (2, both), (3, ["gpl"])]
     assert tuples(scanned.where("doc_id = 2"), "findings.paragraph") == [([0, 2, 3],)] * 2

@@ -36,7 +36,7 @@ def test_windows_repeat_only_within_a_text(spark):
 
 def test_odd_rows_have_defined_results(spark, writer):
     long = writer.text(30_000)
-    rows = [(None, None, "x", None), (1, "", "x", 1), (2, "ok.", None, 2), (2, "ok.", None, 2), (3, f"{long}\nMenu", "x", 3)]
+    rows = [(None, None, "x", None), (1, "", "x", 1), *[(2, "ok.", None, 2)] * 2, (3, f"{long}\nMenu", "x", 3)]
     cleaned = clean_lines(frame(spark, "doc_id bigint, text string, KEPT string, col int", rows))
     assert tuples(cleaned, "doc_id", "col", "kept", "n_navigation_lines", "clean_text") == [
         (None, None, False, 0, None),

@@ -92,8 +92,8 @@ def test_weights_cycle_in_code_point_order_with_null_last(spark):
 def test_odd_rows_have_defined_results(spark):
     rows = [(None, None, "a b"), (1, None, None), (2, "blank", " "), (3, "x", "c d"), (3, "x", "c d"), (3, "x", "e f")]
     docs = frame(spark, f"{DOCS}, size int, slot int, weight int", [*rows, (4, "unweighted", "g " * 100_000)])
-    weights = frame(spark, "source string, weight double", [(None, 1), ("x", 1), ("x", 1), ("blank", 1), ("unweighted",)])
-    mix = plan_mix(docs, weights)
+    weights = [(None, 1), ("x", 1), ("x", 1), ("blank", 1), ("unweighted", None)]
+    mix = plan_mix(docs, frame(spark, "source string, weight double", weights))
     assert tuples(words_taken(mix)) == [
         (None, 2, 2, 6.0, 6, None),
         (1, 0, 2, 6.0, 0, None),

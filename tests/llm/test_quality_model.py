@@ -16,8 +16,8 @@ from trunkline.llm.quality_model import (
 def samples(spark):
     writer = Writer(seed=1)
     trusted = documents(spark, (writer.text(3 + number % 20) for number in range(200)))
-    web = documents(spark, (writer.junk() if number % 10 < 3 else writer.text(3 + number % 19) for number in range(500)))
-    return trusted, web
+    web = (writer.junk() if number % 10 < 3 else writer.text(3 + number % 19) for number in range(500))
+    return trusted, documents(spark, web)
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +43,8 @@ def test_prior_and_boundary_of_two_overlapping_classes(prior):
     def draw(size, centre):
         return np.c_[random.normal(centre, 1, (round(size), 2)), np.ones(round(size))]
 
-    positive, mixed = draw(3000, 1.5), random.permutation(np.r_[draw(6000 * prior, 1.5), draw(6000 * (1 - prior), -1.5)])
+    positive = draw(3000, 1.5)
+    mixed = random.permutation(np.r_[draw(6000 * prior, 1.5), draw(6000 * (1 - prior), -1.5)])
     estimate = estimate_prior(positive, mixed)
     weights = minimise_non_negative_risk(positive, mixed, estimate)
     assert estimate == pytest.approx(prior, abs=0.04)

@@ -75,7 +75,8 @@ def test_exactly_the_documents_with_a_benchmark_item_are_flagged(beside_document
 
 def test_exactly_the_documents_with_a_notice_have_a_license(beside_documents):
     judged = beside_documents("document_licenses")
-    marks = {"mit": "MIT License", "apache": "Apache", "gpl": "GNU General", "cc-by-nc": "BY-NC", "proprietary": "All rights"}
+    marks = {"mit": "MIT License", "apache": "Apache", "gpl": "GNU General", "cc-by-nc": "BY-NC"}
+    marks["proprietary"] = "All rights reserved"
     expected = [",".join(sorted(family for family, mark in marks.items() if mark in text)) for text in judged.text]
     assert judged.all_licenses.tolist() == expected
 

@@ -31,7 +31,8 @@ def normalise(spark, tmp_path):
             (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
             (tmp_path / "in" / name).write_bytes(content)
         report = normalise_archives(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-        return {row.source.partition("/in/")[2]: row for row in report.collect()}, read_index(spark, str(tmp_path / "out"))
+        by_name = {row.source.partition("/in/")[2]: row for row in report.collect()}
+        return by_name, read_index(spark, str(tmp_path / "out"))
 
     return run
 
@@ -99,7 +100,7 @@ def test_pages_survive_the_round_trip_byte_for_byte(round_trip, writer):
 
 
 def test_odd_rows_have_defined_results(round_trip):
-    rows = [(None, None, "é"), (1, "", "é"), (5, "u", "é"), (5, "u", "é"), (2, None, None), (3, "u", ""), (None, "u", "x")]
+    rows = [(None, None, "é"), (1, "", "é"), *[(5, "u", "é")] * 2, (2, None, None), (3, "u", ""), (None, "u", "x")]
     assert tuples(archived_pages(round_trip(rows))) == [
         (None, 1, digest("x"), "response", None),
         (None, 2, digest("é"), "revisit", 5),

@@ -68,7 +68,7 @@ def keep_where(
     return judge(hidden).where(verdict).select(own).toDF(*docs.columns)
 
 
-def sample_share(key: str, share: float) -> Column:
+def sample_share(key: str, share: float | Column) -> Column:
     """True for about this share of the keys, chosen by hash, so the same whatever the partitioning."""
     return F.xxhash64(key) / 2.0**64 + 0.5 <= share
 
@@ -86,7 +86,7 @@ def bounded_sample(
     return reduce(thinned.withColumn(lot, F.xxhash64(key))).distinct().orderBy(lot).limit(size).drop(lot)
 
 
-def nested_literal(value: list, kind: str) -> Column:
+def nested_literal(value: Sequence | Mapping, kind: str) -> Column:
     """Nested lists and dictionaries as a constant of the given SQL type."""
     return F.from_json(F.lit(json.dumps(value)), kind, {"mode": "FAILFAST"})
 

@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trunkline.llm.frames import text_of, with_text_measures
+from trunkline.llm.frames import nested_literal, sample_share, text_of, with_text_measures
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -25,6 +25,8 @@ _PIECE_BYTES = 2048
 # that even a single word shows which dictionary suits it.
 _PADDING = b" " * 48
 _LEVEL = 6
+# More texts are drawn than needed, since some are copies or have no letter.
+_OVERSAMPLING = 4
 _COLUMNS = {"lang_pred": "string", "score": "double", "rejected": "boolean"}
 
 
@@ -33,31 +35,32 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """One dictionary per language, the most common first, from a bounded sample of labelled texts.
 
-    Every text offers one excerpt of ``excerpt_chars`` characters from a pseudo-random place, and each
-    language takes the ``excerpts`` with the smallest hashes. Tasks cut their share before the shuffle,
-    so a dominant language costs no more than another. Rows without a language or a letter teach
-    nothing, and repeats count once. More than ``MAX_LANGUAGES`` labels are refused.
+    Each language takes up to ``excerpts`` different excerpts of ``excerpt_chars`` characters, from texts and
+    places chosen by hash. The texts are thinned out before any shuffle, so a dominant language costs no
+    more than another. Rows without a language or a letter teach nothing, and repeats count once. More
+    than ``MAX_LANGUAGES`` labels are refused.
     """
-    text, lang = text_of(text_col), F.col(lang_col).cast("string")
-    start = 1 + F.pmod(F.xxhash64(text), F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1)))
-    offered = docs.where(lang != UNDETERMINED).select(
-        lang.alias("lang"), F.substring(text, start.cast("int"), excerpt_chars).alias("excerpt")
-    )
+    labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text"))
+    labelled = labelled.where(F.col("lang") != UNDETERMINED)
+    counts = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} values; is it the language column?")
+    n_texts = nested_literal(counts, "map<string, bigint>")[F.col("lang")]
+    start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)))
     by_lot = Window.partitionBy("lang").orderBy(F.xxhash64("excerpt"), "excerpt")
-    frequencies = docs.groupBy(lang.alias("lang")).count()
     samples = (
-        offered.where(F.col("excerpt").rlike(r"\p{L}"))
+        labelled.where(sample_share("text", _OVERSAMPLING * excerpts / n_texts))
+        .select("lang", F.substring("text", start.cast("int"), excerpt_chars).alias("excerpt"))
+        .where(F.col("excerpt").rlike(r"\p{L}"))
+        .distinct()
         .withColumn("place", F.row_number().over(by_lot))
         .where(F.col("place") <= excerpts)
         .groupBy("lang")
-        .agg(F.array_sort(F.collect_set("excerpt")).alias("sample"))
-        .join(frequencies, "lang")
-        .orderBy(F.desc("count"), "lang")
-        .limit(MAX_LANGUAGES + 1)
+        .agg(F.array_sort(F.collect_list("excerpt")).alias("sample"))
+        .withColumn("n_texts", n_texts)
         .toArrow()
+        .sort_by([("n_texts", "descending"), ("lang", "ascending")])
     )
-    if len(samples) > MAX_LANGUAGES:
-        raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} values; is it the language column?")
     contents = (b"".join(_word_lists(sample.values)) for sample in samples["sample"])
     return dict(zip(samples["lang"].to_pylist(), contents, strict=True))
 

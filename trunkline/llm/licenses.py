@@ -182,7 +182,8 @@ def _template_share(grams: Column, templates: Column) -> Column:
 
 def _labelled_sentences(spark: SparkSession, classes: Sequence[Sequence[str]]) -> DataFrame:
     """``label`` and ``grams`` of each sentence that has a feature."""
-    by_class = spark.range(1).select(F.posexplode(nested_literal(classes, "array<array<string>>")).alias("label", "all"))
+    listed = nested_literal(classes, "array<array<string>>")
+    by_class = spark.range(1).select(F.posexplode(listed).alias("label", "all"))
     sentences = by_class.select("label", F.explode(F.transform("all", _words)).alias("words"))
     grams = F.array_distinct(F.array_compact(_ngrams(F.array_remove("words", ""))))
     telling = F.filter(grams, lambda gram: F.exists(F.split(gram, " "), lambda word: ~word.isin(*STOP_WORDS)))

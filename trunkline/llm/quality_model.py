@@ -121,7 +121,8 @@ def _tell_apart(positive: np.ndarray, mixed: np.ndarray) -> np.ndarray:
     """Logistic regression of one sample against the other, both weighing the same."""
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        return _sigmoid(mixed @ weights) @ mixed / len(mixed) - _sigmoid(-(positive @ weights)) @ positive / len(positive)
+        wrongly_accepted, wrongly_refused = _sigmoid(mixed @ weights), 1 - _sigmoid(positive @ weights)
+        return wrongly_accepted @ mixed / len(mixed) - wrongly_refused @ positive / len(positive)
 
     return _descend(gradient, np.zeros(positive.shape[1]))
 

@@ -4,7 +4,8 @@ WITH RECURSIVE texts AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, IF(n = 1, word, word || ' ' || lead(word) OVER (PARTITION BY doc_id ORDER BY place)) AS shingle
+    SELECT DISTINCT doc_id,
+        IF(n = 1, word, word || ' ' || lead(word) OVER (PARTITION BY doc_id ORDER BY place)) AS shingle
     FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id

@@ -68,7 +68,8 @@ def filter_urls(
     parts = {"host": url_host(url), "path": url_path(url), "canonical_url": canonical_url(url)}
     parsed = with_fields(pages, F.struct(*(value.alias(name) for name, value in parts.items())), parts)
     probed = build_bloom_filter(entries, bits_per_key, scratch).probe(parsed, "canonical_url", possible)
-    checked = probed.where(F.col(possible)).join(entries.hint("shuffle_hash"), F.col("canonical_url") == F.col(entry), "left")
+    suspects = probed.where(F.col(possible))
+    checked = suspects.join(entries.hint("shuffle_hash"), F.col("canonical_url") == F.col(entry), "left")
     looked_up = probed.where(~F.col(possible)).withColumn(entry, F.lit(None).cast("string")).union(checked)
 
     rule, listed = _longest_rule(rules), F.col(entry).isNotNull()
