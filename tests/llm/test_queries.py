@@ -8,6 +8,7 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import run_sql
 from trunkline.llm import plain_sql, queries
+from trunkline.llm.__main__ import main
 
 STATEMENTS = plain_sql.statements()
 WITHOUT_SQL = ("document_languages", "quality_scores", "benchmark_leaks", "source_mix", "document_licenses")
@@ -90,3 +91,9 @@ def test_judging_documents_shuffles_nothing_and_reads_each_text_once(results, na
 @pytest.mark.parametrize("name", ["source_mix", "document_licenses"])
 def test_native_operators_run_no_python(results, name):
     assert not re.search("Python|Arrow|Pandas|ExistingRDD", results(name)[1])
+
+
+def test_the_command_line_writes_a_query_result(spark, results, odd_corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr("trunkline.llm.__main__.build_session", lambda: spark)
+    main(["line_quality", odd_corpus, str(tmp_path / "result")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), results("line_quality", "odd_corpus")[0])
