@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import deliver, fact, line, message, tuples
+from tests.builders import at, deliver, fact, line, message, tuples
 from trunkline import cli
 from trunkline.settings import Settings
 from trunkline.sinks.fact_table import FactTable
@@ -73,7 +73,7 @@ def test_from_record_files_through_the_topic_to_all_outputs(spark, run, files, d
 
 @pytest.mark.parametrize("job", MONITORS)
 def test_monitors_run_on_the_topic(run, dimension_dir, tmp_path, job):
-    deliver(tmp_path / "topic", "cdr_messages", [message(1)])
+    deliver(tmp_path / "topic", "cdr_messages", [message(1), message(2, at(minutes=90))])
     settings = tmp_path / "settings.toml"
     settings.write_text(
         f"state_folder = '{tmp_path}/state'\ntopic_folder = '{tmp_path}/topic'\ndimension_folder = '{dimension_dir}'"
@@ -82,6 +82,24 @@ def test_monitors_run_on_the_topic(run, dimension_dir, tmp_path, job):
     assert any((tmp_path / "output").rglob("*.parquet"))
 
 
+def test_lag_reload_repair_and_corrections_of_a_loaded_table(spark, run, dimension_dir, tmp_path, capsys):
+    folders = ("state", "topic", "fact", "archive", "drilldown", "dashboard")
+    entries = [f"{name}_folder = '{tmp_path / name}'" for name in folders]
+    entries += [f"dimension_folder = '{dimension_dir}'", "consumer_group = 'night_shift'", "drilldown_table = 'mended'"]
+    settings = tmp_path / "settings.toml"
+    settings.write_text("\n".join(entries))
+    deliver(tmp_path / "topic", "cdr_messages", [message(1, e_tg_id=700)])
+    deliver(tmp_path / "writes", "fact_writes", [fact(10, write_seq=1)])
+    run("service", settings, "--drain")
+    run("lag", settings)
+    assert "night_shift" in capsys.readouterr().out
+    run("reload", settings, "2024-11-04")
+    run("repair", settings, tmp_path / "versions")
+    run("corrections", settings, tmp_path / "writes", "--drain")
+    run("fold", tmp_path / "fact")
+    assert tuples(FactTable(spark, str(tmp_path / "fact")).read(), "message_id", "vend_id") == [(None, 5), (1, 7)]
+
+
 def test_import_backfill_and_upsert(spark, run, files, dimension_dir, tmp_path):
     table = tmp_path / "table"
     deliver(tmp_path / "history", "cdr_fact", [fact(10)])
