@@ -19,15 +19,18 @@ _FAMILY_COUNTS = (*CAUSE_FAMILIES, "other_causes")
 _SIGNALS = ("volume", "answer", "delay", "cause")
 
 
-def unusual_traffic_scores(facts: DataFrame, release_code_dim: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def unusual_traffic_scores(
+    facts: DataFrame, release_code_dim: DataFrame, zone: str = LOCAL_ZONE, longest_outage_days: int = 92
+) -> DataFrame:
     """Score every quarter hour of every vendor trunk against the trunk's own history.
 
     Four signals are each given as a z-score that allows for the size of the sample: volume against
     that hour of a weekday or weekend, answers, delay, and the mix of failure causes. ``score`` is
     their Euclidean length, usually below 3, and ``main_signal`` names the largest. Silent quarter
-    hours are scored too.
+    hours and days are scored too. Only a silence of the whole network beyond ``longest_outage_days`` is taken
+    for a break in the history, or one row from a wrong clock would add centuries of empty windows.
     """
-    windows = _windows(facts, release_code_dim)
+    windows = _windows(facts, release_code_dim, longest_outage_days)
     trunk = Window.partitionBy("vend_id")
     hour_of_day = F.hour(local_time("window_start", zone))
     same_hours = Window.partitionBy("vend_id", is_weekend("window_start", zone), hour_of_day)
@@ -56,7 +59,7 @@ def unusual_traffic_scores(facts: DataFrame, release_code_dim: DataFrame, zone:
     )
 
 
-def _windows(facts: DataFrame, release_code_dim: DataFrame) -> DataFrame:
+def _windows(facts: DataFrame, release_code_dim: DataFrame, silent_days: int) -> DataFrame:
     """Counts per vendor trunk for every quarter hour from the table's first row to its last."""
     causes = release_code_dim.selectExpr("rel_code_id AS vend_rel_id", "release_code_number AS cause")
     attempts = with_attributes(facts, causes, "vend_rel_id", "cause")
@@ -67,7 +70,7 @@ def _windows(facts: DataFrame, release_code_dim: DataFrame) -> DataFrame:
         F.expr("sum(log_pdd) AS log_delay"),
         F.expr("sum(log_pdd * log_pdd) AS log_delay_squared"),
         *(F.expr(f"count_if(connected <> 1 AND cause IN {codes}) AS {name}") for name, codes in CAUSE_FAMILIES.items()),
-        silent_days=True,
+        silent_days=silent_days,
     )
     span = series.where("seizures > 0").selectExpr("struct(min(quarter) AS first, max(quarter) AS last)").scalar()
     return series.where(F.col("quarter").between(span["first"], span["last"])).withColumns(

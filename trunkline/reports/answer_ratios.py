@@ -104,17 +104,18 @@ def asr_drop_alerts(facts: DataFrame, min_seizures: int = 5, min_baseline_seizur
     )
 
 
-def unbroken_vendor_series(facts: DataFrame, *totals: Column, silent_days: bool = False) -> DataFrame:
+def unbroken_vendor_series(facts: DataFrame, *totals: Column, silent_days: int = 0) -> DataFrame:
     """``totals`` for every vendor trunk and every ``quarter`` of each day that has traffic.
 
-    With ``silent_days``, of every day from the first to the last. ``quarter`` is in epoch microseconds.
-    A quarter hour without rows has totals of 0.
+    So is every run of up to ``silent_days`` days between two of these. ``quarter`` is in epoch
+    microseconds. A quarter hour without rows has totals of 0.
     """
     observed = materialize(
         facts.groupBy("vend_id", floor_micros("call_ts", QUARTER_HOUR).alias("quarter")).agg(*totals)
     )
-    day = f"quarter - pmod(quarter, {DAY})"
-    days = observed.selectExpr(f"sequence(min({day}), max({day}), {DAY})" if silent_days else f"collect_set({day})")
+    busy = observed.selectExpr(f"sort_array(collect_set(quarter - pmod(quarter, {DAY}))) AS days")
+    until = f"IF(get(days, place + 1) - day <= {(silent_days + 1) * DAY}, days[place + 1] - {DAY}, day)"
+    days = busy.selectExpr(f"flatten(transform(days, (day, place) -> sequence(day, {until}, {DAY})))")
     calendar = (
         observed.select("vend_id")
         .distinct()
