@@ -25,6 +25,14 @@ def text_of(name: str) -> Column:
     return F.make_valid_utf8(F.col(name).cast("string"))
 
 
+def text_hash(text: Column) -> Column:
+    """A hash that tells apart the texts of rows with one id; null for null.
+
+    Being nullable, it keeps its type through a written table, so joining on it needs no cast and new shuffle.
+    """
+    return F.when(text.isNotNull(), F.xxhash64(text))
+
+
 def spare_name() -> str:
     """A name for a working column that no input has."""
     return f"_{uuid.uuid4().hex}"

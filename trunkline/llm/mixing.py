@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trunkline.llm.frames import Scratch, computed_once, with_sum_before
+from trunkline.llm.frames import Scratch, computed_once, text_hash, with_sum_before
 from trunkline.operators.joins import broadcast_if_small
 
 _WORD_AND_BLANKS = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
@@ -95,7 +95,7 @@ def with_piece_texts(mix: Mix, docs: DataFrame) -> DataFrame:
 
 def _identified(docs: DataFrame) -> DataFrame:
     text = F.col("text").cast("string")
-    return docs.select("doc_id", "source", text.alias("text"), F.xxhash64(text).alias("text_hash"))
+    return docs.select("doc_id", "source", text.alias("text"), text_hash(text).alias("text_hash"))
 
 
 def _with_source(rows: DataFrame, sources: DataFrame, how: str = "inner") -> DataFrame:

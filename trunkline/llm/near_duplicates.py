@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trunkline.llm.chosen_path import grow_leaves, trees_for_recall
-from trunkline.llm.frames import Scratch, spare_name, text_of, with_text_measures
+from trunkline.llm.frames import Scratch, spare_name, text_hash, text_of, with_text_measures
 from trunkline.llm.shingles import may_be_linked, shingle_sets, signature_matrix, signatures, spanning_links
 from trunkline.operators.components import component_centres
 from trunkline.operators.joins import broadcast_if_small
@@ -92,8 +92,8 @@ def drop_near_duplicates(
 
 def _row_key(id_col: str, text_col: str) -> Column:
     """Tells rows apart even where ids repeat or are null, and orders them by id with null last."""
-    doc_id = F.col(id_col)
-    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), F.xxhash64(text_of(text_col)).alias("text"))
+    no_id = F.when(F.col(id_col).isNull(), True)
+    return F.struct(no_id.alias("no_id"), F.col(id_col).alias("id"), text_hash(F.col(text_col)).alias("text"))
 
 
 def _with_keepers(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str, scratch: Scratch) -> DataFrame:
