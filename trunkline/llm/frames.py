@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from trunkline.llm.words import portions
 from trunkline.workspace import job_folder, store
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _cleanup_setting_lock = threading.Lock()
 
@@ -43,10 +44,20 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python a few megabytes at a time, unless it has a size of its own.
+
+    Buffers of Spark's default size stay with an executor's native allocator, hundreds of megabytes in all.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "3900k")
+
+
 def with_text_measures(
     rows: DataFrame, text_col: str, types: Mapping[str, str], measure: Callable[[pa.Array], Mapping[str, ArrayLike]]
 ) -> DataFrame:
     """Add the columns that ``measure`` computes for a portion of texts. Only the texts leave the JVM."""
+    use_small_batches(rows.sparkSession)
     names = list(types)
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in types.items()))

@@ -146,7 +146,7 @@ def _link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity, scratc
     if crowded.isEmpty():
         return components
     tiles = _tiles_across_components(crowded, components, similarity, scratch)
-    further = scratch.keep("links", _compare(tiles, sets, texts, similarity, scratch))
+    further = _compare(tiles, sets, texts, similarity, scratch)
     return components if further.isEmpty() else closure(components.union(further))
 
 
@@ -201,4 +201,5 @@ def _compare(tiles: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Si
     signed = tiles.join(sets.select("set_id", "row", "signature"), "set_id")
     suspects = scratch.keep("suspects", signed.groupBy("tile").applyInArrow(screen, signed.drop("signature").schema))
     wanted = texts.join(broadcast_if_small(suspects.select("row")), "row", "left_semi").dropDuplicates(["row"])
-    return wanted.join(suspects, "row").drop("row").groupBy("tile").applyInArrow(confirm, "a bigint, b bigint")
+    links = wanted.join(suspects, "row").drop("row").groupBy("tile").applyInArrow(confirm, "a bigint, b bigint")
+    return scratch.keep("links", links)
