@@ -21,7 +21,8 @@ PASSAGE_WORDS = 32
 _HALF = PASSAGE_WORDS // 2
 _OVERSAMPLING = 8
 _PASSES = 2
-_STRIPE_TERMS = 1024
+_PASSAGES_PER_TASK = 8192
+_STRIPE_TERMS = 256
 
 
 class Passages(NamedTuple):
@@ -119,8 +120,10 @@ def fit_latent_space(passages: DataFrame, idf: np.ndarray, vocabulary: np.ndarra
     """The leading ``rank`` right singular vectors of the TF-IDF matrix of ``passages`` (terms, weight).
 
     Each row is scaled to the length ``weight``. The columns are the terms in ``vocabulary``; other terms
-    only add to a passage's length. The same passages always give the same space.
+    only add to a passage's length.
     """
+    # Every task sends back a whole matrix, so there are no more tasks than the passages call for.
+    passages = passages.repartition(passages.count() // _PASSAGES_PER_TASK + 1)
     rows = np.full(TERMS + 1, len(vocabulary), np.int32)
     rows[vocabulary] = np.arange(len(vocabulary))
     width = min(rank + _OVERSAMPLING, len(vocabulary))
