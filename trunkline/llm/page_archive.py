@@ -29,7 +29,8 @@ def write_page_archives(
     are ignored. No rows give an empty archive.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
-    pages = pages.select("page_id", F.col("url").cast("string"), payload.alias("payload"), F.sha1(payload).alias("sha1"))
+    pages = pages.select("page_id", F.col("url").cast("string"), payload.alias("payload"))
+    pages = pages.withColumn("sha1", F.sha1("payload"))
     sharable = pages.where(F.octet_length("payload") >= min_shared_bytes)
     shared = sharable.groupBy("sha1").agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
     shared = Scratch(pages.sparkSession, "page-archive").keep("shared", shared.where("copies > 1").drop("copies"))
@@ -78,7 +79,8 @@ def archived_pages(records: DataFrame) -> DataFrame:
     responses = summary.where("record_type = 'response'")
     originals = responses.selectExpr("response_id", "page_id AS refers_to", "payload_bytes", "sha1").distinct()
     revisits = summary.where("record_type = 'revisit'").drop("payload_bytes", "sha1")
-    resolved = revisits.join(broadcast_if_small(originals), "response_id", "left")
+    # Rebalancing lets adaptive execution split the join where most pages revisit one response.
+    resolved = revisits.join(originals.hint("rebalance"), "response_id", "left")
     return resolved.unionByName(responses, allowMissingColumns=True).select(
         "page_id", "payload_bytes", _base32(F.col("sha1")).alias("payload_digest"), "record_type", "refers_to"
     )
@@ -93,4 +95,5 @@ def _record_id(page_id: str) -> Column:
 def _base32(sha1: Column) -> Column:
     """Forty hexadecimal digits in the base32 alphabet of RFC 4648; every ten make eight characters."""
     groups = (F.lpad(F.conv(F.substring(sha1, start, 10), 16, 32), 8, "0") for start in range(1, 41, 10))
-    return F.translate(F.concat(*groups), string.digits + string.ascii_uppercase[:22], string.ascii_uppercase + "234567")
+    letters = string.ascii_uppercase
+    return F.translate(F.concat(*groups), string.digits + letters[:22], letters + "234567")

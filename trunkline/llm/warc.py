@@ -35,7 +35,8 @@ _INDEXED_HEADERS = {"record_id": "warc-record-id", "record_type": "warc-type", "
 _BUFFER_BYTES = 1 << 20
 _MAX_HEADER_BYTES = 16 << 20
 # The stretch of an archive that one task reads in one go, and the most that it hands to Spark at once.
-_RANGE_BYTES = 4 << 20
+_RANGE_BYTES = 2 << 20
+_TASK_BYTES = 16 << 20
 
 
 class DamagedArchive(ValueError):
@@ -93,7 +94,10 @@ def read_records(index: DataFrame) -> DataFrame:
         if records:
             yield pa.RecordBatch.from_pylist(records)
 
-    stretches = index.select("archive", "offset", "length").repartition("archive", F.expr(f"offset div {_RANGE_BYTES}"))
+    # Adaptive execution would size the tasks by the index, which is far smaller than what it points to.
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // _TASK_BYTES + 1
+    stretch = F.expr(f"offset div {_RANGE_BYTES}")
+    stretches = index.select("archive", "offset", "length").repartition(tasks, "archive", stretch)
     return stretches.sortWithinPartitions("archive", "offset").mapInArrow(fetch, "header string, block binary")
 
 
