@@ -135,31 +135,28 @@ def _link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity, scratc
     trees = trees_for_recall(similarity.threshold, similarity.recall)
     leaves = grow_leaves(sets, similarity.threshold, trees, similarity.leaf_size, scratch)
     leaves = scratch.keep("leaves", leaves.join(sets.select("set_id", "n_shingles"), "set_id"))
-    dealt = _deal_into_blocks(leaves, ["cell"], similarity, scratch)
+    needed = leaves.groupBy("cell").agg(_blocks(F.count("*"), F.sum("n_shingles"), similarity).alias("blocks"))
+    large = scratch.keep("large", needed.where("blocks > 1"))
+    dealt = leaves.join(broadcast_if_small(large), "cell", "left").fillna({"blocks": 1})
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("cell", "set_id"), F.col("blocks")))
     own_blocks = dealt.selectExpr("xxhash64(cell, block) AS tile", "set_id", "set_id AS side")
     # A leaf's smallest member visits all its blocks, which ties blocks of copies together.
-    visits = dealt.where("set_id = cell AND blocks > 1").withColumn("other", F.explode(_all_below("blocks")))
+    visits = dealt.where("set_id = cell AND blocks > 1").withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
     visits = visits.where("other <> block").selectExpr("xxhash64(cell, other)", "set_id", "set_id")
     components = closure(_compare(own_blocks.union(visits), sets, texts, similarity, scratch))
 
-    crowded = dealt.where("blocks > 1").select("cell", "set_id", "n_shingles")
-    if crowded.isEmpty():
+    if large.isEmpty():
         return components
+    crowded = dealt.where("blocks > 1").select("cell", "set_id", "n_shingles")
     tiles = _tiles_across_components(crowded, components, similarity, scratch)
     further = _compare(tiles, sets, texts, similarity, scratch)
     return components if further.isEmpty() else closure(components.union(further))
 
 
-def _all_below(count: str) -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
-
-
-def _deal_into_blocks(members: DataFrame, keys: list[str], similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Add the number of ``blocks`` that the member's group needs, and its own ``block``."""
-    load = F.greatest(F.count("*") / similarity.block_sets, F.sum("n_shingles") / similarity.block_shingles)
-    large = scratch.keep("large", members.groupBy(*keys).agg(F.ceil(load).alias("blocks")).where("blocks > 1"))
-    sized = members.join(broadcast_if_small(large), keys, "left").fillna({"blocks": 1})
-    return sized.withColumn("block", F.pmod(F.xxhash64("cell", "set_id"), F.col("blocks")))
+def _blocks(n_sets: Column, n_shingles: Column, similarity: Similarity) -> Column:
+    """The number of blocks that so many sets need."""
+    load = F.greatest(n_sets / similarity.block_sets, n_shingles / similarity.block_shingles)
+    return F.least(F.ceil(load), n_sets)
 
 
 def _tiles_across_components(
@@ -172,20 +169,28 @@ def _tiles_across_components(
     """
     labelled = members.join(components, "set_id", "left")
     labelled = scratch.keep("labelled", labelled.withColumn("side", F.coalesce("component", "set_id")))
-    sides = labelled.groupBy("cell", "side").count().groupBy("cell")
-    main = sides.agg(F.max_by("side", F.struct("count", "side")).alias("main"), F.count("*").alias("sides"))
-    main = scratch.keep("main", main.where("sides > 1"))
-    parted = labelled.join(broadcast_if_small(main), "cell").withColumn("outsider", F.expr("side <> main"))
-    dealt = _deal_into_blocks(parted, ["cell", "outsider"], similarity, scratch)
-    dealt = dealt.select("cell", "set_id", "side", F.struct("outsider", "block").alias("own"))
-
-    blocks = dealt.groupBy("cell").agg(F.collect_set("own").alias("blocks"))
-    partners = F.expr("filter(blocks, other -> own.outsider OR other.outsider)")
-    paired = dealt.join(broadcast_if_small(scratch.keep("blocks", blocks)), "cell").withColumn("other", F.explode(partners))
+    sides = labelled.groupBy("cell", "side").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
+    main = F.max(F.struct("sets", "shingles", "side"))
+    outsiders = (F.sum(name) - main[name] for name in ("sets", "shingles"))
+    layouts = sides.groupBy("cell").agg(
+        main["side"].alias("main"),
+        _blocks(*outsiders, similarity).alias("n_outer"),
+        _blocks(main["sets"], main["shingles"], similarity).alias("n_main"),
+    )
+    parted = labelled.join(broadcast_if_small(scratch.keep("layouts", layouts.where("n_outer > 0"))), "cell")
+    # The outsiders' blocks are numbered first. They meet all blocks, and the others meet only them.
+    lot = "xxhash64(cell, set_id)"
+    paired = parted.selectExpr(
+        "*",
+        f"IF(side = main, n_outer + pmod({lot}, n_main), pmod({lot}, n_outer)) AS own",
+        "explode(sequence(0, n_outer + IF(side = main, 0, n_main) - 1)) AS other",
+    )
     return paired.selectExpr("xxhash64(cell, least(own, other), greatest(own, other)) AS tile", "set_id", "side")
 
 
-def _compare(tiles: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _compare(
+    tiles: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
     """Links (``a``, ``b``) that connect all similar sets which share a ``tile`` and differ in ``side``."""
     threshold, width = similarity.threshold, similarity.shingle_words
 
