@@ -58,9 +58,9 @@ def grow_leaves(sets: DataFrame, threshold: float, trees: int, leaf_size: int, s
     """
     fanout = _SHARED_CHILDREN / threshold
     signatures = sets.select("set_id", "signature")
-    frontier, leaves = signatures.withColumn("nodes", F.expr(f"sequence(1L, {trees})")), []
+    # The first step has many rows, nearly all alone in their nodes; it is cheaper to repeat than to store.
+    members, leaves = _descend(signatures.withColumn("nodes", F.expr(f"sequence(1L, {trees})")), fanout), []
     while True:
-        members = _descend(frontier, fanout)
         sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("set_id").alias("cell"))
         nodes = broadcast_if_small(scratch.keep("nodes", sizes.where("size > 1")))
         sketch = F.when(F.col("size") > leaf_size, F.col("sketch")).alias("sketch")
@@ -72,7 +72,7 @@ def grow_leaves(sets: DataFrame, threshold: float, trees: int, leaf_size: int, s
             return reduce(DataFrame.union, leaves).distinct()
         unfinished = placed.join(broadcast_if_small(splitting), "node", "left_semi")
         open_nodes = unfinished.groupBy("set_id").agg(F.collect_list("node").alias("nodes"))
-        frontier = scratch.keep("frontier", open_nodes.join(signatures, "set_id"))
+        members = scratch.keep("children", _descend(open_nodes.join(signatures, "set_id"), fanout))
 
 
 def _mean_similarity() -> Column:
