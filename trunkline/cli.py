@@ -19,7 +19,7 @@ from trunkline.sinks.table import superseded_paths
 from trunkline.sources.layout import DELIMITER, LayoutError, RecordLayout
 from trunkline.sources.replay import stream_folder
 from trunkline.sources.warehouse import FACT_WRITE_SCHEMA, DimensionError, parquet_tables
-from trunkline.streaming.archive import read_archive
+from trunkline.streaming.archive import TARGET_FILE_BYTES, compact_archive, read_archive, replaced_files
 from trunkline.streaming.batches import await_all
 from trunkline.streaming.corrections import start_corrections
 from trunkline.streaming.fact_load import FactLoad, open_fact_sink, publish_lookups
@@ -141,6 +141,14 @@ def _superseded(arguments: Namespace) -> None:
         print(path)
 
 
+def _compact_archive(arguments: Namespace) -> None:
+    """Merge the small files of the raw archive's finished dates, and list the replaced ones. Nothing is deleted."""
+    spark = build_session()
+    log.info("merged %d dates", len(compact_archive(spark, arguments.archive, arguments.target_mb << 20)))
+    for path in replaced_files(spark, arguments.archive):
+        print(path)
+
+
 def _query(arguments: Namespace) -> None:
     """Run a ready-made query on a warehouse folder."""
     result = QUERIES[arguments.name](build_session(), arguments.data_dir)
@@ -193,6 +201,8 @@ def _parser() -> argparse.ArgumentParser:
     command("upsert", _upsert, "writes", "table")
     command("fold", _fold, "table")
     command("superseded", _superseded, "table")
+    compact = command("compact-archive", _compact_archive, "archive")
+    compact.add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="size of the merged files")
 
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name")

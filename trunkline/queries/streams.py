@@ -1,16 +1,17 @@
 """Streaming jobs run over the stored messages to their end, returning their final output."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trunkline.operators.lookups import vendor_lookup
 from trunkline.queries.inputs import REPLAY_BATCHES
-from trunkline.sources.replay import OrderedReplay
+from trunkline.sources.replay import OrderedReplay, deal_into_batches
 from trunkline.sources.topics import FolderTopic
 from trunkline.sources.warehouse import read_table
-from trunkline.streaming.archive import read_archive, start_archive
+from trunkline.streaming.archive import DateFiles, compact_archive, files_by_date, read_archive, start_archive
 from trunkline.streaming.batches import Schedule, catch_up
 from trunkline.streaming.callbacks import CallbackMatcher
 from trunkline.streaming.closed_windows import ClosedWindows
@@ -20,6 +21,15 @@ from trunkline.streaming.redials import RedialSessions
 from trunkline.streaming.streaks import StreakDetector
 from trunkline.workspace import job_folder
 
+# The columns of ``archive_compaction`` that do not depend on files, as DuckDB SQL.
+ARCHIVED_TOTALS_SQL = """
+SELECT ingest_date, ingest_date < max(ingest_date) OVER () AS finished, count(*) AS messages,
+       count(DISTINCT message_id) AS distinct_messages, count(*) - count(raw_line) AS null_lines,
+       coalesce(sum(length(raw_line)), 0)::BIGINT AS line_characters
+FROM (SELECT *, arrived_at::DATE AS ingest_date FROM cdr_messages)
+GROUP BY ingest_date
+"""
+
 
 def _prepare(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, str, Schedule]:
     """The messages as a stream, a new output folder and a schedule that ends with the input."""
@@ -49,6 +59,36 @@ def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archive(spark, output).select("message_id", "topic_partition", "arrived_at", "ingest_date", "raw_line")
 
 
+def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals and file counts per archived date, after the small files of finished dates were merged."""
+    folder = job_folder(spark, "archive-compaction")
+    root, topic = f"{folder}/output", f"{folder}/input"
+    files_per_batch = deal_into_batches(read_table(spark, data_dir, "cdr_messages"), topic, REPLAY_BATCHES)
+    messages = FolderTopic(topic, files_per_batch).stream(spark)
+    start_archive(messages, root, Schedule(f"{folder}/state")).awaitTermination()
+    day = F.col("ingest_date").cast("string")
+
+    def file_count(dates: Mapping[str, DateFiles]) -> Column:
+        counts = F.lit([len(files.live) for files in dates.values()]).cast("array<bigint>")
+        return F.map_from_arrays(F.lit(list(dates)).cast("array<string>"), counts)[day]
+
+    before = files_by_date(spark, root)
+    compact_archive(spark, root)
+    return (
+        read_archive(spark, root)
+        .groupBy("ingest_date")
+        .agg(
+            (day < max(before, default="")).alias("finished"),
+            F.expr("count(*) AS messages"),
+            F.expr("count(DISTINCT message_id) AS distinct_messages"),
+            F.expr("count_if(raw_line IS NULL) AS null_lines"),
+            F.expr("coalesce(sum(length(raw_line)), 0) AS line_characters"),
+            file_count(before).alias("files_before"),
+            file_count(files_by_date(spark, root)).alias("files_after"),
+        )
+    )
+
+
 def stream_asr_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain and adjusted ASR per vendor trunk and quarter hour of arrival, for operations to watch."""
     messages, output, schedule = _prepare(spark, data_dir, "vendor-dashboard")

@@ -1,14 +1,42 @@
-"""The raw archive: every message as it arrived, so that any load can be repeated."""
+"""The raw archive: every message as it arrived, so that any load can be repeated.
 
+The stream writes one folder per date through Spark's file sink. Compaction leaves those files and the
+sink's log alone, so the stream may run on meanwhile. It adds a numbered folder under the date's
+``_merged``, which holds the new files and the names of those that they replace, and appears in one step.
+"""
+
+import json
+from collections import defaultdict
+from collections.abc import Iterable
 from datetime import date
+from functools import partial
+from math import ceil
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trunkline.folders import Folder, literal_path
 from trunkline.sources.warehouse import MESSAGE_SCHEMA
 from trunkline.streaming.batches import Schedule
 
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+_SCHEMA = f"{MESSAGE_SCHEMA}, ingest_date date"
+_MERGED = "_merged"
+_REPLACED = "_replaced.json"
+
+
+class DateFiles(NamedTuple):
+    """A date's files, as paths within its ``folder``: those that readers use, and those that merges replaced."""
+
+    folder: Folder
+    live: list[str]
+    replaced: list[str]
+    merges: int
+
 
 def start_archive(messages: DataFrame, root: str, schedule: Schedule) -> StreamingQuery:
     """Write messages untouched to one folder per ``ingest_date``, each exactly once."""
@@ -17,6 +45,79 @@ def start_archive(messages: DataFrame, root: str, schedule: Schedule) -> Streami
 
 
 def read_archive(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
-    """The archived messages; for one ``day``, only its folder is read."""
-    archive = spark.read.schema(f"{MESSAGE_SCHEMA}, ingest_date date").parquet(root)
+    """The archived messages; for one ``day``, only its folder is read. Replaced files are never opened."""
+    folder, archive = Folder(spark, root), _streamed(spark, root)
+    days = [name.partition("=")[2] for name in folder.names()] if day is None else [day.isoformat()]
+    if merged := [one for one in days if folder.names(f"ingest_date={one}/{_MERGED}")]:
+        dates = files_by_date(spark, root, merged).values()
+        paths = (literal_path(f"{files.folder.path}/{name}") for files in dates for name in files.live)
+        compacted = spark.read.schema(_SCHEMA).option("basePath", root).parquet(*paths)
+        is_merged = F.col("ingest_date").cast("string").isin(merged)
+        archive = archive.where(~is_merged.eqNullSafe(True)).union(compacted)
     return archive if day is None else archive.where(F.col("ingest_date") == day)
+
+
+def files_by_date(spark: SparkSession, root: str, days: Iterable[str] | None = None) -> dict[str, DateFiles]:
+    """The files of the given ISO dates, or of all. Those of a flush or merge that broke off are not among them."""
+    streamed = defaultdict(set)
+    for file in _streamed(spark, root).inputFiles():
+        partition, name = map(unquote, file.split("/")[-2:])
+        streamed[partition.partition("=")[2]].add(name)
+    wanted = sorted(streamed if days is None else days)
+    return {day: _with_merges(Folder(spark, f"{root.rstrip('/')}/ingest_date={day}"), streamed[day]) for day in wanted}
+
+
+def compact_archive(spark: SparkSession, root: str, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+    """Merge the small files of every date but the latest into files of about ``target_bytes``, without a shuffle.
+
+    Returns the ISO dates that were rewritten. A date is touched only if the stream has added small files
+    since its last merge, and files of half the target or more stay, unless the whole date fits into one. The
+    job can be stopped or repeated at any point. Of two jobs that merge one date at once, the second raises
+    ``FileExistsError`` and has no effect. Nothing is deleted; see ``replaced_files``.
+    """
+    if target_bytes < 1:
+        raise ValueError(f"the target file size must be positive, not {target_bytes}")
+    rewritten = []
+    for day, files in list(files_by_date(spark, root).items())[:-1]:
+        if not _any_streamed(files.live):
+            continue
+        sizes = {name: files.folder.size(name) for name in files.live}
+        limit = target_bytes if sum(sizes.values()) < target_bytes else target_bytes / 2
+        small = [name for name, size in sizes.items() if size < limit]
+        n_files = ceil(sum(sizes[name] for name in small) / target_bytes)
+        if n_files < len(small) and _any_streamed(small):
+            write = partial(_write_merged, spark, files.folder, small, n_files)
+            files.folder.publish_folder(f"{_MERGED}/{files.merges + 1:06d}", write)
+            rewritten.append(day)
+    return rewritten
+
+
+def replaced_files(spark: SparkSession, root: str) -> list[str]:
+    """The files that are still there although merged ones hold their messages, for a retention job to expire.
+
+    Once any is gone, the archive must be read with ``read_archive``, as the sink's own log still names it.
+    """
+    dates = files_by_date(spark, root).values()
+    return [f"{files.folder.path}/{name}" for files in dates for name in files.replaced if files.folder.has(name)]
+
+
+def _streamed(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(_SCHEMA).parquet(root)
+
+
+def _any_streamed(names: Iterable[str]) -> bool:
+    return any(not name.startswith(_MERGED) for name in names)
+
+
+def _with_merges(folder: Folder, streamed: set[str]) -> DateFiles:
+    merges = [f"{_MERGED}/{number}" for number in folder.names(_MERGED)]
+    written = {f"{merge}/{name}" for merge in merges for name in folder.names(merge)}
+    replaced = {name for merge in merges for name in json.loads(folder.read_text(f"{merge}/{_REPLACED}"))}
+    return DateFiles(folder, sorted((streamed | written) - replaced), sorted(replaced), len(merges))
+
+
+def _write_merged(spark: SparkSession, folder: Folder, names: list[str], n_files: int, target: str) -> None:
+    paths = (literal_path(f"{folder.path}/{name}") for name in names)
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(*paths, recursiveFileLookup=True)
+    messages.coalesce(n_files).write.parquet(target)
+    Folder(spark, target).publish_text(_REPLACED, json.dumps(names))
