@@ -58,10 +58,11 @@ def test_samples_are_bounded_and_independent_of_partitioning(spark, samples):
     assert first.weights.tolist() == second.weights.tolist()
 
 
-def test_without_enough_examples_no_text_with_a_word_is_rejected(spark, samples):
+def test_without_enough_examples_no_text_with_a_word_is_rejected(spark, samples, caplog):
     neutral = fit_quality_model(documents(spark, ["Only one.", None, ""]), samples[1])
     scored = score_quality(documents(spark, ["###", ""]), neutral)
     assert tuples(scored, "doc_id", "score", "predicted") == [(0, 0.5, 1), (1, 0.0, 0)]
+    assert "only 1 trusted" in caplog.text
 
 
 def test_odd_rows_have_defined_results(spark, model, writer):

@@ -6,6 +6,7 @@ samples, and is minimised while held at zero or above (Kiryo et al., "Positive-u
 non-negative risk estimator", 2017).
 """
 
+import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from trunkline.llm.frames import bounded_sample, with_text_measures
 from trunkline.llm.words import Words, byte_class, count_bytes, distinct, split_words, sums
 
+log = logging.getLogger(__name__)
+
 # With fewer examples of either kind, nothing is learned.
 MIN_EXAMPLES = 10
 
@@ -50,10 +53,11 @@ def fit_quality_model(
     """Learn from at most ``max_examples`` texts of each kind, chosen by hash. Only their features are collected.
 
     Texts without a word teach nothing. With fewer than ``MIN_EXAMPLES`` of either kind the model is
-    neutral: it scores 0.5, and so rejects no text with a word.
+    neutral: it scores 0.5, and so rejects no text with a word. A warning is logged then.
     """
     positive, mixed = (_sampled_features(docs, max_examples, text_col) for docs in (trusted, unlabelled))
     if min(len(positive), len(mixed)) < MIN_EXAMPLES:
+        log.warning("only %d trusted and %d unlabelled texts: no junk will be rejected", len(positive), len(mixed))
         return QualityModel(np.zeros(_FEATURES), 0.0, 1.0)
     centre, spread = mixed.mean(axis=0), np.maximum(mixed.std(axis=0), 0.1)
     positive, mixed = (np.c_[(sample - centre) / spread, np.ones(len(sample))] for sample in (positive, mixed))
