@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tests.brute_force import components
 from tests.builders import frame, tuples
 from tests.llm.corpora import by_id, documents, words_of
-from trunkline.llm import near_duplicates
+from trunkline.llm import bloom, near_duplicates
 from trunkline.llm.chosen_path import trees_for_recall
 from trunkline.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
+from trunkline.operators import joins
 
 
 def by_all_pairs(texts, width):
@@ -49,6 +50,18 @@ def test_large_families_are_split_over_tasks_and_lose_no_link(spark, writer, mon
     assert len(tile_sizes) == 2 and max(tile_sizes) < 80
 
 
+def test_copies_too_many_to_broadcast_give_the_same_rows(spark, writer, monkeypatch, session_settings):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    # So small a filter lets about half of the other rows through.
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", 1)
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = [None, "", *(writer.text(15) for _ in range(300))]
+    texts += [writer.reword(text, 1) for text in texts[2:152]]
+    docs = documents(spark, texts)
+    kept = drop_near_duplicates(docs.union(docs.where("doc_id % 50 = 0")))
+    assert tuples(kept) == [(number, texts[number]) for number in sorted(set(by_all_pairs(texts, 5)))]
+
+
 def test_more_recall_takes_more_trees_and_impossible_settings_are_refused():
     assert trees_for_recall(0.8, 0.9) < trees_for_recall(0.8, 0.999) < trees_for_recall(0.8, 0.9999)
     with pytest.raises(ValueError, match="no search"):

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trunkline.llm.frames import Scratch, spare_name
+from trunkline.operators.joins import is_small
 
 _WORDS = 8
 _BLOCK_BITS = 64 * _WORDS
@@ -50,6 +51,28 @@ def build_bloom_filter(keys: DataFrame, bits_per_key: float, scratch: Scratch) -
     return BloomFilter(scratch.keep("bloom", table), blocks)
 
 
+class Sifted(NamedTuple):
+    """The rows whose key may be listed and those whose key is not. If ``exact``, no suspect is a false one."""
+
+    suspects: DataFrame
+    clear: DataFrame
+    exact: bool
+
+
+def sift(rows: DataFrame, key: str, listed: DataFrame, scratch: Scratch, bits_per_key: float = 16) -> Sifted:
+    """Divide wide rows by a one-column table of keys without shuffling them, so that a join moves only suspects.
+
+    A short list is broadcast itself, a longer one as its Bloom filter.
+    """
+    if is_small(listed):
+        keys = F.broadcast(listed.toDF(key))
+        return Sifted(rows.join(keys, key, "left_semi"), rows.join(keys, key, "left_anti"), exact=True)
+    possible = spare_name()
+    probed = build_bloom_filter(listed, bits_per_key, scratch).probe(rows, key, possible)
+    suspects, clear = (probed.where(side).drop(possible) for side in (F.col(possible), ~F.col(possible)))
+    return Sifted(suspects, clear, exact=False)
+
+
 def _bits(digest: Column) -> list[Column]:
     """One bit for each word, placed by six bits of a second hash."""
     places = F.xxhash64(digest)

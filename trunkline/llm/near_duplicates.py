@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trunkline.llm.bloom import sift
 from trunkline.llm.chosen_path import grow_leaves, trees_for_recall
 from trunkline.llm.frames import Scratch, spare_name, text_hash, text_of, with_text_measures
 from trunkline.llm.shingles import may_be_linked, shingle_sets, signature_matrix, signatures, spanning_links
@@ -72,22 +73,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with all their columns, whatever these are called.
 
-    Of rows equal in id and text exactly one stays.
+    Of rows equal in id and text exactly one stays. Rows that a Bloom filter clears are not shuffled.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     judged = _with_keepers(docs, similarity, id_col, text_col, scratch)
     verdicts = judged.groupBy("row", (F.col("row") == F.col("keeper")).alias("kept")).count()
     doubled = scratch.keep("doubled", verdicts.where("NOT kept OR count > 1"))
     key = spare_name()
-    keyed = docs.withColumn(key, _row_key(id_col, text_col))
-
-    def matched_with(rows: DataFrame, how: str) -> DataFrame:
-        return keyed.join(broadcast_if_small(rows.select(F.col("row").alias(key))), key, how)
-
-    remaining = matched_with(doubled, "left_anti")
-    if not doubled.where("kept").isEmpty():
-        remaining = remaining.union(matched_with(doubled.where("kept"), "left_semi").dropDuplicates([key]))
-    return remaining.drop(key)
+    sifted = sift(docs.withColumn(key, _row_key(id_col, text_col)), key, doubled.select("row"), scratch)
+    if sifted.exact and doubled.where("kept").isEmpty():
+        return sifted.clear.drop(key)
+    dropped = broadcast_if_small(doubled.where("NOT kept").select(F.col("row").alias(key)))
+    # Standing first, the grouping keeps Catalyst from pushing a shuffled join below the Bloom filter.
+    remaining = sifted.suspects.dropDuplicates([key]).join(dropped, key, "left_anti")
+    return sifted.clear.drop(key).union(remaining.drop(key))
 
 
 def _row_key(id_col: str, text_col: str) -> Column:
@@ -205,6 +204,6 @@ def _compare(
 
     signed = tiles.join(sets.select("set_id", "row", "signature"), "set_id")
     suspects = scratch.keep("suspects", signed.groupBy("tile").applyInArrow(screen, signed.drop("signature").schema))
-    wanted = texts.join(broadcast_if_small(suspects.select("row")), "row", "left_semi").dropDuplicates(["row"])
+    wanted = sift(texts, "row", suspects.select("row"), scratch).suspects.dropDuplicates(["row"])
     links = wanted.join(suspects, "row").drop("row").groupBy("tile").applyInArrow(confirm, "a bigint, b bigint")
     return scratch.keep("links", links)
