@@ -143,17 +143,17 @@ def test_a_late_flush_reads_no_more_stored_rows_than_an_early_one(spark, tmp_pat
     stream = stream_folder(spark, str(tmp_path / "input"), TRAFFIC_SCHEMAS["cdr_messages"])
     query = job(output).start(stream, Schedule(str(tmp_path / "state"), every_seconds=0))
     try:
-        for flush in range(1, 13):
+        for flush in range(1, 31):
             minutes = range(15 * flush + 5, 15 * flush + 20)
             calls = [message(minute, gc_id=minute, update_t=at(minute), i_iam_t=at(minute)) for minute in minutes]
             scans.clear()
             deliver(tmp_path / "input", "cdr_messages", calls)
             catch_up(query)
-            if flush in (4, 12):
+            if flush in (5, 30):
                 stored_rows[flush] = sum(scan.count() for scan in scans)
     finally:
         query.stop()
-    assert 0 < stored_rows[4] == stored_rows[12]
+    assert 0 < stored_rows[5] == stored_rows[30]
     with pytest.raises(StateMismatchError):
         job(output, period_minutes=60).start(stream, Schedule(str(tmp_path / "state")))
 
