@@ -28,6 +28,13 @@ def embed(writer, passage):
     return f"{' '.join(writer.words(writer.random.randrange(80)))} {passage} {writer.text(4)}"
 
 
+def test_the_idf_counts_every_row_once_for_each_of_its_words(spark):
+    idf = inverse_document_frequencies(documents(spark, ["a b", "a b", "a c " * 50, "", None]).select("text"))
+    terms = cut_passages(plain_words(pa.array(["a", "b", "c", "d"]))).terms()[:, 0]
+    assert idf[terms] == pytest.approx(np.log(7 / np.array([4, 3, 2, 1])) + 1)
+    assert idf[TERMS] == 0
+
+
 def test_the_randomised_svd_comes_close_to_the_exact_one(spark):
     topics = [Writer(language, seed) for language in ("north", "south", "east") for seed in range(2)]
     texts = [writer.text(5) for writer in topics for _ in range(25)]
@@ -44,6 +51,41 @@ def test_the_randomised_svd_comes_close_to_the_exact_one(spark):
     assert space.project(cut_passages(plain_words(pa.array(texts)))) == pytest.approx(matrix @ basis, abs=1e-4)
 
 
+def test_cosines_are_those_of_an_exact_svd_of_all_passages(spark, writer):
+    """With hardly more terms than dimensions, the randomised SVD is exact."""
+    words, rank = [f"word{number}" for number in range(12)], 4
+    item, choose = " ".join(words[:9]), writer.random.choices
+    texts = [item, *(f"{' '.join(choose(words, range(1, 13), k=3))} {number}" for number in range(25_000))]
+    texts.append(" ".join(word for first in (0, 3, 5) for word in choose([*words[first : first + 4], "x"], k=20_000)))
+    docs = documents(spark, texts)
+    idf = inverse_document_frequencies(docs.select("text"))
+    vocabulary = np.argsort(idf[:TERMS])[: len(words)]
+
+    def vectors(some):
+        terms = cut_passages(plain_words(pa.array(some))).terms()
+        lengths = np.sqrt(((terms[:, :, None] == terms[:, None]).sum(axis=2) * idf[terms] ** 2).sum(axis=1))
+        return (terms[:, :, None] == vocabulary).sum(axis=1) * idf[vocabulary] / lengths[:, None]
+
+    corpus, sought = vectors(texts), vectors([item])
+    basis = np.linalg.svd(np.vstack([corpus, sought * len(corpus) ** 0.5]), full_matrices=False).Vh[:rank].T
+    judged = find_leaks(docs, benchmark(spark, [item]), LeakSearch(rank=rank, common_terms=len(words)))
+    (leak,) = judged.where("doc_id = 0").first().leaks
+    assert leak.cosine == pytest.approx(np.linalg.norm(sought @ basis), abs=2e-6)
+
+
+def test_the_latent_space_does_not_depend_on_how_passages_are_dealt(spark, writer, session_settings, monkeypatch):
+    table = documents(spark, [writer.text(400), *(writer.text() for _ in range(40))]).select("text")
+    idf, passages = inverse_document_frequencies(table), passage_table(table).withColumn("weight", F.lit(1.0))
+    vocabulary = np.argsort(idf[:TERMS])[:300]
+    at_once = fit_latent_space(passages, idf, vocabulary, rank=8).vectors
+
+    session_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    monkeypatch.setattr("trunkline.llm.latent._PASSAGES_PER_TASK", 200)
+    monkeypatch.setattr("trunkline.llm.latent._LOAD_HALVES", 50)
+    in_pieces = fit_latent_space(passages.repartition(5), idf, vocabulary, rank=8).vectors
+    assert in_pieces @ in_pieces.T == pytest.approx(at_once @ at_once.T, abs=1e-5)
+
+
 def test_retrieval_finds_what_comparing_all_passages_finds(spark, writer):
     items = [" ".join(writer.words(15 + number % 45)) for number in range(300)]
     copies = [embed(writer, item) for item in items[:100]]

@@ -22,7 +22,6 @@ from trunkline.llm.frames import (
     Scratch,
     Shared,
     keep_where,
-    sample_share,
     spare_name,
     text_of,
     use_small_batches,
@@ -33,7 +32,9 @@ from trunkline.llm.latent import (
     TERMS,
     LatentSpace,
     Passages,
+    count_passages,
     cut_passages,
+    distinct_passages,
     fit_latent_space,
     inverse_document_frequencies,
     passage_table,
@@ -57,8 +58,8 @@ class LeakSearch:
     A candidate needs ``min_cosine`` times the cosine that a verbatim copy would have. The shortest quote has
     0.4 of it on average, and about half as much if its words are common ones. The latent space has
     ``rank`` dimensions over the benchmark's terms and the corpus's ``common_terms``. It is fitted on all
-    item passages and about ``sample_passages`` of the corpus, the two weighing the same; the idf and the
-    search cover every document. A benchmark beyond ``block_bytes`` is searched in several blocks.
+    passages of the items and all of the corpus, the two weighing the same and copies of a text counting once.
+    The idf and the search cover every document. A benchmark beyond ``block_bytes`` is searched in several blocks.
     """
 
     copy_share: float = 0.7
@@ -68,7 +69,6 @@ class LeakSearch:
     min_cosine: float = 0.22
     rank: int = 192
     common_terms: int = 4096
-    sample_passages: int = 20_000
     block_bytes: int = 2 << 20
 
 
@@ -91,7 +91,7 @@ def find_leaks(
     text_col: str = "text",
     answer_col: str | None = None,
 ) -> DataFrame:
-    """Add ``leaks``, the items of ``benchmark`` (item_id, text) that each whole text holds. No text is shuffled.
+    """Add ``leaks``, the items of ``benchmark`` (item_id, text) that each whole text holds.
 
     A leak has the ``item_id``, and of its best passage the place in the document (``near_word``), the
     ``cosine`` and the ``lcs_share``, and ``answer_found``. An item without an answer in ``answer_col`` is
@@ -100,7 +100,7 @@ def find_leaks(
     A null or empty text has no leaks, and a null or empty item is never found. An item id may be null;
     repeated items count once. Of equally good passages the first is reported. Repeated documents get equal
     results. Other columns pass through, nulls included, unless ``leaks`` replaces them. Either table may be
-    empty.
+    empty. No text is shuffled; the hashed words of all texts are, once.
     """
     answer = text_of(answer_col) if answer_col else F.lit("")
     items = benchmark.select("item_id", text_of("text").alias("text"), answer.alias("answer"))
@@ -116,12 +116,11 @@ def find_leaks(
     use_small_batches(docs.sparkSession)
     scratch = Scratch(docs.sparkSession, "decontamination")
     texts = docs.select(text_of(text_col).alias("text"))
-    idf = inverse_document_frequencies(texts)
-    sampled = texts.where(sample_share("text", search.sample_passages / max(texts.count(), 1)))
-    background = scratch.keep("sample", passage_table(sampled, one_per_text=True).distinct())
+    background = scratch.keep("passages", distinct_passages(texts))
+    idf = inverse_document_frequencies(texts, background)
     for number in range(n_blocks):
         block = scratch.keep("items", items.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == number).distinct())
-        if index := _build_index(block, background, idf, search):
+        if index := _build_index(block, background.drop("copies"), idf, search):
             # Each block is searched in a stage of its own, so that a task never holds two indexes.
             judged = _with_more_leaks(materialize(judged) if number else judged, index, search, text_col, leaks_type)
     return judged
@@ -145,7 +144,7 @@ def _build_index(block: DataFrame, background: DataFrame, idf: np.ndarray, searc
     passages = cut_passages(items)
     if not len(passages.firsts):
         return None
-    weight = math.sqrt(max(background.count() / len(passages.firsts), 1))
+    weight = math.sqrt(max(count_passages(background) / len(passages.firsts), 1))
     matrix = passage_table(block).withColumn("weight", F.lit(weight)).union(background.withColumn("weight", F.lit(1.0)))
     common = np.argsort(idf[:TERMS], kind="stable")[: search.common_terms]
     space = fit_latent_space(matrix, idf, np.union1d(passages.halves[passages.halves < TERMS], common), search.rank)

@@ -5,12 +5,14 @@ the passages stay in Spark, and only matrices of terms by dimensions come and go
 """
 
 from collections.abc import Iterator
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trunkline.llm.words import Words, bounds_of, distinct, places, plain_words, portions
 
@@ -19,10 +21,16 @@ TERMS = 1 << 18
 PASSAGE_WORDS = 32
 
 _HALF = PASSAGE_WORDS // 2
+_LOWER_BITS = (1 << 32) - 1
 _OVERSAMPLING = 8
 _PASSES = 2
-_PASSAGES_PER_TASK = 8192
-_STRIPE_TERMS = 256
+_PASSAGES_PER_TASK = 1 << 19
+_STRIPE_TERMS = 32
+# A task works through its passages in steps of these sizes, which bounds its memory.
+_LOAD_HALVES = 3 << 18
+_TERM_GROUPS = 4
+_GRAM_ROWS = 256
+_TILE = 1024
 
 
 class Passages(NamedTuple):
@@ -80,75 +88,90 @@ def cut_passages(words: Words) -> Passages:
     return Passages(halves, first_halves[owners] + numbers, owners, starts, lengths)
 
 
-def inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
-    """Each term's idf over all rows of a ``text`` table; always positive, but 0 for the padding term."""
+def inverse_document_frequencies(texts: DataFrame, passages: DataFrame | None = None) -> np.ndarray:
+    """Each term's idf over all rows of a ``text`` table; always positive, but 0 for the padding term.
+
+    Giving the stored ``distinct_passages`` of the texts saves cutting them again.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The padding term counts the documents.
         holders = np.zeros(TERMS + 1, np.int64)
         for batch in batches:
-            holders[TERMS] += len(batch)
-            for portion in portions(batch["text"]):
-                words = plain_words(batch["text"][portion])
-                holders += np.bincount(distinct(words.owners() * TERMS + _terms_of(words)) % TERMS, minlength=TERMS + 1)
-        yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
-
-    counted = texts.mapInArrow(count, "term bigint, holders bigint").groupBy("term").sum("holders").toArrow()
-    holders = np.zeros(TERMS + 1)
+            for portion in portions(batch["halves"]):
+                halves, counts = _unpacked(batch[portion])
+                held = distinct((np.repeat(np.arange(len(counts)) << 32, counts)[:, None] | halves).ravel())
+                np.add.at(holders, held & _LOWER_BITS, batch["copies"][portion].to_numpy().take(held >> 32))
+        terms = np.flatnonzero(holders[:TERMS])
+        yield pa.record_batch({"term": terms, "holders": holders[terms]})
+
+    passages = _in_few_tasks(distinct_passages(texts) if passages is None else passages)
+    counted = passages.mapInArrow(count, "term bigint, holders bigint").groupBy("term").sum("holders").toArrow()
+    holders = np.zeros(TERMS)
     holders[counted[0].to_numpy()] = counted[1].to_numpy()
-    return np.append(np.log((holders[TERMS] + 2) / (holders[:TERMS] + 1)) + 1, 0).astype(np.float32)
+    return np.append(np.log((texts.count() + 2) / (holders + 1)) + 1, 0).astype(np.float32)
 
 
-def passage_table(texts: DataFrame, one_per_text: bool = False) -> DataFrame:
-    """The ``terms`` of all passages of a ``text`` table, or of one from a pseudo-random place in each text."""
+def passage_table(texts: DataFrame) -> DataFrame:
+    """All passages of a ``text`` table: for each text with a word, its packed ``halves`` and ``n_passages``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in portions(batch["text"]):
-                words = plain_words(batch["text"][portion])
-                passages = cut_passages(words)
-                terms = passages.terms()
-                if one_per_text:
-                    owners, firsts, choices = np.unique(passages.owners, return_index=True, return_counts=True)
-                    terms = terms[firsts + words.hashes[words.bounds[owners + 1] - 1].view(np.int64) % choices]
-                yield pa.record_batch({"terms": _as_lists(terms)})
+                passages = cut_passages(plain_words(batch["text"][portion]))
+                counts = np.unique_counts(passages.owners).counts
+                yield pa.record_batch({"halves": _packed(passages.halves, counts + 1), "n_passages": counts})
+
+    return texts.mapInArrow(cut, "halves binary, n_passages bigint")
 
-    return texts.mapInArrow(cut, "terms array<int>")
+
+def distinct_passages(texts: DataFrame) -> DataFrame:
+    """The ``passage_table`` with one row for all ``copies`` of a text."""
+    return passage_table(texts).groupBy("halves", "n_passages").agg(F.count("*").alias("copies"))
+
+
+def count_passages(passages: DataFrame) -> int:
+    """The number of passages in a ``passage_table``."""
+    return passages.agg(F.sum("n_passages")).first()[0] or 0
 
 
 def fit_latent_space(passages: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, rank: int) -> LatentSpace:
-    """The leading ``rank`` right singular vectors of the TF-IDF matrix of ``passages`` (terms, weight).
+    """The leading ``rank`` right singular vectors of the TF-IDF matrix of a whole ``passage_table``.
 
-    Each row is scaled to the length ``weight``. The columns are the terms in ``vocabulary``; other terms
-    only add to a passage's length.
+    Each passage is scaled to the length in the added column ``weight``. The matrix's columns are the terms in
+    ``vocabulary``; other terms only add to a passage's length.
     """
-    # Every task sends back a whole matrix, so there are no more tasks than the passages call for.
-    passages = passages.repartition(passages.count() // _PASSAGES_PER_TASK + 1)
+    passages = _in_few_tasks(passages)
     rows = np.full(TERMS + 1, len(vocabulary), np.int32)
     rows[vocabulary] = np.arange(len(vocabulary))
     width = min(rank + _OVERSAMPLING, len(vocabulary))
     basis = np.random.default_rng(0).standard_normal((len(vocabulary), width), np.float32)
+    term_idf = idf[vocabulary, None]
     for _ in range(_PASSES):
-        basis = _left_singular_vectors(_times_gram_matrix(passages, idf, rows, basis))
-    vectors = basis[:, :rank] * idf[vocabulary, None]
+        basis = _left_singular_vectors(term_idf * _times_gram_matrix(passages, idf, rows, term_idf * basis))
+    vectors = basis[:, :rank] * term_idf
     return LatentSpace(idf, rows, np.pad(vectors, ((0, 1), (0, 0))))
 
 
+def _in_few_tasks(passages: DataFrame) -> DataFrame:
+    """Every task sends back sums for all terms, so there are no more tasks than the passages call for."""
+    return passages.coalesce(count_passages(passages) // _PASSAGES_PER_TASK + 1)
+
+
 def _times_gram_matrix(passages: DataFrame, idf: np.ndarray, rows: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """``Aᵀ A basis`` for the passage matrix ``A``. Tasks' shares are summed in Spark, by stripes of terms."""
+    """``Aᵀ A basis``, where a row of ``A`` is a passage's term counts times its weight over its TF-IDF length.
+
+    Tasks' shares are summed in Spark, by stripes of terms.
+    """
     shared = passages.sparkSession.sparkContext.broadcast((idf, rows, np.pad(basis, ((0, 1), (0, 0)))))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         idf, rows, basis = shared.value
-        product = np.zeros(basis.shape[::-1])
-        for batch in batches:
-            terms = batch["terms"].flatten().to_numpy().reshape(-1, PASSAGE_WORDS)
-            columns, entries = rows[terms], idf[terms] * (batch["weight"].to_numpy() / _norms(terms, idf))[:, None]
-            images = sum(entries[:, [place]] * basis[columns[:, place]] for place in range(PASSAGE_WORDS))
-            for dimension, image in enumerate(images.T):
-                product[dimension] += np.bincount(columns.ravel(), (entries * image[:, None]).ravel(), len(basis))
+        basis = basis.astype(np.float64)
+        product = np.zeros(basis.shape)
+        for columns, scales in _loads(batches, idf, rows.astype(np.min_scalar_type(len(basis)))):
+            _add_gram_product(product, columns, scales, basis)
         for first in range(0, len(basis), _STRIPE_TERMS):
-            yield pa.record_batch({"first": [first], "values": [product.T[first : first + _STRIPE_TERMS].ravel()]})
+            yield pa.record_batch({"first": [first], "values": [product[first : first + _STRIPE_TERMS].ravel()]})
 
     def add_up(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
@@ -162,6 +185,69 @@ def _times_gram_matrix(passages: DataFrame, idf: np.ndarray, rows: np.ndarray, b
     return pc.list_flatten(stripes.sort_by("first")["values"]).to_numpy().reshape(-1, basis.shape[1])[:-1]
 
 
+def _loads(
+    batches: Iterator[pa.RecordBatch], idf: np.ndarray, rows: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Many halves at a time: their columns of ``A``, and the squared scale of the passage that each begins, or 0."""
+    waiting = []
+
+    def unload() -> tuple[np.ndarray, np.ndarray]:
+        # An empty half at either end gives every real one two neighbours.
+        edge = rows[np.full((1, _HALF), TERMS)], np.zeros(1)
+        columns, scales = map(np.concatenate, zip(edge, *waiting, edge, strict=True))
+        waiting.clear()
+        return columns, scales
+
+    for batch in batches:
+        halves, counts = _unpacked(batch)
+        firsts = np.repeat(bounds_of(counts)[:-1], counts - 1) + places(counts - 1)
+        weights, scales = np.repeat(batch["weight"].to_numpy(), counts), np.zeros(len(halves))
+        for tile in _tiles(firsts):
+            terms = halves.take(np.column_stack([tile, tile + 1]), axis=0).reshape(-1, PASSAGE_WORDS)
+            scales[tile] = np.square(weights[tile] / _norms(terms, idf))
+        waiting.append((rows.take(halves), scales))
+        if sum(len(scales) for _, scales in waiting) >= _LOAD_HALVES:
+            yield unload()
+    if waiting:
+        yield unload()
+
+
+def _add_gram_product(product: np.ndarray, columns: np.ndarray, scales: np.ndarray, basis: np.ndarray) -> None:
+    """Add a load's ``Aᵀ A basis`` to ``product``, forming ``Aᵀ A`` some rows at a time.
+
+    A word meets only those of its own half and of the two beside it. Adding up these 48 numbers costs less
+    than fetching and adding latent vectors for every word.
+    """
+    neighbours, gram_rows = np.arange(3)[:, None], np.empty((_GRAM_ROWS, len(basis)))
+    strengths = np.column_stack([scales[:-2], scales[:-2] + scales[1:-1], scales[1:-1]])
+    for some in batched(_holders(columns[1:-1], len(basis) - 1), _GRAM_ROWS):
+        gram_rows.fill(0)
+        for row, (_, holders) in enumerate(some):
+            for tile in _tiles(holders):
+                met = columns.take((tile + neighbours).T, axis=0)
+                np.add.at(gram_rows[row], met.ravel(), strengths.take(tile, axis=0).repeat(_HALF))
+        product[[term for term, _ in some]] += gram_rows[: len(some)] @ basis
+
+
+def _holders(columns: np.ndarray, padding: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each column below ``padding`` that occurs, and the numbers of the halves that hold it."""
+    flat = columns.ravel()
+    for group in range(_TERM_GROUPS):
+        terms = np.arange(group, padding, _TERM_GROUPS)
+        found = np.flatnonzero(np.isin(np.arange(padding + 1), terms)[flat])
+        # Sorting in place, with the term in the upper bits, needs no second array of this size.
+        for tile in _tiles(found, _HALF * _TILE):
+            tile[:] = (flat[tile].astype(np.int64) << 32) | (tile // _HALF)
+        found.sort()
+        runs = np.split(found, np.searchsorted(found, terms << 32))[1:]
+        found &= _LOWER_BITS
+        yield from ((term, run) for term, run in zip(terms, runs, strict=True) if len(run))
+
+
+def _tiles(values: np.ndarray, size: int = _TILE) -> Iterator[np.ndarray]:
+    return (values[start : start + size] for start in range(0, len(values), size))
+
+
 def _left_singular_vectors(tall: np.ndarray) -> np.ndarray:
     """An orthonormal basis of the columns, strongest direction first, without those lost in rounding."""
     tall = tall.astype(np.float64)
@@ -175,11 +261,20 @@ def _terms_of(words: Words) -> np.ndarray:
 
 
 def _norms(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """The length of each row's TF-IDF vector. A term's k-th occurrence adds 2k - 1 times its idf squared."""
-    ordered, place = np.sort(terms, axis=1), np.arange(terms.shape[1], dtype=np.int8)
-    earlier = place - np.maximum.accumulate((np.diff(ordered, axis=1, prepend=-1) != 0) * place, axis=1)
-    return np.sqrt((np.square(idf[ordered]) * (2 * earlier + 1)).sum(axis=1))
+    """The length of each passage's TF-IDF vector. A term in both halves adds four times its idf squared."""
+    ordered = np.sort(terms, axis=1)
+    entries = idf.take(ordered)
+    repeats = entries[:, 1:] * (ordered[:, 1:] == ordered[:, :-1])
+    return np.sqrt(np.einsum("ij,ij->i", entries, entries) + 2 * np.einsum("ij,ij->i", repeats, repeats))
+
+
+def _packed(halves: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Consecutive runs of so many halves, each as one binary value."""
+    halves, bounds = halves.astype("<i4", copy=False), bounds_of(counts)
+    return pa.array([halves[start:stop].tobytes() for start, stop in pairwise(bounds)], pa.binary())
 
 
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The halves in some rows of a ``passage_table``, and how many each row has."""
+    halves = np.frombuffer(b"".join(batch["halves"].to_pylist()), "<i4").reshape(-1, _HALF)
+    return halves, batch["n_passages"].to_numpy() + 1
