@@ -1,10 +1,14 @@
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from tests.builders import frame, tuples
-from tests.llm.corpora import SCHEMAS, Writer, odd_tables, words_of, write_corpus
+from tests.llm.corpora import SCHEMAS, Writer, documents, odd_tables, words_of, write_corpus
+from trunkline.llm.latent import cut_passages, fit_latent_space
+from trunkline.llm.words import plain_words
 from trunkline.workspace import store
 
 CLASHING = "score string, rejected int, predicted int, lang_pred int, leaks int, row int, size int, kept int"
@@ -42,6 +46,22 @@ def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, tmp_p
     assert taken == pytest.approx([sixth, 2 * sixth, 3 * sixth], abs=0.5)
 
 
+def test_decontamination_learns_from_every_passage_of_every_document(spark, writer, tmp_path, monkeypatch):
+    """With fewer passages than dimensions, each that was learned from lies wholly in the latent space."""
+    spaces, item, clean = [], " ".join(writer.words(30)), [writer.text(30) for _ in range(4)]
+
+    def fit(*arguments):
+        spaces.append(fit_latent_space(*arguments))
+        return spaces[-1]
+
+    monkeypatch.setattr("trunkline.llm.decontamination.fit_latent_space", fit)
+    data_dir, texts = write_corpus(tmp_path, {"benchmark": [(0, item)]}), [*clean, f"{writer.text()} {item}"]
+    kept = corpus_pipeline.keep_uncontaminated(spark, documents(spark, texts), data_dir)
+    assert tuples(kept) == list(enumerate(clean))
+    images = spaces[0].project(cut_passages(plain_words(pa.array(texts))))
+    assert np.linalg.norm(images, axis=1) == pytest.approx(1, abs=1e-3)
+
+
 def test_stages_take_odd_rows_and_filters_leave_columns_alone(spark, odd_corpus):
     rows = [(*row, "own", *range(7)) for row in [*odd_tables()["documents"] * 2, (None,) * 5]]
     docs = frame(spark, f"{SCHEMAS['documents']}, {CLASHING}", rows)
