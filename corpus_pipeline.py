@@ -2,7 +2,8 @@
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all rows of
 ``docs``. The four filters return the rows that they keep with the columns that they were given, nulls and
-extra columns of any name included. Every stage accepts an empty table and texts of any length.
+extra columns of any name included. Every stage accepts an empty table and texts of any length. No stage
+learns from a sample.
 """
 
 import argparse
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trunkline.llm.decontamination import drop_contaminated
 from trunkline.llm.frames import keep_where
-from trunkline.llm.language import identify_language, learn_dictionaries
+from trunkline.llm.language import identify_language, learn_word_dictionaries
 from trunkline.llm.mixing import cycling_weights, plan_mix, with_piece_texts
 from trunkline.llm.near_duplicates import drop_near_duplicates
 from trunkline.llm.quality_model import fit_quality_model, score_quality, trusted_texts
@@ -26,13 +27,14 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are nearly tied between two of the labelled languages."""
-    dictionaries = learn_dictionaries(docs)
+    dictionaries = learn_word_dictionaries(docs)
     return keep_where(docs, lambda texts: identify_language(texts, dictionaries), ~F.col("rejected"))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a word and those unlike the documents labelled good; with too few labels, only the former."""
-    model = fit_quality_model(trusted_texts(docs, trusted_ids(spark, sf_dir)), docs)
+    trusted = trusted_texts(docs, trusted_ids(spark, sf_dir), max_examples=None)
+    model = fit_quality_model(trusted, docs, max_examples=None)
     return keep_where(docs, lambda texts: score_quality(texts, model), F.col("predicted") == 1)
 
 

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, tuples
 from tests.llm.corpora import SYLLABLES, Writer, by_id, documents
-from trunkline.llm.language import MAX_LANGUAGES, identify_language, learn_dictionaries
+from trunkline.llm.language import MAX_LANGUAGES, identify_language, learn_dictionaries, learn_word_dictionaries
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +47,17 @@ def test_dictionaries_are_bounded_and_independent_of_partitioning(labelled, dict
     assert all(len(content.decode()) <= 3 * 21 for content in learn_dictionaries(labelled, 3, 20).values())
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_word_dictionaries_end_with_the_commonest_words_and_leave_out_foreign_ones(spark, partitions):
+    rows = [("Aa, bb", "north")] * 60 + [("aa", "north"), *[("cc", "north")] * 2, ("dd dd dd", "north")]
+    rows += [("xx", "south")] * 70 + [("aa", "south"), ("語" * 130, "east")]
+    rows += [(None, "west"), ("123", "west"), ("unlabelled", None), ("unknown", "und")]
+    docs = frame(spark, "text string, lang string", rows).repartition(partitions)
+    learned = [(language, content.decode()) for language, content in learn_word_dictionaries(docs).items()]
+    assert learned == [("south", " xx"), ("north", " dd cc bb aa"), ("east", f" 語語 {'語' * 64}")]
+    assert learn_word_dictionaries(docs, dictionary_bytes=7)["north"] == b" bb aa"
+
+
 def test_a_column_that_cannot_be_the_language_is_refused(spark):
     with pytest.raises(ValueError, match="language column"):
         learn_dictionaries(spark.range(MAX_LANGUAGES + 1).withColumn("text", F.lit("word")), lang_col="id")

@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from tests.builders import frame, tuples
 from tests.llm.corpora import SCHEMAS, Writer, documents, odd_tables, words_of, write_corpus
+from trunkline.llm import quality_model
 from trunkline.llm.latent import cut_passages, fit_latent_space
 from trunkline.llm.words import plain_words
 from trunkline.workspace import store
@@ -46,6 +47,39 @@ def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, tmp_p
     assert taken == pytest.approx([sixth, 2 * sixth, 3 * sixth], abs=0.5)
 
 
+def test_languages_are_learned_from_the_whole_of_every_labelled_text(spark, tmp_path):
+    """Each unlabelled text is known only from the last words of a single labelled one."""
+    writers, east = {language: Writer(language) for language in ("north", "south")}, Writer("east")
+    rare = [" ".join(east.vocabulary[first : first + 8]) for first in range(1000, 1160, 8)]
+    rows = [(writer.text(1), language) for language, writer in writers.items() for _ in range(1500)]
+    rows += [(f"{writers['north'].text(100)} {words}", "north") for words in rare] + [(words, None) for words in rare]
+    kept = corpus_pipeline.keep_clear_languages(spark, frame(spark, "text string, lang string", rows), str(tmp_path))
+    assert {row.text for row in kept.where("lang IS NULL").collect()} == set(rare)
+
+
+def test_quality_is_learned_from_every_trusted_id(spark, writer, tmp_path):
+    """Nearly all labels are of documents that are not at hand."""
+    clean, junk = [writer.text() for _ in range(100)], [writer.junk() for _ in range(40)]
+    data_dir = str(tmp_path)
+    spark.range(-500_000, 60).selectExpr("id AS doc_id", "1 AS quality").write.parquet(f"{data_dir}/labels.parquet")
+    kept = corpus_pipeline.keep_good_quality(spark, documents(spark, clean + junk), data_dir)
+    assert tuples(kept) == list(enumerate(clean))
+
+
+def test_quality_is_learned_from_every_text(spark, tmp_path, monkeypatch):
+    sizes, fit_stored = [], quality_model._fit_stored
+
+    def fit(examples):
+        sizes.extend(examples.sizes)
+        return fit_stored(examples)
+
+    monkeypatch.setattr(quality_model, "_fit_stored", fit)
+    data_dir = write_corpus(tmp_path, {"labels": [(number, 1) for number in range(21_000)]})
+    docs = documents(spark, (f"Text {number:05}." for number in range(25_000)))
+    assert corpus_pipeline.keep_good_quality(spark, docs, data_dir).count() == 25_000
+    assert sizes == [21_000, 25_000]
+
+
 def test_decontamination_learns_from_every_passage_of_every_document(spark, writer, tmp_path, monkeypatch):
     """With fewer passages than dimensions, each that was learned from lies wholly in the latent space."""
     spaces, item, clean = [], " ".join(writer.words(30)), [writer.text(30) for _ in range(4)]

@@ -58,6 +58,15 @@ def test_samples_are_bounded_and_independent_of_partitioning(spark, samples):
     assert first.weights.tolist() == second.weights.tolist()
 
 
+def test_the_fit_in_spark_agrees_with_that_in_memory_whatever_the_partitioning(samples, model):
+    trusted, web = samples
+    first, second = (fit_quality_model(trusted, docs, None) for docs in (web, web.union(web).repartition(5)))
+    assert (first.weights.tolist(), first.bias) == (second.weights.tolist(), second.bias)
+    assert first.prior == pytest.approx(model.prior, abs=0.005)
+    scores, expected = (by_id(score_quality(web, fitted), "score") for fitted in (first, model))
+    assert scores == pytest.approx(expected, abs=0.01)
+
+
 def test_without_enough_examples_no_text_with_a_word_is_rejected(spark, samples, caplog):
     neutral = fit_quality_model(documents(spark, ["Only one.", None, ""]), samples[1])
     scored = score_quality(documents(spark, ["###", ""]), neutral)

@@ -1,20 +1,21 @@
 """Language identification by compression.
 
-Each language has a Zstandard raw-content dictionary, which is simply a sample of its text. A text
-belongs to the language whose dictionary encodes it in the fewest bytes (Benedetto, Caglioti and
-Loreto, "Language trees and zipping", 2002).
+Each language has a Zstandard raw-content dictionary, which is simply some of its text: excerpts, or its
+commonest words. A text belongs to the language whose dictionary encodes it in the fewest bytes
+(Benedetto, Caglioti and Loreto, "Language trees and zipping", 2002).
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trunkline.llm.frames import nested_literal, sample_share, text_of, with_text_measures
+from trunkline.llm.frames import nested_literal, sample_share, text_of, use_small_batches, with_text_measures
+from trunkline.llm.words import portions
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -27,6 +28,14 @@ _PADDING = b" " * 48
 _LEVEL = 6
 # More texts are drawn than needed, since some are copies or have no letter.
 _OVERSAMPLING = 4
+# Longer runs of letters, as in scripts without blanks, are counted in parts of this length.
+_WORD_CHARS = 64
+# A word that is this many times as common in another language comes from quotes or mislabelled texts.
+_FOREIGN_RATIO = 10
+# That language is taken to have so many more texts, so that a handful of stray ones claims few words.
+_DOUBT_TEXTS = 100
+# A language's words are first ranked in this many parts, so that no task sorts a whole vocabulary.
+_VOCABULARY_PARTS = 128
 _COLUMNS = {"lang_pred": "string", "score": "double", "rejected": "boolean"}
 
 
@@ -40,12 +49,7 @@ def learn_dictionaries(
     more than another. Rows without a language or a letter teach nothing, and repeats count once. More
     than ``MAX_LANGUAGES`` labels are refused.
     """
-    labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text"))
-    labelled = labelled.where(F.col("lang") != UNDETERMINED)
-    counts = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} values; is it the language column?")
-    n_texts = nested_literal(counts, "map<string, bigint>")[F.col("lang")]
+    labelled, n_texts = _labelled_texts(docs, text_col, lang_col)
     start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)))
     by_lot = Window.partitionBy("lang").orderBy(F.xxhash64("excerpt"), "excerpt")
     samples = (
@@ -65,6 +69,40 @@ def learn_dictionaries(
     return dict(zip(samples["lang"].to_pylist(), contents, strict=True))
 
 
+def learn_word_dictionaries(
+    docs: DataFrame, dictionary_bytes: int = 128 << 10, text_col: str = "text", lang_col: str = "lang"
+) -> dict[str, bytes]:
+    """One dictionary per language, the most common first, from the word counts of all labelled texts.
+
+    A dictionary is filled, up to ``dictionary_bytes``, with the words that most texts of its language hold,
+    except those that are far more common in another. Every text counts whole, and a repeated one each time.
+    Only words and counts are shuffled. Rows without a language or a letter teach nothing. More than
+    ``MAX_LANGUAGES`` labels are refused.
+    """
+    labelled, n_texts = _labelled_texts(docs, text_col, lang_col)
+    use_small_batches(docs.sparkSession)
+    parts = F.regexp_extract_all("word", F.lit(f".{{1,{_WORD_CHARS}}}"), 0)
+    best_share = F.max(F.col("holders") / (n_texts + _DOUBT_TEXTS)).over(Window.partitionBy("word"))
+    words = (
+        labelled.where(F.col("text").rlike(r"\p{L}"))
+        .mapInArrow(_count_words, "lang string, word string, holders bigint")
+        .withColumn("word", F.explode(F.when(F.length("word") > _WORD_CHARS, parts).otherwise(F.array("word"))))
+        .groupBy("lang", "word")
+        .agg(F.sum("holders").alias("holders"))
+        .withColumn("native", _FOREIGN_RATIO * F.col("holders") / n_texts > best_share)
+        .where("native")
+    )
+    for keys in (["lang", F.pmod(F.xxhash64("word"), F.lit(_VOCABULARY_PARTS))], ["lang"]):
+        commonest = Window.partitionBy(*keys).orderBy(F.desc("holders"), F.xxhash64("word"), "word")
+        words = words.withColumn("filled", F.sum(F.octet_length("word") + 1).over(commonest))
+        words = words.where(F.col("filled") <= dictionary_bytes)
+    # The commonest words go last, where a reference to them is shortest.
+    ordered = F.sort_array(F.collect_list(F.struct("filled", "word")), asc=False)["word"]
+    contents = words.groupBy("lang").agg(F.array_join(ordered, " ").alias("content")).withColumn("n_texts", n_texts)
+    rows = sorted(contents.collect(), key=lambda row: (-row.n_texts, row.lang))
+    return {row.lang: f" {row.content}".encode() for row in rows}
+
+
 def identify_language(
     docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01, text_col: str = "text"
 ) -> DataFrame:
@@ -84,6 +122,28 @@ def identify_language(
     return with_text_measures(docs, text_col, _COLUMNS, lambda texts: _classify(shared.value, min_margin, texts))
 
 
+def _labelled_texts(docs: DataFrame, text_col: str, lang_col: str) -> tuple[DataFrame, Column]:
+    """The ``lang`` and ``text`` of the rows with a language, and for each of them the size of its language in rows."""
+    labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text"))
+    labelled = labelled.where(F.col("lang") != UNDETERMINED)
+    counts = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} values; is it the language column?")
+    return labelled, nested_literal(counts, "map<string, bigint>")[F.col("lang")]
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each portion of labelled texts, how many of each language hold each word."""
+    for batch in batches:
+        for portion in portions(batch["text"]):
+            lists = pc.split_pattern(pa.array(_word_lists(batch["text"][portion]), pa.string()), " ")
+            langs = batch["lang"][portion].take(lists.value_parent_indices())
+            held = pa.table({"lang": langs, "word": lists.flatten()})
+            counts = held.group_by(["lang", "word"], use_threads=False).aggregate([([], "count_all")])
+            counts = counts.filter(pc.not_equal(counts["word"], ""))
+            yield from counts.rename_columns({"count_all": "holders"}).to_batches()
+
+
 def _classify(dictionaries: dict[str, bytes], min_margin: float, texts: pa.Array) -> dict:
     has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
     if not dictionaries:

@@ -7,7 +7,7 @@ non-negative risk estimator", 2017).
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trunkline.llm.examples import StoredExamples, example_blocks
 from trunkline.llm.frames import bounded_sample, with_text_measures
 from trunkline.llm.words import Words, byte_class, count_bytes, distinct, split_words, sums
+from trunkline.operators.joins import broadcast_if_small
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +33,12 @@ _FEATURES = len(_CLASSES) + 7
 _STEPS = 400
 _STEP_SIZE = 0.05
 _WEIGHT_DECAY = 1e-4
+# Stored examples are read again whenever the weights have moved this far.
+_REACH = 0.25
+# Their scores are counted in bins of this width, whose edges are the cuts that the prior is chosen from.
+_BIN_WIDTH = 1 / 1024
+# A risk this little below zero comes from rounding their sums, not from overfitting.
+_ROUNDING = 1e-9
 
 
 class QualityModel(NamedTuple):
@@ -41,24 +49,34 @@ class QualityModel(NamedTuple):
     prior: float
 
 
-def trusted_texts(docs: DataFrame, ids: DataFrame, max_examples: int = 20_000, id_col: str = "doc_id") -> DataFrame:
-    """The documents of at most ``max_examples`` of the trusted ids. The bound lets the ids be broadcast."""
+def trusted_texts(
+    docs: DataFrame, ids: DataFrame, max_examples: int | None = 20_000, id_col: str = "doc_id"
+) -> DataFrame:
+    """The documents of at most ``max_examples`` of the trusted ids, or of all if that is None.
+
+    A bound lets the ids be broadcast. Without one, a long list of ids has the documents shuffled.
+    """
+    if max_examples is None:
+        return docs.join(broadcast_if_small(ids.select(id_col)), id_col, "left_semi")
     chosen = bounded_sample(ids.select(id_col), max_examples, id_col)
     return docs.join(F.broadcast(chosen), id_col, "left_semi")
 
 
 def fit_quality_model(
-    trusted: DataFrame, unlabelled: DataFrame, max_examples: int = 20_000, text_col: str = "text"
+    trusted: DataFrame, unlabelled: DataFrame, max_examples: int | None = 20_000, text_col: str = "text"
 ) -> QualityModel:
     """Learn from at most ``max_examples`` texts of each kind, chosen by hash. Only their features are collected.
 
+    If ``max_examples`` is None, every text is learned from, copies counting once, and the features stay in Spark.
+
     Texts without a word teach nothing. With fewer than ``MIN_EXAMPLES`` of either kind the model is
     neutral: it scores 0.5, and so rejects no text with a word. A warning is logged then.
     """
+    if max_examples is None:
+        return _fit_stored(StoredExamples([_feature_blocks(docs, text_col) for docs in (trusted, unlabelled)]))
     positive, mixed = (_sampled_features(docs, max_examples, text_col) for docs in (trusted, unlabelled))
     if min(len(positive), len(mixed)) < MIN_EXAMPLES:
-        log.warning("only %d trusted and %d unlabelled texts: no junk will be rejected", len(positive), len(mixed))
-        return QualityModel(np.zeros(_FEATURES), 0.0, 1.0)
+        return _neutral_model(len(positive), len(mixed))
     centre, spread = mixed.mean(axis=0), np.maximum(mixed.std(axis=0), 0.1)
     positive, mixed = (np.c_[(sample - centre) / spread, np.ones(len(sample))] for sample in (positive, mixed))
     prior = estimate_prior(positive, mixed)
@@ -96,10 +114,7 @@ def estimate_prior(positive: np.ndarray, mixed: np.ndarray) -> float:
     )
     positive_above = 1 - np.searchsorted(positive_scores, positive_scores) / len(positive)
     mixed_above = 1 - np.searchsorted(mixed_scores, positive_scores) / len(mixed)
-    chance_of_error = 0.1
-    slack = sum(np.sqrt(np.log(4 / chance_of_error) / (2 * len(sample))) for sample in (positive, mixed))
-    best = np.argmin((mixed_above + slack) / positive_above)
-    return float(min(mixed_above[best] / positive_above[best], 1.0))
+    return _best_bin_ratio(positive_above, mixed_above, (len(positive), len(mixed)))
 
 
 def minimise_non_negative_risk(positive: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:
@@ -114,13 +129,100 @@ def minimise_non_negative_risk(positive: np.ndarray, mixed: np.ndarray, prior: f
         return chance.mean(), (chance * (1 - chance)) @ sample / len(sample)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        (positive_share, positive_slope), (mixed_share, mixed_slope) = (accepted(s, weights) for s in (positive, mixed))
-        negative_slope = mixed_slope - prior * positive_slope
-        return negative_slope - prior * positive_slope if mixed_share >= prior * positive_share else -negative_slope
+        return _risk_gradient(*zip(accepted(positive, weights), accepted(mixed, weights), strict=True), prior)
 
     return _descend(gradient, _tell_apart(positive, mixed))
 
 
+def _neutral_model(n_trusted: int, n_unlabelled: int) -> QualityModel:
+    log.warning("only %d trusted and %d unlabelled texts: no junk will be rejected", n_trusted, n_unlabelled)
+    return QualityModel(np.zeros(_FEATURES), 0.0, 1.0)
+
+
+def _best_bin_ratio(positive_above: np.ndarray, mixed_above: np.ndarray, sizes: Sequence[int]) -> float:
+    chance_of_error = 0.1
+    slack = sum(np.sqrt(np.log(4 / chance_of_error) / (2 * size)) for size in sizes)
+    best = np.argmin((mixed_above + slack) / positive_above)
+    return float(min(mixed_above[best] / positive_above[best], 1.0))
+
+
+def _risk_gradient(shares: Sequence[float], slopes: Sequence[np.ndarray], prior: float, slack: float = 0) -> np.ndarray:
+    """From the accepted shares of the positive and the mixed examples, and the gradients of these."""
+    (positive_share, mixed_share), (positive_slope, mixed_slope) = shares, slopes
+    negative_slope = mixed_slope - prior * positive_slope
+    return negative_slope - prior * positive_slope if mixed_share + slack >= prior * positive_share else -negative_slope
+
+
+def _fit_stored(examples: StoredExamples) -> QualityModel:
+    """The steps of ``estimate_prior`` and ``minimise_non_negative_risk``, with every sum taken in Spark."""
+    if min(examples.sizes) < MIN_EXAMPLES:
+        return _neutral_model(*examples.sizes)
+    centre, squares = np.split(examples.means(lambda block: np.c_[block, block**2].sum(axis=0))[1], 2)
+    spread = np.sqrt(np.maximum(squares - centre**2, 0.1**2))
+
+    def part(rows: slice) -> Callable[[np.ndarray], np.ndarray]:
+        return lambda block: np.c_[(block[rows] - centre) / spread, np.ones(len(block[rows]))]
+
+    whole, even, odd = part(slice(None)), part(slice(0, None, 2)), part(slice(1, None, 2))
+    start, from_even, from_odd = (_tell_stored_apart(examples, inputs) for inputs in (whole, even, odd))
+    counts = examples.histograms(lambda block: np.r_[even(block) @ from_odd, odd(block) @ from_even] // _BIN_WIDTH)
+    above = np.cumsum(counts[:, ::-1], axis=1)[:, ::-1] / np.c_[examples.sizes]
+    prior = _best_bin_ratio(*above[:, counts[0] > 0], examples.sizes)
+
+    accepted = _MeanLoss(examples, whole, _sigmoid_loss)
+    *weights, bias = _descend(lambda weights: _risk_gradient(*accepted.at(weights), prior, _ROUNDING), start)
+    return QualityModel(weights / spread, float(bias - weights @ (centre / spread)), prior)
+
+
+class _MeanLoss:
+    """The mean loss of each kind of stored examples, and its gradient, as the weights move.
+
+    One pass over the examples gives both exactly, with the curvature. That expansion serves the steps
+    within ``_REACH``, so a descent needs a few Spark jobs rather than one for every step.
+    """
+
+    def __init__(self, examples: StoredExamples, inputs: Callable[[np.ndarray], np.ndarray], loss: Callable):
+        self._examples, self._inputs, self._loss, self._anchor = examples, inputs, loss, None
+
+    def at(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if self._anchor is None or np.linalg.norm(weights - self._anchor) > _REACH:
+            self._expand(weights)
+        move = weights - self._anchor
+        bend = self._curvatures @ move
+        return self._values + (self._slopes + bend / 2) @ move, self._slopes + bend
+
+    def _expand(self, weights: np.ndarray) -> None:
+        inputs, loss, width = self._inputs, self._loss, len(weights)
+
+        def add_up(block: np.ndarray) -> np.ndarray:
+            rows = inputs(block)
+            value, slope, curvature = loss(rows @ weights)
+            return np.r_[len(rows), value.sum(), slope @ rows, ((rows.T * curvature) @ rows).ravel()]
+
+        means = self._examples.means(add_up)
+        values, self._slopes, curvatures = np.hsplit(means[:, 1:] / means[:, :1], [1, 1 + width])
+        self._anchor, self._values, self._curvatures = weights, values[:, 0], curvatures.reshape(-1, width, width)
+
+
+def _sigmoid_loss(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sigmoid loss of negatives with these scores, and its first two derivatives."""
+    chance = _sigmoid(scores)
+    return chance, chance * (1 - chance), chance * (1 - chance) * (1 - 2 * chance)
+
+
+def _logistic_loss(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The logistic loss of negatives with these scores, and its first two derivatives."""
+    return np.logaddexp(0, scores), *_sigmoid_loss(scores)[:2]
+
+
+def _tell_stored_apart(examples: StoredExamples, inputs: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """``_tell_apart`` for stored examples."""
+    loss, zero = _MeanLoss(examples, inputs, _logistic_loss), np.zeros(_FEATURES + 1)
+    # A positive's loss is a negative's less its score, and at zero the slope is half the mean input.
+    mean_positive = 2 * loss.at(zero)[1][0]
+    return _descend(lambda weights: loss.at(weights)[1].sum(axis=0) - mean_positive, zero)
+
+
 def _tell_apart(positive: np.ndarray, mixed: np.ndarray) -> np.ndarray:
     """Logistic regression of one sample against the other, both weighing the same."""
 
@@ -145,16 +247,24 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _sampled_features(docs: DataFrame, size: int, text_col: str) -> np.ndarray:
-    def describe(texts: pa.Array) -> dict:
-        return {"features": list(_features(texts)[0])}
+    texts = docs.select(F.col(text_col).cast("string").alias("text"))
+    sample = bounded_sample(texts, size, "text", reduce=_features_of).toArrow()["features"]
+    return sample.combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
 
-    def features_of(thinned: DataFrame) -> DataFrame:
-        worded = thinned.where(F.col("text").rlike(r"\S"))
-        return with_text_measures(worded, "text", {"features": "array<double>"}, describe).drop("text")
 
+def _feature_blocks(docs: DataFrame, text_col: str) -> DataFrame:
     texts = docs.select(F.col(text_col).cast("string").alias("text"))
-    sample = bounded_sample(texts, size, "text", reduce=features_of).toArrow()["features"]
-    return sample.combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
+    return example_blocks(_features_of(texts.withColumn("lot", F.xxhash64("text"))), texts.count())
+
+
+def _features_of(rows: DataFrame) -> DataFrame:
+    """The rows whose ``text`` has a word, with its ``features`` in place of it."""
+
+    def describe(texts: pa.Array) -> dict:
+        return {"features": list(_features(texts)[0])}
+
+    worded = rows.where(F.col("text").rlike(r"\S"))
+    return with_text_measures(worded, "text", {"features": "array<double>"}, describe).drop("text")
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
