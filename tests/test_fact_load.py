@@ -11,6 +11,7 @@ from tests.builders import DIMENSIONS, at, attempt_text, deliver, fact, frame, l
 from tests.comparison import assert_same_rows, run_sql
 from tests.crashes import CRASH, crash_at_commit
 from trunkline.folders import Folder
+from trunkline.operators import joins
 from trunkline.operators.lookups import Lookups
 from trunkline.operators.numbering import GREATEST_ID, next_free_id
 from trunkline.plans.backfill import backfill_folder
@@ -20,6 +21,7 @@ from trunkline.queries import loads, plain_sql
 from trunkline.settings import Settings
 from trunkline.sinks.fact_table import FactTable
 from trunkline.sources.warehouse import FACT_COLUMNS, FACT_VALUES, DimensionError, parquet_tables, read_table
+from trunkline.streaming.archive import start_archive
 from trunkline.streaming.batches import catch_up
 from trunkline.streaming.fact_load import FactLoad, publish_lookups
 from trunkline.streaming.positions import consumer_lag
@@ -213,6 +215,63 @@ def test_a_reload_replaces_the_rows_of_one_date_and_can_fail_or_be_repeated(spar
         assert tuples(loaded, "message_id", "vend_id") == [(None, 5), (1, 55), (2, 5)]
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def reload_day(spark, settings, tmp_path, monkeypatch, request):
+    """Archive the topic and reload the n-th day with vendor 5 renumbered to 55."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+        request.getfixturevalue("session_settings")({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    edited = write_warehouse(tmp_path / "edited", {**DIMENSIONS, "vendor_dim": [(55, 500)]})
+    lookups, archive = Lookups.from_dimensions(parquet_tables(spark, edited)), settings.archive_folder
+
+    def reload(number):
+        schedule = settings.schedule("archive", drain=True)
+        start_archive(settings.topic().stream(spark), archive, schedule).awaitTermination()
+        day = at(minutes=number * 24 * 60).date()
+        return reload_archived_date(FactTable(spark, settings.fact_folder), archive, day, lookups)
+
+    return reload
+
+
+def test_a_reload_rewrites_neither_imported_rows_nor_dates_reloaded_before(spark, settings, send, reload_day):
+    def stored(condition):
+        rows = FactTable(spark, settings.fact_folder).read().where(condition)
+        return tuples(rows.select("message_id", "vend_id", "id", F.input_file_name()))
+
+    FactTable.create(frame(spark, "cdr_fact", [fact(100)]), settings.fact_folder)
+    send(message(1), message(2, at(minutes=24 * 60)))
+    FactLoad(settings).drain(spark)
+    imported = stored("message_id IS NULL")
+    reload_day(0)
+    first_day = stored("message_id = 1")
+    reload_day(1)
+    assert stored("message_id IS DISTINCT FROM 2") == imported + first_day
+    assert [row[:3] for row in stored("true")] == [(None, 5, 100), (1, 55, 97), (2, 55, 96)]
+
+
+def test_a_reload_copes_with_interleaved_repeated_lost_and_empty_messages(spark, settings, send, reload_day):
+    def stored():
+        return tuples(FactTable(spark, settings.fact_folder).read(), "message_id", "vend_id")
+
+    # Message 5 was lost, and message 7 has a stored row although it holds no call.
+    loaded = frame(spark, "cdr_fact", map(fact, [101, 102, 103, 107, 100]))
+    FactTable(spark, settings.fact_folder).write(loaded.withColumn("message_id", F.expr("nullif(id - 100, 0)")))
+    send(message(1), message(3), message(3), message(5), message(7, raw_line=None), message(None))
+    send(message(2, at(minutes=24 * 60)), message(9, at(minutes=48 * 60)), message(None, at(minutes=72 * 60)))
+    assert [reload_day(3), reload_day(4), FactTable(spark, settings.fact_folder).version] == [0, 0, 1]
+    assert reload_day(0) == 5
+    expected = [(None, 5), (None, 55), (1, 55), (2, 5), (3, 55), (3, 55), (5, 55)]
+    assert stored() == expected
+    assert reload_day(2) == 1
+    assert stored() == [*expected, (9, 55)]
+
+
+def test_a_reload_fills_an_empty_table(spark, settings, send, reload_day):
+    send(message(1), message(2, at(minutes=24 * 60), raw_line=""))
+    assert [reload_day(1), reload_day(0)] == [0, 1]
+    assert tuples(FactTable(spark, settings.fact_folder).read(), "message_id", "id") == [(1, GREATEST_ID)]
+
+
 def test_a_repair_that_failed_or_is_repeated_gives_no_key_a_second_id(spark, settings, send, tmp_path):
     send(message(1, e_tg_id=700), message(2, e_tg_id=-7), message(3, e_tg_id=0))
     FactLoad(settings).drain(spark)

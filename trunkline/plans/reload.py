@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trunkline.operators.calls import calls_from_lines, stamp_calls
@@ -20,7 +21,7 @@ def reload_archived_date(
     """Replace the fact rows of the messages archived on ``day`` by fresh ones; return how many these are.
 
     Rows are recognised by their message, so other rows of that date stay, and rows that the first load lost
-    are added. Only the id blocks with such rows are rewritten, in one commit, so the job can fail or be
+    are added. Only the folders with such rows are rewritten, in one commit, so the job can fail or be
     repeated at any point. Corrections of the replaced rows go with them.
     """
     messages = read_archive(table.spark, archive, day)
@@ -30,10 +31,22 @@ def reload_archived_date(
     # A pending correction would otherwise bring a replaced row back.
     table.fold_corrections()
     archived = broadcast_if_small(messages.select("message_id"))
-    in_range = table.read().where(F.col("message_id").between(lowest, highest))
-    blocks = table.partitions_of(in_range.join(archived, "message_id", "left_semi"))
+    folders = _folders_loaded_from(table, archived, lowest, highest)
     attempts = enrich(stamp_calls(calls_from_lines(messages, layout), "arrived_at"), lookups)
     fresh = with_descending_ids(fact_rows(attempts, "message_id", "call_ts AS loaded_ts"), table.next_id())
-    others = table.read(blocks).join(archived, "message_id", "left_anti")
-    table.write(others.unionByName(fresh.rows, allowMissingColumns=True), replacing=blocks)
+    others = table.read(folders).join(archived, "message_id", "left_anti")
+    table.write(fresh.rows, replacing=folders, rebalance=False, keeping=others)
     return fresh.size
+
+
+def _folders_loaded_from(table: FactTable, archived: DataFrame, lowest: int, highest: int) -> list[str]:
+    """In the blocks with rows of the archived messages, the folders that reach into their range of ids.
+
+    One scan finds both, and Parquet statistics keep it from the files outside the range.
+    """
+    scanned = Observation()
+    in_range = table.read().where(F.col("message_id").between(lowest, highest))
+    noted = in_range.withColumn("file", F.input_file_name()).observe(scanned, F.collect_set("file").alias("files"))
+    blocks = table.partitions_of(noted.join(archived, "message_id", "left_semi"))
+    # Spark drops the observation along with a join that turns out empty.
+    return table.folders_with(scanned.get["files"], blocks) if blocks else []

@@ -66,6 +66,14 @@ class VersionedTable:
         """The partitions that the rows belong in, stored or not."""
         return rows.selectExpr(f"collect_set(string({self.layout.partition}))").first()[0]
 
+    def folders_with(self, files: Collection[str], partitions: Collection[str]) -> list[str]:
+        """Those folders of the partitions that hold any of the files, given as Spark names them.
+
+        ``read`` and ``write`` take such folders in place of partitions, and then leave the others alone.
+        """
+        parents = {"/".join(unquote(file).split("/")[-4:-1]) for file in files}
+        return [folder for folder in self._folders(partitions) if folder in parents]
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only the given partitions without touching the others."""
         return self._scan(self._folders(self.partitions() if partitions is None else partitions))
@@ -80,17 +88,21 @@ class VersionedTable:
         delivery: Delivery | None = None,
         replacing: Collection[str] = (),
         rebalance: bool = True,
+        keeping: DataFrame | None = None,
     ) -> None:
         """Drop the partitions in ``replacing`` and add ``rows``, in one step.
 
         Columns are matched by name, and those that the rows lack are null. A delivery that the table
         already holds is skipped. ``rebalance`` shuffles the rows into evenly sized files; turn it
-        off if each task's rows already belong to few partitions.
+        off if each task's rows already belong to few partitions. ``keeping`` are rows of the dropped
+        partitions that stay. They get evenly sized files in folders of their own, so that replacing
+        them later does not touch ``rows``.
         """
         if self.holds(delivery):
             return
+        rewritten = None if keeping is None else self._write_files(keeping, rebalance=True)
         written = self._write_files(rows, rebalance)
-        self._publish(written, self._folders(replacing), delivery)
+        self._publish(written, self._folders(replacing), delivery, rewritten)
         for partition in written:
             if len(self._commit.folders[partition]) % _APPENDS_PER_MERGE == 0:
                 self._merge_small_folders(partition)
@@ -103,7 +115,9 @@ class VersionedTable:
             self._publish(self._write_files(self._scan(small), rebalance=True), small, None)
 
     def _folders(self, partitions: Collection[str]) -> list[str]:
-        return [folder for name in partitions for folder in self._commit.folders.get(name, [])]
+        singly = {folder: [folder] for held in self._commit.folders.values() for folder in held}
+        named = {**singly, **self._commit.folders}
+        return [folder for name in partitions for folder in named.get(name, [])]
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -121,11 +135,18 @@ class VersionedTable:
         names = Folder(self.spark, f"{self.root}/{target}").names()
         return {unquote(name.partition("=")[2]): f"{target}/{name}" for name in names}
 
-    def _publish(self, written: Mapping[str, str], dropped: Collection[str], delivery: Delivery | None) -> None:
+    def _publish(
+        self,
+        written: Mapping[str, str],
+        dropped: Collection[str],
+        delivery: Delivery | None,
+        rewritten: Mapping[str, str] | None = None,
+    ) -> None:
         gone = set(dropped)
         kept = {name: [folder for folder in held if folder not in gone] for name, held in self._commit.folders.items()}
         folders = {name: held for name, held in kept.items() if held}
-        folders |= {name: [*folders.get(name, []), folder] for name, folder in written.items()}
+        for name, folder in (*(rewritten or {}).items(), *written.items()):
+            folders.setdefault(name, []).append(folder)
         sequences, last_writes = dict(self._commit.sequences), dict(self._commit.last_writes)
         if delivery:
             sequences[delivery.writer], last_writes[delivery.writer] = delivery.sequence, list(written.values())
