@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.builders import NOON, at, fact, frame, tuples
 from tests.comparison import assert_same_rows
+from tests.counters import rows_read
 from tests.crashes import CRASH, crash_at_commit
 from trunkline.deliveries import Delivery
 from trunkline.folders import Folder
 from trunkline.operators import joins
+from trunkline.operators.numbering import GREATEST_ID
 from trunkline.plans.summary import VendorSummary
 from trunkline.quality.feed import ACCEPTED, QUARANTINED, read_sorted_out, sort_out_lines
 from trunkline.quality.records import write_latest_versions
@@ -141,6 +143,23 @@ def test_sparse_ids_do_not_get_a_folder_each(spark, tmp_path):
     assert table.next_id() == -1000 * 2**52 - 1
 
 
+def test_the_next_id_is_found_without_reading_the_stored_rows(spark, tmp_path):
+    table = FactTable.create(frame(spark, "cdr_fact", map(fact, range(10, 1010))), str(tmp_path))
+    before = spark.conf.getAll
+    assert 0 < rows_read(spark, table.next_id) <= len(table.read().inputFiles())
+    assert table.next_id() == 9
+    assert spark.conf.getAll == before
+
+
+def test_the_next_id_copes_with_no_rows_and_with_repeated_or_missing_ids(spark, tmp_path):
+    table = FactTable.create(frame(spark, "cdr_fact", []), str(tmp_path))
+    assert table.next_id() == GREATEST_ID
+    table.upsert(frame(spark, "fact_writes", [fact(None, write_seq=1)]))
+    assert table.next_id() == GREATEST_ID
+    table.write(frame(spark, "cdr_fact", [fact(FAR_ID), fact(-3), fact(-3), fact(-2)]))
+    assert table.next_id() == -4
+
+
 def test_a_failed_upsert_loses_nothing_and_can_be_repeated(spark, tmp_path):
     stored = frame(spark, "cdr_fact", [fact(1), fact(2)])
     writes = frame(spark, "fact_writes", [fact(2, write_seq=1, vend_id=6), fact(3, write_seq=2)])
