@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import DIMENSIONS, at, attempt_text, deliver, fact, frame, line, message, tuples, write_warehouse
 from tests.comparison import assert_same_rows, run_sql
+from tests.counters import rows_read
 from tests.crashes import CRASH, crash_at_commit
 from trunkline.folders import Folder
 from trunkline.operators import joins
@@ -20,6 +21,7 @@ from trunkline.plans.repair import repair_unmatched
 from trunkline.queries import loads, plain_sql
 from trunkline.settings import Settings
 from trunkline.sinks.fact_table import FactTable
+from trunkline.sources.delimited import read_lines
 from trunkline.sources.warehouse import FACT_COLUMNS, FACT_VALUES, DimensionError, parquet_tables, read_table
 from trunkline.streaming.archive import start_archive
 from trunkline.streaming.batches import catch_up
@@ -307,3 +309,33 @@ def test_backfill_loads_each_file_once(spark, dimension_dir, tmp_path):
     assert backfill() == [(97, at(minutes=5))]
     assert FactTable(spark, str(tmp_path / "facts")).facts().agg(F.count("id")).first()[0] == 4
     assert tuples(spark.read.text(str(tmp_path / "rejects"), recursiveFileLookup=True)) == [(untimed,)]
+
+
+@pytest.fixture
+def backfill_lines(spark, dimension_dir, tmp_path):
+    """Backfill a new table from one file with the given lines."""
+
+    def backfill(lines):
+        (tmp_path / "files").mkdir(exist_ok=True)
+        (tmp_path / "files" / "records.txt").write_text("\n".join(lines))
+        table = FactTable(spark, str(tmp_path / "facts"))
+        lookups = Lookups.from_dimensions(parquet_tables(spark, dimension_dir))
+        return backfill_folder(table, str(tmp_path / "files"), lookups, str(tmp_path / "rejects"))
+
+    return backfill
+
+
+def test_backfill_reads_each_line_once(spark, backfill_lines):
+    lines = [line(), line(i_iam_t=None)] * 100
+    assert len(lines) <= rows_read(spark, lambda: backfill_lines(lines)) < 2 * len(lines)
+
+
+def test_backfill_rejects_each_untimed_line_once_and_before_it_commits(spark, backfill_lines, tmp_path):
+    # The damaged lines are made up for the test.
+    untimed = [*[line(i_iam_t=None, early_events=REROUTED)] * 2, line(i_iam_t="noon", i_tg_id=None, dn="2\r1")]
+    timed = line(early_events=REROUTED)
+    with crash_at_commit(after=True):
+        backfill_lines([timed, *untimed, "", ";;;", line(call_status=None, i_iam_t=None), timed])
+    stored = tuples(FactTable(spark, str(tmp_path / "facts")).facts(), "id", "route")
+    assert stored == [(GREATEST_ID - 3, 2), (GREATEST_ID - 2, 1), (GREATEST_ID - 1, 2), (GREATEST_ID, 1)]
+    assert tuples(read_lines(spark, str(tmp_path / "rejects"))) == [(text,) for text in sorted(untimed)]

@@ -142,6 +142,16 @@ def test_ids_count_down_without_gaps(spark, session_settings, order_by):
     assert [row.id for row in in_order.collect()] == list(range(GREATEST_ID, GREATEST_ID - 700, -1))
 
 
+@pytest.mark.parametrize("factory_mode", ["CODEGEN_ONLY", "NO_CODEGEN"])
+def test_rows_left_without_an_id_leave_no_gap(spark, session_settings, factory_mode):
+    session_settings({"spark.sql.codegen.factoryMode": factory_mode})
+    rows = spark.range(0, 100, 1, 4).toDF("serial")
+    numbered = with_descending_ids(rows, 0, only=F.expr("serial >= 40 AND nullif(serial % 3, 2) = 1"))
+    ids = {serial: -place for place, serial in enumerate(range(40, 100, 3))}
+    assert numbered.size == len(ids)
+    assert tuples(numbered.rows, "serial", "id") == [(serial, ids.get(serial)) for serial in range(100)]
+
+
 def test_ids_stay_put_when_tasks_are_retried_with_rows_in_another_order(spark):
     def shuffled_after_a_failure(batches):
         for batch in batches:

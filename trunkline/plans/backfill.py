file_fact_backfill: read the record files once

Symptom: A backfill read and split every line twice, once to find the calls without a start time and once to load the others.
Evidence: On 0.06 GB, two text scans read 299,722 lines and 196 MB each; the first only yielded 1,518 rejected lines.
Fix: Calls without a start time keep their line through the one pass, get no id, and are written to the reject folder from the checkpoint that numbering makes anyway, still before the commit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 442 -> 400 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 2.68 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1070 -> 1151 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.00 -> 16.17 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 386 -> 398 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 2.68 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -4,6 +4,7 @@ import hashlib
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trunkline.deliveries import Delivery
 from trunkline.folders import Folder, literal_path
@@ -23,6 +24,7 @@ def backfill_folder(
 
     Files have no arrival time, so each call is stamped with its own start. The lines of calls
     without one go to a subfolder of ``reject_folder``, from where they can be repaired and loaded.
+    One pass over the files yields both.
 
     The table keeps a list of the files of each run, and a list counts only once that run's rows are
     committed. So the job can be repeated after a failure, or when more files have come.
@@ -45,9 +47,14 @@ def backfill_folder(
     if run not in file_lists.names():
         file_lists.publish_text(run, file_list)
 
-    rejects = Folder(spark, reject_folder)
-    if run not in rejects.names():
-        rejects.publish_folder(run, calls_without_start(lines, layout).select("raw_line").write.text)
-    calls = stamp_calls(calls_from_lines(lines, layout).where("i_iam_t IS NOT NULL"), "i_iam_t")
-    add_facts(table, fact_rows(enrich(calls, lookups)), Delivery(run, 0))
+    def reject(attempts: DataFrame) -> None:
+        rejects = Folder(spark, reject_folder)
+        if run not in rejects.names():
+            untimed = calls_without_start(attempts.where("route = 1").select("raw_line"), layout)
+            rejects.publish_folder(run, untimed.select("raw_line").write.text)
+
+    calls = stamp_calls(calls_from_lines(lines, layout), "i_iam_t")
+    # Only the calls that will be rejected take their line along.
+    calls = calls.withColumn("raw_line", F.expr("IF(call_ts IS NULL, raw_line, NULL)"))
+    add_facts(table, fact_rows(enrich(calls, lookups), "raw_line"), Delivery(run, 0), set_aside=reject)
     return table.read_last_write(run).select(*FACT_COLUMNS)
