fact_call_rebuild: gather calls and their twins in one shuffle

Symptom: Rebuilding calls shuffled the whole table twice, first by call and then by a 32-byte digest of each call's content.
Evidence: On 0.02 GB, the two exchanges wrote 63 and 81 MB, although a call's rows and its twins share a customer and lie seconds apart.
Fix: Rows are shuffled once by customer and two-minute slice, into a number of tasks that follows the input's size. A two-column scan finds the groups that would crowd a task, and only these take the two finer shuffles.
Effect: at 1 GB of input CPU 456 -> 426 s, shuffle 1.59 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.50 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 201 -> 193 MB; at 6 GB of input CPU 1593 -> 1488 s, shuffle 9.13 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.98 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 235 -> 570 MB; with hot keys, at 1 GB of input CPU 493 -> 409 s, shuffle 1.59 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.50 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 201 -> 193 MB.

@@ -7,6 +7,11 @@ from trunkline.functions.times import MINUTE, SECOND, epoch_micros, floor_micros
 from trunkline.sources.warehouse import FACT_VALUES
 
 _SLICE = 2 * MINUTE
+# Rows take about ten times their Parquet size in memory, and a task sorts them twice.
+_TASKS_PER_SPLIT = 20
+_TASKS_PER_SHUFFLE_PARTITION = 4
+# Bounds the sketch that each task sends, and the list that is collected from them.
+_MOST_CROWDED_GROUPS = 10_000
 
 
 def rebuild_calls(facts: DataFrame, copy_within: int = 10 * SECOND) -> DataFrame:
@@ -14,13 +19,46 @@ def rebuild_calls(facts: DataFrame, copy_within: int = 10 * SECOND) -> DataFrame
 
     A call's rows have falling ids and rising routes without a gap, and equal times and customers. A complete
     call is a copy if the last call with the same attempts came at most ``copy_within`` microseconds before.
+
+    One shuffle by customer and short slice of time brings together both a call's rows and its twins. A group
+    that would crowd its task is shuffled by call and then by content instead; finding these takes a first scan.
     """
-    return _with_originals(_calls(facts), copy_within)
+    length, tasks = max(_SLICE, copy_within), _task_count(facts)
+    shown, group = _with_slices(facts, length, copy_within), F.xxhash64("cust_id", "slice")
+    crowded = _crowded_groups(shown.select(group.alias("group")), tasks)
+    gathered = shown.where(~group.isin(crowded)).repartition(tasks, "cust_id", "slice")
+    calls = _with_originals(_calls(gathered), copy_within)
+    if crowded:
+        calls = calls.unionByName(_with_originals(_calls(shown.where(group.isin(crowded))), copy_within))
+    return calls.where(F.col("slice") == floor_micros("call_ts", length)).drop("slice")
+
+
+def _with_slices(facts: DataFrame, length: int, copy_within: int) -> DataFrame:
+    """Add each row's ``slice`` of time. A row near the end of its slice is also shown to the next one."""
+    moment, own = epoch_micros("call_ts"), floor_micros("call_ts", length)
+    shown_to = F.when(moment + copy_within >= own + length, F.array(own, own + length)).otherwise(F.array(own))
+    return facts.withColumn("slice", F.explode(shown_to))
+
+
+def _crowded_groups(rows: DataFrame, tasks: int) -> list[int]:
+    """Each ``group`` with more than about half a task's share of the rows. No result depends on the estimate."""
+    at_most = min(2 * tasks, _MOST_CROWDED_GROUPS)
+    total, fullest = rows.selectExpr("count(*)", f"approx_top_k(group, {at_most}, {10 * at_most})").first()
+    return [group for group, size in fullest if size * at_most > total]
+
+
+def _task_count(facts: DataFrame) -> int:
+    """Follows the rows' estimated size. The session's shuffle setting bounds it, as an estimate can be far too high."""
+    spark = facts.sparkSession
+    settings = spark._jsparkSession.sessionState().conf()
+    size = int(facts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    wanted = max(size * _TASKS_PER_SPLIT // settings.filesMaxPartitionBytes(), spark.sparkContext.defaultParallelism)
+    return min(wanted, _TASKS_PER_SHUFFLE_PARTITION * settings.numShufflePartitions())
 
 
 def _calls(facts: DataFrame) -> DataFrame:
     """Id plus route is the same throughout a call, which gathers its rows without sorting the table."""
-    lane = ["diagonal", "call_ts", "cust_id"]
+    lane = ["call_ts", "cust_id", "slice", "diagonal"]
     by_route = Window.partitionBy(*lane).orderBy("route")
     continues = (F.lag("early_event").over(by_route) == 1) & (F.lag("id").over(by_route) - 1 == F.col("id"))
     # Adding zero makes a negative zero equal to a positive one.
@@ -44,15 +82,8 @@ def _calls(facts: DataFrame) -> DataFrame:
 
 
 def _with_originals(calls: DataFrame, copy_within: int) -> DataFrame:
-    """Look back within short slices of time, so that a very common kind of call is spread over many tasks.
-
-    A call near the end of its slice is also shown to the next one.
-    """
-    length, moment = max(_SLICE, copy_within), epoch_micros("call_ts")
-    own = floor_micros("call_ts", length)
-    shown_to = F.when(moment + copy_within >= own + length, F.array(own, own + length)).otherwise(F.array(own))
-    twins = Window.partitionBy("content", "slice").orderBy("call_ts", F.desc("first_id"))
+    """Look back within each customer's slice, so that a very common kind of call is spread over many tasks."""
+    moment = epoch_micros("call_ts")
+    twins = Window.partitionBy("content", "cust_id", "slice").orderBy("call_ts", F.desc("first_id"))
     is_copy = F.col("complete") & (moment - F.lag(moment).over(twins) <= copy_within)
-    shown = calls.withColumn("slice", F.explode(shown_to))
-    marked = shown.withColumn("copy_of", F.when(is_copy, F.lag("first_id").over(twins)))
-    return marked.where(F.col("slice") == own).drop("content", "slice")
+    return calls.withColumn("copy_of", F.when(is_copy, F.lag("first_id").over(twins))).drop("content")
